@@ -15,6 +15,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
 EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
+_EPOCH = "timestamp_ntz'1970-01-01'"
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _FORMAT_FIELDS = {
     "yyyy": r"(?<year>(?!0000)\d{4})",
@@ -40,19 +41,17 @@ def parse_date(text: Column, date_format: str) -> Column:
 
 def parse_epoch(seconds: Column) -> Column:
     """Epoch seconds as a UTC wall-clock time; null outside the years 1 to 9999."""
-    return F.when(
-        seconds.between(*EPOCH_RANGE), F.timestamp_add("SECOND", seconds, F.expr("timestamp_ntz'1970-01-01'"))
-    )
+    return F.when(seconds.between(*EPOCH_RANGE), F.timestamp_add("SECOND", seconds, F.expr(_EPOCH)))
 
 
-def as_utc_time(text: Column) -> Column:
-    """The instant that a time string names in UTC, without checking its format."""
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+def is_real_time(text: Column) -> Column:
+    """Whether ``text`` is a real time in exactly yyyy-MM-dd HH:mm:ss; false for null."""
+    return text.try_cast("timestamp_ntz").isNotNull() & text.rlike(_TIME_PATTERN)
 
 
-def parse_utc_time(text: Column) -> Column:
-    """The instant that ``text`` spells as a real UTC time in exactly yyyy-MM-dd HH:mm:ss, or null."""
-    return F.when(text.rlike(_TIME_PATTERN), as_utc_time(text))
+def as_utc_time(text: Column) -> Column:
+    """The instant that a time string names in UTC, without checking its format."""
+    return F.timestamp_seconds((text.try_cast("timestamp_ntz") - F.expr(_EPOCH)).cast("bigint"))
 
 
 def utc_date(instant: Column | str) -> Column:

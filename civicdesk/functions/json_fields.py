@@ -23,25 +23,30 @@ def _struct_fields(paths: Mapping[str, str]) -> list[str]:
 
 
 def _parse_enclosed(text: Column, paths: Mapping[str, str]) -> Column:
-    """Parse ``text`` with an end mark behind it, because Spark ignores whatever follows a first value."""
-    fields = ", ".join([*_struct_fields(paths), "_end_mark boolean"])
-    enclosed = F.concat(F.lit('{"_enclosed":['), text, F.lit(',{"_end_mark":true}]}'))
+    """Parse ``text`` with its own hash behind it as an end mark, because Spark ignores whatever follows a value."""
+    fields = ", ".join([*_struct_fields(paths), "_end_mark bigint"])
+    enclosed = F.concat(F.lit('{"_enclosed":['), text, F.lit(',{"_end_mark":'), F.xxhash64(text), F.lit("}]}"))
     return F.from_json(enclosed, f"_enclosed array<struct<{fields}>>, _flawed string", _STRICT)
 
 
-def parse_object(text: Column, paths: Mapping[str, str]) -> Column:
-    """A struct of the dotted ``paths``, mapped to their types; null unless ``text`` is one JSON object.
+def read_fields(text: Column, paths: Mapping[str, str]) -> Column:
+    """A struct of the dotted ``paths``, mapped to their types, from text known to be a JSON object.
 
     A path that is absent, null or of another type reads as null, except that ``string`` takes any
     value as its compact JSON text. Read a path as ``variant`` to test its type.
     """
+    return F.from_json(text, ", ".join(_struct_fields(paths)), _STRICT)
+
+
+def parse_object(text: Column, paths: Mapping[str, str]) -> Column:
+    """``read_fields`` for unchecked text: null unless it is exactly one JSON object."""
 
     def unwrap(parsed: Column) -> Column:
         values = parsed["_enclosed"]
         # A value of another type is flagged like broken syntax. Parsing the few flagged texts
         # again, without any typed path, tells the two apart.
         well_formed = parsed["_flawed"].isNull() | _parse_enclosed(text, {})["_flawed"].isNull()
-        return F.when((F.size(values) == 2) & F.get(values, 1)["_end_mark"] & well_formed, F.get(values, 0))
+        return F.when((F.get(values, 1)["_end_mark"] == F.xxhash64(text)) & well_formed, F.get(values, 0))
 
     return F.transform(F.array(_parse_enclosed(text, paths)), unwrap)[0]
 

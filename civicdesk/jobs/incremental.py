@@ -36,7 +36,8 @@ def refresh_monthly_summary(raw: DataFrame, table: Table) -> DataFrame:
     """Count the raw rows ingested since the last refresh into the monthly summary, however old their dates.
 
     The latest ``date_ingestion`` counted is committed with the counts, so a repeated refresh adds
-    nothing. This relies on an ingestion run's rows reaching the raw zone together.
+    nothing. This relies on a raw zone that only grows, by whole ingestion runs. A summary that is
+    missing, or that another job has replaced since, is built afresh.
     Returns the whole summary with ``n_added`` and ``month_rewritten`` for this refresh.
     """
     counted_through = table.position(_REFRESH)
@@ -44,12 +45,15 @@ def refresh_monthly_summary(raw: DataFrame, table: Table) -> DataFrame:
         raw = raw.where(F.col("date_ingestion") > F.timestamp_micros(F.lit(counted_through)))
     newest = raw.agg(F.max(F.unix_micros("date_ingestion"))).first()[0]
     added = materialize(stats_by_month(clean_requests(raw)))
-    if newest is not None:
-        add_to_monthly_summary(added, table, Progress(_REFRESH, newest))
+    progress = None if newest is None else Progress(_REFRESH, newest)
+    if counted_through is None:
+        table.replace(added, progress=progress)
+    elif progress:
+        add_to_monthly_summary(added, table, progress)
 
     rewritten = added.selectExpr(*MONTH, "true as month_rewritten").distinct()
     return (
-        table.read(or_empty=added.schema)
+        table.read()
         .join(added.withColumnRenamed("nombre_demandes", "n_added"), list(MONTH_KEY), "left")
         .join(rewritten, MONTH, "left")
         .fillna({"n_added": 0, "month_rewritten": False})

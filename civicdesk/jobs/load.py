@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from civicdesk import schemas
 from civicdesk.operators import intake, upsert
+from civicdesk.session import side_by_side
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Table
 
@@ -47,6 +48,11 @@ class Load:
         """Per file, the documents read, inserted, matched and modified."""
         return upsert.upsert_metrics(self._parsed, upsert.member_changes(self._versions))
 
+    def totals(self) -> tuple[int, ...]:
+        """Files and rejected files, then the sums of ``file_counts``."""
+        sums = [f"coalesce(sum({name}), 0)" for name in ("n_read", "n_inserted", "n_matched", "n_modified")]
+        return tuple(self.file_counts().selectExpr("count(*)", "count_if(not accepted)", *sums).first())
+
     def file_report(self) -> DataFrame:
         """``file_counts`` with the size of the collection after each file."""
         return upsert.add_collection_size(self.file_counts(), self._current.count()).drop("received_at")
@@ -68,14 +74,16 @@ def load_documents(
     spark = uploads.sparkSession
     table = Table(spark, collection)
     load = Load(uploads, table.read(or_empty=schemas.COLLECTION))
-    sums = [f"coalesce(sum({name}), 0)" for name in ("n_read", "n_inserted", "n_matched", "n_modified")]
-    totals = load.file_counts().selectExpr("count(*)", "count_if(not accepted)", *sums).first()
-    if quarantine:
-        Table(spark, quarantine).replace(load.rejected_files())
+    # The log goes first: once the collection has changed, a repeated load would find other changes.
     if change_log:
         Table(spark, change_log).replace(load.change_log())
-
-    counts = LoadCounts(*totals, n_stored=table.upsert(load.documents(), ["_id"]).read().count())
+    totals, n_stored, _ = side_by_side(
+        spark,
+        load.totals,
+        lambda: table.upsert(load.documents(), ["_id"]).read().count(),
+        lambda: quarantine and Table(spark, quarantine).replace(load.rejected_files()),
+    )
+    counts = LoadCounts(*totals, n_stored)
     if counts.n_rejected_files:
         log.warning("rejected %d of %d files: not one JSON array of objects", counts.n_rejected_files, counts.n_files)
     log.info("loaded into %s: %s", collection, counts)

@@ -72,8 +72,8 @@ def suggest_field_mappings(
     """For each unread field of the feed, the harmonized column ``target`` that its values fit best.
 
     ``score`` is the share of its values that fit: as words of that column, as ids of a known
-    pattern, or as dates in ``date_format``, which can be given to a ``Candidate`` as it is. Below
-    ``min_score`` nothing is suggested.
+    pattern, or as dates in ``date_format``, which can be given to a ``Candidate`` as it is. A date
+    is the stricter test, so it wins a tie. Below ``min_score`` nothing is suggested.
     """
     values = _unread_values(feed, mapping)
     clues = F.array(fold("value"), F.concat(F.lit("#"), _id_pattern("value")))
@@ -86,7 +86,7 @@ def suggest_field_mappings(
     as_dates = (
         values.select("field_path", "n", F.posexplode(F.array(*forms)).alias("form_no", "date_format"))
         .where("date_format is not null")
-        .selectExpr("field_path", "'date'", "date_format", "-form_no", "n")
+        .selectExpr("field_path", "'date'", "date_format", f"{len(DATE_FORMS)} - form_no", "n")
     )
     best = (
         as_words.union(as_dates)

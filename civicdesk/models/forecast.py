@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 SEASON_PRIOR_REQUESTS = 200
 
 
-def _monthly_series(clean: DataFrame, first_month: date, n_train: int, n_ahead: int, min_months: int) -> DataFrame:
+def _monthly_series(clean: DataFrame, first_month: date, n_train: int, n_ahead: int) -> DataFrame:
     """Per series: its ``counts`` by month number, its ``baseline``, and ``usual``, its training months less bursts."""
     month_no = F.expr(f"(annee - {first_month.year}) * 12 + mois - {first_month.month}")
     return (
@@ -37,11 +37,10 @@ def _monthly_series(clean: DataFrame, first_month: date, n_train: int, n_ahead:
             F.expr(f"count_if(month_no < {n_train}) as n_months"),
             F.expr(f"sum(count) filter (where month_no < {n_train}) / {n_train} as baseline"),
         )
-        .where(F.col("n_months") >= min_months)
         .selectExpr(
             "*",
             f"""transform(sequence(0, {n_train - 1}),
-                          m -> least(coalesce(counts[m], 0), 1.5 * baseline + 3 * sqrt(baseline))) as usual""",
+                          m -> least(coalesce(counts[m], 0), 1 + 1.5 * baseline + 3 * sqrt(baseline))) as usual""",
         )
     )
 
@@ -55,6 +54,20 @@ def _shared_trend(service_months: DataFrame, n_train: int, n_ahead: int) -> list
     return (trend / trend[:n_train].sum()).tolist()
 
 
+def _seasons(service_months: DataFrame) -> DataFrame:
+    """Each service's demand against the trend, per month of the year; the months on either side count half."""
+    return (
+        service_months.selectExpr("*", "trend * sum(usual) over (partition by type_service) as seasonless")
+        .selectExpr("*", "stack(3, -1, 0.5D, 0, 1D, 1, 0.5D) as (shift, weight)")
+        .groupBy("type_service", F.expr("pmod(month_no + shift, 12) as month_of_year"))
+        .agg(
+            F.expr(f"sum(weight * usual) + {SEASON_PRIOR_REQUESTS} as observed"),
+            F.expr(f"sum(weight * seasonless) + {SEASON_PRIOR_REQUESTS} as seasonless"),
+        )
+        .selectExpr("type_service", "month_of_year", "observed / seasonless as season")
+    )
+
+
 def forecast_monthly_demand(
     clean: DataFrame, first_month: date = date(2023, 1, 1), n_train: int = 33, n_ahead: int = 3, min_months: int = 12
 ) -> Evaluated:
@@ -63,25 +76,18 @@ def forecast_monthly_demand(
     The forecast is the median of a Poisson count with the expected mean, which is what minimizes
     absolute error. The score is that error, summed; the baseline is each series' training mean.
     """
-    series = materialize(_monthly_series(clean, first_month, n_train, n_ahead, min_months))
+    series = materialize(_monthly_series(clean, first_month, n_train, n_ahead))
     service_months = materialize(
         series.selectExpr("type_service", "posexplode(usual) as (month_no, usual)")
         .groupBy("type_service", "month_no")
         .agg(F.sum("usual").alias("usual"))
     )
-    in_year = {
-        "trend": F.get(F.lit(_shared_trend(service_months, n_train, n_ahead)), "month_no"),
-        "month_of_year": F.expr("pmod(month_no, 12)"),
-    }
-    seasons = (
-        service_months.withColumns(in_year)
-        .selectExpr("*", "trend * sum(usual) over (partition by type_service) as seasonless")
-        .groupBy("type_service", "month_of_year")
-        .agg(((F.sum("usual") + SEASON_PRIOR_REQUESTS) / (F.sum("seasonless") + SEASON_PRIOR_REQUESTS)).alias("season"))
-    )
+    trend = F.get(F.lit(_shared_trend(service_months, n_train, n_ahead)), "month_no")
+    seasons = _seasons(service_months.withColumn("trend", trend))
     forecasts = materialize(
-        series.selectExpr("*", f"explode(sequence({n_train}, {n_train + n_ahead - 1})) as month_no")
-        .withColumns(in_year)
+        series.where(F.col("n_months") >= min_months)
+        .selectExpr("*", f"explode(sequence({n_train}, {n_train + n_ahead - 1})) as month_no")
+        .withColumns({"trend": trend, "month_of_year": F.expr("pmod(month_no, 12)")})
         .join(seasons, ["type_service", "month_of_year"], "left")
         .selectExpr("*", "aggregate(usual, 0D, (level, n) -> level + n) * trend * coalesce(season, 1) as expected")
         .selectExpr(

@@ -1,4 +1,4 @@
-"""One step of k-means over numeric columns. Only the few centres ever leave the executors."""
+"""One step of k-means over numeric columns, given as SQL. Only the few centres ever leave the executors."""
 
 from __future__ import annotations
 
@@ -32,6 +32,7 @@ def move_centres(
     """Each centre moved to the mean of the points nearest to it, and their number. One without points stays."""
     assigned = points.groupBy(nearest_centre(columns, centres).alias("centre"))
     moved, sizes = list(centres), [0] * len(centres)
-    for centre, size, *mean in assigned.agg(F.count("*"), *map(F.avg, columns)).collect():
+    means = [F.expr(f"avg({column})") for column in columns]
+    for centre, size, *mean in assigned.agg(F.count("*"), *means).collect():
         moved[centre], sizes[centre] = tuple(mean), size
     return moved, sizes

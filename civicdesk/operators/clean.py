@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.functions.dates import as_utc_time, parse_utc_time, utc_date, weekday_name
+from civicdesk.functions.dates import as_utc_time, is_real_time, utc_date, weekday_name
 from civicdesk.schemas import CLEANED_COLUMNS
 
 # Among the versions of a request, the greatest by these columns is the current one. The later
@@ -27,7 +27,7 @@ VERSION_ORDER = (
 
 def has_real_date() -> Column:
     """Whether a raw row's ``date`` is a real UTC time in exactly yyyy-MM-dd HH:mm:ss."""
-    return parse_utc_time(F.col("date")).isNotNull()
+    return is_real_time(F.col("date"))
 
 
 def require_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

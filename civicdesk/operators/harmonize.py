@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from civicdesk.functions.dates import parse_date, parse_epoch
-from civicdesk.functions.json_fields import parse_object
+from civicdesk.functions.json_fields import read_fields
 from civicdesk.functions.text import guard_place_name
 from civicdesk.operators.skew import evaluate_once
 
@@ -120,6 +120,16 @@ def candidate_values(documents: DataFrame, candidates: Sequence[Candidate]) -> l
     return [candidate.read(fields[candidate.path]) for candidate in candidates]
 
 
+def field_readings(documents: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    """``_id, field_path, sent, value`` for each candidate that a document has; ``value`` is null if it is unusable."""
+    fields = extract_paths(documents, (candidate.path for candidate in candidates))
+    readings = [
+        F.struct(F.lit(path).alias("field_path"), fields[path].alias("sent"), value.alias("value"))
+        for (path, _), value in zip(candidates, candidate_values(documents, candidates), strict=True)
+    ]
+    return documents.select("_id", F.inline(F.array(*readings))).where("sent is not null")
+
+
 def resolve(documents: DataFrame, target: str, mapping: FieldMapping = FIELD_MAPPING) -> Column:
     """One harmonized column: its first usable candidate, unchanged. An empty string is a value."""
     return F.coalesce(*candidate_values(documents, mapping[target]), F.lit(DEFAULTS.get(target)))
@@ -173,5 +183,5 @@ def unpack_documents(stored: DataFrame, mapping: FieldMapping = FIELD_MAPPING) -
     }
     members = dict.fromkeys(path.partition(".")[0] for path in types)
     others = [name for name in stored.columns if name != "doc"]
-    parsed = stored.select(*others, evaluate_once(parse_object(F.col("doc"), types)).alias("doc"))
+    parsed = stored.select(*others, evaluate_once(read_fields(F.col("doc"), types)).alias("doc"))
     return parsed.selectExpr(*others, *(f"doc.`{member}`" for member in members))

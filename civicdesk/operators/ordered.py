@@ -125,9 +125,8 @@ class OrderedGroups:
             .withColumn("nth", F.expr("row_number() over (partition by cut._group order by cut)"))
             .where(F.col("nth") % SAMPLES_PER_SLICE == 0)
         )
-        n_cuts, large_groups, cuts_json = cuts.selectExpr(
-            "count(*)", "collect_set(cut._group)", "to_json(sort_array(collect_list(cut)))"
-        ).first()
+        as_json = F.to_json(F.sort_array(F.collect_list("cut")), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        n_cuts, large_groups, cuts_json = cuts.agg(F.count("*"), F.collect_set("cut._group"), as_json).first()
         if not n_cuts:
             return None
 

@@ -26,7 +26,7 @@ from civicdesk.sources.scratch import materialize
 def touched_documents(current: DataFrame, batch: DataFrame) -> DataFrame:
     """The collection's rows that ``batch`` has a key of, with their ``members``. The others are not even parsed."""
     touched = current.join(batch.select("_id").distinct(), "_id", "left_semi")
-    return touched.withColumn("members", split_object("doc")["members"])
+    return touched.withColumn("members", F.coalesce(split_object("doc")["members"], F.create_map()))
 
 
 def with_stored_versions(current: DataFrame, batch: DataFrame) -> DataFrame:

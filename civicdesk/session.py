@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on.
+"""The Spark session that the command line runs on, and helpers around a session.
 
 The library works on any session: no result depends on its time zone or ANSI mode. The settings
 here only tune it.
@@ -6,8 +6,10 @@ here only tune it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,6 +24,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job's many small queries share much generated code, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,3 +43,13 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one's small stages don't leave the cluster idle.
+
+    All run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

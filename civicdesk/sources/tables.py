@@ -81,12 +81,10 @@ class Table:
         return self._latest().positions.get(writer)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None) -> Table:
-        """Make ``rows`` the whole table."""
-        commit = self._latest()
-        if not commit.covers(progress):
-            commit.schema, commit.key, commit.partition_by = rows.schema.jsonValue(), [], list(partition_by)
-            commit.folders = [self._write(rows, partition_by)]
-            self._publish(commit, progress)
+        """Make ``rows`` the whole table, and forget how far other writers had come with the old ones."""
+        commit = _Commit(self._latest().number, rows.schema.jsonValue(), partition_by=list(partition_by))
+        commit.folders = [self._write(rows, partition_by)]
+        self._publish(commit, progress)
         return self
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Table:
@@ -123,7 +121,10 @@ class Table:
 
     def compact(self) -> Table:
         """Rewrite the table as one folder, to be run when appends and upserts have made reading slow."""
-        return self.replace(self.read(), self._latest().partition_by)
+        commit = self._latest()
+        commit.folders, commit.key = [self._write(self.read(), commit.partition_by)], []
+        self._publish(commit, None)
+        return self
 
     def unused_folders(self) -> list[str]:
         """Folders of outdated or unfinished writes, safe to remove while no job uses the table."""
@@ -178,8 +179,13 @@ class Table:
             .groupBy(F.struct(*key).alias("_key"))
             .agg(F.max("_layer").alias("_newest_layer"))
         )
-        outdated = (F.struct(*key) == F.col("_key")) & F.expr("_layer < _newest_layer")
-        return reduce(DataFrame.union, layers).join(newest, outdated, "left_anti").drop("_layer")
+        # An anti join would be pushed into the union and run once per folder.
+        return (
+            reduce(DataFrame.union, layers)
+            .join(newest, F.struct(*key) == F.col("_key"), "left")
+            .where("_layer = coalesce(_newest_layer, 0)")
+            .drop("_layer", "_key", "_newest_layer")
+        )
 
 
 def read_rows(spark: SparkSession, location: str, schema: str) -> DataFrame:
