@@ -6,7 +6,7 @@ requests a commune or a service has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.functions.dates import utc_date
@@ -84,18 +84,18 @@ def demand_spikes(clean: DataFrame, baseline_days: int = 28, min_requests: int =
     numbers, so that rounding cannot decide a day on the threshold.
     """
     before = Window.partitionBy("commune", "type_service").orderBy("day_no").rangeBetween(-baseline_days, -1)
+    n = F.col("n_requests").cast("decimal(13)")
+
+    def preceding(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount).over(before), F.lit(0))
+
     return (
         require_fields(clean, ["commune"])
         .groupBy("commune", "type_service", utc_date("date_demande").alias("request_day"))
         .agg(F.count("*").alias("n_requests"))
         .withColumn("day_no", F.unix_date("request_day"))
-        .withColumn("recent", F.collect_list("n_requests").over(before))
+        .withColumns({"total": preceding(n), "squares": preceding(n * n)})
         .where(F.col("n_requests") >= min_requests)
-        .selectExpr(
-            "*",
-            "aggregate(recent, cast(0 as decimal(38)), (total, n) -> total + n) as total",
-            "aggregate(recent, cast(0 as decimal(38)), (total, n) -> total + cast(n as decimal(18)) * n) as squares",
-        )
         .selectExpr(
             "*",
             f"{baseline_days} * n_requests - total as excess",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicdesk.functions.dates import utc_date
 from civicdesk.operators.clean import require_fields
-from civicdesk.operators.skew import salt
+from civicdesk.operators.skew import salted_join
 from civicdesk.sources.scratch import materialize
 
 PROBLEM = ("commune", "quartier", "type_service")
@@ -20,40 +20,32 @@ def repeat_report_episodes(clean: DataFrame, max_gap_hours: int = 48) -> DataFra
     """Stretches in which one problem is reported under several ids, never more than ``max_gap_hours`` apart.
 
     Time is cut into periods as long as the gap. Reports of one period share an episode, so only the
-    periods' first and last times need ordering, never the reports themselves. Periods are salted by
-    id, which keeps a burst of reports spread over the tasks.
+    periods' first and last times need ordering, never the reports themselves.
     """
     gap = max_gap_hours * 3600
-    part = [*PROBLEM, "period", "salt"]
+    period = [*PROBLEM, "period"]
     reports = materialize(
-        require_fields(clean, ["commune", "quartier"]).select(
-            *PROBLEM,
-            "id",
-            "source_donnees",
-            "date_demande",
-            F.floor(F.unix_seconds("date_demande") / gap).alias("period"),
-            salt(clean, "id").alias("salt"),
-        )
-    )
-    periods = Window.partitionBy(*PROBLEM).orderBy("first_at", "salt")
-    last_before = F.max("last_at").over(periods.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_seconds("first_at") - F.unix_seconds(last_before) <= gap
-    episode_of_part = (
-        reports.groupBy(*part)
+        require_fields(clean, ["commune", "quartier"])
+        .groupBy(*PROBLEM, F.floor(F.unix_seconds("date_demande") / gap).alias("period"), "id", "source_donnees")
         .agg(F.min("date_demande").alias("first_at"), F.max("date_demande").alias("last_at"))
+    )
+    # The calendar bounds these windows: they see one row per period.
+    in_order = Window.partitionBy(*PROBLEM).orderBy("period")
+    in_episode = Window.partitionBy(*PROBLEM, "started_at")
+    continues = F.unix_seconds("first_at") - F.unix_seconds(F.lag("last_at").over(in_order)) <= gap
+    episodes = (
+        reports.groupBy(*period)
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.count("*").alias("n"))
         .withColumn("start", F.when(continues, None).otherwise(F.col("first_at")))
-        .select(*part, "last_at", F.max("start").over(periods).alias("started_at"))
+        .withColumn("started_at", F.max("start").over(in_order))
+        .withColumns({"ended_at": F.max("last_at").over(in_episode), "n": F.sum("n").over(in_episode)})
+        .where("n > 1")
+        .select(*period, "started_at", "ended_at")
     )
     return (
-        reports.select(*part, "id", "source_donnees")
-        .distinct()
-        .join(episode_of_part, part)
-        .groupBy(*PROBLEM, "started_at")
-        .agg(
-            F.max("last_at").alias("ended_at"),
-            F.count_distinct("id").alias("n_requests"),
-            F.count_distinct("source_donnees").alias("n_sources"),
-        )
+        salted_join(reports, episodes, period, ["id", "source_donnees"])
+        .groupBy(*PROBLEM, "started_at", "ended_at")
+        .agg(F.count_distinct("id").alias("n_requests"), F.count_distinct("source_donnees").alias("n_sources"))
         .where("n_requests > 1")
     )
 

@@ -53,13 +53,14 @@ def approx_frequent_problems(clean: DataFrame, min_share: float = 0.001) -> Data
     quarters separates the two classes.
     """
     n_tracked, n_reported = round(16 / min_share), round(2 / min_share)
-    merge = F.expr("approx_top_k_combine(sketch) as sketch"), F.expr("sum(n) as n_total")
     return (
         require_fields(clean, ["commune", "quartier"])
         .select(F.to_json(F.array(*PROBLEM)).alias("problem"), salt(clean, F.spark_partition_id()).alias("shard"))
         .groupBy("shard")
         .agg(F.expr(f"approx_top_k_accumulate(problem, {n_tracked}) as sketch"), F.count("*").alias("n"))
-        .agg(*merge)
+        # Unlike a global aggregate, a constant key gives no row when there is no sketch to merge.
+        .groupBy(F.lit(True))
+        .agg(F.expr("approx_top_k_combine(sketch) as sketch"), F.sum("n").alias("n_total"))
         .selectExpr("n_total", f"inline(approx_top_k_estimate(sketch, {n_reported}))")
         .where(F.col("count") >= F.col("n_total") * (0.75 * min_share))
         .withColumn("problem", F.from_json("item", "array<string>"))

@@ -55,6 +55,8 @@ def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
     return (
         edges.withColumn("meeting_point", meeting_point)
         .hint("rebalance", "meeting_point")
+        # A task that is run again must cut the same chunks, since part of its first output may be in use.
+        .sortWithinPartitions("meeting_point", "a", "b")
         .select("a", "b")
         .mapInArrow(find_roots, f"node {node_type}, root {node_type}")
         .groupBy("node")

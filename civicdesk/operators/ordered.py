@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from civicdesk.operators.skew import fits_broadcast
 from civicdesk.session import shuffle_partitions
+from civicdesk.sources.scratch import materialize
 
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
@@ -97,7 +99,7 @@ class OrderedGroups:
         inside = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         # At most two rows per cut, and the number of cuts follows the task count, not the data.
-        carried = (
+        carried = materialize(
             sliced.where(F.col(_SLICE).isNotNull())
             .groupBy(*self.keys, _SLICE)
             .agg(*(m.summary(F.struct(*self.order)).alias(name) for name, m in measures.items()))
@@ -108,7 +110,7 @@ class OrderedGroups:
         )
         return (
             sliced.withColumns({name: m.inside(inside) for name, m in measures.items()})
-            .join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
+            .join(F.broadcast(carried) if fits_broadcast(carried) else carried, slice_id == F.col("_slice_id"), "left")
             .withColumns({name: m.combine(F.col(name), F.col(f"_carried.{name}")) for name, m in measures.items()})
             .drop(_SLICE, "_slice_id", "_carried")
         )

@@ -30,13 +30,16 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Left-join scanned ``rows`` to ``lookup``: broadcast if it measures at most ``max_bytes``, else salted."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether materialized ``rows``, measured as JSON, are small enough to send to every executor."""
+    n_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join scanned ``rows`` to ``lookup``: without a shuffle if it fits a broadcast, else salted."""
     lookup = materialize(lookup)
-    n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= max_bytes:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), "left")
     return salted_join(rows, lookup, key, [*rows.columns, F.spark_partition_id()], "left")
 
