@@ -16,7 +16,7 @@ from civicdesk.operators.harmonize import (
     resolve,
     source_paths,
 )
-from civicdesk.operators.skew import use_all_cores
+from civicdesk.operators.skew import evaluate_once, use_all_cores
 from civicdesk.sources.scratch import materialize
 
 
@@ -37,19 +37,19 @@ def describe_schema(stored: DataFrame) -> DataFrame:
     )
     n_read = counts.where("field_path is null").select("n_docs").scalar()
     n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_path"))
-    return counts.where("field_path is not null").withColumns({"share": F.col("n_docs") / n_read, "is_mixed": n_types > 1})
+    paths = counts.where("field_path is not null")
+    return paths.withColumns({"share": F.col("n_docs") / n_read, "is_mixed": n_types > 1})
 
 
 def document_shape_drift(feed: DataFrame, mapping: FieldMapping = FIELD_MAPPING) -> DataFrame:
     """Per month, each set of top-level member names: its share, whether it is new, and the names nothing reads."""
     read_members = sorted({path.partition(".")[0] for path in source_paths(mapping)})
+    sent_names = F.when(parse_object(F.col("doc"), {}).isNotNull(), F.json_object_keys("doc"))
     names = F.array_sort(F.array_distinct("names"))
     shapes = materialize(
         use_all_cores(feed, "feed_id")
-        .select(
-            utc_month("sent_at").alias("month_start"),
-            F.explode(F.when(parse_object(F.col("doc"), {}).isNotNull(), F.array(F.json_object_keys("doc")))).alias("names"),
-        )
+        .select(utc_month("sent_at").alias("month_start"), evaluate_once(sent_names).alias("names"))
+        .where("names is not null")
         .groupBy("month_start", "names")
         .count()
         .groupBy("month_start", F.array_join(names, ",").alias("shape"))

@@ -86,9 +86,8 @@ def _boxes_in_reach() -> Column:
 
 def _neighbouring_cells(cells: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of cells in reach of each other. A tile has room for a fixed number of cells, however dense."""
-    home = cells.selectExpr(
-        "struct(*) as a", "cell.type_service", *(f"floor(cell.{axis} / {side}) as {axis}" for axis, side in _TILE.items())
-    )
+    own_tile = [f"floor(cell.{axis} / {side}) as {axis}" for axis, side in _TILE.items()]
+    home = cells.selectExpr("struct(*) as a", "cell.type_service", *own_tile)
     visiting = cells.selectExpr("struct(*) as b", "cell.type_service")
     for axis, side in _TILE.items():
         # Cells are ordered by time first, so the later of a pair only has to look back.
@@ -110,6 +109,17 @@ def _judge(pairs: DataFrame, limits: _Limits) -> DataFrame:
     return materialize(judged.selectExpr("origin", "a.cell as cell_a", "b.cell as cell_b", "linked"))
 
 
+def _halve(undecided: DataFrame, points: DataFrame, halvings: int, limits: _Limits) -> tuple[DataFrame, DataFrame]:
+    """The pairs of parts of undecided cells that are still in reach, and the points that those cells hold."""
+    open_cells = undecided.selectExpr("explode(array(cell_a, cell_b)) as cell").distinct()
+    points = materialize(salted_join(points.withColumn("cell", _cell(halvings)), open_cells, ["cell"], ["id", "spot"]))
+    parent = ", ".join(f"shiftright(cell.{axis}, 1) as {axis}" for axis in _AXES)
+    parts = _describe_cells(points, halvings + 1, limits)
+    by_parent = parts.selectExpr(f"struct(cell.type_service, {parent})", "struct(*)")
+    pairs = undecided.join(by_parent.toDF("cell_a", "a"), "cell_a").join(by_parent.toDF("cell_b", "b"), "cell_b")
+    return pairs.where(_boxes_in_reach()), points
+
+
 def _links_between_cells(points: DataFrame, cells: DataFrame, limits: _Limits) -> DataFrame:
     """Edges ``a, b`` between the leaders of cells that hold a linked pair of requests."""
     pairs, links = _neighbouring_cells(cells), []
@@ -119,12 +129,7 @@ def _links_between_cells(points: DataFrame, cells: DataFrame, limits: _Limits) -
         undecided = judged.where("not linked").join(links[-1], "origin", "left_anti")
         if undecided.isEmpty():
             break
-        open_cells = undecided.selectExpr("explode(array(cell_a, cell_b)) as cell").distinct()
-        points = materialize(salted_join(points.withColumn("cell", _cell(halvings)), open_cells, ["cell"], ["id", "spot"]))
-        parent = f"struct(cell.type_service, {', '.join(f'shiftright(cell.{axis}, 1) as {axis}' for axis in _AXES)})"
-        parts = _describe_cells(points, halvings + 1, limits).selectExpr(parent, "struct(*)")
-        pairs = undecided.join(parts.toDF("cell_a", "a"), "cell_a").join(parts.toDF("cell_b", "b"), "cell_b")
-        pairs = pairs.where(_boxes_in_reach())
+        pairs, points = _halve(undecided, points, halvings, limits)
     return reduce(DataFrame.union, links).selectExpr("origin[0] as a", "origin[1] as b")
 
 

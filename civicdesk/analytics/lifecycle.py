@@ -18,24 +18,24 @@ from civicdesk.operators.skew import evaluate_once, use_all_cores
 from civicdesk.sources.scratch import materialize
 
 KEY_PATHS = ("_id", "event.id", "request_id")
+STATUS_PATHS = tuple(candidate.path for candidate in FIELD_MAPPING["statut"])
+TYPE_PATHS = tuple(candidate.path for candidate in FIELD_MAPPING["type"])
 
 
 def read_deliveries(feed: DataFrame, with_type: bool = False) -> DataFrame:
-    """The feed's rows with the ``request_key``, ``statut`` and optionally ``type_service`` that they state, or nulls."""
-    wanted = {
-        "request_key": (identifier_value, KEY_PATHS),
-        "statut": (string_value, [candidate.path for candidate in FIELD_MAPPING["statut"]]),
-    }
-    if with_type:
-        wanted["type_service"] = (string_value, [candidate.path for candidate in FIELD_MAPPING["type"]])
-    types = {path: "variant" for _, paths in wanted.values() for path in paths}
-    stated = [
-        F.coalesce(*(read(F.col(f"doc.{path}")) for path in paths)).alias(name) for name, (read, paths) in wanted.items()
-    ]
+    """Each delivery with the ``request_key``, ``statut`` and optionally ``type_service`` that it states, or nulls."""
+    sources = {"request_key": KEY_PATHS, "statut": STATUS_PATHS, **({"type_service": TYPE_PATHS} if with_type else {})}
+
+    def stated(name: str) -> Column:
+        read = identifier_value if name == "request_key" else string_value
+        return F.coalesce(*(read(F.col(f"doc.{path}")) for path in sources[name])).alias(name)
+
+    types = {path: "variant" for paths in sources.values() for path in paths}
     return (
         use_all_cores(feed, "feed_id")
         .select(*FEED_ORDER, evaluate_once(parse_object(F.col("doc"), types)).alias("doc"))
-        .select(*FEED_ORDER, F.inline(F.array(F.struct(*stated))))
+        .select(*FEED_ORDER, evaluate_once(F.struct(*map(stated, sources))).alias("stated"))
+        .select(*FEED_ORDER, "stated.*")
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from civicdesk.analytics.recurrence import PROBLEM
 from civicdesk.functions.dates import utc_month
 from civicdesk.operators.clean import require_fields
-from civicdesk.operators.skew import salt
 
 # 2^14 registers: at most 16 KiB a summary, and a standard error of 0.8%.
 DISTINCT_PRECISION_BITS = 14
@@ -16,6 +15,9 @@ DISTINCT_PRECISION_BITS = 14
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 1000
 
+# The last step of a two-step merge takes at most this many sketches, however many tasks made them.
+MERGE_SHARDS = 512
+
 
 def distinct_id_summaries(clean: DataFrame) -> DataFrame:
     """Per commune and year, the number of rows and a HyperLogLog sketch of their ids."""
@@ -41,7 +43,9 @@ def approx_ingestion_delay(clean: DataFrame) -> DataFrame:
             F.count("*").alias("n_requests"),
             F.percentile_approx(delay, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("delays"),
         )
-        .selectExpr("* except (delays)", "delays[0] as p50_seconds", "delays[1] as p90_seconds", "delays[2] as p99_seconds")
+        .selectExpr(
+            "* except (delays)", "delays[0] as p50_seconds", "delays[1] as p90_seconds", "delays[2] as p99_seconds"
+        )
     )
 
 
@@ -55,7 +59,7 @@ def approx_frequent_problems(clean: DataFrame, min_share: float = 0.001) -> Data
     n_tracked, n_reported = round(16 / min_share), round(2 / min_share)
     return (
         require_fields(clean, ["commune", "quartier"])
-        .select(F.to_json(F.array(*PROBLEM)).alias("problem"), salt(clean, F.spark_partition_id()).alias("shard"))
+        .select(F.to_json(F.array(*PROBLEM)).alias("problem"), (F.spark_partition_id() % MERGE_SHARDS).alias("shard"))
         .groupBy("shard")
         .agg(F.expr(f"approx_top_k_accumulate(problem, {n_tracked}) as sketch"), F.count("*").alias("n"))
         # Unlike a global aggregate, a constant key gives no row when there is no sketch to merge.
@@ -64,5 +68,7 @@ def approx_frequent_problems(clean: DataFrame, min_share: float = 0.001) -> Data
         .selectExpr("n_total", f"inline(approx_top_k_estimate(sketch, {n_reported}))")
         .where(F.col("count") >= F.col("n_total") * (0.75 * min_share))
         .withColumn("problem", F.from_json("item", "array<string>"))
-        .selectExpr(*(f"problem[{n}] as {name}" for n, name in enumerate(PROBLEM)), "count as approx_requests", "n_total")
+        .selectExpr(
+            *(f"problem[{n}] as {name}" for n, name in enumerate(PROBLEM)), "count as approx_requests", "n_total"
+        )
     )

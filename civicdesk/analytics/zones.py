@@ -10,6 +10,7 @@ from civicdesk.functions.status import is_open
 from civicdesk.operators.centres import move_centres, squared_distances
 from civicdesk.operators.components import connected_components
 from civicdesk.operators.skew import salted_join
+from civicdesk.session import small_frame
 from civicdesk.sources.scratch import materialize
 
 POSITION = ("latitude", "longitude")
@@ -65,7 +66,7 @@ def place_crew_depots(
     largest = registry.where(is_located()).orderBy(F.desc_nulls_last("population"), "commune_id").limit(n_depots)
     starts = sorted(largest.select("commune_id", *POSITION).collect())
     if not starts:
-        return clean.sparkSession.createDataFrame([], schema)
+        return small_frame(clean.sparkSession, [], schema)
 
     sites, sizes = [start[1:] for start in starts], [0] * len(starts)
     in_reach = F.array_min(squared_distances(POSITION, sites)) <= reach_degrees**2
@@ -73,4 +74,4 @@ def place_crew_depots(
     for _ in range(n_moves):
         sites, sizes = move_centres(points, POSITION, sites)
     depots = [(start.commune_id, *site, size) for start, site, size in zip(starts, sites, sizes, strict=True)]
-    return clean.sparkSession.createDataFrame(depots, schema)
+    return small_frame(clean.sparkSession, depots, schema)

@@ -19,7 +19,7 @@ from civicdesk.operators.clean import clean_requests
 from civicdesk.plans.catalog import all_queries
 from civicdesk.schemas import CLEANED_TABLE, LOCATION_SUMMARY_TABLE, MONTHLY_SUMMARY_TABLE
 from civicdesk.session import build_session
-from civicdesk.sources.documents import write_documents
+from civicdesk.sources.documents import export_json_lines, read_json_lines, write_documents
 from civicdesk.sources.jdbc import JdbcWarehouse
 from civicdesk.sources.raw_zone import read_raw
 from civicdesk.sources.tables import Table, read_rows
@@ -46,9 +46,14 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 
 
 def _import(spark: SparkSession, args: Arguments) -> dict:
-    """Start a collection from a Parquet export of _id and doc."""
-    table = write_documents(read_rows(spark, args.export, schemas.COLLECTION), args.collection)
-    return {"n_stored": table.read().count()}
+    """Start a collection from a document database's export: JSON lines, or a Parquet table of _id and doc."""
+    read = read_json_lines if args.layout == "files" else partial(read_rows, schema=schemas.COLLECTION)
+    return {"n_stored": write_documents(read(spark, args.export), args.collection).read().count()}
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write a collection to a new folder as JSON lines, as a backup or for a document database to import."""
+    export_json_lines(Table(spark, args.collection).read(), args.export)
 
 
 def _load(spark: SparkSession, args: Arguments) -> dict:
@@ -104,9 +109,16 @@ def _cluster(spark: SparkSession, args: Arguments) -> None:
     lookups.store_for_lookups(clean_requests(read_raw(spark, args.raw_zone)), args.table)
 
 
+def _folders(spark: SparkSession, args: Arguments) -> dict:
+    """List the Parquet folders that make up a table, and those that it no longer needs."""
+    table = Table(spark, args.table)
+    return {"folders": table.folders(), "unused_folders": table.unused_folders()}
+
+
 def _compact(spark: SparkSession, args: Arguments) -> dict:
-    """Rewrite a table as one folder, and list the folders that it no longer needs."""
-    return {"unused_folders": Table(spark, args.table).compact().unused_folders()}
+    """Rewrite a table as one plain Parquet folder."""
+    Table(spark, args.table).compact()
+    return _folders(spark, args)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -175,14 +187,15 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional, choices=choices.get((name, positional)))
         return added
 
-    uploads, database, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    uploads.add_argument("--layout", choices=("files", "table"), default="files", help="how the uploads are kept")
+    layout, database, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    layout.add_argument("--layout", choices=("files", "table"), default="files", help="JSON files, or Parquet rows")
     database.add_argument("--jdbc-options", type=Path, help="JSON file of options such as user, for a jdbc: warehouse")
     result.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
     result.add_argument("--show", type=int, default=50, metavar="ROWS")
 
-    command(_import, "export", "collection")
-    loading = command(_load, "uploads", "collection", parents=[uploads])
+    command(_import, "export", "collection", parents=[layout])
+    command(_export, "collection", "export")
+    loading = command(_load, "uploads", "collection", parents=[layout])
     loading.add_argument("--quarantine", help="table for the rejected files")
     loading.add_argument("--change-log", help="table for the changes to stored documents")
     loading.add_argument("--strict", action="store_true", help="load the good files, but fail if any was rejected")
@@ -194,13 +207,14 @@ def _parser() -> argparse.ArgumentParser:
     processing = command(_process, "raw_zone", "warehouse", parents=[database])
     processing.add_argument("--quarantine", help="table for the rows that cleaning drops")
     command(_conform, "raw_zone", "warehouse", "quarantine", parents=[database])
-    running = command(_daily, "uploads", "root", parents=[uploads, database])
+    running = command(_daily, "uploads", "root", parents=[layout, database])
     running.add_argument("--warehouse", help="a folder or jdbc: URL to publish to instead of <root>/warehouse")
     running.add_argument("--retries", type=int, default=daily.RETRIES)
     running.add_argument("--retry-delay", type=float, default=daily.RETRY_DELAY_SECONDS, metavar="SECONDS")
     running.add_argument("--stop-after", choices=daily.STEPS)
     for maintain in (_merge, _refresh, _cluster):
         command(maintain, "raw_zone", "table")
+    command(_folders, "table")
     command(_compact, "table")
     command(_stream, "job", "landing", "root").add_argument("--every", help="such as '1 minute'; else until caught up")
     command(_report, "name", "warehouse", parents=[database, result]).add_argument("--year", type=int, default=2025)

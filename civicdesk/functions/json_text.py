@@ -10,10 +10,12 @@ escapes, and numbers in their shortest plain form. Of a repeated name, the last
 
 import hashlib
 import json
+import re
 import sys
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 from json.encoder import encode_basestring, encode_basestring_ascii
+from operator import methodcaller
 from typing import Any
 
 import pyarrow as pa
@@ -32,7 +34,12 @@ class _Number(str):
 
 _LITERALS = {None: "null", True: "true", False: "false"}
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", _Number: "number", bool: "boolean", type(None): "null"}
-_DOCUMENT = pa.struct({"members": pa.map_(pa.string(), pa.string()), "content_hash": pa.string()})
+_MEMBERS = pa.map_(pa.string(), pa.string())
+_DOCUMENT = pa.struct({"members": _MEMBERS, "content_hash": pa.string()})
+_OPENING, _COMMA, _CLOSING = (
+    re.compile(mark.replace(" ", r"[ \t\n\r]*")) for mark in (r" \[ (?={)", " , (?={)", " ] ")
+)
+_PIECES = pa.list_(pa.struct({"first_pos": pa.int32(), "content": pa.string()}))
 _ARRAY_CHECK = {"n_elements": pa.int64(), "first_bad_pos": pa.int64()}
 
 
@@ -40,9 +47,14 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _storable(text: str) -> str:
-    """Keep lone surrogates, which UTF-8 cannot hold, as escapes."""
-    return text if text.isascii() else text.encode(errors="backslashreplace").decode()
+# Lone surrogates, which UTF-8 cannot hold, stay escapes.
+_utf8 = methodcaller("encode", "utf-8", "backslashreplace")
+
+
+def _decoder() -> json.JSONDecoder:
+    # Whatever depth the decoder accepts must also be writable.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 25_000))
+    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
 
 
 def _plain_number(number: str) -> str:
@@ -60,9 +72,12 @@ def _writer(quote: Callable, write_number: Callable, comma: str, colon: str) ->
         if kind is str:
             return quote(value)
         if kind is dict:
-            return "{" + comma.join([quote(name) + colon + write(value[name]) for name in sorted(value)]) + "}"
+            members = [
+                f"{quote(n)}{colon}{quote(v) if type(v := value[n]) is str else write(v)}" for n in sorted(value)
+            ]
+            return f"{{{comma.join(members)}}}"
         if kind is list:
-            return "[" + comma.join([write(element) for element in value]) + "]"
+            return f"[{comma.join([write(element) for element in value])}]"
         return write_number(value) if kind is _Number else _LITERALS[value]
 
     return write
@@ -76,11 +91,8 @@ def _over_json(text: Column | str, convert: Callable[[Any], Any], result_type: p
     """Apply ``convert`` to the value of each text; anything but one standard JSON value gives null."""
 
     def rewrite_json(texts: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse).decode
-        # Whatever depth the decoder accepts must also be writable.
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), 25_000))
-        results = []
-        for one in texts.to_pylist():
+        decode, results = _decoder().decode, []
+        for one in texts.to_numpy(zero_copy_only=False):
             try:
                 value = decode(one or "")
             except (ValueError, RecursionError):
@@ -91,14 +103,17 @@ def _over_json(text: Column | str, convert: Callable[[Any], Any], result_type: p
     return F.arrow_udf(rewrite_json, from_arrow_type(result_type))(text)
 
 
+def _members(value: dict) -> list[tuple[bytes, bytes]]:
+    return [
+        (_utf8(encode_basestring(name))[1:-1], _utf8(encode_basestring(v) if type(v) is str else _write_canonical(v)))
+        for name, v in value.items()
+    ]
+
+
 def _split_object(value: Any) -> tuple | None:
     if type(value) is not dict:
         return None
-    members = [
-        (_storable(encode_basestring(name)[1:-1]), _storable(_write_canonical(member)))
-        for name, member in value.items()
-    ]
-    return members, hashlib.md5(_write_for_hash(value).encode(), usedforsecurity=False).hexdigest()
+    return _members(value), hashlib.md5(_write_for_hash(value).encode(), usedforsecurity=False).hexdigest()
 
 
 def _check_array(value: Any) -> tuple | None:
@@ -107,10 +122,24 @@ def _check_array(value: Any) -> tuple | None:
     return len(value), next((pos for pos, element in enumerate(value) if type(element) is not dict), None)
 
 
+def _pieces(text: str, max_chars: int) -> Iterator[tuple[int, str]]:
+    """Step through an array of objects, one in memory at a time; raise ``ValueError`` on any other text."""
+    read_value, gap = _decoder().raw_decode, _OPENING.match(text)
+    first_pos, n_read, start = 0, 0, None
+    while gap:
+        start, end = start or gap.end(), read_value(text, gap.end())[1]
+        n_read, gap = n_read + 1, _COMMA.match(text, end)
+        if end - start >= max_chars or not gap:
+            yield first_pos, f"[{text[start:end]}]"
+            first_pos, start = n_read, None
+    if not (n_read and _CLOSING.fullmatch(text, end)):
+        raise ValueError("not an array of objects")
+
+
 def _walk(value: dict, prefix: str = "") -> Iterator[tuple]:
     for name, member in value.items():
-        path = prefix + _storable(name)
-        yield path, _TYPE_NAMES[type(member)], _storable(member) if isinstance(member, str) else None
+        path = prefix + name
+        yield _utf8(path), _TYPE_NAMES[type(member)], _utf8(member) if isinstance(member, str) else None
         if type(member) is dict:
             yield from _walk(member, path + ".")
 
@@ -122,15 +151,19 @@ def canonical_object(text: Column | str, without: str | None = None) -> Column:
         if type(value) is not dict:
             return None
         value.pop(without, None)
-        return _storable(_write_canonical(value))
+        return _utf8(_write_canonical(value))
 
     return _over_json(text, convert, pa.string())
 
 
+def object_members(text: Column | str) -> Column:
+    """A map of a JSON object's top-level names, still escaped, to their canonical values; empty for any other text."""
+    return _over_json(text, lambda value: _members(value) if type(value) is dict else [], _MEMBERS)
+
+
 def split_object(text: Column | str) -> Column:
-    """A JSON object as ``struct<members, content_hash>``; null for any other text.
+    """A JSON object as a struct of its ``members``, as by ``object_members``, and its hash; null for any other text.
 
-    ``members`` maps each top-level name, still escaped, to its value's canonical text.
     ``content_hash`` is the MD5 of the object written with sorted names, a space after each comma
     and colon, ASCII escapes, and numbers as sent: the form that stored keys were hashed in.
     """
@@ -154,6 +187,24 @@ def split_array(text: Column | str) -> Column:
     return _over_json(text, convert, pa.struct({**_ARRAY_CHECK, "documents": pa.list_(_DOCUMENT)}))
 
 
+def cut_array(text: Column | str, max_chars: int) -> Column:
+    """A JSON array of objects as shorter arrays of about ``max_chars``, each with the position it starts at.
+
+    Any other text stays in one piece.
+    """
+
+    def cut(one: str) -> list[tuple[int, str]]:
+        try:
+            return list(_pieces(one, max_chars))
+        except (ValueError, RecursionError):
+            return [(0, one)]
+
+    def cut_arrays(texts: pa.Array) -> pa.Array:
+        return pa.array(map(cut, texts.to_pylist()), _PIECES)
+
+    return F.arrow_udf(cut_arrays, from_arrow_type(_PIECES))(text)
+
+
 def object_paths(text: Column | str) -> Column:
     """Every member of a JSON object, at any depth, as ``array<struct<field_path, json_type, value>>``.
 

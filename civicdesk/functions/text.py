@@ -16,8 +16,8 @@ PLACE_NAME_PATTERN = "^[A-Za-zÀ-ÿ ]+$"
 
 
 def guard_place_name(text: Column, pattern: str = PLACE_NAME_PATTERN) -> Column:
-    """``text`` if it matches ``pattern``, else null. One final line feed passes."""
-    return F.when(text.rlike("(?d)" + pattern), text)
+    """``text`` if it matches ``pattern``, else null. One final line break passes."""
+    return F.when(text.rlike(pattern), text)
 
 
 def _fold(texts: pa.Array) -> pa.Array:

@@ -32,7 +32,7 @@ class Load:
     """What applying ``uploads`` to the collection ``current`` would do. The files are parsed once for all views."""
 
     def __init__(self, uploads: DataFrame, current: DataFrame):
-        self._uploads, self._current = uploads, current
+        self._current = current
         self._parsed = materialize(intake.read_json_array(uploads))
         self._versions = upsert.with_stored_versions(current, intake.documents_of(self._parsed))
 
@@ -42,7 +42,7 @@ class Load:
 
     def rejected_files(self) -> DataFrame:
         """The files of which nothing is applied, with their content and ``verdict``."""
-        return intake.rejected_files(self._uploads, self._parsed)
+        return intake.rejected_files(self._parsed)
 
     def file_counts(self) -> DataFrame:
         """Per file, the documents read, inserted, matched and modified."""

@@ -1,16 +1,21 @@
 """Find documents that describe the same request under different identifiers, shapes and spellings.
 
 This is Fellegi-Sunter record linkage: each field that two documents both have adds evidence for or
-against a match, with weights learned from the data. Pairs are never listed. Documents that agree on
-a set of fields form a group, so group sizes give the exact number of pairs for learning, and one
-link per document to a group's leader gives the same clusters as all the group's pairs would.
+against a match, with weights learned from the data and lowered for common values, such as the
+largest commune or a stock comment.
+
+Pairs are never listed. Documents that agree on a set of fields form a group, so group sizes give
+the exact number of pairs for learning, and linking each document to its group's leaders gives the
+same clusters as all the group's pairs would.
 
 A set of fields is a bit mask over ``FIELDS``.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+import math
 from collections import Counter
 from collections.abc import Sequence
 
@@ -21,16 +26,13 @@ from pyspark.sql import functions as F
 from civicdesk.functions.text import fold
 from civicdesk.operators.components import label_groups
 from civicdesk.operators.harmonize import harmonize
-from civicdesk.operators.skew import salted_join, use_all_cores
+from civicdesk.operators.skew import lookup_join, salted_join, use_all_cores
 from civicdesk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 FIELDS = ("type", "commune", "quartier", "day", "comment")
 
-# Shorter comments are stock phrases that many unrelated requests share.
-MIN_COMMENT_WORDS = 4
-
 # The bounds on how often a field agrees between true duplicates. The floor keeps the learning from
 # settling on merely related requests.
 AGREEMENT_BOUNDS = (0.9, 0.999)
@@ -44,9 +46,9 @@ def _profiles(documents: DataFrame) -> DataFrame:
     folded = harmonize(use_all_cores(documents, "_id"), keep=["_id", "comment"]).select(
         "_id", F.expr("left(date, 10) as day"), *(fold(name).alias(name) for name in FIELDS if name != "day")
     )
-    usable = {name: f"{name} != ''" for name in FIELDS} | {"comment": f"size(split(comment, ' ')) >= {MIN_COMMENT_WORDS}"}
-    present = " + ".join(f"if({usable[name]}, {1 << bit}, 0)" for bit, name in enumerate(FIELDS))
-    return materialize(folded.selectExpr("_id", *(f"xxhash64({name}) as {name}" for name in FIELDS), f"{present} as present"))
+    present = " + ".join(f"if({name} != '', {1 << bit}, 0)" for bit, name in enumerate(FIELDS))
+    hashes = [f"if({name} != '', xxhash64({name}), null) as {name}" for name in FIELDS]
+    return materialize(folded.selectExpr("_id", *hashes, f"{present} as present"))
 
 
 def _memberships(profiles: DataFrame, field_sets: Sequence[int]) -> DataFrame:
@@ -55,7 +57,7 @@ def _memberships(profiles: DataFrame, field_sets: Sequence[int]) -> DataFrame:
     return (
         profiles.withColumn("agreed", F.explode(F.lit(list(field_sets)).cast("array<int>")))
         .where("agreed & present = agreed")
-        .selectExpr("_id", "present", "agreed", f"struct({values}) as shared")
+        .selectExpr("*", f"struct({values}) as shared")
     )
 
 
@@ -86,31 +88,48 @@ def _agreement_rates(pairs: np.ndarray) -> np.ndarray:
     return (pairs.sum(axis=0) @ _IN_SET + 0.5) / (pairs.sum(axis=1) @ _IN_SET + 1)
 
 
-def learn_match_probabilities(pairs: np.ndarray, n_iterations: int = 200) -> np.ndarray:
-    """``[compared, agreed]``: the probability that such a pair is one request, by expectation-maximization."""
+def learn_log_odds(pairs: np.ndarray, n_iterations: int = 200) -> np.ndarray:
+    """``[compared, agreed]``: the log-odds that such a pair is one request, by expectation-maximization."""
     by_chance = np.minimum(_agreement_rates(pairs), AGREEMENT_BOUNDS[0])
     if_same, prior = np.full(len(FIELDS), AGREEMENT_BOUNDS[0]), 1 / (np.sqrt(pairs.sum()) + 2)
     for _ in range(n_iterations):
         for_match, against = np.log(if_same / by_chance), np.log((1 - if_same) / (1 - by_chance))
         log_odds = np.log(prior / (1 - prior)) + (_IN_SET @ against)[:, None] + _IN_SET @ (for_match - against)
-        probabilities = 1 / (1 + np.exp(-log_odds))
-        matches = pairs * probabilities
-        if_same, prior = np.clip(_agreement_rates(matches), *AGREEMENT_BOUNDS), (matches.sum() + 0.5) / (pairs.sum() + 1)
+        matches = pairs / (1 + np.exp(-log_odds))
+        if_same = np.clip(_agreement_rates(matches), *AGREEMENT_BOUNDS)
+        prior = (matches.sum() + 0.5) / (pairs.sum() + 1)
     log.info("duplicate model: %s agree at %s in duplicates and %s by chance", FIELDS, if_same, by_chance)
-    return probabilities
-
-
-def _matches(profiles: DataFrame, probabilities: np.ndarray, threshold: float) -> DataFrame:
-    """Edges ``a, b, probability`` from each document to the leaders of the documents that it matches."""
-    members = _memberships(profiles, [agreed for agreed in range(1, _N_SETS) if probabilities[agreed, agreed] >= threshold])
+    return log_odds
+
+
+def _with_discounts(profiles: DataFrame, by_chance: Sequence[float]) -> DataFrame:
+    """Add ``<field>_discount``, in log-odds, where a value is so common that agreeing on it says less than usual."""
+    n_present, discounted = profiles.agg(*map(F.count, FIELDS)).first(), profiles
+    for name, n_documents, usual in zip(FIELDS, n_present, by_chance, strict=True):
+        times_usual = (F.col("count") - 1) / (max(n_documents - 1, 1) * usual)
+        common = profiles.groupBy(name).count().where(F.col(name).isNotNull() & (times_usual > 1))
+        discounted = lookup_join(discounted, common.select(name, F.log(times_usual).alias(f"{name}_discount")), [name])
+    return discounted
+
+
+def _matches(profiles: DataFrame, log_odds: np.ndarray, threshold: float) -> DataFrame:
+    """Edges ``a, b, probability`` from each discounted profile to the leaders of the documents that it matches."""
+    least_log_odds = math.log(threshold / (1 - threshold))
+    sufficient = [agreed for agreed in range(1, _N_SETS) if log_odds[agreed, agreed] >= least_log_odds]
+    table, agreed = F.from_json(F.lit(json.dumps(log_odds.tolist())), "array<array<double>>"), F.col("agreed")
+    discounts = [f"if(agreed & {1 << bit} > 0, coalesce({name}_discount, 0), 0)" for bit, name in enumerate(FIELDS)]
+    members = materialize(
+        _memberships(profiles, sufficient)
+        .selectExpr("_id", "present", "agreed", "shared", f"{' + '.join(discounts)} as discount")
+        .where(table[agreed][agreed] - F.col("discount") >= least_log_odds)
+    )
     # A group has at most one leader for each set of fields present.
     leaders = members.groupBy("agreed", "shared", F.col("present").alias("leader_present")).agg(F.min("_id").alias("b"))
-    table = F.from_json(F.lit(str(probabilities.tolist())), "array<array<double>>")
-    probability = table[F.expr("present & leader_present")][F.col("agreed")]
     return (
         salted_join(members, leaders, ["agreed", "shared"], ["_id"])
-        .select(F.col("_id").alias("a"), "b", probability.alias("probability"))
-        .where(F.expr("a != b") & (F.col("probability") >= threshold))
+        .withColumn("log_odds", table[F.expr("present & leader_present")][agreed] - F.col("discount"))
+        .where(F.expr("_id != b") & (F.col("log_odds") >= least_log_odds))
+        .selectExpr("_id as a", "b", "1 / (1 + exp(-log_odds)) as probability")
     )
 
 
@@ -121,8 +140,10 @@ def match_duplicate_requests(documents: DataFrame, threshold: float = 0.9) -> Da
     ``group_size``, and the document's best ``match_probability``.
     """
     profiles = _profiles(documents)
-    edges = materialize(_matches(profiles, learn_match_probabilities(count_pairs(profiles)), threshold))
-    matched = (
+    pairs = count_pairs(profiles)
+    discounted = _with_discounts(profiles, _agreement_rates(pairs).tolist())
+    edges = materialize(_matches(discounted, learn_log_odds(pairs), threshold))
+    matched = materialize(
         edges.selectExpr("explode(array(a, b)) as node", "probability")
         .groupBy("node")
         .agg(F.max("probability").alias("match_probability"))

@@ -21,7 +21,9 @@ from civicdesk.sources.scratch import materialize
 
 # Columns whose values come from a vocabulary, and the date forms to try, in order of preference.
 VOCABULARY_COLUMNS = ("type", "commune", "quartier", "statut")
-DATE_FORMS = ("yyyy-MM-dd", "dd/MM/yyyy", "yyyy/MM/dd", "dd-MM-yyyy", "dd.MM.yyyy", "MM/dd/yyyy", "yyyyMMdd", EPOCH_SECONDS)
+DATE_FORMS = (
+    "yyyy-MM-dd", "dd/MM/yyyy", "yyyy/MM/dd", "dd-MM-yyyy", "dd.MM.yyyy", "MM/dd/yyyy", "yyyyMMdd", EPOCH_SECONDS
+)
 
 # Any small number is valid epoch seconds, so a reading must also fall in these years to count.
 PLAUSIBLE_YEARS = ("1990", "2100")
@@ -82,7 +84,9 @@ def suggest_field_mappings(
         .join(_known_values(stored, mapping), "clue")
         .selectExpr("field_path", "target", "string(null) as date_format", "0 as preference", "n * weight as n_fitting")
     )
-    forms = [F.when(Candidate("value", form).read(F.col("value")).between(*PLAUSIBLE_YEARS), form) for form in DATE_FORMS]
+    forms = [
+        F.when(Candidate("value", form).read(F.col("value")).between(*PLAUSIBLE_YEARS), form) for form in DATE_FORMS
+    ]
     as_dates = (
         values.select("field_path", "n", F.posexplode(F.array(*forms)).alias("form_no", "date_format"))
         .where("date_format is not null")

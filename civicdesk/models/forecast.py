@@ -71,7 +71,7 @@ def _seasons(service_months: DataFrame) -> DataFrame:
 def forecast_monthly_demand(
     clean: DataFrame, first_month: date = date(2023, 1, 1), n_train: int = 33, n_ahead: int = 3, min_months: int = 12
 ) -> Evaluated:
-    """Forecast the ``n_ahead`` months after the ``n_train`` training months, for series active in ``min_months`` of them.
+    """Forecast ``n_ahead`` months from ``n_train`` training months, for series active in ``min_months`` of those.
 
     The forecast is the median of a Poisson count with the expected mean, which is what minimizes
     absolute error. The score is that error, summed; the baseline is each series' training mean.

@@ -59,7 +59,8 @@ def _fit(train: DataFrame, types: list[str]) -> PipelineModel:
 def score_comments(model: PipelineModel, commented: DataFrame) -> DataFrame:
     """The ``predicted_type`` and its ``confidence`` for rows of ``commented_documents``."""
     confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
-    return model.transform(commented).select("_id", "subset", "known_type", "predicted_type", confidence.alias("confidence"))
+    scored = model.transform(commented)
+    return scored.select("_id", "subset", "known_type", "predicted_type", confidence.alias("confidence"))
 
 
 def predict_missing_type(documents: DataFrame, model_location: str) -> Evaluated:

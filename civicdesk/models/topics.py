@@ -26,27 +26,24 @@ FRAGMENT_SHARE = 0.8
 # How far, in nats, the services of a phrase's comments may diverge from those of all comments.
 MAX_SERVICE_DIVERGENCE = 0.1
 
-_LETTER = r"[\pL\pM\pN'’]"
+_LETTER = r"[\pL\pM'’]"
 
 
 def _phrases(text: str, max_words: int) -> Column:
-    """The distinct runs of up to ``max_words`` words within the clauses of a text, and the empty phrase."""
-    clauses = F.regexp_extract_all(text, F.lit(rf"{_LETTER}[\pL\pM\pN'’ ]*"), 0)
-
-    def runs(words: Column) -> Column:
-        def starting_at(_: Column, start: Column) -> Column:
-            lengths = F.sequence(F.lit(0), F.least(F.size(words) - start, F.lit(max_words)))
-            return F.transform(lengths, lambda length: F.array_join(F.slice(words, start + 1, length), " "))
-
-        return F.flatten(F.transform(words, starting_at))
-
-    return F.array_distinct(F.flatten(F.transform(F.transform(clauses, lambda clause: F.split(F.trim(clause), " +")), runs)))
+    """The distinct runs of up to ``max_words`` words that no punctuation breaks, and, if any, the empty phrase."""
+    from_each_word = rf"(?=({_LETTER}++(?: {_LETTER}++){{0,{max_words - 1}}})){_LETTER}++"
+    runs = F.transform(
+        F.regexp_extract_all(text, F.lit(from_each_word), 1),
+        lambda longest: F.array(*(F.substring_index(longest, " ", n_words) for n_words in range(max_words + 1))),
+    )
+    return F.array_distinct(F.flatten(runs))
 
 
 def _frequent_phrases(documents: DataFrame, min_share: float, max_words: int) -> DataFrame:
     """``phrase, n_comments, share, n_services, service_divergence`` for phrases in ``min_share`` of the comments."""
     comments = use_all_cores(documents.where("comment is not null"), "_id").select(
-        F.lower("comment").alias("text"), F.coalesce(fold(resolve(documents, "type")), F.lit("")).alias("service")
+        F.regexp_replace(F.lower("comment"), r"\h+", " ").alias("text"),
+        F.coalesce(fold(resolve(documents, "type")), F.lit("")).alias("service"),
     )
     counts = materialize(
         comments.select("service", F.explode(_phrases("text", max_words)).alias("phrase"))

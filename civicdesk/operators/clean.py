@@ -37,7 +37,7 @@ def require_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cast_request_date(raw: DataFrame) -> DataFrame:
     """The raw rows that have a real date, with it as the timestamp ``date_demande``."""
-    return raw.where(has_real_date()).withColumn("date_demande", as_utc_time(F.col("date")))
+    return require_fields(raw, ["date"]).where(has_real_date()).withColumn("date_demande", as_utc_time(F.col("date")))
 
 
 def add_calendar(rows: DataFrame, column: str = "date_demande") -> DataFrame:
@@ -48,7 +48,7 @@ def add_calendar(rows: DataFrame, column: str = "date_demande") -> DataFrame:
 
 def clean_requests(raw: DataFrame) -> DataFrame:
     """The request table. Values are copied as they are, and repeated rows and ids all stay."""
-    dated = add_calendar(cast_request_date(require_fields(raw, ["type", "date"])))
+    dated = add_calendar(cast_request_date(require_fields(raw, ["type"])))
     return dated.withColumnRenamed("type", "type_service").selectExpr(*CLEANED_COLUMNS)
 
 

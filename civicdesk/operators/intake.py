@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.functions.json_text import check_array, split_array, split_object
+from civicdesk.functions.json_text import check_array, cut_array, split_array, split_object
 from civicdesk.functions.keys import content_hash, document_key
 from civicdesk.operators.skew import evaluate_once, use_all_cores
 
@@ -15,6 +15,8 @@ FEED_ORDER = ("sent_at", "feed_id")
 
 ACCEPTED_VERDICTS = ("ok", "empty")
 
+MAX_PIECE_BYTES = 1 << 20
+
 _VERDICT = """
     case when parsed is null then 'not_array'
          when parsed.n_elements = 0 then 'empty'
@@ -34,26 +36,37 @@ def check_upload_files(uploads: DataFrame) -> DataFrame:
     return checked.selectExpr("file_id", _VERDICT, "parsed.*", "bigint(octet_length(content)) as n_bytes")
 
 
+def _in_pieces(uploads: DataFrame, file_columns: list[str]) -> DataFrame:
+    """The uploads with large files cut into pieces and dealt out, so that no task parses much more than another."""
+    is_large = f"octet_length(content) > {MAX_PIECE_BYTES}"
+    small = use_all_cores(uploads, "file_id").where(f"({is_large}) is not true")
+    pieces = uploads.where(is_large).select(*file_columns, F.inline_outer(cut_array("content", MAX_PIECE_BYTES)))
+    return small.selectExpr(*file_columns, "0 as first_pos", "content").union(
+        pieces.repartition("file_id", "first_pos")
+    )
+
+
 def read_json_array(uploads: DataFrame) -> DataFrame:
     """One row per document, with its file's columns and ``verdict``, its ``pos``, key ``_id`` and ``members``.
 
-    A file is taken whole or not at all. One that yields no document keeps a row with a null ``pos``,
-    so that a single parse accounts for every file.
+    A file is taken whole or not at all. One that yields no document keeps a row, with its
+    ``content`` and a null ``pos``, so that a single parse accounts for every file.
     """
     file_columns = [name for name in uploads.columns if name != "content"]
     return (
-        use_all_cores(uploads, "file_id")
+        _in_pieces(uploads, file_columns)
         .withColumn("parsed", split_array("content"))
-        .selectExpr(*file_columns, _VERDICT, "parsed.documents")
-        .selectExpr(*file_columns, "verdict", "posexplode_outer(documents) as (pos, document)")
-        .withColumns({"_id": document_key(F.col("document"))["doc_key"], "members": F.col("document.members")})
-        .drop("document")
+        .selectExpr("*", _VERDICT)
+        .withColumn("content", F.expr("if(verdict = 'ok', null, content)"))
+        .selectExpr("*", "posexplode_outer(parsed.documents) as (pos, document)")
+        .withColumn("_id", document_key(F.col("document"))["doc_key"])
+        .selectExpr(*file_columns, "content", "verdict", "first_pos + pos as pos", "_id", "document.members")
     )
 
 
-def rejected_files(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The uploads that ``read_json_array`` refused, with their verdict."""
-    return uploads.join(parsed.where(~is_accepted()).select("file_id", "verdict"), "file_id")
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """The files that ``read_json_array`` refused, with their content and verdict."""
+    return parsed.where(~is_accepted()).drop("pos", "_id", "members")
 
 
 def documents_of(parsed: DataFrame) -> DataFrame:

@@ -24,10 +24,11 @@ def salted_join(
     """Join ``rows`` to a ``lookup`` of any size, splitting each key's rows by the values of ``spread_by``.
 
     A lookup row is copied only for the salts that its key occurs with, so rare keys cost nothing extra.
+    Both sides grow with the data, so neither is left to be broadcast on the strength of an estimate.
     """
     salted = rows.withColumn("_salt", salt(rows, *spread_by))
-    copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+    copies = salted.select(*key, "_salt").distinct().join(lookup.hint("merge"), list(key))
+    return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -37,11 +38,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join scanned ``rows`` to ``lookup``: without a shuffle if it fits a broadcast, else salted."""
+    """Left-join ``rows`` to ``lookup``: without a shuffle if it fits a broadcast, else salted."""
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), "left")
-    return salted_join(rows, lookup, key, [*rows.columns, F.spark_partition_id()], "left")
+    return salted_join(rows, lookup, key, rows.columns, "left")
+
+
+def rows_with_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key occurs in ``batch``. They are not shuffled if the batch's keys fit a broadcast."""
+    keys = materialize(batch.select(*key).distinct())
+    return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge"), list(key), "left_semi")
 
 
 def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:

@@ -17,16 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.functions.json_fields import unescape
-from civicdesk.functions.json_text import split_object
+from civicdesk.functions.json_text import object_members
 from civicdesk.operators.intake import UPLOAD_ORDER, is_accepted
 from civicdesk.operators.ordered import OrderedGroups, previous, running_sum
+from civicdesk.operators.skew import rows_with_keys
 from civicdesk.sources.scratch import materialize
 
 
 def touched_documents(current: DataFrame, batch: DataFrame) -> DataFrame:
     """The collection's rows that ``batch`` has a key of, with their ``members``. The others are not even parsed."""
-    touched = current.join(batch.select("_id").distinct(), "_id", "left_semi")
-    return touched.withColumn("members", F.coalesce(split_object("doc")["members"], F.create_map()))
+    return rows_with_keys(current, batch, ["_id"]).withColumn("members", object_members("doc"))
 
 
 def with_stored_versions(current: DataFrame, batch: DataFrame) -> DataFrame:

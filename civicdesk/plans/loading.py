@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from operator import attrgetter
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk.jobs import load
 from civicdesk.operators import intake
 from civicdesk.plans.inputs import published, seed_collection
+from civicdesk.session import small_frame
 from civicdesk.sources.datasets import read_dataset
+from civicdesk.sources.documents import export_json_lines, read_json_lines, write_documents
 from civicdesk.sources.scratch import new_folder
 
 
@@ -43,16 +47,22 @@ def load_documents_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of two loads of the same files, showing that the second changes no document."""
     collection = seed_collection(spark, data_dir)
     uploads = read_dataset(spark, data_dir, "upload_files")
-    runs = []
+    counted, runs = ("n_read", "n_inserted", "n_matched", "n_modified", "n_stored"), []
     for run_no in (1, 2):
         before = collection.read()
         counts = load.load_documents(uploads, collection.location)
         n_changed = collection.read().join(before, ["_id", "doc"], "left_anti").count()
-        runs.append({"run_no": run_no, "n_changed": n_changed, **counts._asdict()})
-    counted = ("n_read", "n_inserted", "n_matched", "n_modified", "n_stored", "n_changed")
-    return spark.createDataFrame(runs, "run_no int, " + ", ".join(f"{name} bigint" for name in counted))
+        runs.append((run_no, *attrgetter(*counted)(counts), n_changed))
+    return small_frame(spark, runs, "run_no int, " + ", ".join(f"{name} bigint" for name in (*counted, "n_changed")))
 
 
 def load_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of a load: each member that a document added or changed, from what to what."""
     return published("change_log", _load(spark, data_dir).change_log())
+
+
+def backup_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents after being exported as JSON lines and imported into a new collection."""
+    backup = new_folder(spark, "backup")
+    export_json_lines(seed_collection(spark, data_dir).read(), backup)
+    return write_documents(read_json_lines(spark, backup), new_folder(spark, "collection")).read()

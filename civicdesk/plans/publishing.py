@@ -13,6 +13,7 @@ from civicdesk.jobs import conform, daily, incremental, ingest, lookups, process
 from civicdesk.operators import reports, summaries
 from civicdesk.plans.inputs import new_table, new_warehouse, published, read_clean, seed_collection
 from civicdesk.schemas import CLEANED_TABLE, LOCATION_SUMMARY_TABLE, MONTHLY_SUMMARY_TABLE
+from civicdesk.session import small_frame
 from civicdesk.sources.datasets import dataset_path, read_dataset
 from civicdesk.sources.raw_zone import read_raw
 from civicdesk.sources.scratch import new_folder
@@ -69,7 +70,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows at each stage of a daily run."""
     stages = daily.run_daily(*_daily_inputs(spark, data_dir), retry_delay_seconds=0)
-    return spark.createDataFrame(stages.items(), "stage string, n_rows bigint")
+    return small_frame(spark, stages.items(), "stage string, n_rows bigint")
 
 
 def daily_run_restart(
@@ -101,7 +102,11 @@ def conform_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lookup each by month, service, status and commune (the busiest), answered from the clustered table."""
     stored = lookups.store_for_lookups(read_clean(spark, data_dir), new_folder(spark, CLEANED_TABLE))
-    searches = {"date": {"annee": 2025, "mois": 3}, "type": {"type_service": "éclairage"}, "statut": {"statut": "pending"}}
+    searches = {
+        "date": {"annee": 2025, "mois": 3},
+        "type": {"type_service": "éclairage"},
+        "statut": {"statut": "pending"},
+    }
     if busiest := reports.top_communes(stored, k=1).first():
         searches["commune"] = {"commune": busiest.commune}
     columns = ["id", "date_demande", "type_service", "commune", "statut"]

@@ -3,7 +3,7 @@ WITH read AS (
            CASE WHEN regexp_full_match(localisation, ' *-?\d+(\.\d+)? *, *-?\d+(\.\d+)? *') THEN 'pair'
                 WHEN json_type(as_json, '$.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                  AND json_type(as_json, '$.lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'object'
-                WHEN regexp_full_match(localisation, '[A-Za-zÀ-ÿ ]+\n?') THEN 'name'
+                WHEN regexp_full_match(localisation, '[A-Za-zÀ-ÿ ]+(\r\n|[\n\r\x85\x{2028}\x{2029}])?') THEN 'name'
                 ELSE 'other' END AS value_form,
            CASE value_form WHEN 'pair' THEN string_split(localisation, ',')
                 WHEN 'object' THEN [as_json ->> 'lat', as_json ->> 'lon'] END::DOUBLE[] AS point,

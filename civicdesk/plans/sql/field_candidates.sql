@@ -21,7 +21,8 @@ WITH listed AS (
     FROM listed
 )
 SELECT _id, precedence, target, field_path, sent,
-       CASE WHEN field_path = 'localisation' THEN if(regexp_full_match(sent, '[A-Za-zÀ-ÿ ]+\n?'), sent, NULL)
+       CASE WHEN field_path = 'localisation' THEN
+                if(regexp_full_match(sent, '[A-Za-zÀ-ÿ ]+(\r\n|[\n\r\x85\x{2028}\x{2029}])?'), sent, NULL)
             WHEN field_path = 'event.timestamp' THEN
                 CASE WHEN sent::BIGINT BETWEEN -62135596800 AND 253402300799
                      THEN make_timestamp(sent::BIGINT * 1000000)::VARCHAR END

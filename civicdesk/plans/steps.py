@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicdesk.functions import status
 from civicdesk.jobs.ingest import ingest_source
 from civicdesk.operators import checks, clean, intake, reports, summaries, upsert
 from civicdesk.operators import harmonize as fields
 from civicdesk.plans.inputs import read_clean, seed_collection
+from civicdesk.session import small_frame
 from civicdesk.sources import documents, raw_zone
 from civicdesk.sources.datasets import dataset_path, read_dataset
 from civicdesk.sources.scratch import materialize, new_folder
@@ -54,7 +54,7 @@ def write_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored documents; fails if there are none."""
     n_documents = checks.check_not_empty(read_dataset(spark, data_dir, "stored_docs"), "the collection")
-    return spark.createDataFrame([(n_documents,)], "n_documents bigint")
+    return small_frame(spark, [(n_documents,)], "n_documents bigint")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,8 @@ def check_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files and rows of a freshly ingested raw zone; fails if it has no files."""
     location = new_folder(spark, "raw")
     counts = ingest_source(spark, "parquet", {"path": dataset_path(data_dir, "request_docs")}, location)
-    return spark.createDataFrame([(checks.check_output(spark, location), *counts)], ["n_files", *counts._fields])
+    schema = "n_files bigint, n_total bigint, n_with_type bigint, n_with_commune bigint"
+    return small_frame(spark, [(checks.check_output(spark, location), *counts)], schema)
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:

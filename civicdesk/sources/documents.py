@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicdesk import schemas
+from civicdesk.functions.json_fields import parse_object
 from civicdesk.functions.json_text import canonical_object
 from civicdesk.sources.tables import Table
 
@@ -27,3 +28,17 @@ def write_documents(documents: DataFrame, location: str) -> Table:
     """Start or reset a collection from exported ``_id, doc`` rows. A doc that isn't a JSON object becomes ``{}``."""
     doc = F.coalesce(canonical_object("doc", without="_id"), F.lit("{}"))
     return Table(documents.sparkSession, location).replace(documents.select("_id", doc.alias("doc")))
+
+
+def export_json_lines(documents: DataFrame, location: str) -> None:
+    """Write ``_id, doc`` rows to a new folder, one JSON object per line, as document databases import them."""
+    own_id = F.to_json(F.struct("_id"))
+    joined = F.concat(F.left(own_id, F.length(own_id) - 1), F.lit(","), F.expr("substr(doc, 2)"))
+    documents.select(F.when(F.col("doc") == "{}", own_id).otherwise(joined)).write.text(location)
+
+
+def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
+    """``_id, doc`` from a database's export of one JSON object per line. A line without an ``_id`` fails the job."""
+    line = F.col("value")
+    key = F.coalesce(parse_object(line, {"_id": "string"})["_id"], F.raise_error("a line is not an object with an _id"))
+    return spark.read.text(location).where("trim(value) != ''").select(key.alias("_id"), line.alias("doc"))

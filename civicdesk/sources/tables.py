@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from civicdesk.session import small_frame
 from civicdesk.sources.filesystem import Folder
 
 # Upserts are merged into one folder when a reader would otherwise open more than this many.
@@ -70,7 +71,7 @@ class Table:
         if not commit.number:
             if or_empty is None:
                 raise FileNotFoundError(f"no table at {self.location}")
-            return self.spark.createDataFrame([], or_empty).limit(0)
+            return small_frame(self.spark, [], or_empty)
         schema = StructType.fromJson(commit.schema)
         if not commit.key:
             return self._scan(schema, commit.folders)
@@ -126,11 +127,14 @@ class Table:
         self._publish(commit, None)
         return self
 
+    def folders(self) -> list[str]:
+        """The folders in use. After ``replace`` or ``compact`` there is one, which any Parquet reader can open."""
+        return [f"{self.location}/{name}" for name in self._latest().folders]
+
     def unused_folders(self) -> list[str]:
         """Folders of outdated or unfinished writes, safe to remove while no job uses the table."""
-        used = self._latest().folders
         names = Folder(self.spark, self.location).names()
-        return [f"{self.location}/{name}" for name in names if name.startswith("data-") and name not in used]
+        return sorted({f"{self.location}/{name}" for name in names if name.startswith("data-")} - set(self.folders()))
 
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so the last is found by bisection instead of listing them all."""

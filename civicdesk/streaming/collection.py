@@ -64,7 +64,7 @@ def stream_load_files(
 
     def load(batch: DataFrame, progress: Progress) -> None:
         parsed = materialize(intake.read_json_array(batch))
-        quarantine.append(intake.rejected_files(batch, parsed), progress)
+        quarantine.append(intake.rejected_files(parsed), progress)
         documents = intake.documents_of(parsed)
         patched = patch_documents(_stored_versions(collection, documents), documents, intake.UPLOAD_ORDER)
         collection.upsert(patched, ["_id"], progress=progress)
@@ -81,8 +81,9 @@ def _update_rates(summary: Table, before: DataFrame, after: DataFrame, progress:
             *LOCATION_KEY, *(f"sign * {name} as {name}" for name in STATUS_COUNTS)
         )
     )
-    stored = summary.read(or_empty=changes.schema).select(*changes.columns).join(changes, list(LOCATION_KEY), "left_semi")
-    updated = add_resolution_rate(stored.union(changes).groupBy(*LOCATION_KEY).agg(*summed_counts()))
+    stored = summary.read(or_empty=changes.schema).select(*changes.columns)
+    touched = stored.join(changes, list(LOCATION_KEY), "left_semi")
+    updated = add_resolution_rate(touched.union(changes).groupBy(*LOCATION_KEY).agg(*summed_counts()))
     summary.upsert(updated, LOCATION_KEY, remove_if=F.col("nombre_demandes") == 0, progress=progress)
 
 

@@ -43,7 +43,9 @@ def stream_dedup_deliveries(
         )
         .selectExpr("fingerprint", "first.feed_id", "first.sent_at as first_sent_at", "last_sent_at", "n_deliveries")
     )
-    return for_each_batch(deliveries, lambda rows, _: documents.upsert(rows, ["fingerprint"]), checkpoint, every, "update")
+    return for_each_batch(
+        deliveries, lambda rows, _: documents.upsert(rows, ["fingerprint"]), checkpoint, every, "update"
+    )
 
 
 def stream_surge_alerts(
@@ -104,9 +106,9 @@ def stream_overdue_requests(
             F.min(F.when(is_closed(), F.col("sent_at"))).alias("closed_at"),
             F.max(F.struct(*FEED_ORDER, "statut")).alias("last"),
         )
-        .withColumn("due_at", due_at)
-        .selectExpr(
-            "request_key", "opened_at", "due_at", "closed_at", "last.statut as last_statut", "last.sent_at as last_sent_at"
-        )
+        .withColumns({"due_at": due_at, "last_statut": F.col("last.statut"), "last_sent_at": F.col("last.sent_at")})
+        .select("request_key", "opened_at", "due_at", "closed_at", "last_statut", "last_sent_at")
+    )
+    return for_each_batch(
+        tracked, lambda rows, _: _update_overdue(rows, requests, overdue), checkpoint, every, "update"
     )
-    return for_each_batch(tracked, lambda rows, _: _update_overdue(rows, requests, overdue), checkpoint, every, "update")

@@ -13,8 +13,10 @@ import pyarrow.parquet as pq
 NAN, INF = float("nan"), float("inf")
 TIME = pa.timestamp("us", "UTC")
 
-TYPES = ["eau", "eau", "voirie", "éclairage", "Éclairage", "éclairage", "EAU ", "", "--", "x" * 101, "🚧" * 100]
-COMMUNES = ["Aval", "Bréval", "Breval", "BRÉVAL ", "Côte-Nord", "Cote Nord", "Avl", "", " ", "￮", "🙂", "y" * 101]
+TYPES = ["eau", "eau", "voirie", "éclairage", "Éclairage", "e\u0301clairage", "EAU ", "", "--", "x" * 101, "🚧" * 100]
+COMMUNES = [
+    "Aval", "Bréval", "Breval", "BRÉVAL\u00a0", "Côte-Nord", "Cote Nord", "Avl", "", " ", "\uffee", "🙂", "y" * 101
+]
 DISTRICTS = ["Centre", "Centre", "Port", "", "z" * 101]
 STATUSES = ["ouverte", "open", "ouvert", "pending", "en_cours", "fermée", "closed", "resolu", "terminé"]
 STATUSES += ["Résolu", "EN COURS", "doublon", "", "s" * 51]
@@ -23,15 +25,23 @@ BAD_TIMES += ["2025-03-01T00:00:00", " 2025-03-01 00:00:00", "2025-03-01 00:00:0
 BAD_TIMES += ["0000-01-01 00:00:00", "2025-03-01 00:00:00.5", "２０２５-03-01 00:00:00"]
 FAR_TIMES = ["0001-01-03 00:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59", "9999-12-29 23:59:59"]
 FAR_TIMES += ["2025-09-28 03:00:00", "2024-02-29 23:59:59", "2024-03-15 12:00:00", "2024-12-31 23:59:59"]
-BAD_POINTS = [(None, None), (15.0, None), (0.0, 0.0), (-0.0, 0.0), (NAN, -42.0), (INF, 1.0), (-42.0, 15.0), (15e6, -42e6)]
+BAD_POINTS = [
+    (None, None), (15.0, None), (0.0, 0.0), (-0.0, 0.0), (NAN, -42.0), (INF, 1.0), (-42.0, 15.0), (15e6, -42e6)
+]
 BAD_POINTS += [(999.99999994, 1.0), (999.99999996, 1.0), (15.00000005, -42.00000005), (91.0, 0.0)]
 FAR_POINTS = [(90.0, 10.0), (90.0, -170.0), (10.0, 180.0), (10.0, -179.9999), (0.0, 0.0004), (-0.0004, 0.0)]
 DAYS = ["01/03/2025", "2025-03-01", "2025/03/02", "1/3/2025", "31/02/2025", "2025-3-1", "  2025/3/01 08:30", "", "hier"]
 DAYS += ["2025-03-01T10:00", "0000-01-01", "0001-01-01", "29/02/2024", "2025-03-01\n", "25-03-01"]
 EPOCHS = [0, -1, 1740787200, 1740873599, 1740787200123, 253402300799, 253402300800, -62135596801, 2**63 - 1, -(2**63)]
-LOCATIONS = ["Aval", "Aval\n", "Aval\r", "Côte-Nord", " ", "", "15.5,-42", " 15.5 , -42.25 ", "0,0", "95,10", "1.,2", "77"]
-LOCATIONS += ['{"lon": -42, "lat": 1.5e1}', '{"lat": "15", "lon": -42}', '{"lat": 15, "lon": 1} x', '{"lat": 0, "lon": 0}']
-NOT_OBJECTS = ["", "null", "[]", '[{"_id": "A"}]', '"{}"', "7", '{"_id": "A"', '{"_id": "A"} x', '{"_id":"A"}\n{"_id":"B"}']
+LOCATIONS = [
+    "Aval", "Aval\n", "Aval\r", "Côte-Nord", " ", "", "15.5,-42", " 15.5 , -42.25 ", "0,0", "95,10", "1.,2", "77"
+]
+LOCATIONS += [
+    '{"lon": -42, "lat": 1.5e1}', '{"lat": "15", "lon": -42}', '{"lat": 15, "lon": 1} x', '{"lat": 0, "lon": 0}'
+]
+NOT_OBJECTS = [
+    "", "null", "[]", '[{"_id": "A"}]', '"{}"', "7", '{"_id": "A"', '{"_id": "A"} x', '{"_id":"A"}\n{"_id":"B"}'
+]
 NOT_OBJECTS += ["{'_id': 'A'}", '{"_id":"A"},{"_id":"B"}', '{"status": "open", "_id": "A", "event": 3, }x']
 
 TEXT_FIELDS = {
@@ -41,12 +51,16 @@ TEXT_FIELDS = {
     "city": COMMUNES,
     "district": DISTRICTS,
     "localisation": LOCATIONS,
-    "comment": ["", " ", "RAS", 'on nous dit "bientôt"\n🙏', "fuite d'eau devant le stade", "Fuite d'EAU devant le stade"],
+    "comment": [
+        "", " ", "RAS", 'on nous dit "bientôt"\n🙏', "fuite d'eau devant le stade", "Fuite d'EAU devant le stade"
+    ],
 }
 
 
 def _moment(rng, days=400):
-    return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=12 * rng.randrange(2 * days), microseconds=rng.choice([0, 0, 7]))
+    return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(
+        hours=12 * rng.randrange(2 * days), microseconds=rng.choice([0, 0, 7])
+    )
 
 
 def _fields(rng, share):
@@ -54,7 +68,9 @@ def _fields(rng, share):
     if rng.random() < share:
         fields["location"] = {"commune": rng.choice([None, *COMMUNES])}
     if rng.random() < share:
-        payload = {"type": rng.choice(TYPES), "commune": rng.choice([None, *COMMUNES]), "quartier": rng.choice(DISTRICTS)}
+        payload = {
+            "type": rng.choice(TYPES), "commune": rng.choice([None, *COMMUNES]), "quartier": rng.choice(DISTRICTS)
+        }
         fields["event"] = {"timestamp": rng.choice([None, *EPOCHS]), "payload": rng.choice([None, payload, payload])}
     return fields
 
@@ -65,9 +81,15 @@ def _document(rng):
     if rng.random() < 0.7:
         document["status"] = rng.choice(STATUSES)
     if rng.random() < 0.3:
-        name = rng.choice(["status", "type", "city", "event", "location", "tags", "a.b", "a", 'quo"te', "é", "￮", "🙂", ""])
-        document[name] = rng.choice([None, 3, "3", 1.5, True, [], [1, {"b": 2}], {"b": {"c": None}}, {"timestamp": "86400"}])
-    key = "HOT" if rng.random() < 1 / 3 else rng.choice([f"K-{rng.randrange(60)}"] * 8 + [rng.randrange(4), None, "", 'é"\\'])
+        name = rng.choice(
+            ["status", "type", "city", "event", "location", "tags", "a.b", "a", 'quo"te', "é", "\uffee", "🙂", ""]
+        )
+        document[name] = rng.choice(
+            [None, 3, "3", 1.5, True, [], [1, {"b": 2}], {"b": {"c": None}}, {"timestamp": "86400"}]
+        )
+    key = "HOT" if rng.random() < 1 / 3 else rng.choice(
+        [f"K-{rng.randrange(60)}"] * 8 + [rng.randrange(4), None, "", 'é"\\']
+    )
     holder = rng.choice(["_id", "_id", "request_id", "event", "id"])
     if holder != "event":
         document[holder] = key
@@ -77,12 +99,16 @@ def _document(rng):
 
 
 def _serialize(rng, value):
-    return json.dumps(value, ensure_ascii=rng.random() < 0.5, sort_keys=rng.random() < 0.5, indent=rng.choice([None, 1]))
+    return json.dumps(
+        value, ensure_ascii=rng.random() < 0.5, sort_keys=rng.random() < 0.5, indent=rng.choice([None, 1])
+    )
 
 
 def upload_files(rng):
     contents = [_serialize(rng, [_document(rng) for _ in range(rng.randrange(12))]) for _ in range(70)]
-    contents += ["", "{}", "[]", " [ ] ", "[{}, null]", "[3, {}]", "[{}] x", "[{}][{}]", "[{},]", '[{"a": NaN}]', '["{}"]']
+    contents += [
+        "", "{}", "[]", " [ ] ", "[{}, null]", "[3, {}]", "[{}] x", "[{}][{}]", "[{},]", '[{"a": NaN}]', '["{}"]'
+    ]
     contents += ['[{"_id": "HOT", "a": 1, "a": {"b": 1, "b": 2}}]', '[{"_id": false}, {}, {"_id": "ALONE"}]']
     rng.shuffle(contents)
     rows = [(-n, "same.json", _moment(rng, 20) + timedelta(days=170), content) for n, content in enumerate(contents)]
@@ -100,7 +126,9 @@ def request_feed(rng):
     documents = [_document(rng) for _ in range(500)]
     docs = [_serialize(rng, document) for document in documents + documents[:60]] + NOT_OBJECTS + ["{}", " { } "]
     rng.shuffle(docs)
-    rows = [(-n, _moment(rng, 90), doc) for n, doc in enumerate(docs)] + [(2**40, datetime(2026, 1, 9, tzinfo=UTC), None)]
+    rows = [(-n, _moment(rng, 90), doc) for n, doc in enumerate(docs)] + [
+        (2**40, datetime(2026, 1, 9, tzinfo=UTC), None)
+    ]
     return {"feed_id": pa.int64(), "sent_at": TIME, "doc": pa.string()}, rows
 
 
@@ -110,7 +138,7 @@ def request_docs(rng):
     types["event"] = pa.struct({"id": pa.string(), "timestamp": pa.int64(), "payload": payload})
     types["location"] = pa.struct({"commune": pa.string()})
     rows = []
-    for key in ["", " ", "￮", "🙂", *(f"D-{n}" for n in range(500))]:
+    for key in ["", " ", "\uffee", "🙂", *(f"D-{n}" for n in range(500))]:
         document = {"_id": key, **_fields(rng, 0.25)}
         shared = "HOT" if rng.random() < 1 / 3 else rng.choice([None, "", "  ", "\t", f"D-{rng.randrange(600)}"])
         document[rng.choice(["request_id", "ref", "id"])] = shared
@@ -122,7 +150,9 @@ def raw_requests(rng):
     def row():
         hot = rng.random() < 1 / 3
         near = round(15 + rng.gauss(0, 0.002 if hot else 0.03), 6), round(-42 + rng.gauss(0, 0.002 if hot else 0.03), 6)
-        moment = datetime(2025, 2, 1) + timedelta(days=rng.choice([9, 20, rng.randrange(70)]), hours=rng.choice([0, 0, 6, 17]))
+        moment = datetime(2025, 2, 1) + timedelta(
+            days=rng.choice([9, 20, rng.randrange(70)]), hours=rng.choice([0, 0, 6, 17])
+        )
         return (
             "HOT" if rng.random() < 0.2 else rng.choice([f"R-{rng.randrange(700)}"] * 30 + ["", "i" * 256]),
             "eau" if hot else rng.choice([None, *TYPES]),

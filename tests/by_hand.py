@@ -67,9 +67,11 @@ def load(data_dir, collection):
             for name, value in state[key].items():
                 old = compact(before[name]) if name in before else None
                 if old != compact(value):
-                    changes.append((file["file_id"], pos, name, key, "changed" if old else "added", old, compact(value)))
-        matched = outcomes["modified"] + outcomes["same"]
-        files.append((file["file_id"], accepted, outcomes.total(), outcomes["inserted"], matched, outcomes["modified"], len(state)))
+                    changes.append(
+                        (file["file_id"], pos, name, key, "changed" if old else "added", old, compact(value))
+                    )
+        counts = outcomes.total(), outcomes["inserted"], outcomes["modified"] + outcomes["same"], outcomes["modified"]
+        files.append((file["file_id"], accepted, *counts, len(state)))
     return SimpleNamespace(collection=state, files=files, changes=changes)
 
 
@@ -90,7 +92,9 @@ def current_documents(data_dir):
 
 
 def _day(text, pattern):
-    found = re.fullmatch(pattern.format(y="(?P<year>[0-9]{4})", m="(?P<month>[0-9]{2})", d="(?P<day>[0-9]{2})"), text or "")
+    found = re.fullmatch(
+        pattern.format(y="(?P<year>[0-9]{4})", m="(?P<month>[0-9]{2})", d="(?P<day>[0-9]{2})"), text or ""
+    )
     try:
         return found and str(datetime(**{name: int(digits) for name, digits in found.groupdict().items()}))
     except ValueError:
@@ -114,7 +118,7 @@ def harmonized(key, document):
     def first(paths, *fallbacks):
         return next((value for value in [*map(text, paths.split()), *fallbacks] if value is not None), None)
 
-    place = re.fullmatch("[A-Za-zÀ-ÿ ]+\n?", text("localisation") or "")
+    place = re.fullmatch("[A-Za-zÀ-ÿ ]+(\r\n|[\n\r\x85\u2028\u2029])?", text("localisation") or "")
     patterns = {"created_at": "{d}/{m}/{y}", "event_date": "{y}/{m}/{d}"}
     day_fields = ("created_at", "date_creation", "event_date", "created", "date_signalement")
     days = [_day(text(name), patterns.get(name, "{y}-{m}-{d}")) for name in day_fields]
@@ -134,7 +138,10 @@ def location_summary(collection):
         _, service, commune, _, date, status = harmonized(key, document)
         if None not in (service, commune, date):
             statuses.setdefault((service, commune), []).append(status)
-    counts = {group: (len(seen), sum(s in OPEN for s in seen), sum(s in CLOSED for s in seen)) for group, seen in statuses.items()}
+    counts = {
+        group: (len(seen), sum(s in OPEN for s in seen), sum(s in CLOSED for s in seen))
+        for group, seen in statuses.items()
+    }
     return [(*group, n, n_open, n_closed, n_closed / n * 100) for group, (n, n_open, n_closed) in counts.items()]
 
 

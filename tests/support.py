@@ -77,7 +77,9 @@ def raw_frame(spark, rows):
         "source_donnees": "mobile",
         "date_ingestion": utc(2025, 3, 2),
     }
-    return spark.createDataFrame([{"id": f"R-{n:05}", **usual, **row} for n, row in enumerate(rows)], schemas.RAW_REQUESTS)
+    return spark.createDataFrame(
+        [{"id": f"R-{n:05}", **usual, **row} for n, row in enumerate(rows)], schemas.RAW_REQUESTS
+    )
 
 
 def clean_frame(spark, rows):

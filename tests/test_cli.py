@@ -47,8 +47,9 @@ def test_failure_is_the_exit_status(spark, uploads, tmp_path):
 
 
 def test_files_are_streamed_from_a_folder_into_an_imported_collection(spark, run, uploads, tmp_path):
-    spark.createDataFrame([("OLD", '{"type": "eau"}')], "_id string, doc string").write.parquet(f"{tmp_path}/export")
-    run("import", tmp_path / "export", tmp_path / "collection")
+    (tmp_path / "export.json").write_text('{"_id": "OLD", "type": "eau"}\n\n')
+    assert main(["import", str(uploads / "object.json"), str(tmp_path / "collection")]) == 1
+    run("import", tmp_path / "export.json", tmp_path / "collection")
     run("stream", "load", uploads, tmp_path)
     assert json.loads(run("ingest", tmp_path / "raw", "--collection", tmp_path / "collection"))["n_total"] == 10
     assert Table(spark, f"{tmp_path}/quarantine/load").read().first().file_name == "object.json"

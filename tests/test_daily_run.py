@@ -15,11 +15,36 @@ from tests.support import assert_same_rows, input_rows, records, tuples, utc
 
 # Made up for the test: every date field, a patch, a repeat, and documents that cleaning drops.
 DOCUMENTS = [
-    {"_id": "REQ-1", "event_date": "2025/10/26", "service": "dechets", "location": {"commune": "Bréval"}, "comment": None},
-    {"event": {"id": "EV-1", "timestamp": 1735689600, "payload": {"type": "voirie", "commune": "Aval", "quartier": "Centre"}}},
-    {"request_id": "R-1", "created_at": "01/03/2025", "category": "voirie", "city": "Aval", "district": "Nord", "status": "open"},
+    {
+        "_id": "REQ-1",
+        "event_date": "2025/10/26",
+        "service": "dechets",
+        "location": {"commune": "Bréval"},
+        "comment": None,
+    },
+    {
+        "event": {
+            "id": "EV-1",
+            "timestamp": 1735689600,
+            "payload": {"type": "voirie", "commune": "Aval", "quartier": "Centre"},
+        }
+    },
+    {
+        "request_id": "R-1",
+        "created_at": "01/03/2025",
+        "category": "voirie",
+        "city": "Aval",
+        "district": "Nord",
+        "status": "open",
+    },
     {"request_id": "R-1", "status": "closed", "district": None},
-    {"_id": "REQ-1", "event_date": "2025/10/26", "service": "dechets", "location": {"commune": "Bréval"}, "comment": None},
+    {
+        "_id": "REQ-1",
+        "event_date": "2025/10/26",
+        "service": "dechets",
+        "location": {"commune": "Bréval"},
+        "comment": None,
+    },
     {"id": "D-1", "date_creation": "2025-03-15", "type_demande": "eau", "localisation": "Amont", "statut": "resolu"},
     {"ref": "F-1", "created": "2024-12-31", "service_type": "eau", "localisation": "6.13,1.22", "state": "rejected"},
     {"_id": "S-1", "date_signalement": "2025-03-02", "type": "eau", "localisation": "Côte-Nord", "statut": "terminé"},
@@ -67,7 +92,13 @@ def test_worked_example(spark, targets, settings, ansi):
     )
     assert_same_rows(
         targets.warehouse.read(MONTHLY_SUMMARY_TABLE),
-        [(2024, 12, "eau", 1), (2025, 1, "voirie", 1), (2025, 3, "eau", 2), (2025, 3, "voirie", 1), (2025, 10, "dechets", 1)],
+        [
+            (2024, 12, "eau", 1),
+            (2025, 1, "voirie", 1),
+            (2025, 3, "eau", 2),
+            (2025, 3, "voirie", 1),
+            (2025, 10, "dechets", 1),
+        ],
     )
 
 
@@ -144,7 +175,9 @@ def test_loading_steps_on_their_own(spark, awkward_dir):
     alone, merged = by_hand.load(awkward_dir, {}), _collection(awkward_dir)
     assert steps.read_json_array(spark, awkward_dir).count() == sum(file[2] for file in alone.files)
     for step, collection in ((steps.collapse_batch, alone.collection), (steps.upsert_documents, merged)):
-        assert_same_rows(step(spark, awkward_dir), [(key, by_hand.compact(collection[key])) for key in alone.collection])
+        assert_same_rows(
+            step(spark, awkward_dir), [(key, by_hand.compact(collection[key])) for key in alone.collection]
+        )
 
 
 def test_ingestion_steps_on_their_own(spark, awkward_dir):

@@ -14,8 +14,12 @@ from civicdesk.schemas import REQUEST_FEED
 from tests.awkward import NOT_OBJECTS
 from tests.support import tuples, utc
 
-NOT_STANDARD = ['{"a":NaN}', '{"a":-Infinity}', '{"a":01}', '{"a":1,}', '{"a":"x\ty"}', '{"a":"\\x"}', "﻿{}", "{a:1}"]
-NOT_STANDARD += ['{"a":1}]}', '{"a":1},{"_end_mark":true}]}', '{"event":"x","a":[1,,2]}', '{"a":1 /* */}', '{"a":+1}', None]
+NOT_STANDARD = [
+    '{"a":NaN}', '{"a":-Infinity}', '{"a":01}', '{"a":1,}', '{"a":"x\ty"}', '{"a":"\\x"}', "\ufeff{}", "{a:1}"
+]
+NOT_STANDARD += [
+    '{"a":1}]}', '{"a":1},{"_end_mark":true}]}', '{"event":"x","a":[1,,2]}', '{"a":1 /* */}', '{"a":+1}', None
+]
 
 CANONICAL = {
     ' { "b" : [ 1 , {"z":null,"y":true} ] , "a" : "\\u00e9\\/" } ': '{"a":"é/","b":[1,{"y":true,"z":null}]}',
@@ -23,8 +27,8 @@ CANONICAL = {
     '{"n":[1.0,1.50,1e3,-0,-0.0,1.5E-7,100,0.10]}': '{"n":[1,1.5,1000,0,0,0.00000015,100,0.1]}',
     '{"n":123456789012345678901234567890123456789012345.50}': '{"n":123456789012345678901234567890123456789012345.5}',
     '{"n":1e999999999}': '{"n":1e999999999}',
-    '{"\\ud83d\\ude00":1,"\\uffff":2,"z":3}': '{"z":3,"￿":2,"😀":1}',
-    '{"s":"\\u0008\\u001F\\u007f\\u2028\\ud83d"}': '{"s":"\\b\\u001f\x7f \\ud83d"}',
+    '{"\\ud83d\\ude00":1,"\\uffff":2,"z":3}': '{"z":3,"\uffff":2,"😀":1}',
+    '{"s":"\\u0008\\u001F\\u007f\\u2028\\ud83d"}': '{"s":"\\b\\u001f\x7f\u2028\\ud83d"}',
     '{"a b":1,"a":2,"a\\"":3,"a\\n":4,"a#":5,"":6}': '{"":6,"a":2,"a\\n":4,"a b":1,"a\\"":3,"a#":5}',
     '{"deep":' + "[" * 900 + "]" * 900 + "}": '{"deep":' + "[" * 900 + "]" * 900 + "}",
 }

@@ -43,7 +43,9 @@ def test_service_type_is_learned_from_comments(spark, sample_dir, tmp_path):
 
 @pytest.mark.parametrize("known, predicted", [(None, None), ("", "")], ids=["no training rows", "one class"])
 def test_service_type_with_next_to_nothing_to_learn_from(spark, tmp_path, known, predicted):
-    documents = spark.createDataFrame([{"_id": "A", "type": known, "comment": "?"}, {"_id": "B", "comment": "x"}], REQUEST_DOCS)
+    documents = spark.createDataFrame(
+        [{"_id": "A", "type": known, "comment": "?"}, {"_id": "B", "comment": "x"}], REQUEST_DOCS
+    )
     rows = service_type.predict_missing_type(documents, str(tmp_path / "model")).rows
     assert tuples(rows.select("predicted_type")) == [(predicted,)] * 2
 
@@ -87,7 +89,9 @@ def test_every_commune_is_nearest_to_its_own_segment(spark, data_dir):
     requests = tuples(run_sql(data_dir, "process_raw_zone").select(["commune", "type_service"]))
     by_pair, by_commune, by_type = Counter(requests), *map(Counter, zip(*requests, strict=True))
     top_types = sorted(by_type, key=lambda name: (-by_type[name], name))[:10]
-    assert {row["commune"]: row["n_requests"] for row in rows} == {c: n for c, n in by_commune.items() if n >= 20 and c is not None}
+    assert {row["commune"]: row["n_requests"] for row in rows} == {
+        c: n for c, n in by_commune.items() if n >= 20 and c is not None
+    }
     assert {row["segment"] for row in rows} == set(range(5))
     means = np.array([np.mean([row["service_mix"] for row in rows if row["segment"] == n], axis=0) for n in range(5)])
     for row in rows:
@@ -116,7 +120,9 @@ def test_themes_are_the_phrases_that_cut_across_services(spark):
     documents += [{"_id": "none"}, {"_id": "blank", "comment": " "}]
 
     found = topics.comment_topics(spark.createDataFrame(documents, REQUEST_DOCS))
-    counts = {theme: sum(theme in d.get("comment", "").lower() for d in documents) for theme in [*states, *places, "urgent"]}
+    counts = {
+        theme: sum(theme in d.get("comment", "").lower() for d in documents) for theme in [*states, *places, "urgent"]
+    }
     assert_same_rows(found.select("theme", "n_comments", "share"), [(theme, n, n / 900) for theme, n in counts.items()])
 
 
@@ -124,11 +130,14 @@ def _requests_sent_twice(rng, n_requests, n_repeated):
     """Made-up documents; the first ``n_repeated`` come again in another shape and spelling."""
     documents = []
     for n in range(n_requests):
-        service, commune, district = f"sérvice {rng.randrange(12)}", f"Côte-{rng.randrange(60)}", f"Q{rng.randrange(20)}"
+        service = f"sérvice {rng.randrange(12)}"
+        commune, district = f"Côte-{rng.randrange(60)}", f"Q{rng.randrange(20)}"
         month, day = rng.randint(1, 12), rng.randint(1, 28)
         comment = rng.choice([None, "RAS", f"fuite devant le numéro {n}", f"fuite devant le numéro {n}"])
         place = {"city": commune, "district": district}
-        documents.append({"_id": f"A{n}", "type": service, **place, "created": f"2025-{month:02}-{day:02}", "comment": comment})
+        documents.append(
+            {"_id": f"A{n}", "type": service, **place, "created": f"2025-{month:02}-{day:02}", "comment": comment}
+        )
         if n < n_repeated:
             payload = {"type": service.upper(), "commune": commune.replace("ôte-", "ote "), "quartier": district}
             sent = {"created_at": f"{day:02}/{month:02}/2025", "comment": comment and comment.title() + " !"}
@@ -139,7 +148,9 @@ def _requests_sent_twice(rng, n_requests, n_repeated):
 def test_planted_duplicates_are_found(spark):
     documents = _requests_sent_twice(random.Random(6), 1500, 150)
     flood = [{**documents[0], "_id": f"C{n}"} for n in range(12)]
-    found = records(duplicates.match_duplicate_requests(spark.createDataFrame([*documents, *flood, {"_id": ""}], REQUEST_DOCS)))
+    found = records(
+        duplicates.match_duplicate_requests(spark.createDataFrame([*documents, *flood, {"_id": ""}], REQUEST_DOCS))
+    )
     links = {(row["_id"], row["duplicate_of"]) for row in found if row["_id"] != row["duplicate_of"]}
     planted = {(f"B{n}", f"A{n}") for n in range(150)} | {(copy["_id"], "A0") for copy in flood}
     assert len(links & planted) >= 0.95 * max(len(links), len(planted))
@@ -148,7 +159,9 @@ def test_planted_duplicates_are_found(spark):
 
 def test_pairs_are_counted_exactly_without_listing_them(spark):
     rng, n_fields = random.Random(7), len(duplicates.FIELDS)
-    profiles = [(str(n), *(rng.randrange(2) for _ in range(n_fields)), rng.randrange(1 << n_fields)) for n in range(150)]
+    profiles = [
+        (str(n), *(rng.randrange(2) for _ in range(n_fields)), rng.randrange(1 << n_fields)) for n in range(150)
+    ]
     expected = np.zeros((1 << n_fields,) * 2)
     for a, b in combinations(profiles, 2):
         compared = a[-1] & b[-1]

@@ -38,7 +38,9 @@ def _within(a, b, edits):
 def _matches(spellings, registry):
     expected = []
     for spelling, n_rows in Counter(spellings).items():
-        near = [(n, _fold(name)) for n, name in registry if _fold(spelling) and _within(_fold(spelling), _fold(name), 2)]
+        near = [
+            (n, _fold(name)) for n, name in registry if _fold(spelling) and _within(_fold(spelling), _fold(name), 2)
+        ]
         by_distance = [[n for n, name in near if _within(_fold(spelling), name, edits)] for edits in range(3)]
         best = next(((min(ids), edits, len(ids)) for edits, ids in enumerate(by_distance) if ids), (None, None, 0))
         expected.append((spelling, n_rows, *best))

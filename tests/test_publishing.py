@@ -80,7 +80,9 @@ def test_json_lines_are_ingested_with_mixed_types(spark, tmp_path):
 
 
 def test_a_mapping_can_be_extended_and_missing_fields_are_null(spark):
-    documents = spark.createDataFrame([(7, "01.03.2025", ["eau"], "x")], "id int, jour string, type array<string>, event string")
+    documents = spark.createDataFrame(
+        [(7, "01.03.2025", ["eau"], "x")], "id int, jour string, type array<string>, event string"
+    )
     mapping = {**FIELD_MAPPING, "date": (*FIELD_MAPPING["date"], Candidate("jour", "dd.MM.yyyy"))}
     assert harmonize(documents, mapping).first()[:5] == ("7", '["eau"]', None, None, "2025-03-01 00:00:00")
     with pytest.raises(ValueError, match="date format"):

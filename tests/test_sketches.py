@@ -43,7 +43,9 @@ def test_ingestion_delay(clean):
     delays = defaultdict(list)
     for row in records(clean):
         delay = row["date_ingestion"] - row["date_demande"]
-        delays[row["source_donnees"], row["date_ingestion"].date().replace(day=1)].append(delay.days * 86_400 + delay.seconds)
+        delays[row["source_donnees"], row["date_ingestion"].date().replace(day=1)].append(
+            delay.days * 86_400 + delay.seconds
+        )
     estimates = tuples(sketches.approx_ingestion_delay(clean))
     assert len(estimates) == len(delays)
     for source, month, n, *percentiles in estimates:

@@ -48,7 +48,9 @@ BY_HAND = {
 }
 
 
-@pytest.mark.parametrize("name", [*BY_HAND, "stream_process_raw_zone", "stream_surge_alerts", "stream_overdue_requests"])
+@pytest.mark.parametrize(
+    "name", [*BY_HAND, "stream_process_raw_zone", "stream_surge_alerts", "stream_overdue_requests"]
+)
 def test_stream_reaches_the_batch_answer_despite_a_stop_after_each_write(spark, data_dir, monkeypatch, name):
     publish, deliveries, stops = Table._publish, [], []
 
