@@ -8,10 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.functions.status import REPORT_STATUSES, SUMMARY_STATUSES, Vocabulary, classify_status
+from civicdesk.analytics.repairs import locate_missing_communes
+from civicdesk.functions.geo import is_located
+from civicdesk.functions.status import (
+    REPORT_STATUSES,
+    SUMMARY_STATUSES,
+    Vocabulary,
+    classify_status,
+    is_closed,
+    is_open,
+)
 from civicdesk.functions.text import fold, fold_words
-from civicdesk.operators.clean import require_fields
-from civicdesk.operators.summaries import LOCATION_KEY, add_resolution_rate
+from civicdesk.operators.clean import latest_requests, require_fields
+from civicdesk.operators.skew import evaluate_once
+from civicdesk.operators.summaries import LOCATION_KEY, STATUS_COUNTS, add_resolution_rate
 from civicdesk.sources.scratch import materialize
 
 FOLDED_STATUSES = Vocabulary(*map(fold_words, SUMMARY_STATUSES))
@@ -33,23 +43,27 @@ def status_vocabulary_audit(clean: DataFrame) -> DataFrame:
     )
 
 
+def _counts_by_folded_status() -> list[Column]:
+    """The summary's three counts, from rows that have a folded ``statut`` and stand for ``n`` requests each."""
+    counted = (F.lit(True), is_open(vocabulary=FOLDED_STATUSES), is_closed(vocabulary=FOLDED_STATUSES))
+    return [
+        F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name)
+        for condition, name in zip(counted, STATUS_COUNTS, strict=True)
+    ]
+
+
 def normalized_resolution_stats(clean: DataFrame) -> DataFrame:
     """The service-and-commune summary over folded names and statuses; names that fold to nothing are left out."""
     texts = [*LOCATION_KEY, "statut"]
-    folded = F.struct(*(fold(column).alias(column) for column in texts))
     counts = (
         require_fields(clean, ["commune"])
         .groupBy(*texts)
         .agg(F.count("*").alias("n"))
-        .select("n", F.inline(F.array(folded)))
+        .select("n", evaluate_once(F.struct(*(fold(column).alias(column) for column in texts))).alias("folded"))
+        .select("n", "folded.*")
         .where("type_service != '' and commune != ''")
-        .withColumn("status_class", classify_status("statut", FOLDED_STATUSES))
         .groupBy(*LOCATION_KEY)
-        .agg(
-            F.expr("sum(n) as nombre_demandes"),
-            F.expr("sum(if(status_class = 'open', n, 0)) as demandes_ouvertes"),
-            F.expr("sum(if(status_class = 'closed', n, 0)) as demandes_fermees"),
-        )
+        .agg(*_counts_by_folded_status())
     )
     return add_resolution_rate(counts)
 
@@ -111,3 +125,33 @@ def match_commune_names(raw: DataFrame, registry: DataFrame, max_distance: int =
     return spellings.join(nearest, "folded", "left").selectExpr(
         "commune", "n_rows", "best.commune_id", "best.distance", "int(coalesce(best.n_candidates, 0)) as n_candidates"
     )
+
+
+def official_commune_stats(clean: DataFrame, registry: DataFrame) -> DataFrame:
+    """Resolution rates per official commune, with as many requests as can be placed, each counted once.
+
+    A request's current version is placed ``n_by_name`` if its spelling has a match, or
+    ``n_by_position`` if it names no commune but lies near one. The others form a row without a
+    commune, so the rows add up to all requests. Statuses are compared folded.
+    """
+    current = materialize(latest_requests(clean).select("commune", "statut", "latitude", "longitude"))
+    by_position = locate_missing_communes(current, registry, keep=["statut"]).groupBy("commune_id", "statut").count()
+    by_name = (
+        current.where(F.isnotnull("commune") | ~is_located().eqNullSafe(True))
+        .groupBy("commune", "statut")
+        .count()
+        .join(match_commune_names(current, registry), "commune", "left")
+    )
+    counts = (
+        by_name.selectExpr("commune_id", "statut", "count as n", "true as named")
+        .union(by_position.selectExpr("*", "false"))
+        .withColumn("statut", fold("statut"))
+        .groupBy("commune_id")
+        .agg(
+            F.expr("sum(if(named and commune_id is not null, n, 0)) as n_by_name"),
+            F.expr("sum(if(not named and commune_id is not null, n, 0)) as n_by_position"),
+            *_counts_by_folded_status(),
+        )
+    )
+    names = registry.select("commune_id", "commune", "region_name")
+    return add_resolution_rate(names.join(counts, "commune_id", "right"))

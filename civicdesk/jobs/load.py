@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from civicdesk import schemas
 from civicdesk.operators import intake, upsert
+from civicdesk.operators.summaries import summary_changes
 from civicdesk.session import side_by_side
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Table
@@ -40,6 +41,10 @@ class Load:
         """``_id, doc`` of the keys that the files insert or patch."""
         return upsert.collapse_batch(self._versions)
 
+    def impact(self) -> DataFrame:
+        """How the files change the counts of the service-and-commune summary."""
+        return summary_changes(upsert.collapse_batch(self._versions.where("pos is null")), self.documents())
+
     def rejected_files(self) -> DataFrame:
         """The files of which nothing is applied, with their content and ``verdict``."""
         return intake.rejected_files(self._parsed)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civicdesk.functions.rates import percentage
 from civicdesk.functions.status import SUMMARY_STATUSES, Vocabulary, is_closed, is_open
 from civicdesk.operators.clean import require_fields
+from civicdesk.operators.harmonize import harmonize, unpack_documents
 
 LOCATION_KEY = ("type_service", "commune")
 MONTH_KEY = ("annee", "mois", "type_service")
@@ -39,6 +40,21 @@ def stats_by_type_location(clean: DataFrame) -> DataFrame:
     return add_resolution_rate(status_counts(require_fields(clean, ["commune"]), LOCATION_KEY))
 
 
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What replacing the documents ``before`` with ``after`` adds to, or takes from, each service and commune.
+
+    Only the changed documents are read, however large the collection.
+    """
+    signed = after.selectExpr("_id", "doc", "1 as sign").union(before.selectExpr("_id", "doc", "-1 as sign"))
+    requests = require_fields(harmonize(unpack_documents(signed), keep=["sign"]), ["type", "commune", "date"])
+    return (
+        status_counts(requests.withColumnRenamed("type", "type_service"), [*LOCATION_KEY, "sign"])
+        .groupBy(*LOCATION_KEY)
+        .agg(*(F.expr(f"sum(sign * {name}) as {name}") for name in STATUS_COUNTS))
+        .where(" or ".join(f"{name} != 0" for name in STATUS_COUNTS))
+    )
+
+
 def stats_by_month(clean: DataFrame) -> DataFrame:
     """Requests per year, month and service type, with or without a commune."""
     return clean.groupBy(*MONTH_KEY).agg(F.count("*").alias("nombre_demandes"))

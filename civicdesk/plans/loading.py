@@ -61,6 +61,11 @@ def load_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return published("change_log", _load(spark, data_dir).change_log())
 
 
+def load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the files would add to or take from each service and commune, without loading them."""
+    return _load(spark, data_dir).impact()
+
+
 def backup_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents after being exported as JSON lines and imported into a new collection."""
     backup = new_folder(spark, "backup")

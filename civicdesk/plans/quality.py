@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicdesk.analytics import audits, repairs, spellings
+from civicdesk.analytics import audits, patches, repairs, spellings
 from civicdesk.functions.dates import utc_date
 from civicdesk.operators import checks, constraints
 from civicdesk.plans.inputs import read_clean
@@ -46,6 +46,21 @@ def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.id_collisions(read_dataset(spark, data_dir, "request_docs"))
 
 
+def overloaded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the feed under which the upsert merges different requests."""
+    return patches.overloaded_keys(read_dataset(spark, data_dir, "request_feed"))
+
+
+def incomplete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the feed that end up without a type or a date, and whether a patch is to blame."""
+    return patches.incomplete_requests(read_dataset(spark, data_dir, "request_feed"))
+
+
+def shadowed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the feed whose last reported status is not the one that gets published."""
+    return patches.shadowed_statuses(read_dataset(spark, data_dir, "request_feed"))
+
+
 def status_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each spelling of a status is classified, exactly and after folding."""
     return spellings.status_vocabulary_audit(read_clean(spark, data_dir))
@@ -61,6 +76,12 @@ def match_commune_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.match_commune_names(*_raw_and_registry(spark, data_dir))
 
 
+def official_commune_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution rates per official commune, after matching spellings and locating requests that name none."""
+    registry = read_dataset(spark, data_dir, "commune_registry")
+    return spellings.official_commune_stats(read_clean(spark, data_dir), registry)
+
+
 def recover_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates for the documents that strict parsing leaves undated."""
     return repairs.recover_request_dates(read_dataset(spark, data_dir, "request_docs"))

@@ -19,9 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicdesk import schemas
 from civicdesk.operators import intake
-from civicdesk.operators.clean import require_fields
-from civicdesk.operators.harmonize import harmonize, unpack_documents
-from civicdesk.operators.summaries import LOCATION_KEY, STATUS_COUNTS, add_resolution_rate, status_counts, summed_counts
+from civicdesk.operators.summaries import LOCATION_KEY, add_resolution_rate, summary_changes, summed_counts
 from civicdesk.operators.upsert import assembled_doc, member_writes, touched_documents
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Progress, Table
@@ -73,14 +71,7 @@ def stream_load_files(
 
 
 def _update_rates(summary: Table, before: DataFrame, after: DataFrame, progress: Progress) -> None:
-    """Count patched requests as they now stand and take back what they counted for before."""
-    signed = after.selectExpr("_id", "doc", "1 as sign").union(before.selectExpr("_id", "doc", "-1 as sign"))
-    requests = require_fields(harmonize(unpack_documents(signed), keep=["sign"]), ["type", "commune", "date"])
-    changes = materialize(
-        status_counts(requests.withColumnRenamed("type", "type_service"), [*LOCATION_KEY, "sign"]).selectExpr(
-            *LOCATION_KEY, *(f"sign * {name} as {name}" for name in STATUS_COUNTS)
-        )
-    )
+    changes = materialize(summary_changes(before, after))
     stored = summary.read(or_empty=changes.schema).select(*changes.columns)
     touched = stored.join(changes, list(LOCATION_KEY), "left_semi")
     updated = add_resolution_rate(touched.union(changes).groupBy(*LOCATION_KEY).agg(*summed_counts()))

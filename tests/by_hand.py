@@ -2,13 +2,15 @@
 
 import json
 import re
-from collections import Counter
+from collections import Counter, namedtuple
 from datetime import datetime, timedelta
 from hashlib import md5
 from types import SimpleNamespace
 
 from tests.support import input_rows
 
+Harmonized = namedtuple("Harmonized", "id type commune quartier date statut")
+
 ABSENT = object()
 OPEN = {"ouverte", "open", "ouvert", "pending", "en_cours"}
 CLOSED = {"fermée", "closed", "resolu", "terminé"}
@@ -109,7 +111,7 @@ def _epoch(seconds):
 
 
 def harmonized(key, document):
-    """id, type, commune, quartier, date and statut of a JSON document."""
+    """The raw zone columns of a JSON document."""
 
     def text(path):
         value = at(document, path)
@@ -122,7 +124,7 @@ def harmonized(key, document):
     patterns = {"created_at": "{d}/{m}/{y}", "event_date": "{y}/{m}/{d}"}
     day_fields = ("created_at", "date_creation", "event_date", "created", "date_signalement")
     days = [_day(text(name), patterns.get(name, "{y}-{m}-{d}")) for name in day_fields]
-    return (
+    return Harmonized(
         first("event.id request_id", key),
         first("event.payload.type type type_demande service category service_type"),
         first("event.payload.commune city location.commune", place and place.string),

@@ -114,15 +114,15 @@ def test_summary_of_a_whole_run(spark, data_dir):
 def test_report_reconciles_every_stage(spark, awkward_dir):
     loaded = by_hand.load(awkward_dir, by_hand.stored_collection(awkward_dir))
     raw = [by_hand.harmonized(key, document) for key, document in loaded.collection.items()]
-    cleaned = [(date[:7], service) for _, service, _, _, date, _ in raw if service is not None and date]
+    cleaned = [(row.date[:7], row.type) for row in raw if row.type is not None and row.date]
     assert dict(tuples(publishing.daily_run_report(spark, awkward_dir))) == {
         "files": len(loaded.files),
         "files_rejected": sum(not file[1] for file in loaded.files),
         "documents_read": sum(file[2] for file in loaded.files),
         "collection": len(raw),
         "raw": len(raw),
-        "raw_with_type": sum(row[1] is not None for row in raw),
-        "raw_with_commune": sum(row[2] is not None for row in raw),
+        "raw_with_type": sum(row.type is not None for row in raw),
+        "raw_with_commune": sum(row.commune is not None for row in raw),
         CLEANED_TABLE: len(cleaned),
         LOCATION_SUMMARY_TABLE: len(by_hand.location_summary(loaded.collection)),
         MONTHLY_SUMMARY_TABLE: len(set(cleaned)),
@@ -136,7 +136,7 @@ def test_a_restarted_run_publishes_what_one_run_would(spark, awkward_dir):
         for row in rows
     ]
     raw = [by_hand.harmonized(key, document) for key, document in _collection(awkward_dir).items()]
-    assert_same_rows(published, [row for row in raw if row[1] is not None and row[4]])
+    assert_same_rows(published, [row for row in raw if row.type is not None and row.date])
     assert len({row["date_ingestion"] for row in rows}) == 1
 
 

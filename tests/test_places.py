@@ -3,7 +3,7 @@
 import math
 import random
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations
 
@@ -16,7 +16,7 @@ from civicdesk.analytics.spellings import match_commune_names
 from civicdesk.plans import insights, quality
 from civicdesk.plans.inputs import read_clean
 from tests import by_hand
-from tests.support import assert_same_rows, clean_frame, input_rows, raw_frame, records, run_sql, utc
+from tests.support import assert_same_rows, clean_frame, input_rows, raw_frame, records, run_sql, tuples, utc
 
 METRES_PER_DEGREE = math.radians(6_371_000)
 
@@ -53,6 +53,27 @@ def test_spellings_match_their_nearest_official_name(spark, data_dir):
     assert_same_rows(quality.match_commune_names(spark, data_dir), _matches(spellings, registry))
 
 
+def test_every_current_request_counts_once_in_its_official_commune(spark, data_dir):
+    requests = records(run_sql(data_dir, "merge_latest_requests"))
+    registry = {
+        row["commune_id"]: (row["commune"], row["region_name"]) for row in input_rows(data_dir, "commune_registry")
+    }
+    spellings = {row["commune"] for row in requests} - {None}
+    by_name = {row[0]: row[2] for row in _matches(spellings, [(n, name) for n, (name, _) in registry.items()])}
+    by_position = {row[1:3]: row[3] for row in tuples(run_sql(data_dir, "locate_missing_communes"))}
+    tallies = defaultdict(lambda: np.zeros(5, int))
+    for row in requests:
+        named, status = row["commune"] is not None, _fold(row["statut"])
+        place = by_name[row["commune"]] if named else by_position.get((row["latitude"], row["longitude"]))
+        how = [place is not None and named, place is not None and not named]
+        tallies[place] += [*how, 1, status in map(_fold, by_hand.OPEN), status in map(_fold, by_hand.CLOSED)]
+    expected = [
+        (place, *registry.get(place, (None, None)), *tally.tolist(), float(tally[4] / tally[2] * 100))
+        for place, tally in tallies.items()
+    ]
+    assert_same_rows(quality.official_commune_stats(spark, data_dir), expected)
+
+
 def test_no_near_name_is_missed_among_very_similar_ones(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("ab𐐨", k=rng.randrange(11))) for _ in range(900)]
