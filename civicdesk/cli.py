@@ -25,6 +25,7 @@ from civicdesk.sources.raw_zone import read_raw
 from civicdesk.sources.tables import Table, read_rows
 from civicdesk.sources.uploads import read_uploads
 from civicdesk.sources.warehouse import ParquetWarehouse, Warehouse, register_views
+from civicdesk.streaming.batches import wait_for
 from civicdesk.streaming.folders import STREAM_JOBS, start_on_folder
 
 log = logging.getLogger(__name__)
@@ -123,7 +124,7 @@ def _compact(spark: SparkSession, args: Arguments) -> dict:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that land in a folder, keeping its tables below another."""
-    start_on_folder(spark, args.job, args.landing, args.root, args.every).awaitTermination()
+    wait_for(start_on_folder(spark, args.job, args.landing, args.root, args.every, **dict(args.option)))
 
 
 def _reports(year: int) -> dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]:
@@ -216,7 +217,9 @@ def _parser() -> argparse.ArgumentParser:
         command(maintain, "raw_zone", "table")
     command(_folders, "table")
     command(_compact, "table")
-    command(_stream, "job", "landing", "root").add_argument("--every", help="such as '1 minute'; else until caught up")
+    streaming = command(_stream, "job", "landing", "root")
+    streaming.add_argument("--every", help="an interval such as '1 minute'; without it, stop once caught up")
+    streaming.add_argument("--option", help="an option of Spark's file source, such as maxFilesPerTrigger", **pairs)
     command(_report, "name", "warehouse", parents=[database, result]).add_argument("--year", type=int, default=2025)
     command(_reconcile, "warehouse", parents=[database, result])
     command(_sql, "warehouse", "statement", parents=[database, result])

@@ -41,9 +41,8 @@ def _in_pieces(uploads: DataFrame, file_columns: list[str]) -> DataFrame:
     is_large = f"octet_length(content) > {MAX_PIECE_BYTES}"
     small = use_all_cores(uploads, "file_id").where(f"({is_large}) is not true")
     pieces = uploads.where(is_large).select(*file_columns, F.inline_outer(cut_array("content", MAX_PIECE_BYTES)))
-    return small.selectExpr(*file_columns, "0 as first_pos", "content").union(
-        pieces.repartition("file_id", "first_pos")
-    )
+    dealt_out = pieces.repartition(uploads.sparkSession.sparkContext.defaultParallelism, "file_id", "first_pos")
+    return small.selectExpr(*file_columns, "0 as first_pos", "content").union(dealt_out)
 
 
 def read_json_array(uploads: DataFrame) -> DataFrame:

@@ -3,37 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from civicdesk import schemas
 from civicdesk.sources.uploads import watch_upload_folder
 from civicdesk.sources.warehouse import ParquetWarehouse
 from civicdesk.streaming import collection, monitors, raw_zone
+from civicdesk.streaming.batches import RunningJob
 
 STREAM_JOBS = ("load", "upsert", "rates", "ingest", "process", "dedup", "surges", "overdue")
 
 
-def start_on_folder(spark: SparkSession, job: str, landing: str, root: str, every: str | None = None) -> StreamingQuery:
-    """Start one of ``STREAM_JOBS``, writing below ``root``.
+def start_on_folder(
+    spark: SparkSession, job: str, landing: str, root: str, every: str | None = None, **options: str
+) -> RunningJob:
+    """Start one of ``STREAM_JOBS``, writing below ``root``; ``options`` are those of Spark's file source.
 
     ``load`` expects JSON array files in ``landing``, ``process`` and ``surges`` Parquet files of raw
-    rows, and the others Parquet files of feed deliveries.
+    rows, such as ``ingest`` writes to ``<root>/live_raw``, and the others Parquet files of feed deliveries.
     """
 
     def landed(schema: str) -> DataFrame:
-        return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        return spark.readStream.schema(schema).options(**options).parquet(landing)
 
     table, warehouse = ParquetWarehouse(spark, root).table, ParquetWarehouse(spark, f"{root}/warehouse")
     documents, quarantine = table("collection"), table(f"quarantine/{job}")
     run = {"checkpoint": f"{root}/checkpoints/{job}", "every": every}
     match job:
         case "load":
-            return collection.stream_load_files(watch_upload_folder(spark, landing), documents, quarantine, **run)
+            uploads = watch_upload_folder(spark, landing, **options)
+            return collection.stream_load_files(uploads, documents, quarantine, **run)
         case "upsert" | "rates":
             run["summary"] = warehouse.table(schemas.LOCATION_SUMMARY_TABLE) if job == "rates" else None
             return collection.stream_upsert_feed(landed(schemas.REQUEST_FEED), documents, quarantine, **run)
         case "ingest":
-            return raw_zone.stream_ingest_raw_zone(landed(schemas.REQUEST_FEED), table("raw"), quarantine, **run)
+            folders = f"{root}/live_raw", quarantine.location
+            return raw_zone.stream_ingest_raw_zone(landed(schemas.REQUEST_FEED), *folders, **run)
         case "process":
             return raw_zone.stream_process_raw_zone(landed(schemas.RAW_REQUESTS), warehouse, **run)
         case "dedup":

@@ -43,7 +43,6 @@ BY_HAND = {
     "stream_load_files": _loaded_collection,
     "stream_upsert_feed": _current_documents,
     "stream_resolution_rates": _current_rates,
-    "stream_ingest_raw_zone": _raw_rows,
     "stream_dedup_deliveries": _distinct_documents,
 }
 
@@ -80,6 +79,30 @@ def test_stream_reaches_the_batch_answer_despite_a_stop_after_each_write(spark,
     assert stops
 
 
+def test_each_delivered_document_is_harmonized_once(spark, data_dir):
+    assert_same_rows(streams.stream_ingest_raw_zone(spark, data_dir), _raw_rows(data_dir))
+
+
+def test_a_repeated_batch_reaches_the_next_stream_only_once(spark, tmp_path):
+    def run(job, landing):
+        batches.wait_for(start_on_folder(spark, job, f"{tmp_path}/{landing}", str(tmp_path)))
+
+    for n_deliveries in (1, 2):
+        feed = [(1, utc(2025, 1, 1), '{"type": "eau", "created": "2024-05-01"}'), (2, utc(2025, 1, 1), "[]")]
+        spark.createDataFrame(feed, REQUEST_FEED).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        run("ingest", "landing")
+        # As if the job had stopped after writing the batch but before recording that it had.
+        for record in tmp_path.glob(f"checkpoints/ingest/*/commits/*{n_deliveries - 1}*"):
+            record.unlink()
+        run("ingest", "landing")
+        run("process", "live_raw")
+        assert tuples(Table(spark, f"{tmp_path}/warehouse/stats_temporelles").read()) == [
+            (2024, 5, "eau", n_deliveries)
+        ]
+        assert Table(spark, f"{tmp_path}/warehouse/demandes_cleaned").read().count() == n_deliveries
+        assert tuples(spark.read.parquet(f"{tmp_path}/quarantine/ingest").select("doc")) == [("[]",)] * n_deliveries
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Land feed rows, given as (month, day, document), run a job until it has caught up, and read one of its tables."""
