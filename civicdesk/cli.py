@@ -49,7 +49,7 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 def _import(spark: SparkSession, args: Arguments) -> dict:
     """Start a collection from a document database's export: JSON lines, or a Parquet table of _id and doc."""
     read = read_json_lines if args.layout == "files" else partial(read_rows, schema=schemas.COLLECTION)
-    return {"n_stored": write_documents(read(spark, args.export), args.collection).read().count()}
+    return {"n_stored": write_documents(read(spark, args.export), args.collection, args.buckets).read().count()}
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -194,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
     result.add_argument("--show", type=int, default=50, metavar="ROWS")
 
-    command(_import, "export", "collection", parents=[layout])
+    importing = command(_import, "export", "collection", parents=[layout])
+    importing.add_argument("--buckets", type=int, default=0, help="bucket by key, about one per gigabyte")
     command(_export, "collection", "export")
     loading = command(_load, "uploads", "collection", parents=[layout])
     loading.add_argument("--quarantine", help="table for the rejected files")

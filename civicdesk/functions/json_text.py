@@ -36,21 +36,22 @@ _LITERALS = {None: "null", True: "true", False: "false"}
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", _Number: "number", bool: "boolean", type(None): "null"}
 _MEMBERS = pa.map_(pa.string(), pa.string())
 _DOCUMENT = pa.struct({"members": _MEMBERS, "content_hash": pa.string()})
-_OPENING, _COMMA, _CLOSING = (
-    re.compile(mark.replace(" ", r"[ \t\n\r]*")) for mark in (r" \[ (?={)", " , (?={)", " ] ")
-)
 _PIECES = pa.list_(pa.struct({"first_pos": pa.int32(), "content": pa.string()}))
 _ARRAY_CHECK = {"n_elements": pa.int64(), "first_bad_pos": pa.int64()}
 
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
+# What stands before, between and after the objects of an array.
+_OPENING = re.compile(r"[ \t\n\r]*\[[ \t\n\r]*(?={)")
+_COMMA = re.compile(r"[ \t\n\r]*,[ \t\n\r]*(?={)")
+_CLOSING = re.compile(r"[ \t\n\r]*][ \t\n\r]*")
 
 # Lone surrogates, which UTF-8 cannot hold, stay escapes.
 _utf8 = methodcaller("encode", "utf-8", "backslashreplace")
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _decoder() -> json.JSONDecoder:
     # Whatever depth the decoder accepts must also be writable.
     sys.setrecursionlimit(max(sys.getrecursionlimit(), 25_000))
@@ -147,7 +148,7 @@ def _walk(value: dict, prefix: str = "") -> Iterator[tuple]:
 def canonical_object(text: Column | str, without: str | None = None) -> Column:
     """The canonical text of a JSON object, less its member ``without``; null for any other text."""
 
-    def convert(value: Any) -> str | None:
+    def convert(value: Any) -> bytes | None:
         if type(value) is not dict:
             return None
         value.pop(without, None)

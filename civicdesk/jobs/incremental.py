@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.operators.clean import clean_requests, latest_requests
-from civicdesk.operators.skew import rows_with_keys
 from civicdesk.operators.summaries import MONTH_KEY, stats_by_month
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Progress, Table
@@ -22,9 +21,8 @@ def merge_requests(batch: DataFrame, table: Table) -> None:
     Each id keeps its greatest version, stored or new, so batches may come twice or in any order.
     Only the batch's ids are written.
     """
-    if table.exists():
-        batch = batch.unionByName(rows_with_keys(table.read(), batch, ["id"]))
-    table.upsert(latest_requests(batch), ["id"])
+    stored = table.read(or_empty=batch.schema, keys=batch.select("id"))
+    table.upsert(latest_requests(batch.unionByName(stored)), ["id"])
 
 
 def add_to_monthly_summary(added: DataFrame, table: Table, progress: Progress) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,12 +31,15 @@ class LoadCounts(NamedTuple):
 
 
 class Load:
-    """What applying ``uploads`` to the collection ``current`` would do. The files are parsed once for all views."""
+    """What applying ``uploads`` to a collection would do. The files are parsed once for all views.
 
-    def __init__(self, uploads: DataFrame, current: DataFrame):
-        self._current = current
+    ``find_stored`` returns the collection's rows for a DataFrame of ``_id``; no others are even parsed.
+    """
+
+    def __init__(self, uploads: DataFrame, find_stored: Callable[[DataFrame], DataFrame]):
         self._parsed = materialize(intake.read_json_array(uploads))
-        self._versions = upsert.with_stored_versions(current, intake.documents_of(self._parsed))
+        batch = intake.documents_of(self._parsed)
+        self._versions = upsert.with_stored_versions(batch, find_stored(batch.select("_id")))
 
     def documents(self) -> DataFrame:
         """``_id, doc`` of the keys that the files insert or patch."""
@@ -58,9 +62,9 @@ class Load:
         sums = [f"coalesce(sum({name}), 0)" for name in ("n_read", "n_inserted", "n_matched", "n_modified")]
         return tuple(self.file_counts().selectExpr("count(*)", "count_if(not accepted)", *sums).first())
 
-    def file_report(self) -> DataFrame:
+    def file_report(self, n_stored_before: int) -> DataFrame:
         """``file_counts`` with the size of the collection after each file."""
-        return upsert.add_collection_size(self.file_counts(), self._current.count()).drop("received_at")
+        return upsert.add_collection_size(self.file_counts(), n_stored_before).drop("received_at")
 
     def change_log(self) -> DataFrame:
         """Every member that a document adds to or changes in a stored request."""
@@ -78,7 +82,7 @@ def load_documents(
     """
     spark = uploads.sparkSession
     table = Table(spark, collection)
-    load = Load(uploads, table.read(or_empty=schemas.COLLECTION))
+    load = Load(uploads, lambda keys: table.read(or_empty=schemas.COLLECTION, keys=keys))
     # The log goes first: once the collection has changed, a repeated load would find other changes.
     if change_log:
         Table(spark, change_log).replace(load.change_log())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,10 +45,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
     return salted_join(rows, lookup, key, rows.columns, "left")
 
 
-def rows_with_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose key occurs in ``batch``. They are not shuffled if the batch's keys fit a broadcast."""
-    keys = materialize(batch.select(*key).distinct())
-    return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge"), list(key), "left_semi")
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows matching a row of ``keys``; it shuffles none if those fit a broadcast."""
+    distinct = materialize(keys.distinct())
+    hinted = F.broadcast(distinct) if fits_broadcast(distinct) else distinct.hint("merge")
+    return lambda rows: rows.join(hinted, keys.columns, "left_semi").select(*rows.columns)
 
 
 def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:

@@ -20,19 +20,18 @@ from civicdesk.functions.json_fields import unescape
 from civicdesk.functions.json_text import object_members
 from civicdesk.operators.intake import UPLOAD_ORDER, is_accepted
 from civicdesk.operators.ordered import OrderedGroups, previous, running_sum
-from civicdesk.operators.skew import rows_with_keys
+from civicdesk.operators.skew import key_filter
 from civicdesk.sources.scratch import materialize
 
 
-def touched_documents(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """The collection's rows that ``batch`` has a key of, with their ``members``. The others are not even parsed."""
-    return rows_with_keys(current, batch, ["_id"]).withColumn("members", object_members("doc"))
+def with_members(stored: DataFrame) -> DataFrame:
+    """Rows of the collection with their ``doc`` split into ``members``."""
+    return stored.withColumn("members", object_members("doc"))
 
 
-def with_stored_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """The materialized ``batch`` and the stored documents that it touches."""
-    stored = materialize(touched_documents(current, batch).select("_id", "members"))
-    return batch.unionByName(stored, allowMissingColumns=True)
+def with_stored_versions(batch: DataFrame, touched: DataFrame) -> DataFrame:
+    """The materialized ``batch`` and the collection's rows that it has ``touched``."""
+    return batch.unionByName(materialize(with_members(touched).select("_id", "members")), allowMissingColumns=True)
 
 
 def member_writes(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -65,7 +64,8 @@ def collapse_batch(documents: DataFrame, order: Sequence[str] = UPLOAD_ORDER) ->
 
 def upsert_documents(current: DataFrame, batch: DataFrame, order: Sequence[str] = UPLOAD_ORDER) -> DataFrame:
     """``_id, doc`` of the keys that ``batch`` inserts into or patches in the collection ``current``."""
-    return collapse_batch(with_stored_versions(current, batch), order)
+    touched = current.transform(key_filter(batch.select("_id")))
+    return collapse_batch(with_stored_versions(batch, touched), order)
 
 
 def member_changes(versions: DataFrame, order: Sequence[str] = UPLOAD_ORDER) -> DataFrame:

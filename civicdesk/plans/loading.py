@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk.jobs import load
 from civicdesk.operators import intake
+from civicdesk.operators.skew import key_filter
 from civicdesk.plans.inputs import published, seed_collection
 from civicdesk.session import small_frame
 from civicdesk.sources.datasets import read_dataset
@@ -16,7 +17,8 @@ from civicdesk.sources.scratch import new_folder
 
 
 def _load(spark: SparkSession, data_dir: str) -> load.Load:
-    return load.Load(read_dataset(spark, data_dir, "upload_files"), read_dataset(spark, data_dir, "stored_docs"))
+    stored = read_dataset(spark, data_dir, "stored_docs")
+    return load.Load(read_dataset(spark, data_dir, "upload_files"), lambda keys: stored.transform(key_filter(keys)))
 
 
 def check_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each file inserts, matches and modifies, and the collection's size after it."""
-    return _load(spark, data_dir).file_report()
+    return _load(spark, data_dir).file_report(read_dataset(spark, data_dir, "stored_docs").count())
 
 
 def load_documents_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,43 @@
+"""Parquet folders bucketed by a key, which join on that key without being shuffled.
+
+Spark knows about buckets only through its catalog, so a folder is listed there, as an external
+table, just long enough to plan the write or the read.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from civicdesk.sources.filesystem import Folder
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    name = f"civicdesk_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"drop table if exists {name}")
+
+
+def write_bucketed(rows: DataFrame, location: str, key: Sequence[str], n_buckets: int) -> None:
+    """Write a new folder with one sorted file per bucket."""
+    with _catalog_name(rows.sparkSession) as name:
+        writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key)
+        writer.saveAsTable(name, format="parquet", path=Folder(rows.sparkSession, location).absolute_location())
+
+
+def read_bucketed(
+    spark: SparkSession, location: str, schema: StructType, key: Sequence[str], n_buckets: int
+) -> DataFrame:
+    """Scan a folder that ``write_bucketed`` wrote with the same ``key`` and ``n_buckets``."""
+    with _catalog_name(spark) as name:
+        layout = f"clustered by ({', '.join(key)}) into {n_buckets} buckets"
+        quoted = Folder(spark, location).absolute_location().replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"create table {name} ({schema.toNullable().toDDL()}) using parquet {layout} location '{quoted}'")
+        return spark.table(name)

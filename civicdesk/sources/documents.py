@@ -24,10 +24,14 @@ def read_documents(
     return spark.read.load(format=source_format, schema=schema, **options)
 
 
-def write_documents(documents: DataFrame, location: str) -> Table:
-    """Start or reset a collection from exported ``_id, doc`` rows. A doc that isn't a JSON object becomes ``{}``."""
-    doc = F.coalesce(canonical_object("doc", without="_id"), F.lit("{}"))
-    return Table(documents.sparkSession, location).replace(documents.select("_id", doc.alias("doc")))
+def write_documents(documents: DataFrame, location: str, n_buckets: int = 0) -> Table:
+    """Start or reset a collection from exported ``_id, doc`` rows. A doc that isn't a JSON object becomes ``{}``.
+
+    Give ``n_buckets``, about one per gigabyte, if loads will touch too many keys to broadcast.
+    """
+    rows = documents.select("_id", F.coalesce(canonical_object("doc", without="_id"), F.lit("{}")).alias("doc"))
+    table = Table(documents.sparkSession, location)
+    return table.replace_bucketed(rows, ["_id"], n_buckets) if n_buckets else table.replace(rows)
 
 
 def export_json_lines(documents: DataFrame, location: str) -> None:

@@ -22,6 +22,10 @@ class Folder:
     def _entries(self) -> list:
         return list(self._system.listStatus(self._path)) if self.exists() else []
 
+    def absolute_location(self) -> str:
+        """The location with its file system and from its root."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at the location."""
         return self._system.exists(self._path)

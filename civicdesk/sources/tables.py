@@ -20,11 +20,13 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
+from civicdesk.operators.skew import key_filter
 from civicdesk.session import small_frame
+from civicdesk.sources.buckets import read_bucketed, write_bucketed
 from civicdesk.sources.filesystem import Folder
 
 # Upserts are merged into one folder when a reader would otherwise open more than this many.
@@ -47,6 +49,7 @@ class _Commit:
     folders: list[str] = dataclasses.field(default_factory=list)
     key: list[str] = dataclasses.field(default_factory=list)
     partition_by: list[str] = dataclasses.field(default_factory=list)
+    n_buckets: int = 0
     positions: dict[str, int] = dataclasses.field(default_factory=dict)
 
     def covers(self, progress: Progress | None) -> bool:
@@ -65,17 +68,30 @@ class Table:
         """Whether a write has completed."""
         return self._commits.holds("1.json")
 
-    def read(self, or_empty: StructType | str | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later writes. A missing table is empty if given a schema ``or_empty``."""
+    def read(self, or_empty: StructType | str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, unaffected by later writes; with ``keys``, only those that match one of its rows.
+
+        A missing table is an error, or empty if given a schema ``or_empty``.
+        """
         commit = self._latest()
         if not commit.number:
             if or_empty is None:
                 raise FileNotFoundError(f"no table at {self.location}")
             return small_frame(self.spark, [], or_empty)
-        schema = StructType.fromJson(commit.schema)
+        wanted = (lambda rows: rows) if keys is None else key_filter(keys)
         if not commit.key:
-            return self._scan(schema, commit.folders)
-        return self._newest_rows(schema, commit.folders, commit.key).where(f"{_REMOVED} is not true").drop(_REMOVED)
+            return wanted(self._scan(commit, commit.folders)).drop(_REMOVED)
+
+        # Keys are picked before versions are compared; Spark would not move that join down itself.
+        rows = wanted(self._scan(commit, commit.folders[:1], commit.n_buckets))
+        if len(commit.folders) > 1:
+            upserts = wanted(self._upserts(commit))
+            upserted = upserts.select(F.struct(*commit.key).alias("_key"))
+            # Null-safe equality would keep Spark from using the buckets.
+            equals = "=" if commit.n_buckets else "<=>"
+            outdated = F.expr(" and ".join(f"`{name}` {equals} _key.`{name}`" for name in commit.key))
+            rows = rows.join(upserted, outdated, "left_anti").union(_newest(upserts, commit))
+        return rows.where(f"{_REMOVED} is not true").drop(_REMOVED)
 
     def position(self, writer: str) -> int | None:
         """The last position committed by ``writer``."""
@@ -84,9 +100,12 @@ class Table:
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None) -> Table:
         """Make ``rows`` the whole table, and forget how far other writers had come with the old ones."""
         commit = _Commit(self._latest().number, rows.schema.jsonValue(), partition_by=list(partition_by))
-        commit.folders = [self._write(rows, partition_by)]
-        self._publish(commit, progress)
-        return self
+        return self._rewrite(commit, rows, progress)
+
+    def replace_bucketed(self, rows: DataFrame, key: Sequence[str], n_buckets: int) -> Table:
+        """Like ``replace``, bucketed by a non-null ``key``, so that no later upsert or read shuffles these rows."""
+        commit = _Commit(self._latest().number, rows.schema.jsonValue(), key=list(key), n_buckets=n_buckets)
+        return self._rewrite(commit, rows)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Table:
         """Add ``rows`` to a table that has neither a key nor partitions."""
@@ -111,21 +130,19 @@ class Table:
             return self
         if commit.key != list(key) and (commit.key or len(commit.folders) > 1):
             raise ValueError(f"compact the table at {self.location} before keying it by {list(key)}")
-        schema = self._widen_schema(commit, rows)
+        self._widen_schema(commit, rows)
         commit.key = list(key)
         commit.folders.append(self._write(rows if remove_if is None else rows.withColumn(_REMOVED, remove_if)))
-        base, *upserts = commit.folders
-        if len(upserts) > MAX_UPSERT_FOLDERS:
-            commit.folders = [base, self._write(self._newest_rows(schema, upserts, key))]
+        if len(commit.folders) > 1 + MAX_UPSERT_FOLDERS:
+            commit.folders[1:] = [self._write(_newest(self._upserts(commit), commit))]
         self._publish(commit, progress)
         return self
 
     def compact(self) -> Table:
         """Rewrite the table as one folder, to be run when appends and upserts have made reading slow."""
         commit = self._latest()
-        commit.folders, commit.key = [self._write(self.read(), commit.partition_by)], []
-        self._publish(commit, None)
-        return self
+        commit.key = commit.key if commit.n_buckets else []
+        return self._rewrite(commit, self.read())
 
     def folders(self) -> list[str]:
         """The folders in use. After ``replace`` or ``compact`` there is one, which any Parquet reader can open."""
@@ -146,7 +163,7 @@ class Table:
             found, missing = (middle, missing) if self._commits.holds(f"{middle}.json") else (found, middle)
         return _Commit(**json.loads(self._commits.read_text(f"{found}.json"))) if found else _Commit()
 
-    def _widen_schema(self, commit: _Commit, rows: DataFrame) -> StructType:
+    def _widen_schema(self, commit: _Commit, rows: DataFrame) -> None:
         """Take on the new columns of ``rows``. A column reads as null in the folders written without it."""
         schema = StructType.fromJson(commit.schema) if commit.schema else StructType()
         for field in rows.schema:
@@ -155,41 +172,44 @@ class Table:
             elif field.simpleString() != schema[field.name].simpleString():
                 raise ValueError(f"{self.location} has {schema[field.name].simpleString()}, not {field.simpleString()}")
         commit.schema = schema.jsonValue()
-        return schema
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, layout: _Commit | None = None) -> str:
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=list(partition_by) or None)
+        if layout and layout.n_buckets:
+            write_bucketed(rows, f"{self.location}/{folder}", layout.key, layout.n_buckets)
+        else:
+            rows.write.parquet(f"{self.location}/{folder}", partitionBy=(layout and layout.partition_by) or None)
         return folder
 
+    def _rewrite(self, commit: _Commit, rows: DataFrame, progress: Progress | None = None) -> Table:
+        commit.folders = [self._write(rows, layout=commit)]
+        self._publish(commit, progress)
+        return self
+
     def _publish(self, commit: _Commit, progress: Progress | None) -> None:
         commit.number += 1
         if progress:
             commit.positions[progress.writer] = progress.position
         self._commits.create_text(f"{commit.number}.json", json.dumps(dataclasses.asdict(commit)))
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, commit: _Commit, folders: Sequence[str], n_buckets: int = 0) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(_REMOVED, BooleanType())
         paths = [f"{self.location}/{folder}" for folder in folders]
+        if n_buckets:
+            return read_bucketed(self.spark, paths[0], schema, commit.key, n_buckets)
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _newest_rows(self, schema: StructType, folders: Sequence[str], key: Sequence[str]) -> DataFrame:
-        """Rows whose key is in no later folder. While upserts are small, the first folder is not shuffled."""
-        flagged = StructType([*schema.fields, StructField(_REMOVED, BooleanType())])
-        if len(folders) == 1:
-            return self._scan(flagged, folders)
-        layers = [self._scan(flagged, [folder]).selectExpr("*", f"{n} as _layer") for n, folder in enumerate(folders)]
-        newest = (
-            reduce(DataFrame.union, layers[1:])
-            .groupBy(F.struct(*key).alias("_key"))
-            .agg(F.max("_layer").alias("_newest_layer"))
-        )
-        # An anti join would be pushed into the union and run once per folder.
-        return (
-            reduce(DataFrame.union, layers)
-            .join(newest, F.struct(*key) == F.col("_key"), "left")
-            .where("_layer = coalesce(_newest_layer, 0)")
-            .drop("_layer", "_key", "_newest_layer")
-        )
+    def _upserts(self, commit: _Commit) -> DataFrame:
+        scans = [self._scan(commit, [folder]) for folder in commit.folders[1:]]
+        return reduce(DataFrame.union, [rows.selectExpr("*", f"{n} as _upsert_no") for n, rows in enumerate(scans)])
+
+
+def _newest(upserts: DataFrame, commit: _Commit) -> DataFrame:
+    """For each key, the rows of the last upsert that has it."""
+    if len(commit.folders) > 2:
+        last = F.max("_upsert_no").over(Window.partitionBy(*commit.key))
+        upserts = upserts.withColumn("_last", last).where("_upsert_no = _last")
+    return upserts.drop("_upsert_no", "_last")
 
 
 def read_rows(spark: SparkSession, location: str, schema: str) -> DataFrame:

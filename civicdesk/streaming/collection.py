@@ -20,14 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 from civicdesk import schemas
 from civicdesk.operators import intake
 from civicdesk.operators.summaries import LOCATION_KEY, add_resolution_rate, summary_changes, summed_counts
-from civicdesk.operators.upsert import assembled_doc, member_writes, touched_documents
+from civicdesk.operators.upsert import assembled_doc, member_writes, with_members
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Progress, Table
 from civicdesk.streaming.batches import for_each_batch
 
 
 def _stored_versions(collection: Table, documents: DataFrame) -> DataFrame:
-    return touched_documents(collection.read(or_empty=schemas.COLLECTION), documents)
+    return with_members(collection.read(or_empty=schemas.COLLECTION, keys=documents.select("_id")))
 
 
 def patch_documents(stored: DataFrame, documents: DataFrame, order: Sequence[str]) -> DataFrame:

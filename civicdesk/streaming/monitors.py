@@ -20,9 +20,11 @@ from civicdesk.operators.clean import clean_requests, require_fields
 from civicdesk.operators.intake import FEED_ORDER
 from civicdesk.operators.skew import evaluate_once
 from civicdesk.sources.scratch import materialize
-from civicdesk.sources.tables import Table
+from civicdesk.sources.tables import Progress, Table
 from civicdesk.streaming.batches import for_each_batch
 
+_CLOCK = "latest_delivery"
+
 
 def stream_dedup_deliveries(
     feed: DataFrame, documents: Table, checkpoint: str, every: str | None = None
@@ -67,24 +69,24 @@ def stream_surge_alerts(
     return for_each_batch(surges, lambda rows, _: alerts.upsert(rows, key), checkpoint, every, "update")
 
 
-def _latest_delivery(requests: DataFrame) -> int | None:
-    return requests.agg(F.max(F.unix_micros("last_sent_at"))).first()[0]
-
-
 def _update_overdue(changed: DataFrame, requests: Table, overdue: Table) -> None:
-    """Judge the requests that a batch changed, and those that fell due in silence as the feed's time moved on."""
+    """Judge the requests that a batch changed, and those that fell due in silence as the feed's time moved on.
+
+    That time, in microseconds, is committed with the flags.
+    """
     changed = materialize(changed)
-    stored = requests.read(or_empty=changed.schema)
-    was = _latest_delivery(stored)
-    now = F.timestamp_micros(F.greatest(F.lit(was), F.lit(_latest_delivery(changed))).cast("bigint"))
-    silent = stored.where(F.col("due_at") >= F.timestamp_micros(F.lit(was).cast("bigint")))
-    judged = (
-        changed.unionByName(silent.join(changed, "request_key", "left_anti"))
-        .where(F.col("request_key").isNotNull() & (F.col("due_at") < now))
-        .drop("last_sent_at")
+    was = overdue.position(_CLOCK)
+    now = changed.agg(F.greatest(F.max(F.unix_micros("last_sent_at")), F.lit(was))).first()[0]
+    judged, due = changed, F.unix_micros("due_at")
+    if was is not None and now > was:
+        silent = requests.read().where(due >= was).join(changed, "request_key", "left_anti")
+        judged = changed.unionByName(silent)
+    overdue.upsert(
+        judged.where(F.col("request_key").isNotNull() & (due < now)).drop("last_sent_at"),
+        ["request_key"],
+        remove_if=F.expr("closed_at <= due_at"),
+        progress=None if now == was else Progress(_CLOCK, now),
     )
-    # The flags go first: a repeated batch must still see how far the time had come before it.
-    overdue.upsert(judged, ["request_key"], remove_if=F.expr("closed_at <= due_at"))
     requests.upsert(changed, ["request_key"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicdesk.sources import tables
 from civicdesk.sources.filesystem import Folder
 from civicdesk.sources.tables import Progress, Table, read_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 SCHEMA = "key string, value int"
 
@@ -69,11 +69,31 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_merging(table, rows, monk
         table.upsert(rows(*batch), ["key"], remove_if=removal)
     expected = [("a", 6), ("c", 1), (None, 2), ("d", 4), ("d", 5)]
     assert_same_rows(table.read(), expected)
+    assert_same_rows(table.read(keys=rows(("a", 0), ("b", 0), ("c", 0), ("c", 0)).select("key")), expected[:2])
     assert set(base) < set(table.read().inputFiles())
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
     assert_same_rows(table.compact().read(), expected)
 
 
+@pytest.mark.parametrize("n_buckets", [0, 4])
+def test_stored_rows_are_not_shuffled_to_find_some_keys(spark, tmp_path, rows, many_partitions, monkeypatch, n_buckets):
+    table, stored = Table(spark, str(tmp_path / "it's a table")), rows(*((str(n), n) for n in range(50)))
+    if n_buckets:
+        monkeypatch.setattr("civicdesk.operators.skew.MAX_BROADCAST_BYTES", 0)
+        table.replace_bucketed(stored, ["key"], n_buckets).compact()
+    else:
+        table.replace(stored)
+    table.upsert(rows(("1", -1), ("new", 0)), ["key"])
+
+    found = table.read(keys=rows(("1", 0), ("2", 0)).select("key"))
+    for read in [found, table.read()] if n_buckets else [found]:
+        _, join, between_join_and_scan = physical_plan(read).partition("FileScan")[0].rpartition("Join")
+        assert join and "Exchange" not in between_join_and_scan
+    assert_same_rows(found, [("1", -1), ("2", 2)])
+    assert table.read().count() == 51
+    assert all(listed.isTemporary for listed in spark.catalog.listTables())
+
+
 def test_new_columns_are_taken_on_but_changed_types_are_refused(table, rows):
     table.replace(rows(("a", 1))).upsert(rows(("b", 2)).selectExpr("*", "true as flag"), ["key"])
     assert_same_rows(table.read(), [("a", 1, None), ("b", 2, True)])
