@@ -25,6 +25,7 @@ def commune_resolution_ranking(clean: DataFrame, min_count: int = 10) -> DataFra
     )
     rate = percentage(F.sum("n_closed"), F.sum("n"))
     services = counts.groupBy("annee", "type_service").agg(rate.alias("service_rate"))
+    # The windows see at most one row per commune and year, and none for the many rare misspellings.
     year_before = Window.partitionBy("commune").orderBy("annee").rangeBetween(-1, -1)
     return (
         counts.join(services, ["annee", "type_service"])

@@ -5,6 +5,8 @@ Requests are counted per spelling first, so each spelling is folded and matched
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,25 +76,31 @@ def _piece(n_pieces: int, shift: str) -> Column:
     return F.expr(f"if({start} + {shift} >= 0, substr(folded, {start} + {shift} + 1, {end} - {start}), null)")
 
 
-def _candidate_names(spellings: DataFrame, names: DataFrame, max_distance: int) -> DataFrame:
-    """``folded, name`` for every pair that can lie within ``max_distance`` edits, found by an equi-join.
+def _near_names(spellings: DataFrame, names: DataFrame, max_distance: int, within: Sequence[str] = ()) -> DataFrame:
+    """``folded, name, distance`` for the pairs at most ``max_distance`` edits apart that agree on ``within``.
 
     Cut a name into ``max_distance + 1`` pieces: that many edits leave one piece whole, and piece i
-    can be taken to have moved by at most i places (Li et al., Pass-Join, 2011).
+    can be taken to have moved by at most i places (Li et al., Pass-Join, 2011). An equi-join on the
+    pieces therefore finds every such pair.
     """
     n_pieces = max_distance + 1
     piece_numbers = f"explode(sequence(0, {max_distance})) as piece_no"
     lengths = f"explode(sequence(greatest(length(folded) - {max_distance}, 0), length(folded) + {max_distance}))"
-    pieces = names.selectExpr("folded", "length(folded) as name_length", piece_numbers).select(
-        F.col("folded").alias("name"), "name_length", "piece_no", _piece(n_pieces, "0").alias("piece")
+    pieces = names.selectExpr("*", "length(folded) as name_length", piece_numbers).select(
+        *within, F.col("folded").alias("name"), "name_length", "piece_no", _piece(n_pieces, "0").alias("piece")
     )
     probes = (
-        spellings.selectExpr("folded", f"{lengths} as name_length")
+        spellings.selectExpr("*", f"{lengths} as name_length")
         .selectExpr("*", piece_numbers)
         .selectExpr("*", "explode(sequence(-piece_no, piece_no)) as shift")
         .withColumn("piece", _piece(n_pieces, "shift"))
     )
-    return probes.join(pieces, ["name_length", "piece_no", "piece"]).select("folded", "name")
+    return (
+        probes.join(pieces, [*within, "name_length", "piece_no", "piece"])
+        .select(*within, "folded", "name", F.levenshtein("folded", "name", max_distance).alias("distance"))
+        .where("distance >= 0")
+        .distinct()
+    )
 
 
 def match_commune_names(raw: DataFrame, registry: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -112,10 +120,7 @@ def match_commune_names(raw: DataFrame, registry: DataFrame, max_distance: int =
         .agg(F.min("commune_id").alias("commune_id"), F.count("*").alias("n_namesakes"))
     )
     nearest = (
-        _candidate_names(spellings.select("folded").where("folded != ''").distinct(), names, max_distance)
-        .withColumn("distance", F.levenshtein("folded", "name", max_distance))
-        .where("distance >= 0")
-        .distinct()
+        _near_names(spellings.select("folded").where("folded != ''").distinct(), names, max_distance)
         .join(names.withColumnRenamed("folded", "name"), "name")
         .groupBy("folded", "distance")
         .agg(F.min("commune_id").alias("commune_id"), F.sum("n_namesakes").alias("n_candidates"))
@@ -127,6 +132,31 @@ def match_commune_names(raw: DataFrame, registry: DataFrame, max_distance: int =
     )
 
 
+def match_district_names(clean: DataFrame, max_distance: int = 2, times_as_common: int = 5) -> DataFrame:
+    """Folded district names that look like typos of a name ``times_as_common`` or more in the same commune.
+
+    Districts have no registry, so usage decides what is right: ``meant`` is the nearest such name,
+    then the most common.
+    """
+    usage = materialize(
+        require_fields(clean, ["commune", "quartier"])
+        .groupBy("commune", "quartier")
+        .count()
+        .select(fold("commune").alias("commune"), fold("quartier").alias("folded"), "count")
+        .groupBy("commune", "folded")
+        .agg(F.sum("count").alias("n_requests"))
+    ).where("commune != '' and folded != ''")
+    return (
+        _near_names(usage, usage.where(F.col("n_requests") >= times_as_common), max_distance, ["commune"])
+        .join(usage, ["commune", "folded"])
+        .join(usage.toDF("commune", "name", "n_meant"), ["commune", "name"])
+        .where(f"distance > 0 and n_meant >= {times_as_common} * n_requests")
+        .groupBy("commune", F.col("folded").alias("quartier"), "n_requests")
+        .agg(F.expr("min_by(struct(name as meant, n_meant, distance), struct(distance, -n_meant, name)) as best"))
+        .select("commune", "quartier", "n_requests", "best.*")
+    )
+
+
 def official_commune_stats(clean: DataFrame, registry: DataFrame) -> DataFrame:
     """Resolution rates per official commune, with as many requests as can be placed, each counted once.
 

@@ -59,8 +59,8 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> dict:
     """Upsert JSON array files into the collection."""
-    uploads = read_uploads(spark, args.uploads, args.layout)
-    counts = load.load_documents(uploads, args.collection, args.quarantine, args.change_log)
+    tables = {"quarantine": args.quarantine, "change_log": args.change_log}
+    counts = load.load_from(spark, args.uploads, args.collection, args.layout, **tables)
     if args.strict and counts.n_rejected_files:
         raise DataCheckError(f"{counts.n_rejected_files} of {counts.n_files} files were rejected")
     return counts._asdict()

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk import schemas
 from civicdesk.operators import intake, upsert
@@ -14,6 +14,7 @@ from civicdesk.operators.summaries import summary_changes
 from civicdesk.session import side_by_side
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Table
+from civicdesk.sources.uploads import read_uploads
 
 log = logging.getLogger(__name__)
 
@@ -97,3 +98,10 @@ def load_documents(
         log.warning("rejected %d of %d files: not one JSON array of objects", counts.n_rejected_files, counts.n_files)
     log.info("loaded into %s: %s", collection, counts)
     return counts
+
+
+def load_from(
+    spark: SparkSession, uploads: str, collection: str, layout: str = "files", **tables: str | None
+) -> LoadCounts:
+    """``load_documents`` from a location: a folder of UTF-8 JSON ``files``, or a Parquet ``table`` of them."""
+    return load_documents(read_uploads(spark, uploads, layout), collection, **tables)

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from civicdesk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-N_WORD_FEATURES = 1 << 15
+MAX_VOCABULARY = 1 << 15
 
 # Rarer types are stray spellings, which should not be proposed. This also bounds the model to 200 classes.
 MIN_TYPE_SHARE = 0.005
@@ -49,8 +49,9 @@ def _common_types(train: DataFrame) -> list[str]:
 def _fit(train: DataFrame, types: list[str]) -> PipelineModel:
     label = F.array_position(F.lit(types), F.col("known_type")) - 1
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=N_WORD_FEATURES, binary=True),
-        NaiveBayes(smoothing=0.05),
+        # With hashed words, smoothing would also go to the unused slots and swamp the rarer types.
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY, binary=True),
+        NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]
     return Pipeline(stages=stages).fit(train.withColumn("label", label).where("label >= 0"))

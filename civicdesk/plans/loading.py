@@ -11,7 +11,7 @@ from civicdesk.operators import intake
 from civicdesk.operators.skew import key_filter
 from civicdesk.plans.inputs import published, seed_collection
 from civicdesk.session import small_frame
-from civicdesk.sources.datasets import read_dataset
+from civicdesk.sources.datasets import dataset_path, read_dataset
 from civicdesk.sources.documents import export_json_lines, read_json_lines, write_documents
 from civicdesk.sources.scratch import new_folder
 
@@ -35,8 +35,8 @@ def document_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after the uploaded files are upserted into it."""
     collection = seed_collection(spark, data_dir)
-    uploads = read_dataset(spark, data_dir, "upload_files")
-    load.load_documents(uploads, collection.location, quarantine=new_folder(spark, "rejected_files"))
+    uploads = dataset_path(data_dir, "upload_files")
+    load.load_from(spark, uploads, collection.location, "table", quarantine=new_folder(spark, "rejected_files"))
     return collection.read()
 
 

@@ -76,6 +76,11 @@ def match_commune_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.match_commune_names(*_raw_and_registry(spark, data_dir))
 
 
+def match_district_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare spellings of districts, with the common name in the same commune that was probably meant."""
+    return spellings.match_district_names(read_clean(spark, data_dir))
+
+
 def official_commune_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolution rates per official commune, after matching spellings and locating requests that name none."""
     registry = read_dataset(spark, data_dir, "commune_registry")

@@ -113,7 +113,7 @@ class Table:
         if commit.key or commit.partition_by:
             raise ValueError(f"cannot append to the keyed or partitioned table at {self.location}")
         if not commit.covers(progress):
-            self._widen_schema(commit, rows)
+            self._prepare_to_add(commit, rows)
             commit.folders.append(self._write(rows))
             self._publish(commit, progress)
         return self
@@ -130,7 +130,7 @@ class Table:
             return self
         if commit.key != list(key) and (commit.key or len(commit.folders) > 1):
             raise ValueError(f"compact the table at {self.location} before keying it by {list(key)}")
-        self._widen_schema(commit, rows)
+        self._prepare_to_add(commit, rows)
         commit.key = list(key)
         commit.folders.append(self._write(rows if remove_if is None else rows.withColumn(_REMOVED, remove_if)))
         if len(commit.folders) > 1 + MAX_UPSERT_FOLDERS:
@@ -163,8 +163,10 @@ class Table:
             found, missing = (middle, missing) if self._commits.holds(f"{middle}.json") else (found, middle)
         return _Commit(**json.loads(self._commits.read_text(f"{found}.json"))) if found else _Commit()
 
-    def _widen_schema(self, commit: _Commit, rows: DataFrame) -> None:
+    def _prepare_to_add(self, commit: _Commit, rows: DataFrame) -> None:
         """Take on the new columns of ``rows``. A column reads as null in the folders written without it."""
+        if not commit.number and any(name.endswith(".parquet") for name in Folder(self.spark, self.location).names()):
+            raise ValueError(f"{self.location} holds plain Parquet, whose rows a new table there would leave out")
         schema = StructType.fromJson(commit.schema) if commit.schema else StructType()
         for field in rows.schema:
             if field.name not in schema.names:

@@ -77,12 +77,12 @@ def _update_overdue(changed: DataFrame, requests: Table, overdue: Table) -> None
     changed = materialize(changed)
     was = overdue.position(_CLOCK)
     now = changed.agg(F.greatest(F.max(F.unix_micros("last_sent_at")), F.lit(was))).first()[0]
-    judged, due = changed, F.unix_micros("due_at")
+    judged = changed
     if was is not None and now > was:
-        silent = requests.read().where(due >= was).join(changed, "request_key", "left_anti")
-        judged = changed.unionByName(silent)
+        not_yet_due = requests.read().where(F.col("due_at") >= F.timestamp_micros(F.lit(was)))
+        judged = changed.unionByName(not_yet_due.join(changed, "request_key", "left_anti"))
     overdue.upsert(
-        judged.where(F.col("request_key").isNotNull() & (due < now)).drop("last_sent_at"),
+        judged.where(F.isnotnull("request_key") & (F.unix_micros("due_at") < now)).drop("last_sent_at"),
         ["request_key"],
         remove_if=F.expr("closed_at <= due_at"),
         progress=None if now == was else Progress(_CLOCK, now),

@@ -49,10 +49,13 @@ def test_failure_is_the_exit_status(spark, uploads, tmp_path):
 def test_files_are_streamed_from_a_folder_into_an_imported_collection(spark, run, uploads, tmp_path):
     (tmp_path / "export.json").write_text('{"_id": "OLD", "type": "eau"}\n\n')
     assert main(["import", str(uploads / "object.json"), str(tmp_path / "collection")]) == 1
-    run("import", tmp_path / "export.json", tmp_path / "collection")
+    run("import", tmp_path / "export.json", tmp_path / "collection", "--buckets", 2)
     run("stream", "load", uploads, tmp_path)
     assert json.loads(run("ingest", tmp_path / "raw", "--collection", tmp_path / "collection"))["n_total"] == 10
     assert Table(spark, f"{tmp_path}/quarantine/load").read().first().file_name == "object.json"
+    assert json.loads(run("load", uploads, tmp_path / "collection"))["n_inserted"] == 0
+    run("export", tmp_path / "collection", tmp_path / "backup")
+    assert spark.read.text(f"{tmp_path}/backup").count() == 10
 
 
 @pytest.mark.parametrize("command", ["merge", "refresh", "cluster"])
@@ -62,6 +65,19 @@ def test_maintained_tables(spark, run, tmp_path, command):
     assert Table(spark, f"{tmp_path}/table").read().count() == 1
 
 
+def test_declared_tables_are_published_to_a_database(spark, run, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    raw_frame(spark, [{"latitude": 15.5}, {"statut": "closed"}, {}]).write.parquet(f"{tmp_path}/raw")
+    (tmp_path / "options.json").write_text('{"create": "true"}')
+    database, options = "jdbc:derby:memory:declared", ("--jdbc-options", tmp_path / "options.json")
+    run("conform", tmp_path / "raw", database, tmp_path / "quarantine", *options)
+    assert "|33.33 " in run("report", "top_type_locations", database, *options)
+    assert "|Aval   |3 " in run("report", "top_communes", database, *options)
+    assert "|15.5000000|" in run(
+        "sql", database, "select latitude from demandes_cleaned where statut = 'open'", *options
+    )
+
+
 def test_a_query_is_written_to_a_folder(spark, run, awkward_dir, tmp_path):
     run("process", dataset_path(awkward_dir, "raw_requests"), tmp_path / "warehouse")
     run("report", "status_share", tmp_path / "warehouse", "--output", tmp_path / "report")

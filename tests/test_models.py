@@ -35,7 +35,7 @@ def test_service_type_is_learned_from_comments(spark, sample_dir, tmp_path):
     test = [row for row in rows if row["subset"] == "test"]
     assert result.score == pytest.approx(fmean(row["predicted_type"] == row["known_type"] for row in test))
     assert result.baseline == pytest.approx(fmean(known.most_common(1)[0][0] == row["known_type"] for row in test))
-    assert result.score >= result.baseline + 0.2
+    assert result.score >= result.baseline + 0.45
 
     shouted = service_type.commented_documents(documents.selectExpr("* except (comment)", "upper(comment) as comment"))
     assert_same_rows(service_type.score_comments(PipelineModel.load(str(tmp_path / "model")), shouted), result.rows)

@@ -12,7 +12,7 @@ import pytest
 
 from civicdesk.analytics.incidents import incident_clusters
 from civicdesk.analytics.recurrence import service_associations
-from civicdesk.analytics.spellings import match_commune_names
+from civicdesk.analytics.spellings import match_commune_names, match_district_names
 from civicdesk.plans import insights, quality
 from civicdesk.plans.inputs import read_clean
 from tests import by_hand
@@ -74,6 +74,28 @@ def test_every_current_request_counts_once_in_its_official_commune(spark, data_d
     assert_same_rows(quality.official_commune_stats(spark, data_dir), expected)
 
 
+def test_rare_district_names_point_to_a_common_one_nearby(spark, sample_dir):
+    usage = defaultdict(Counter)
+    for row in records(run_sql(sample_dir, "process_raw_zone")):
+        commune, district = _fold(row["commune"] or ""), _fold(row["quartier"] or "")
+        if commune and district:
+            usage[commune][district] += 1
+    expected = []
+    for commune, counts in usage.items():
+        for typo, n in counts.items():
+            common = [name for name in counts if counts[name] >= 5 * n]
+            near = [(edits, -counts[name], name) for name in common for edits in (1, 2) if _within(typo, name, edits)]
+            expected += [(commune, typo, n, name, counts[name], edits) for edits, _, name in sorted(near)[:1]]
+    assert expected
+    assert_same_rows(quality.match_district_names(spark, sample_dir), expected)
+
+
+def test_district_names_are_matched_within_their_commune_only(spark):
+    others = [{"quartier": name} for name in ("CÉNTER", None, "", "--")] + [{"commune": "Amont", "quartier": "Centr"}]
+    matched = match_district_names(clean_frame(spark, [{}] * 5 + others + [{"commune": None}]))
+    assert tuples(matched) == [("aval", "center", 1, "centre", 5, 2)]
+
+
 def test_no_near_name_is_missed_among_very_similar_ones(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("ab𐐨", k=rng.randrange(11))) for _ in range(900)]

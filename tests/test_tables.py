@@ -105,9 +105,11 @@ def test_new_columns_are_taken_on_but_changed_types_are_refused(table, rows):
         table.append(rows(("b", 2)))
 
 
-def test_plain_parquet_is_read_too(spark, tmp_path, rows):
+def test_plain_parquet_is_read_but_not_added_to(spark, tmp_path, rows):
     rows(("a", 1)).write.parquet(str(tmp_path / "plain"))
     assert_same_rows(read_rows(spark, str(tmp_path / "plain"), SCHEMA), [("a", 1)])
+    with pytest.raises(ValueError, match="plain Parquet"):
+        Table(spark, str(tmp_path / "plain")).upsert(rows(("b", 2)), ["key"])
 
 
 def test_a_commit_cannot_be_taken_twice(spark, tmp_path):
