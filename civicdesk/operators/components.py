@@ -21,18 +21,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EDGES_PER_CHUNK = 1_000_000
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each node's smallest connected node in ``root``, the same after adding the edges ``a, b``."""
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, shortcut := root[root]):
+            root = shortcut
+    return root
+
+
 def _chunk_roots(edges: pa.Table) -> list[pa.RecordBatch]:
     """Every node of some edges with the smallest node that these edges alone connect it to."""
     ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks)
     nodes = pc.unique(ends).sort()
     a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    root = np.arange(len(nodes), dtype=a.dtype)
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, shortcut := root[root]):
-            root = shortcut
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
+    root = merge_roots(np.arange(len(nodes), dtype=a.dtype), a, b)
     return pa.table({"node": nodes, "root": nodes.take(root)}).to_batches()
 
 
