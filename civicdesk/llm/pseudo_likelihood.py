@@ -173,8 +173,8 @@ def score_documents(
     """For every row its id, ``n_tokens``, ``log_pseudo_likelihood`` and ``pseudo_perplexity``, over the whole text.
 
     Logarithms are natural, and a lower perplexity means a more predictable text. A null or blank text has no
-    tokens, the sum 0 and a null perplexity. Rows are scored one by one, whatever their ids, repeated rows
-    included. An empty table gives no rows, and no other column is read.
+    tokens, the sum 0 and a null perplexity. Rows are scored one by one whatever their ids, and repeated rows
+    agree to single precision. An empty table gives no rows, and no other column is read.
     """
     lexicon, parameters = model.lexicon, model.parameters
     partial = map_texts(

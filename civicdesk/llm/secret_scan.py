@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from civicdesk.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chains, viterbi
 from civicdesk.llm.frames import whole_text
 from civicdesk.llm.secret_examples import Example, planted_examples
-from civicdesk.llm.tokens import Tokens, byte_table, map_texts, mix, tokenize
+from civicdesk.llm.tokens import Tokens, byte_table, map_texts, mix, spread, tokenize
 
 Span = tuple[str, int, int]
 
@@ -34,6 +34,7 @@ TAGGED = "tagged"
 _WORD, _MARK = 1, 2
 _KINDS = byte_table({rb"[A-Za-z0-9\x80-\xff]": _WORD, rb"[!-/:-@\[-`{-~\n]": _MARK})
 _CHARACTERS = byte_table({rb"[a-f]": 1, rb"[g-z]": 3, rb"[A-Z]": 4, rb"[0-9]": 8, rb"[\x80-\xff]": 16})
+_CAPITALS_OR_DIGITS, _JUMBLED = 4 | 8, 32
 _LENGTH_CLASSES = np.searchsorted([3, 6, 9, 12, 16, 20, 28], np.arange(29), "right")
 _N_FILE_KINDS, _WORD_BITS = 8, 15
 _BLOCK, _N_BLOCKS = 1 << _WORD_BITS, 11
@@ -42,8 +43,15 @@ _PASSAGE_CHARS = 160
 
 def _shapes(tokens: Tokens) -> np.ndarray:
     """For a word its kinds of character and its length, for a mark itself; and whether a blank precedes it."""
-    characters = tokens.fold(np.bitwise_or, _CHARACTERS.take(tokens.data)).astype(np.int64)
-    words = characters << 3 | _LENGTH_CLASSES.take(tokens.ends - tokens.starts, mode="clip")
+    per_byte, lengths = _CHARACTERS.take(tokens.data), tokens.ends - tokens.starts
+    characters = tokens.fold(np.bitwise_or, per_byte).astype(np.int64)
+    # Random strings switch between small letters, capitals and digits far more often than identifiers do.
+    mixed = np.flatnonzero((characters & _CAPITALS_OR_DIGITS > 0) & (lengths >= 8))
+    token, place = spread(lengths[mixed] - 1)
+    at = tokens.starts[mixed][token] + place
+    switches = np.bincount(token, (per_byte[at] ^ per_byte[at + 1]) & _CAPITALS_OR_DIGITS > 0, len(mixed))
+    characters[mixed[switches > 0.45 * lengths[mixed]]] |= _JUMBLED
+    words = characters << 3 | _LENGTH_CLASSES.take(lengths, mode="clip")
     shapes = np.where(characters > 0, 256 + words, tokens.data.take(tokens.starts))
     return shapes << 1 | (tokens.neighbours(tokens.ends, -1, -1) == tokens.starts)
 
@@ -117,9 +125,9 @@ def _tagged_spans(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple[int, Sp
     lasts = np.flatnonzero((labels != OUTSIDE) & (tokens.neighbours(labels, 1) != INSIDE))
     numbers = np.searchsorted(tokens.bounds, firsts, "right") - 1
     in_bytes = np.stack([tokens.text_starts[numbers], tokens.starts[firsts], tokens.ends[lasts]])
-    origins, starts, ends = in_bytes - np.searchsorted(np.flatnonzero(tokens.data & 0xC0 == 0x80), in_bytes)
-    for number, start, end in zip(numbers.tolist(), (starts - origins).tolist(), (ends - origins).tolist(), strict=True):
-        yield number, (TAGGED, start, end)
+    in_characters = in_bytes - np.searchsorted(np.flatnonzero(tokens.data & 0xC0 == 0x80), in_bytes)
+    for number, (origin, start, end) in zip(numbers.tolist(), in_characters.T.tolist(), strict=True):
+        yield number, (TAGGED, start - origin, end - origin)
 
 
 def _in_order(spans: list[Span]) -> Iterator[Span]:

@@ -2,9 +2,9 @@
 
 The tree grows a level at a time. Numbers and hexadecimal ids become ``{n}`` and ``{id}``, and rare segments
 become the wildcard ``*``. A frequent segment whose labels a two-proportion test cannot tell from the
-wildcard's joins the wildcard. One that it cannot tell from the best-labelled sibling, say ``en``, joins that
-sibling in ``~en``. Any other keeps its own branch. A template is rejected when its smoothed share of bad
-pages is high. All hosts grow at once, by aggregates and joins, so no task holds a whole host.
+wildcard's joins the wildcard. One that it cannot tell from the best-labelled sibling that leans the same way,
+say ``en``, joins that sibling in ``~en``. Any other keeps its own branch. A template is rejected when its
+smoothed share of bad pages is high. All hosts grow at once, by aggregates and joins; no task holds a whole host.
 """
 
 from __future__ import annotations
@@ -97,18 +97,23 @@ def _alike(other: str, min_support: int, max_z: float) -> Column:
 def _branches(shapes: DataFrame, min_support: int, max_z: float) -> DataFrame:
     """``host, template, segment, branch`` for the segments that do not fall to the wildcard."""
     children = shapes.where("segment != ''").groupBy("host", "template", "segment").agg(*_sums())
-    frequent = F.col("n_urls") >= min_support
+    frequent, leans_bad = F.col("n_urls") >= min_support, 2 * F.col("n_bad") > F.col("n_labelled")
+
+    def side(members: Column) -> Column:
+        trunk = F.max(F.when(members, F.struct("n_labelled", "segment", "n_bad")))
+        return F.when(F.count_if(members & (F.col("n_labelled") >= min_support)) > 1, trunk)
+
     siblings = children.groupBy("host", "template").agg(
         F.struct(*(F.sum(F.when(~frequent, F.col(name))).alias(name) for name in _COUNTS)).alias("wildcard"),
-        F.max(F.when(frequent, F.struct("n_labelled", "segment", "n_bad"))).alias("trunk"),
-        F.count_if(frequent).alias("n_frequent"),
+        F.array(side(frequent & ~leans_bad), side(frequent & leans_bad)).alias("trunks"),
     )
     branch = (
         F.when(_alike("wildcard", min_support, max_z), "*")
-        .when((F.col("n_frequent") > 1) & _alike("trunk", min_support, max_z), F.concat(F.lit("~"), "trunk.segment"))
+        .when(_alike("trunk", min_support, max_z), F.concat(F.lit("~"), "trunk.segment"))
         .otherwise(F.regexp_replace("segment", "^~", "%7E"))
     )
     tested = salted_join(children.where(frequent), siblings, ["host", "template"], ["segment"])
+    tested = tested.withColumn("trunk", F.get("trunks", leans_bad.cast("int")))
     return materialize(tested.select("host", "template", "segment", branch.alias("branch")).where("branch != '*'"))
 
 
