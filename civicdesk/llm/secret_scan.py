@@ -37,7 +37,7 @@ _CHARACTERS = byte_table({rb"[a-f]": 1, rb"[g-z]": 3, rb"[A-Z]": 4, rb"[0-9]": 8
 _CAPITALS_OR_DIGITS, _JUMBLED = 4 | 8, 32
 _LENGTH_CLASSES = np.searchsorted([3, 6, 9, 12, 16, 20, 28], np.arange(29), "right")
 _N_FILE_KINDS, _WORD_BITS = 8, 15
-_BLOCK, _N_BLOCKS = 1 << _WORD_BITS, 11
+_BLOCK, _N_BLOCKS = 1 << _WORD_BITS, 12
 _PASSAGE_CHARS = 160
 
 
@@ -45,12 +45,12 @@ def _shapes(tokens: Tokens) -> np.ndarray:
     """For a word its kinds of character and its length, for a mark itself; and whether a blank precedes it."""
     per_byte, lengths = _CHARACTERS.take(tokens.data), tokens.ends - tokens.starts
     characters = tokens.fold(np.bitwise_or, per_byte).astype(np.int64)
-    # Random strings switch between small letters, capitals and digits far more often than identifiers do.
+    # Random strings switch between small letters, capitals and digits at six places in ten, identifiers at three.
     mixed = np.flatnonzero((characters & _CAPITALS_OR_DIGITS > 0) & (lengths >= 8))
     token, place = spread(lengths[mixed] - 1)
     at = tokens.starts[mixed][token] + place
     switches = np.bincount(token, (per_byte[at] ^ per_byte[at + 1]) & _CAPITALS_OR_DIGITS > 0, len(mixed))
-    characters[mixed[switches > 0.45 * lengths[mixed]]] |= _JUMBLED
+    characters[mixed[switches > 0.38 * lengths[mixed]]] |= _JUMBLED
     words = characters << 3 | _LENGTH_CLASSES.take(lengths, mode="clip")
     shapes = np.where(characters > 0, 256 + words, tokens.data.take(tokens.starts))
     return shapes << 1 | (tokens.neighbours(tokens.ends, -1, -1) == tokens.starts)
@@ -68,6 +68,7 @@ def _file_kinds(texts: pa.Array, tokens: Tokens) -> np.ndarray:
 def _feature_blocks(texts: pa.Array, tokens: Tokens) -> Iterator[np.ndarray]:
     """For each kind of feature in turn, every token's value, which is below ``_BLOCK``."""
     shapes, words = _shapes(tokens), (tokens.hashes(ignore_case=True) >> 64 - _WORD_BITS).view(np.int64)
+    yield shapes >> 1
     yield shapes * _N_FILE_KINDS + np.repeat(_file_kinds(texts, tokens), np.diff(tokens.bounds))
     yield words
     for offset in (-4, -3, -2, -1, 1):
