@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.frames import join_side, match_ids, whole_text
+from civicdesk.llm.frames import match_ids, measured, whole_text
 from civicdesk.llm.tokens import Tokens, byte_table, map_texts, mix, portions, spread, tokenize
 
 MAX_BLOCK_BYTES = 16 << 20
@@ -175,7 +175,8 @@ def _overlap_columns(benchmark: DataFrame, text_column: str, rule: OverlapRule,
     fields = f"item_id: {items.schema['item_id'].dataType.simpleString()}, start_word: long, end_word: long"
 
     def column(index: SeedIndex) -> Column:
-        return map_texts(lambda texts: _overlaps(texts, index, rule), f"array<struct<{fields}>>", whole_text(text_column))
+        scan = partial(_overlaps, index=index, rule=rule)
+        return map_texts(scan, f"array<struct<{fields}>>", whole_text(text_column))
 
     return [column(_index(block, rule)) for block in _blocks(items, max_block_bytes)]
 
@@ -210,7 +211,7 @@ def mark_contaminated(docs: DataFrame, overlaps: DataFrame, id_column: str = "do
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         F.max(F.col("end_word") - F.col("start_word")).alias("longest_overlap"),
     )
-    marked = docs.select(F.col(id_column).alias("id")).join(join_side(leaks), F.expr("id <=> leak_id"), "left")
+    marked = docs.select(F.col(id_column).alias("id")).join(measured(leaks), F.expr("id <=> leak_id"), "left")
     return marked.select(
         F.col("id").alias(id_column),
         F.col("n_items").isNotNull().alias("contaminated"),

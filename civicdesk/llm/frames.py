@@ -41,7 +41,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def join_side(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame) -> DataFrame:
     """Materialized ``rows``, marked for broadcast if measured to be small and else for a merge join."""
     rows = materialize(rows)
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
@@ -50,4 +50,4 @@ def join_side(rows: DataFrame) -> DataFrame:
 def match_ids(docs: DataFrame, id_column: str, ids: DataFrame, how: str) -> DataFrame:
     """The documents whose id is (``left_semi``) or is not (``left_anti``) among ``ids``; null is an id too."""
     other = spare_name(docs, "other_id")
-    return docs.join(join_side(ids.toDF(other).distinct()), F.col(id_column).eqNullSafe(F.col(other)), how)
+    return docs.join(measured(ids.toDF(other).distinct()), F.col(id_column).eqNullSafe(F.col(other)), how)

@@ -8,8 +8,9 @@ NAMES = {
     "mit": "mit license",
 }
 
-_GRANT = """<<var;name="verb";match="licensed|licenced|released|distributed|published|available">> under
-<<beginOptional>>the terms of<<endOptional>> <<var;name="article";match="the|a|">>"""
+_UNDER = "under <<beginOptional>>the terms of<<endOptional>>"
+_GRANT = f"""<<var;name="verb";match="licensed|licenced|released|distributed|published|available">> {_UNDER}
+<<var;name="article";match="the|a|">>"""
 _VERSION = """<<beginOptional>>as published by the Free Software Foundation, <<beginOptional>>either<<endOptional>>
 <<endOptional>> <<var;name="version";match="version {0}|v{0}">>"""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
@@ -83,7 +84,7 @@ TEMPLATES = (
         for code, terms in _CREATIVE_COMMONS_TERMS.items()
     ),
     *(
-        (label, f"under <<beginOptional>>the terms of<<endOptional>> the GNU {kind} Public License {_VERSION.format(n)}")
+        (label, f"{_UNDER} the GNU {kind} Public License {_VERSION.format(n)}")
         for label, (kind, n) in _GNU_LICENSES.items()
     ),
 )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicdesk.llm.decontamination import find_overlaps, mark_contaminated
 from civicdesk.llm.exact_dedup import mark_exact_copies
-from civicdesk.llm.frames import join_side, whole_text, word_count
+from civicdesk.llm.frames import measured, whole_text, word_count
 from civicdesk.llm.license_scan import find_licenses
 from civicdesk.llm.mixing import Mix, mix_sources
 from civicdesk.llm.pseudo_likelihood import fit_masked_model, score_documents
@@ -60,7 +60,7 @@ def _held_out() -> Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A classifier from the labelled documents, leaving out the fifth whose id's CRC-32 is a multiple of 5."""
     known = labels.where(~_held_out()).select("doc_id", "quality")
-    return fit_quality_model(docs.select("doc_id", "text").join(join_side(known.distinct()), "doc_id"))
+    return fit_quality_model(docs.select("doc_id", "text").join(measured(known.distinct()), "doc_id"))
 
 
 def weighted_mix(docs: DataFrame) -> Mix:

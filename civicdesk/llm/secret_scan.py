@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chains, viterbi
-from civicdesk.llm.frames import whole_text
+from civicdesk.llm.frames import seeded_uniform, whole_text
 from civicdesk.llm.secret_examples import Example, planted_examples
 from civicdesk.llm.tokens import Tokens, byte_table, map_texts, mix, spread, tokenize
 
@@ -99,8 +99,10 @@ def bootstrap_secret_tagger(docs: DataFrame, text_column: str = "text", n_exampl
     assignment, are not used, as they would be taught as harmless. An empty table still gives a working tagger.
     """
     text = whole_text(text_column)
+    # Thinned out first, so that what the tasks hand in follows the sample's size and not their number.
+    drawn = docs.where(seeded_uniform(0, text) * docs.count() < 2 * n_examples)
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1)))
-    passages = docs.select(F.substring(text, (start + 1).cast("int"), _PASSAGE_CHARS).alias("passage"))
+    passages = drawn.select(F.substring(text, (start + 1).cast("int"), _PASSAGE_CHARS).alias("passage")).distinct()
     sample = [row.passage for row in passages.orderBy(F.xxhash64("passage")).limit(n_examples).collect()]
     harmless = [passage for passage in sample if not re.search(r"[:=]|(?=\w*\d)\w{12}", passage)]
     return fit_secret_tagger(planted_examples(harmless, n_examples))

@@ -17,7 +17,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType
 
 from civicdesk.llm.frames import seeded_uniform, spare_name
 from civicdesk.sources.scratch import materialize
@@ -125,6 +125,8 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
+    if not isinstance(records.select(key).schema[0].dataType, IntegralType | StringType):
+        raise TypeError("the key must be an integer or a string")
     serial, number = spare_name(records, "serial"), spare_name(records, "range")
     size = F.greatest(size.cast("long"), F.lit(1))
     key = F.struct(key.alias("value"), F.col(serial).alias("serial"))

@@ -63,7 +63,7 @@ def looks_like_spam(html: Column, spam_words: Sequence[str] = SPAM_WORDS, max_sy
 
 def _shape(path: Column) -> Column:
     """The path's non-empty segments, with what varies from page to page replaced by placeholders."""
-    for pattern, replacement in ((r"\*", "%2A"), (_HEX_ID, "{id}"), ("[0-9]+(?<!%2)", "{n}")):
+    for pattern, replacement in ((_HEX_ID, "{id}"), ("[0-9]+", "{n}"), (r"\*", "%2A")):
         path = F.regexp_replace(path, pattern, replacement)
     return F.array_remove(F.split(path, "/"), "").alias("shape")
 
