@@ -34,7 +34,7 @@ _AXES = ("t", "x", "y", "z")
 # Neighbouring cells are paired inside tiles of this many cells along each axis.
 _TILE = {"t": 2, "x": 6, "y": 6, "z": 6}
 
-# Halved this often, a cell is smaller than the rounding error of a position.
+# Halved this often, a cell is as small as the rounding error of a position, and all its few spots become witnesses.
 _MAX_HALVINGS = 36
 
 
@@ -123,12 +123,14 @@ def _halve(undecided: DataFrame, points: DataFrame, halvings: int, limits: _Limi
 def _links_between_cells(points: DataFrame, cells: DataFrame, limits: _Limits) -> DataFrame:
     """Edges ``a, b`` between the leaders of cells that hold a linked pair of requests."""
     pairs, links = _neighbouring_cells(cells), []
-    for halvings in range(_MAX_HALVINGS):
+    for halvings in range(_MAX_HALVINGS + 1):
         judged = _judge(pairs, limits)
         links.append(judged.where("linked").select("origin").distinct())
         undecided = judged.where("not linked").join(links[-1], "origin", "left_anti")
         if undecided.isEmpty():
             break
+        if halvings + 1 == _MAX_HALVINGS:
+            limits = limits._replace(n_witnesses=2**31 - 2)
         pairs, points = _halve(undecided, points, halvings, limits)
     return reduce(DataFrame.union, links).selectExpr("origin[0] as a", "origin[1] as b")
 

@@ -1,148 +1,138 @@
 """Find documents that describe the same request under different identifiers, shapes and spellings.
 
-This is Fellegi-Sunter record linkage: each field that two documents both have adds evidence for or
-against a match, with weights learned from the data and lowered for common values, such as the
-largest commune or a stock comment.
+Many citizens report the same broken lamp on the same day, so service, place and day only make two documents
+candidates. What tells a re-sent request from a neighbour's is its comment and its time of day. This is
+Fellegi-Sunter record linkage among the candidates: expectation-maximization learns how often those two agree,
+exactly or nearly, in duplicates and by chance, and what share of candidates are duplicates for each size of crowd.
 
-Pairs are never listed. Documents that agree on a set of fields form a group, so group sizes give
-the exact number of pairs for learning, and linking each document to its group's leaders gives the
-same clusters as all the group's pairs would.
-
-A set of fields is a bit mask over ``FIELDS``.
+Candidates are neighbours in a few sort orders, each of which tolerates a typo in another field. A document
+therefore has a fixed number of candidates, however large its crowd, and copies link up as a chain.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import math
-from collections import Counter
-from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.functions.text import fold
 from civicdesk.operators.components import label_groups
 from civicdesk.operators.harmonize import harmonize
-from civicdesk.operators.skew import lookup_join, salted_join, use_all_cores
+from civicdesk.operators.ordered import OrderedGroups, previous
+from civicdesk.operators.skew import lookup_join, use_all_cores
+from civicdesk.session import small_frame
 from civicdesk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-FIELDS = ("type", "commune", "quartier", "day", "comment")
-
-# The bounds on how often a field agrees between true duplicates. The floor keeps the learning from
-# settling on merely related requests.
-AGREEMENT_BOUNDS = (0.9, 0.999)
+SAME, NEAR, DIFFERENT, MISSING = range(4)
+NEAR_SECONDS = 120
 
-_N_SETS = 1 << len(FIELDS)
-_IN_SET = (np.arange(_N_SETS)[:, None] >> np.arange(len(FIELDS))) & 1
+_PROBLEM = ("type", "commune", "quartier")
+# Among the documents of a day: the fields that must be equal, and the order within each such block.
+_SORT_ORDERS = (
+    ("type, commune", "quartier, comment, second"),
+    ("type, commune", "reverse(comment), second, quartier"),
+    ("type, quartier", "second, comment, commune"),
+    ("commune, quartier", "comment, second, type"),
+)
+_PATTERN = ("stratum", "comment_level", "comment_rarity", "time_level")
+# What is assumed, with the weight of twenty pairs, about the shares of same, near and different values.
+_IF_DUPLICATE, _BY_CHANCE, _ASSUMED_PAIRS = np.array([0.85, 0.14, 0.01]), np.array([0.002, 0.003, 0.995]), 20
 
 
 def _profiles(documents: DataFrame) -> DataFrame:
-    """``_id``, a hash of each folded field, and the set of fields ``present``."""
-    folded = harmonize(use_all_cores(documents, "_id"), keep=["_id", "comment"]).select(
-        "_id", F.expr("left(date, 10) as day"), *(fold(name).alias(name) for name in FIELDS if name != "day")
+    """The dated documents' folded fields, the size of their ``crowd``, and the share of comments that equal theirs."""
+    folded = materialize(
+        harmonize(use_all_cores(documents, "_id"), keep=["_id", "comment"])
+        .where("date is not null")
+        .select("_id", "date", *(F.nullif(fold(name), F.lit("")).alias(name) for name in (*_PROBLEM, "comment")))
+        .withColumn("day", F.expr("left(date, 10)"))
+        # Midnight stands for a day without a time.
+        .withColumn("second", F.expr("nullif(timestampdiff(second, to_timestamp_ntz(day), to_timestamp_ntz(date)), 0)"))
+    ).withColumn("incident", F.xxhash64(F.to_json(F.struct(*_PROBLEM, "day"))))
+    crowds = folded.groupBy("incident").agg(F.count("*").alias("crowd")).where("crowd > 2")
+    comments = materialize(folded.where("comment is not null").select("comment", "incident").distinct())
+    n_comments = max(comments.count(), 1)
+    stock = comments.groupBy("comment").count().where("count > 1").selectExpr("comment", f"count / {n_comments} as usual")
+    described = lookup_join(lookup_join(folded, crowds, ["incident"]), stock, ["comment"])
+    return materialize(described.fillna({"crowd": 2, "usual": 1 / n_comments}).drop("date", "incident"))
+
+
+def _text_level(name: str) -> Column:
+    """Texts are near if a typo apart. Other digits are no typo: they name another house or district."""
+    a, b = F.col(f"a.{name}"), F.col(f"b.{name}")
+    same_digits = F.regexp_replace(a, r"\D+", "") == F.regexp_replace(b, r"\D+", "")
+    near = same_digits & F.levenshtein(a, b, 2).between(1, F.floor(F.greatest(F.length(a), F.length(b)) / 4))
+    return F.when(a == b, SAME).when(near, NEAR).when(a != b, DIFFERENT).otherwise(MISSING)
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """The ids ``a, b`` and the ``_PATTERN`` of neighbours whose service and place do not plainly differ."""
+    orders = ", ".join(
+        f"struct(xxhash64({number}, day, {block}) as block, concat_ws('\t', {order}) as rank)"
+        for number, (block, order) in enumerate(_SORT_ORDERS)
     )
-    present = " + ".join(f"if({name} != '', {1 << bit}, 0)" for bit, name in enumerate(FIELDS))
-    hashes = [f"if({name} != '', xxhash64({name}), null) as {name}" for name in FIELDS]
-    return materialize(folded.selectExpr("_id", *hashes, f"{present} as present"))
-
-
-def _memberships(profiles: DataFrame, field_sets: Sequence[int]) -> DataFrame:
-    """A row per document and set ``agreed`` of its fields; documents that agree on it have the same ``shared``."""
-    values = ", ".join(f"if(agreed & {1 << bit} > 0, {name}, 0) as {name}" for bit, name in enumerate(FIELDS))
+    listed = profiles.selectExpr("_id", "struct(*) as a", f"inline(array({orders}))")
+    neighbours = OrderedGroups(listed, ["block"], ["rank", "_id"]).annotate(b=previous(F.col("a")))
+    levels, gap = F.col("levels"), F.abs(F.col("a.second") - F.col("b.second"))
+    n_others = F.greatest("a.crowd", "b.crowd") - 1
+    # A crowd's sort order brings together whichever two of it happen to use the same stock comment.
+    rarity = -F.log2(F.least(F.col("a.usual") * n_others, F.lit(1.0)))
+    stratum = 16 * F.floor(F.log2(n_others)) + F.aggregate(levels, F.lit(0), lambda total, level: total + level)
+    time_level = F.when(gap == 0, SAME).when(gap <= NEAR_SECONDS, NEAR).when(gap > 0, DIFFERENT).otherwise(MISSING)
+    pattern = zip(_PATTERN, (stratum, _text_level("comment"), F.floor(rarity), time_level), strict=True)
     return (
-        profiles.withColumn("agreed", F.explode(F.lit(list(field_sets)).cast("array<int>")))
-        .where("agreed & present = agreed")
-        .selectExpr("*", f"struct({values}) as shared")
-    )
-
-
-def count_pairs(profiles: DataFrame) -> np.ndarray:
-    """``[compared, agreed]``: the number of pairs that both have just the first set and agree on just the second."""
-    at_least = (
-        _memberships(profiles, range(_N_SETS))
-        .groupBy("agreed", "shared", "present")
-        .agg(F.expr("cast(count(*) as decimal(14)) as n"))
-        .groupBy("agreed", "shared")
-        .agg(F.expr("collect_list(struct(present, n)) as kinds"), F.expr("sum(n) as n_documents"))
-        .where("n_documents > 1")
-        .selectExpr("agreed", "kinds", "explode(kinds) as a")
-        .selectExpr("agreed", "a", "explode(kinds) as b")
-        .groupBy(F.expr("a.present & b.present"), "agreed")
-        .agg(F.expr("sum(a.n * (b.n - int(a.present = b.present)))"))
+        neighbours.where("b is not null")
+        .withColumn("levels", F.array(*map(_text_level, _PROBLEM)))
+        .where(~F.array_contains(levels, DIFFERENT))
+        .withColumns({name: value.cast("int") for name, value in pattern})
+        .withColumn("comment_rarity", F.when(F.col("comment_level") == SAME, F.col("comment_rarity")).otherwise(0))
+        .selectExpr("least(a._id, b._id) as a", "greatest(a._id, b._id) as b", *_PATTERN)
+        .distinct()
     )
-    pairs = Counter({(compared, agreed): int(n_ordered) // 2 for compared, agreed, n_ordered in at_least.collect()})
-    # Inclusion and exclusion turn "agree on at least these" into "agree on just these".
-    for bit in (1 << n for n in range(len(FIELDS))):
-        for compared, agreed in pairs:
-            if not agreed & bit:
-                pairs[compared, agreed] -= pairs[compared, agreed | bit]
-    return np.array([[pairs[compared, agreed] for agreed in range(_N_SETS)] for compared in range(_N_SETS)], float)
 
 
-def _agreement_rates(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.sum(axis=0) @ _IN_SET + 0.5) / (pairs.sum(axis=1) @ _IN_SET + 1)
+def match_probabilities(patterns: np.ndarray, n_pairs: np.ndarray, n_iterations: int = 100) -> np.ndarray:
+    """For each row of ``_PATTERN`` values, which ``n_pairs`` candidates have, the chance that it is a duplicate."""
+    stratum, comment, rarity, time = patterns.T
 
+    def likelihood(levels: np.ndarray, weights: np.ndarray, assumed: np.ndarray) -> np.ndarray:
+        counts = np.bincount(levels, weights, MISSING + 1)[:MISSING] + _ASSUMED_PAIRS * assumed
+        # Left free, the duplicates would learn to differ and take in all reports of one incident.
+        if assumed is _IF_DUPLICATE:
+            counts[DIFFERENT] = min(counts[DIFFERENT], assumed[DIFFERENT] * counts[:DIFFERENT].sum())
+        return np.append(counts / counts.sum(), 1)[levels]
 
-def learn_log_odds(pairs: np.ndarray, n_iterations: int = 200) -> np.ndarray:
-    """``[compared, agreed]``: the log-odds that such a pair is one request, by expectation-maximization."""
-    by_chance = np.minimum(_agreement_rates(pairs), AGREEMENT_BOUNDS[0])
-    if_same, prior = np.full(len(FIELDS), AGREEMENT_BOUNDS[0]), 1 / (np.sqrt(pairs.sum()) + 2)
+    telling = n_pairs * ((comment != MISSING) | (time != MISSING))
+    chance = ((comment != DIFFERENT) & (time != DIFFERENT)).astype(float)
     for _ in range(n_iterations):
-        for_match, against = np.log(if_same / by_chance), np.log((1 - if_same) / (1 - by_chance))
-        log_odds = np.log(prior / (1 - prior)) + (_IN_SET @ against)[:, None] + _IN_SET @ (for_match - against)
-        matches = pairs / (1 + np.exp(-log_odds))
-        if_same = np.clip(_agreement_rates(matches), *AGREEMENT_BOUNDS)
-        prior = (matches.sum() + 0.5) / (pairs.sum() + 1)
-    log.info("duplicate model: %s agree at %s in duplicates and %s by chance", FIELDS, if_same, by_chance)
-    return log_odds
-
-
-def _with_discounts(profiles: DataFrame, by_chance: Sequence[float]) -> DataFrame:
-    """Add ``<field>_discount``, in log-odds, where a value is so common that agreeing on it says less than usual."""
-    n_present, discounted = profiles.agg(*map(F.count, FIELDS)).first(), profiles
-    for name, n_documents, usual in zip(FIELDS, n_present, by_chance, strict=True):
-        times_usual = (F.col("count") - 1) / (max(n_documents - 1, 1) * usual)
-        common = profiles.groupBy(name).count().where(F.col(name).isNotNull() & (times_usual > 1))
-        discounted = lookup_join(discounted, common.select(name, F.log(times_usual).alias(f"{name}_discount")), [name])
-    return discounted
-
-
-def _matches(profiles: DataFrame, log_odds: np.ndarray, threshold: float) -> DataFrame:
-    """Edges ``a, b, probability`` from each discounted profile to the leaders of the documents that it matches."""
-    least_log_odds = math.log(threshold / (1 - threshold))
-    sufficient = [agreed for agreed in range(1, _N_SETS) if log_odds[agreed, agreed] >= least_log_odds]
-    table, agreed = F.from_json(F.lit(json.dumps(log_odds.tolist())), "array<array<double>>"), F.col("agreed")
-    discounts = [f"if(agreed & {1 << bit} > 0, coalesce({name}_discount, 0), 0)" for bit, name in enumerate(FIELDS)]
-    members = materialize(
-        _memberships(profiles, sufficient)
-        .selectExpr("_id", "present", "agreed", "shared", f"{' + '.join(discounts)} as discount")
-        .where(table[agreed][agreed] - F.col("discount") >= least_log_odds)
-    )
-    # A group has at most one leader for each set of fields present.
-    leaders = members.groupBy("agreed", "shared", F.col("present").alias("leader_present")).agg(F.min("_id").alias("b"))
-    return (
-        salted_join(members, leaders, ["agreed", "shared"], ["_id"])
-        .withColumn("log_odds", table[F.expr("present & leader_present")][agreed] - F.col("discount"))
-        .where(F.expr("_id != b") & (F.col("log_odds") >= least_log_odds))
-        .selectExpr("_id as a", "b", "1 / (1 + exp(-log_odds)) as probability")
-    )
+        matches, others = n_pairs * chance, n_pairs * (1 - chance)
+        overall = ((telling * chance).sum() + 0.5) / (telling.sum() + 1)
+        prior = ((np.bincount(stratum, telling * chance) + overall) / (np.bincount(stratum, telling) + 1))[stratum]
+        if_duplicate = likelihood(comment, matches, _IF_DUPLICATE) * likelihood(time, matches, _IF_DUPLICATE)
+        by_chance = np.where(comment == SAME, 0.5**rarity, likelihood(comment, others, _BY_CHANCE))
+        by_chance = by_chance * likelihood(time, others, _BY_CHANCE)
+        chance = prior * if_duplicate / (prior * if_duplicate + np.maximum(1 - prior, 0.01) * by_chance)
+    log.info("duplicate model: about %.0f of %d candidate pairs are duplicates", (n_pairs * chance).sum(), n_pairs.sum())
+    return chance
 
 
 def match_duplicate_requests(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """The documents that match another with a probability of ``threshold`` or more.
+    """The dated documents that match another with a probability of ``threshold`` or more.
 
     Matches chain into groups. Each row has the group's smallest ``_id`` as ``duplicate_of``, its
     ``group_size``, and the document's best ``match_probability``.
     """
-    profiles = _profiles(documents)
-    pairs = count_pairs(profiles)
-    discounted = _with_discounts(profiles, _agreement_rates(pairs).tolist())
-    edges = materialize(_matches(discounted, learn_log_odds(pairs), threshold))
+    candidates = materialize(_candidates(_profiles(documents)))
+    # A pattern is four small numbers, so there are a few thousand at most.
+    counted = np.array(candidates.groupBy(*_PATTERN).count().collect(), np.int64).reshape(-1, len(_PATTERN) + 1)
+    chances = match_probabilities(counted[:, :-1], counted[:, -1]).tolist()
+    accepted = [(*row[:-1], chance) for row, chance in zip(counted.tolist(), chances, strict=True) if chance >= threshold]
+    schema = ", ".join(f"{name} int" for name in _PATTERN) + ", probability double"
+    edges = materialize(candidates.join(F.broadcast(small_frame(documents.sparkSession, accepted, schema)), [*_PATTERN]))
     matched = materialize(
         edges.selectExpr("explode(array(a, b)) as node", "probability")
         .groupBy("node")

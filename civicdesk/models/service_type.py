@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,9 @@ from civicdesk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_VOCABULARY = 1 << 15
-
-# Rarer types are stray spellings, which should not be proposed. This also bounds the model to 200 classes.
-MIN_TYPE_SHARE = 0.005
+# The most frequent words get a feature each. The others share a quarter as many by their hash.
+OWN_FEATURES = 1 << 15
+MAX_TYPES = 1000
 
 
 def commented_documents(documents: DataFrame) -> DataFrame:
@@ -39,22 +38,31 @@ def commented_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def _common_types(train: DataFrame) -> list[str]:
-    """The types to choose among, most frequent first; at least one if there are any."""
-    counts = train.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-    largest, n_train = counts.take(round(1 / MIN_TYPE_SHARE)), train.count()
-    return [name for rank, (name, n) in enumerate(largest) if rank == 0 or n >= MIN_TYPE_SHARE * n_train]
-
-
-def _fit(train: DataFrame, types: list[str]) -> PipelineModel:
-    label = F.array_position(F.lit(types), F.col("known_type")) - 1
-    stages = [
-        # With hashed words, smoothing would also go to the unused slots and swamp the rarer types.
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY, binary=True),
+def _types(train: DataFrame, max_types: int) -> dict[str, str]:
+    """Each ``folded_type`` with its most frequent spelling, the most frequent of those first."""
+    spellings = train.groupBy("folded_type", "known_type").agg((-F.count("*")).alias("rank"))
+    usual = spellings.groupBy("folded_type").agg(F.min(F.struct("rank", "known_type")).alias("usual"))
+    types = dict(usual.orderBy("usual").select("folded_type", "usual.known_type").take(max_types + 1))
+    if len(types) > max_types:
+        raise ValueError(f"over {max_types} service types: the model holds a weight per type and word")
+    return types
+
+
+def _fit(train: DataFrame, types: dict[str, str], own_features: int) -> PipelineModel:
+    frequent = CountVectorizer(inputCol="words", outputCol="own", vocabSize=own_features, binary=True).fit(train)
+    stages, parts = [frequent], ["own"]
+    # Shared features that no word uses would take part in the smoothing and swamp the rarer types.
+    if len(vocabulary := frequent.vocabulary) == own_features:
+        stages.append(StopWordsRemover(inputCol="words", outputCol="rare", stopWords=vocabulary, caseSensitive=True))
+        stages.append(HashingTF(inputCol="rare", outputCol="shared", numFeatures=own_features // 4 + 1, binary=True))
+        parts.append("shared")
+    stages += [
+        VectorAssembler(inputCols=parts, outputCol="features"),
         NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(types.values())),
     ]
-    return Pipeline(stages=stages).fit(train.withColumn("label", label).where("label >= 0"))
+    label = F.array_position(F.lit(list(types)), F.col("folded_type")) - 1
+    return Pipeline(stages=stages).fit(train.withColumn("label", label))
 
 
 def score_comments(model: PipelineModel, commented: DataFrame) -> DataFrame:
@@ -64,22 +72,27 @@ def score_comments(model: PipelineModel, commented: DataFrame) -> DataFrame:
     return scored.select("_id", "subset", "known_type", "predicted_type", confidence.alias("confidence"))
 
 
-def predict_missing_type(documents: DataFrame, model_location: str) -> Evaluated:
+def predict_missing_type(
+    documents: DataFrame, model_location: str, own_features: int = OWN_FEATURES, max_types: int = MAX_TYPES
+) -> Evaluated:
     """Train naive Bayes on the comments' words, save it at a new location, and score every commented document.
 
+    All training rows and words count. Spellings that fold alike are one type, proposed in its usual spelling;
+    more than ``max_types`` types raise ``ValueError``.
     The score is the test accuracy; the baseline always guesses the most frequent training type.
     """
-    commented = materialize(commented_documents(documents))
+    commented = materialize(commented_documents(documents).withColumn("folded_type", fold("known_type")))
     train = commented.where("subset = 'train'")
-    types = _common_types(train)
+    types = _types(train, max_types)
     if not types:
-        unscored = commented.selectExpr("* except (words)", "string(null) as predicted_type", "0D as confidence")
-        return Evaluated(unscored, None, None)
+        unscored = "string(null) as predicted_type", "0D as confidence"
+        return Evaluated(commented.selectExpr("_id", "subset", "known_type", *unscored), None, None)
 
-    model = _fit(train, types)
+    model = _fit(train, types, own_features)
     model.save(model_location)
     scored = materialize(score_comments(model, commented))
-    hit_rates = [F.avg((F.col("known_type") == guess).cast("int")) for guess in (F.col("predicted_type"), types[0])]
+    guesses = F.col("predicted_type"), next(iter(types.values()))
+    hit_rates = [F.avg((F.col("known_type") == guess).cast("int")) for guess in guesses]
     accuracy, baseline = scored.where("subset = 'test'").agg(*hit_rates).first()
     log.info("service type model: test accuracy %s, against %s for the most frequent type", accuracy, baseline)
     return Evaluated(scored, accuracy, baseline)

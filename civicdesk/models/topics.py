@@ -1,8 +1,9 @@
 """Recurring themes in citizens' comments that cut across the service types.
 
-A theme is a set phrase. It is frequent, it holds together (its parts seldom occur apart), it is
-whole (no longer phrase accounts for it), and it says next to nothing about the service asked for,
-so that no report by service type would reveal it.
+A theme is a family of set phrases that share a telling word, such as "depuis trois jours" and "depuis
+des semaines". A set phrase is frequent, it holds together (its parts seldom occur apart), it is whole
+(no longer phrase accounts for it), and it says next to nothing about the service asked for, so that no
+report by service type would reveal it.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.functions.text import fold
+from civicdesk.operators.components import label_groups
 from civicdesk.operators.harmonize import resolve
-from civicdesk.operators.skew import use_all_cores
+from civicdesk.operators.skew import lookup_join, use_all_cores
 from civicdesk.sources.scratch import materialize
 
 MIN_COMMENTS = 5
@@ -26,27 +28,43 @@ FRAGMENT_SHARE = 0.8
 # How far, in nats, the services of a phrase's comments may diverge from those of all comments.
 MAX_SERVICE_DIVERGENCE = 0.1
 
+# Greetings and thanks, which recur without being about anything.
+COURTESIES = ("bonjour", "bonsoir", "cordialement", "hello", "merci", "please", "svp", "thanks")
+
+# Shorter words are mostly articles and prepositions, which would tie unrelated phrases together.
+MIN_TELLING_LETTERS = 5
+
 _LETTER = r"[\pL\pM'’]"
+_WINDOW = 6
 
 
-def _phrases(text: str, max_words: int) -> Column:
-    """The distinct runs of up to ``max_words`` words that no punctuation breaks, and, if any, the empty phrase."""
-    from_each_word = rf"(?=({_LETTER}++(?: {_LETTER}++){{0,{max_words - 1}}})){_LETTER}++"
-    runs = F.transform(
-        F.regexp_extract_all(text, F.lit(from_each_word), 1),
-        lambda longest: F.array(*(F.substring_index(longest, " ", n_words) for n_words in range(max_words + 1))),
-    )
-    return F.array_distinct(F.flatten(runs))
+def _windows() -> Column:
+    """From each word of ``text``, the next words up to ``_WINDOW`` or to the next punctuation."""
+    return F.regexp_extract_all("text", F.lit(rf"(?=({_LETTER}++(?: {_LETTER}++){{0,{_WINDOW - 1}}})){_LETTER}++"), 1)
 
 
-def _frequent_phrases(documents: DataFrame, min_share: float, max_words: int) -> DataFrame:
-    """``phrase, n_comments, share, n_services, service_divergence`` for phrases in ``min_share`` of the comments."""
-    comments = use_all_cores(documents.where("comment is not null"), "_id").select(
-        F.regexp_replace(F.lower("comment"), r"\h+", " ").alias("text"),
-        F.coalesce(fold(resolve(documents, "type")), F.lit("")).alias("service"),
-    )
+def _phrases(frequent_windows: list[str]) -> Column:
+    """A comment's distinct phrases and, if it has any, the empty one.
+
+    They are the starts of its ``windows`` and, of any length, the longest runs made only of ``frequent_windows``.
+    """
+
+    def starts(window: Column) -> Column:
+        return F.array(*(F.substring_index(window, " ", n_words) for n_words in range(_WINDOW + 1)))
+
+    def piece_of_run(window: Column, place: Column) -> Column:
+        goes_on = F.get("windows", place - 1).isin(frequent_windows)
+        piece = F.when(goes_on, F.regexp_extract(window, " [^ ]+$", 0)).otherwise(F.concat(F.lit(";"), window))
+        return F.when(window.isin(frequent_windows), piece)
+
+    runs = F.array_remove(F.split(F.array_join(F.transform("windows", piece_of_run), ""), ";"), "")
+    return F.array_union(F.flatten(F.transform("windows", starts)), runs)
+
+
+def _frequent_phrases(comments: DataFrame, phrases: Column, min_share: float) -> tuple[DataFrame, int]:
+    """``phrase, n_comments, service_divergence`` for phrases in ``min_share`` of the comments, and their number."""
     counts = materialize(
-        comments.select("service", F.explode(_phrases("text", max_words)).alias("phrase"))
+        comments.select("service", F.explode(phrases).alias("phrase"))
         .groupBy("phrase", "service")
         .agg(F.count("*").alias("n"))
     )
@@ -60,21 +78,11 @@ def _frequent_phrases(documents: DataFrame, min_share: float, max_words: int) ->
     )
     # Kullback-Leibler divergence, less the part that sampling alone would give.
     divergence = f"(sum(n * ln(n / n_comments / (n_service / {n_all}))) - (count(*) - 1) / 2) / n_comments"
-    return materialize(
-        counts.join(frequent, "phrase")
-        .join(services, "service")
-        .groupBy("phrase", "n_comments")
-        .agg(
-            F.expr(f"n_comments / {n_all} as share"),
-            F.expr("count_if(service != '') as n_services"),
-            F.expr(f"greatest({divergence}, 0) as service_divergence"),
-        )
-    )
+    described = counts.join(frequent, "phrase").join(services, "service").groupBy("phrase", "n_comments")
+    return materialize(described.agg(F.expr(f"greatest({divergence}, 0) as service_divergence"))), n_all
 
 
-def comment_topics(documents: DataFrame, min_share: float = 0.01, max_words: int = 6) -> DataFrame:
-    """The themes in ``min_share`` or more of the comments, most common first."""
-    frequent = _frequent_phrases(documents, min_share, max_words)
+def _set_phrases(frequent: DataFrame) -> DataFrame:
     sizes = frequent.select("phrase", "n_comments")
     # The parts of a frequent phrase are frequent, so their counts are at hand.
     parts = materialize(
@@ -88,12 +96,54 @@ def comment_topics(documents: DataFrame, min_share: float = 0.01, max_words: int
     )
     cuts = parts.groupBy("phrase", "cut").agg(F.max("of_part").alias("cohesion"))
     loose = cuts.where(F.col("cohesion") < MIN_COHESION).select("phrase")
-    fragments = parts.where(F.col("of_part") >= FRAGMENT_SHARE).select("part")
-    # A lone word is a theme only if no set phrase uses it, which leaves out articles and prepositions.
+    windows = F.expr(f"transform(split(phrase, ' '), (word, i) -> slice(split(phrase, ' '), i + 1, {_WINDOW}))")
+    inner = (
+        sizes.withColumn("part_words", F.explode(windows))
+        .withColumn("part", F.array_join("part_words", " "))
+        .join(sizes.toDF("part", "n_part"), "part")
+        .where("part != phrase")
+        .selectExpr("part", "n_comments / n_part as of_part")
+    )
+    fragments = parts.select(*inner.columns).union(inner).where(F.col("of_part") >= FRAGMENT_SHARE).select("part")
+    # A lone word is a set phrase only if no other uses it, which leaves out articles and prepositions.
     used_words = parts.join(loose, "phrase", "left_anti").selectExpr("explode(split(phrase, ' '))")
-    return (
+    return materialize(
         frequent.join(loose.union(fragments).union(used_words), "phrase", "left_anti")
         .where(F.col("service_divergence") <= MAX_SERVICE_DIVERGENCE)
-        .withColumnRenamed("phrase", "theme")
+        .where(~F.col("phrase").isin(*COURTESIES))
+    )
+
+
+def comment_topics(documents: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Each ``theme``, named by its commonest phrase, with its comments and ``phrases``; most common first.
+
+    A phrase must be in ``min_share`` of the comments. A comment counts once for a theme, however many of its
+    phrases it has.
+    """
+    comments = materialize(
+        use_all_cores(documents.where("comment is not null"), "_id")
+        .withColumn("text", F.regexp_replace(F.lower("comment"), r"\h+", " "))
+        .select("_id", "text", F.coalesce(fold(resolve(documents, "type")), F.lit("")).alias("service"))
+    ).withColumn("windows", _windows())
+    phrases = _phrases([])
+    frequent, n_all = _frequent_phrases(comments, phrases, min_share)
+    # At most a comment's mean number of words over ``min_share``, however many comments there are.
+    if full_windows := frequent.where(F.size(F.split("phrase", " ")) == _WINDOW).select("phrase").collect():
+        phrases = _phrases([row.phrase for row in full_windows])
+        frequent, n_all = _frequent_phrases(comments, phrases, min_share)
+
+    chosen = _set_phrases(frequent)
+    words = chosen.selectExpr("phrase as a", "explode(split(phrase, ' ')) as b")
+    families = label_groups(chosen.selectExpr("phrase as node"), words.where(F.length("b") >= MIN_TELLING_LETTERS))
+    members = families.selectExpr("node as phrase", "group_id").join(chosen, "phrase")
+    listed = F.sort_array(F.collect_list(F.struct(-F.col("n_comments"), "phrase")))["phrase"]
+    themes = materialize(members.groupBy("group_id").agg(listed.alias("listed")))
+    named = themes.selectExpr("explode(listed) as phrase", "listed[0] as theme", "array_join(listed, ', ') as phrases")
+    return (
+        lookup_join(comments.select("_id", F.explode(phrases).alias("phrase")), named, ["phrase"])
+        .where("theme is not null")
+        .groupBy("theme", "phrases")
+        .agg(F.count_distinct("_id").alias("n_comments"))
+        .select("theme", "n_comments", (F.col("n_comments") / n_all).alias("share"), "phrases")
         .orderBy(F.desc("n_comments"), "theme")
     )

@@ -4,7 +4,6 @@ import json
 import random
 from collections import Counter, defaultdict
 from hashlib import md5
-from itertools import combinations
 from statistics import fmean
 
 import numpy as np
@@ -50,6 +49,15 @@ def test_service_type_with_next_to_nothing_to_learn_from(spark, tmp_path, known,
     assert tuples(rows.select("predicted_type")) == [(predicted,)] * 2
 
 
+def test_a_rare_service_is_proposed_from_words_beyond_the_vocabulary(spark, tmp_path):
+    # Comments made up for the test.
+    sent = [("eau", f"fuite rue{n % 150}") for n in range(3000)]
+    sent += [(spelling, "essaim guêpes frelons ruche") for spelling in ["Nuisibles"] * 3 + ["nuisibles"] * 9 + [None]]
+    rows = [{"_id": str(n), "type": service, "comment": comment} for n, (service, comment) in enumerate(sent)]
+    result = service_type.predict_missing_type(spark.createDataFrame(rows, REQUEST_DOCS), f"{tmp_path}/model", 100)
+    assert result.rows.where("subset = 'missing'").first().predicted_type == "nuisibles"
+
+
 def test_closure_is_predicted_better_than_by_the_overall_share(spark, sample_dir, tmp_path):
     result = closure.predict_resolution(read_clean(spark, sample_dir), str(tmp_path / "model"))
     rows = records(result.rows)
@@ -126,6 +134,19 @@ def test_themes_are_the_phrases_that_cut_across_services(spark):
     assert_same_rows(found.select("theme", "n_comments", "share"), [(theme, n, n / 900) for theme, n in counts.items()])
 
 
+def test_related_phrases_are_one_theme_and_a_long_phrase_comes_out_whole(spark):
+    # Comments made up for the test.
+    long = "personne ne vient jamais voir ce qui se passe ici"
+    endings = ["depuis trois jours"] * 3 + ["depuis des semaines", "depuis des semaines, depuis trois jours", long]
+    subjects = {"eau": "robinet", "voirie": "trottoir", "déchets": "poubelle", "marché": "étal", "transport": "abribus"}
+    sent = [(service, f"Bonjour, {subject} {ending}") for service, subject in subjects.items() for ending in endings] * 6
+    rows = [{"_id": str(n), "type": service, "comment": comment} for n, (service, comment) in enumerate(sent)]
+    assert tuples(topics.comment_topics(spark.createDataFrame(rows, REQUEST_DOCS), min_share=0.05).drop("share")) == [
+        ("depuis trois jours", 150, "depuis trois jours, depuis des semaines"),
+        (long, 30, long),
+    ]
+
+
 def _requests_sent_twice(rng, n_requests, n_repeated):
     """Made-up documents; the first ``n_repeated`` come again in another shape and spelling."""
     documents = []
@@ -157,17 +178,19 @@ def test_planted_duplicates_are_found(spark):
     assert all(0.9 <= row["match_probability"] <= 1 and row["group_size"] > 1 for row in found)
 
 
-def test_pairs_are_counted_exactly_without_listing_them(spark):
-    rng, n_fields = random.Random(7), len(duplicates.FIELDS)
-    profiles = [
-        (str(n), *(rng.randrange(2) for _ in range(n_fields)), rng.randrange(1 << n_fields)) for n in range(150)
-    ]
-    expected = np.zeros((1 << n_fields,) * 2)
-    for a, b in combinations(profiles, 2):
-        compared = a[-1] & b[-1]
-        expected[compared, compared & sum(1 << bit for bit in range(n_fields) if a[bit + 1] == b[bit + 1])] += 1
-    counted = duplicates.count_pairs(spark.createDataFrame(profiles, ["_id", *duplicates.FIELDS, "present"]))
-    assert np.array_equal(counted, expected)
+def test_reports_of_one_incident_stay_apart_and_a_resent_one_is_linked_despite_a_typo(spark):
+    # Reports made up for the test.
+    def report(name, second, comment, commune="Bréval"):
+        payload = {"type": "eau", "commune": commune, "quartier": "Port"}
+        return {"_id": name, "event": {"timestamp": 1_740_000_000 + second, "payload": payload}, "comment": comment}
+
+    things, states = ("robinet", "forage", "conduite", "vanne", "compteur"), ("cassé", "à sec", "qui fuit", "bouché")
+    comments = [f"{thing} {state}" for thing in things for state in states] + ["RAS"] * 8 + [None] * 12
+    incident = [report(f"I{n:02}", 200 * n, comment) for n, comment in enumerate(comments)]
+    resent = [report("J00", 0, "robinnet cassé"), report("J05", 1000, "Forage à sec !", "Brévall")]
+    documents = spark.createDataFrame([*_requests_sent_twice(random.Random(6), 600, 60), *incident, *resent], REQUEST_DOCS)
+    found = duplicates.match_duplicate_requests(documents).where("_id > 'I'").select("_id", "duplicate_of")
+    assert_same_rows(found, [("I00", "I00"), ("J00", "I00"), ("I05", "I05"), ("J05", "I05")])
 
 
 def test_the_fields_of_a_new_shape_are_recognized_by_their_values(spark, sample_dir):

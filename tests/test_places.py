@@ -113,8 +113,9 @@ def _metres_apart(a, b):
     return 2 * 6_371_000 * math.asin(math.dist(unit_vector(a), unit_vector(b)) / 2)
 
 
-@pytest.mark.parametrize("n_witnesses", [1, 16])
-def test_crowds_at_the_edge_of_reach_are_linked_exactly(spark, n_witnesses):
+@pytest.mark.parametrize(("n_witnesses", "max_halvings"), [(1, 36), (16, 36), (1, 1)])
+def test_crowds_at_the_edge_of_reach_are_linked_exactly(spark, monkeypatch, n_witnesses, max_halvings):
+    monkeypatch.setattr("civicdesk.analytics.incidents._MAX_HALVINGS", max_halvings)
     rng, rows = random.Random(4), []
     for site in range(24):
         for metres, hour in ((0, 0), (rng.uniform(112, 130), rng.choice([0, 25]))):
