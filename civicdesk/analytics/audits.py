@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.functions.dates import utc_month
-from civicdesk.functions.json_fields import parse_object
-from civicdesk.functions.json_text import object_paths
+from civicdesk.functions.json_fields import is_unusual, parse_object, unescape
+from civicdesk.functions.json_text import split_object
 from civicdesk.operators.harmonize import (
     FIELD_MAPPING,
     FieldMapping,
@@ -16,6 +16,7 @@ from civicdesk.operators.harmonize import (
     resolve,
     source_paths,
 )
+from civicdesk.operators.json_shapes import with_object_paths
 from civicdesk.operators.skew import evaluate_once, use_all_cores
 from civicdesk.sources.scratch import materialize
 
@@ -29,8 +30,7 @@ def describe_schema(stored: DataFrame) -> DataFrame:
     # The added element without a path counts the documents themselves.
     occurrences = "array_append(array_distinct(arrays_zip(paths.field_path, paths.json_type)), null)"
     counts = materialize(
-        use_all_cores(stored, "_id")
-        .select(object_paths("doc").alias("paths"))
+        with_object_paths(use_all_cores(stored, "_id"), "doc")
         .selectExpr(f"explode({occurrences}) as found")
         .groupBy("found.field_path", "found.json_type")
         .agg(F.count("*").alias("n_docs"))
@@ -44,7 +44,9 @@ def describe_schema(stored: DataFrame) -> DataFrame:
 def document_shape_drift(feed: DataFrame, mapping: FieldMapping = FIELD_MAPPING) -> DataFrame:
     """Per month, each set of top-level member names: its share, whether it is new, and the names nothing reads."""
     read_members = sorted({path.partition(".")[0] for path in source_paths(mapping)})
-    sent_names = F.when(parse_object(F.col("doc"), {}).isNotNull(), F.json_object_keys("doc"))
+    text = F.col("doc")
+    unusual_names = F.transform(F.map_keys(split_object(F.when(is_unusual(text), text))["members"]), unescape)
+    sent_names = F.coalesce(F.when(parse_object(text, {}).isNotNull(), F.json_object_keys(text)), unusual_names)
     names = F.array_sort(F.array_distinct("names"))
     shapes = materialize(
         use_all_cores(feed, "feed_id")

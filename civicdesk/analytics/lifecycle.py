@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.functions.dates import MICROS_PER_HOUR, utc_date
-from civicdesk.functions.json_fields import identifier_value, parse_object, string_value
+from civicdesk.functions.json_fields import identifier_value, parse_object, simplified, string_value
+from civicdesk.functions.json_text import IDENTIFIER, STRING
 from civicdesk.functions.status import is_closed, is_open
 from civicdesk.operators.harmonize import FIELD_MAPPING
 from civicdesk.operators.intake import FEED_ORDER
@@ -31,8 +32,10 @@ def read_deliveries(feed: DataFrame, with_type: bool = False) -> DataFrame:
         return F.coalesce(*(read(F.col(f"doc.{path}")) for path in sources[name])).alias(name)
 
     types = {path: "variant" for paths in sources.values() for path in paths}
+    text = simplified(F.col("doc"), {path: IDENTIFIER if path in KEY_PATHS else STRING for path in types})
     return (
         use_all_cores(feed, "feed_id")
+        .withColumn("doc", text)
         .select(*FEED_ORDER, evaluate_once(parse_object(F.col("doc"), types)).alias("doc"))
         .select(*FEED_ORDER, evaluate_once(F.struct(*map(stated, sources))).alias("stated"))
         .select(*FEED_ORDER, "stated.*")

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from civicdesk.operators.harmonize import FIELD_MAPPING, candidate_values, harmonize, unpack_documents
 from civicdesk.operators.intake import FEED_ORDER, key_deliveries
-from civicdesk.operators.upsert import collapse_batch
+from civicdesk.operators.upsert import canonical_doc, collapse_batch
 from civicdesk.sources.scratch import materialize
 
 _IS_REQUEST = "type is not null and date is not null"
 
 
 def _documents(feed: DataFrame) -> DataFrame:
-    return key_deliveries(feed).where("_id is not null").select("_id", *FEED_ORDER, "doc", "members")
+    return key_deliveries(feed).where("_id is not null").select("_id", *FEED_ORDER, canonical_doc(), "members")
 
 
 def _one_by_one(documents: DataFrame) -> DataFrame:

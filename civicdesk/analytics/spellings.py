@@ -13,21 +13,18 @@ from pyspark.sql import functions as F
 from civicdesk.analytics.repairs import locate_missing_communes
 from civicdesk.functions.geo import is_located
 from civicdesk.functions.status import (
+    FOLDED_STATUSES,
     REPORT_STATUSES,
-    SUMMARY_STATUSES,
-    Vocabulary,
     classify_status,
     is_closed,
     is_open,
 )
-from civicdesk.functions.text import fold, fold_words
+from civicdesk.functions.text import fold
 from civicdesk.operators.clean import latest_requests, require_fields
 from civicdesk.operators.skew import evaluate_once
 from civicdesk.operators.summaries import LOCATION_KEY, STATUS_COUNTS, add_resolution_rate
 from civicdesk.sources.scratch import materialize
 
-FOLDED_STATUSES = Vocabulary(*map(fold_words, SUMMARY_STATUSES))
-
 
 def status_vocabulary_audit(clean: DataFrame) -> DataFrame:
     """How the summary table, the commune report and a comparison of folded text each classify every status."""

@@ -12,17 +12,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk import schemas
-from civicdesk.jobs import conform, daily, incremental, ingest, load, lookups, process
+from civicdesk.analytics.history import resolution_history
+from civicdesk.jobs import conform, daily, incremental, ingest, load, lookups, process, withdraw
 from civicdesk.operators import reports
 from civicdesk.operators.checks import DataCheckError, reconcile_tables
 from civicdesk.operators.clean import clean_requests
 from civicdesk.plans.catalog import all_queries
 from civicdesk.schemas import CLEANED_TABLE, LOCATION_SUMMARY_TABLE, MONTHLY_SUMMARY_TABLE
-from civicdesk.session import build_session
-from civicdesk.sources.documents import export_json_lines, read_json_lines, write_documents
+from civicdesk.session import build_session, small_frame
+from civicdesk.sources.declared import DeclaredWarehouse
+from civicdesk.sources.documents import export_json_lines, import_collection, read_json_lines
 from civicdesk.sources.jdbc import JdbcWarehouse
 from civicdesk.sources.raw_zone import read_raw
-from civicdesk.sources.tables import Table, read_rows
+from civicdesk.sources.tables import DEFAULT_BUCKETS, Table
 from civicdesk.sources.uploads import read_uploads
 from civicdesk.sources.warehouse import ParquetWarehouse, Warehouse, register_views
 from civicdesk.streaming.batches import wait_for
@@ -33,10 +35,10 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 
 
-def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+def _warehouse(spark: SparkSession, args: Arguments, database: type[JdbcWarehouse] = JdbcWarehouse) -> Warehouse:
     if not args.warehouse.startswith("jdbc:"):
         return ParquetWarehouse(spark, args.warehouse)
-    return JdbcWarehouse(spark, args.warehouse, json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {})
+    return database(spark, args.warehouse, json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {})
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -46,10 +48,18 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(args.show, truncate=False)
 
 
+def _exported(spark: SparkSession, location: str | None, layout: str) -> DataFrame:
+    if not location:
+        return small_frame(spark, [], schemas.COLLECTION)
+    if layout == "files":
+        return read_json_lines(spark, location)
+    return spark.read.schema(schemas.COLLECTION).parquet(location)
+
+
 def _import(spark: SparkSession, args: Arguments) -> dict:
     """Start a collection from a document database's export: JSON lines, or a Parquet table of _id and doc."""
-    read = read_json_lines if args.layout == "files" else partial(read_rows, schema=schemas.COLLECTION)
-    return {"n_stored": write_documents(read(spark, args.export), args.collection, args.buckets).read().count()}
+    collection = import_collection(_exported(spark, args.export, args.layout), args.collection, args.buckets)
+    return {"n_stored": collection.read().count()}
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -66,6 +76,13 @@ def _load(spark: SparkSession, args: Arguments) -> dict:
     return counts._asdict()
 
 
+def _store(spark: SparkSession, args: Arguments) -> dict:
+    """Upsert JSON array files into a document store that other programs read."""
+    uploads = read_uploads(spark, args.uploads, args.layout)
+    stored = load.load_into_store(uploads, args.format, dict(args.option), args.quarantine)
+    return dict(stored.groupBy("action").count().collect())
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> dict:
     """Harmonize the documents of a collection, or of any Spark source, into the raw zone."""
     if args.collection:
@@ -80,29 +97,47 @@ def _process(spark: SparkSession, args: Arguments) -> dict:
 
 def _conform(spark: SparkSession, args: Arguments) -> None:
     """Like process, but in the declared schemas, with what does not fit them quarantined."""
-    places = _warehouse(spark, args), ParquetWarehouse(spark, args.quarantine)
+    places = _warehouse(spark, args, DeclaredWarehouse), ParquetWarehouse(spark, args.quarantine)
     clean = clean_requests(read_raw(spark, args.raw_zone))
     conform.publish_declared_requests(clean, *places)
     conform.publish_declared_summaries(clean, *places)
 
 
+def _targets(spark: SparkSession, args: Arguments) -> daily.Targets:
+    targets = daily.Targets.below(spark, args.root)
+    return targets._replace(warehouse=_warehouse(spark, args)) if args.warehouse else targets
+
+
 def _daily(spark: SparkSession, args: Arguments) -> dict | None:
     """Load, ingest, process and check, keeping all outputs below one folder."""
-    targets = daily.Targets.below(spark, args.root)
-    if args.warehouse:
-        targets = targets._replace(warehouse=_warehouse(spark, args))
-    uploads = read_uploads(spark, args.uploads, args.layout)
-    return daily.run_daily(uploads, targets, None, args.retries, args.retry_delay, args.stop_after)
+    uploads, targets = read_uploads(spark, args.uploads, args.layout), _targets(spark, args)
+    return daily.run_daily(uploads, targets, None, args.retries, args.retry_delay, args.stop_after, args.repairs)
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> dict:
+    """Take files back out of a daily run's outputs, given all uploads loaded so far."""
+    archive, initial = read_uploads(spark, args.uploads, args.layout), _exported(spark, args.initial, args.layout)
+    mistaken = archive.where(archive.file_id.cast("string").isin(args.file_ids))
+    if mistaken.count() < len(set(args.file_ids)):
+        raise DataCheckError(f"not all of {args.file_ids} are in {args.uploads}")
+    outcome = withdraw.withdraw_uploads(mistaken, archive, initial, _targets(spark, args), args.repairs)
+    return dict(outcome.groupBy("action").count().collect())
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the resolution rates as they stood at the end of every month, from all uploads."""
+    uploads, initial = read_uploads(spark, args.uploads, args.layout), _exported(spark, args.initial, args.layout)
+    Table(spark, args.table).replace(resolution_history(uploads, initial))
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a batch of raw rows by id into a table of current requests."""
-    incremental.merge_requests(clean_requests(read_raw(spark, args.raw_zone)), Table(spark, args.table))
+    incremental.merge_requests(clean_requests(read_raw(spark, args.raw_zone)), args.table)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Count newly ingested rows into a monthly summary that only this command writes."""
-    incremental.refresh_monthly_summary(read_raw(spark, args.raw_zone), Table(spark, args.table))
+    """Count a raw zone's new files into a monthly summary that only this command writes."""
+    incremental.refresh_monthly_summary(spark, args.raw_zone, Table(spark, args.table))
 
 
 def _cluster(spark: SparkSession, args: Arguments) -> None:
@@ -110,16 +145,9 @@ def _cluster(spark: SparkSession, args: Arguments) -> None:
     lookups.store_for_lookups(clean_requests(read_raw(spark, args.raw_zone)), args.table)
 
 
-def _folders(spark: SparkSession, args: Arguments) -> dict:
-    """List the Parquet folders that make up a table, and those that it no longer needs."""
-    table = Table(spark, args.table)
-    return {"folders": table.folders(), "unused_folders": table.unused_folders()}
-
-
-def _compact(spark: SparkSession, args: Arguments) -> dict:
-    """Rewrite a table as one plain Parquet folder."""
-    Table(spark, args.table).compact()
-    return _folders(spark, args)
+def _history(spark: SparkSession, args: Arguments) -> dict:
+    """List the folders with a table's replaced rows, which a retention policy may remove."""
+    return {"history": Table(spark, args.table).history()}
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -188,19 +216,25 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional, choices=choices.get((name, positional)))
         return added
 
-    layout, database, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    layout, database, result, run, start = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     layout.add_argument("--layout", choices=("files", "table"), default="files", help="JSON files, or Parquet rows")
     database.add_argument("--jdbc-options", type=Path, help="JSON file of options such as user, for a jdbc: warehouse")
     result.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
     result.add_argument("--show", type=int, default=50, metavar="ROWS")
+    run.add_argument("--warehouse", help="a folder or jdbc: URL to publish to instead of <root>/warehouse")
+    run.add_argument("--repairs", action="store_true", help="recover dates, coordinates and statuses before cleaning")
+    start.add_argument("--initial", help="the export that the collection was imported from, if any")
 
     importing = command(_import, "export", "collection", parents=[layout])
-    importing.add_argument("--buckets", type=int, default=0, help="bucket by key, about one per gigabyte")
+    importing.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="about ten per gigabyte of Parquet")
     command(_export, "collection", "export")
     loading = command(_load, "uploads", "collection", parents=[layout])
     loading.add_argument("--quarantine", help="table for the rejected files")
     loading.add_argument("--change-log", help="table for the changes to stored documents")
     loading.add_argument("--strict", action="store_true", help="load the good files, but fail if any was rejected")
+    storing = command(_store, "uploads", "format", parents=[layout])
+    storing.add_argument("--option", help="an option of the store, such as its path", **pairs)
+    storing.add_argument("--quarantine", help="table for the rejected files")
     ingesting = command(_ingest, "raw_zone")
     source = ingesting.add_mutually_exclusive_group(required=True)
     source.add_argument("--collection")
@@ -209,15 +243,15 @@ def _parser() -> argparse.ArgumentParser:
     processing = command(_process, "raw_zone", "warehouse", parents=[database])
     processing.add_argument("--quarantine", help="table for the rows that cleaning drops")
     command(_conform, "raw_zone", "warehouse", "quarantine", parents=[database])
-    running = command(_daily, "uploads", "root", parents=[layout, database])
-    running.add_argument("--warehouse", help="a folder or jdbc: URL to publish to instead of <root>/warehouse")
+    running = command(_daily, "uploads", "root", parents=[layout, database, run])
     running.add_argument("--retries", type=int, default=daily.RETRIES)
     running.add_argument("--retry-delay", type=float, default=daily.RETRY_DELAY_SECONDS, metavar="SECONDS")
     running.add_argument("--stop-after", choices=daily.STEPS)
     for maintain in (_merge, _refresh, _cluster):
         command(maintain, "raw_zone", "table")
-    command(_folders, "table")
-    command(_compact, "table")
+    command(_withdraw, "uploads", "root", parents=[layout, database, run, start]).add_argument("file_ids", nargs="+")
+    command(_backfill, "uploads", "table", parents=[layout, start])
+    command(_history, "table")
     streaming = command(_stream, "job", "landing", "root")
     streaming.add_argument("--every", help="an interval such as '1 minute'; without it, stop once caught up")
     streaming.add_argument("--option", help="an option of Spark's file source, such as maxFilesPerTrigger", **pairs)

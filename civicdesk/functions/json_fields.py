@@ -1,4 +1,8 @@
-"""Read known fields out of JSON text with Spark's own parser, accepting standard JSON only."""
+"""Read known fields out of JSON text with Spark's own parser, accepting standard JSON only.
+
+That parser re-spells fractions and refuses very deep nesting and very long numbers. The few texts that may
+have any of these are passed to ``json_text``; the others never leave the JVM.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicdesk.functions import json_text
+
+_MAX_NESTING = 990
+_UNUSUAL_NUMBER = r"[:,\[]\s*+(?:-?\d++[.eE][\d.eE+-]*+|-?\d{19,}+|-0)\s*+[,}\]]"
+# Control characters, which Spark escapes differently, and surrogates, which it drops if they stand alone.
+_UNUSUAL_ESCAPE = r"\\u(?:00[01]|[dD][89a-fA-F])"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
 
 
@@ -22,6 +32,18 @@ def _struct_fields(paths: Mapping[str, str]) -> list[str]:
     return leaves + [f"`{head}` struct<{', '.join(_struct_fields(below))}>" for head, below in branches.items()]
 
 
+def is_unusual(text: Column) -> Column:
+    """Whether Spark's parser might misread the text. A match inside a string only costs time."""
+    escapes = text.contains("\\u") & text.rlike(_UNUSUAL_ESCAPE)
+    deep = (F.octet_length(text) > _MAX_NESTING) & (F.regexp_count(text, F.lit(r"[\[{]")) > _MAX_NESTING)
+    return text.rlike(_UNUSUAL_NUMBER) | escapes | deep
+
+
+def simplified(text: Column, forms: Mapping[str, str]) -> Column:
+    """The text, or if it is unusual, one that Spark reads exactly and that has the same values at the given paths."""
+    return F.coalesce(json_text.pick_paths(F.when(is_unusual(text), text), forms), text)
+
+
 def _parse_enclosed(text: Column, paths: Mapping[str, str]) -> Column:
     """Parse ``text`` with its own hash behind it as an end mark, because Spark ignores whatever follows a value."""
     fields = ", ".join([*_struct_fields(paths), "_end_mark bigint"])
@@ -62,11 +84,9 @@ def number_value(value: Column) -> Column:
 
 
 def identifier_value(value: Column) -> Column:
-    """A variant's text if it is a non-empty string or a non-zero integer, else null."""
+    """A variant's text if it is a non-empty string or a non-zero bigint. ``simplified`` spells out longer integers."""
     kind, text = F.schema_of_variant(value), value.try_cast("string")
-    # Integers too long for a bigint are read as decimals of 19 digits or more.
-    is_integer = kind.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))")
-    return F.when(F.when(kind == "STRING", text != "").otherwise(is_integer & (text != "0")), text)
+    return F.when(F.when(kind == "STRING", text != "").otherwise((kind == "BIGINT") & (text != "0")), text)
 
 
 def unescape(escaped: Column) -> Column:

@@ -5,16 +5,17 @@ Spark's own JSON writer cannot give them: it re-spells numbers, orders names by
 cannot escape to ASCII. Reading known fields needs none of this; see ``json_fields``.
 
 Canonical text has no spacing, names sorted by code point at every depth, only the mandatory
-escapes, and numbers in their shortest plain form. Of a repeated name, the last counts.
+escapes, and numbers in their shortest plain form. Of a repeated name, the last counts. Nesting
+and numbers have no limit.
 """
 
 import hashlib
 import json
 import re
 import sys
-from collections.abc import Callable, Iterator
-from decimal import Decimal
+from collections.abc import Callable, Iterator, Mapping
 from json.encoder import encode_basestring, encode_basestring_ascii
+from json.scanner import py_make_scanner
 from operator import methodcaller
 from typing import Any
 
@@ -32,10 +33,15 @@ class _Number(str):
     """A JSON number, kept as it was written."""
 
 
+# How ``pick_paths`` passes a value on: as a string whatever it is, only if it is a string, only if it is an
+# integer, or as a string if it is one or a non-zero integer.
+TEXT, STRING, INTEGER, IDENTIFIER = "text", "string", "integer", "identifier"
+
+_MAX_ZEROS = 1000
 _LITERALS = {None: "null", True: "true", False: "false"}
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", _Number: "number", bool: "boolean", type(None): "null"}
 _MEMBERS = pa.map_(pa.string(), pa.string())
-_DOCUMENT = pa.struct({"members": _MEMBERS, "content_hash": pa.string()})
+_DOCUMENT = pa.struct({"members": _MEMBERS, "event_id": pa.string(), "content_hash": pa.string()})
 _PIECES = pa.list_(pa.struct({"first_pos": pa.int32(), "content": pa.string()}))
 _ARRAY_CHECK = {"n_elements": pa.int64(), "first_bad_pos": pa.int64()}
 
@@ -52,19 +58,40 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _decoder() -> json.JSONDecoder:
-    # Whatever depth the decoder accepts must also be writable.
-    sys.setrecursionlimit(max(sys.getrecursionlimit(), 25_000))
-    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
+class _Decoder(json.JSONDecoder):
+    """Standard JSON with numbers as written. What is too deep for the compiled scanner goes to the one in Python."""
+
+    def __init__(self):
+        super().__init__(parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
+        # Whatever depth the compiled scanner accepts must also be writable.
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 25_000))
+        sys.set_int_max_str_digits(0)
+
+    def raw_decode(self, s: str, idx: int = 0) -> tuple[Any, int]:
+        try:
+            return super().raw_decode(s, idx)
+        except RecursionError:
+            sys.setrecursionlimit(max(sys.getrecursionlimit(), 25_000 + 3 * (s.count("[") + s.count("{"))))
+            patient = _Decoder()
+            patient.scan_once = py_make_scanner(patient)
+            return json.JSONDecoder.raw_decode(patient, s, idx)
 
 
 def _plain_number(number: str) -> str:
-    """Drop the exponent and trailing zeros. An exponent of 1000 or more is not spelled out."""
-    if len(number.lower().partition("e")[2].lstrip("+-0")) > 3:
+    """The one spelling of a number: plain, or its digits and an exponent if that takes a thousand zeros or more."""
+    if number.isdigit() and len(number) <= _MAX_ZEROS:
         return number
-    value = Decimal(number)
-    text = f"{value:f}" if value else "0"
-    return text.rstrip("0").rstrip(".") if "." in text else text
+    mantissa, _, exponent = number.lower().partition("e")
+    sign, (whole, _, fraction) = "-" * mantissa.startswith("-"), mantissa.lstrip("-").partition(".")
+    significant = (whole + fraction).rstrip("0")
+    digits, shift = significant.lstrip("0"), int(exponent or 0) + len(whole) - len(significant)
+    if not digits:
+        return "0"
+    if max(shift, -shift - len(digits)) >= _MAX_ZEROS:
+        return f"{sign}{digits}e{shift}"
+    if shift >= 0:
+        return sign + digits + "0" * shift
+    return f"{sign}{digits[:shift] or 0}.{digits[shift:].zfill(-shift)}"
 
 
 def _writer(quote: Callable, write_number: Callable, comma: str, colon: str) -> Callable[[Any], str]:
@@ -92,11 +119,11 @@ def _over_json(text: Column | str, convert: Callable[[Any], Any], result_type: p
     """Apply ``convert`` to the value of each text; anything but one standard JSON value gives null."""
 
     def rewrite_json(texts: pa.Array) -> pa.Array:
-        decode, results = _decoder().decode, []
+        decode, results = _Decoder().decode, []
         for one in texts.to_numpy(zero_copy_only=False):
             try:
                 value = decode(one or "")
-            except (ValueError, RecursionError):
+            except ValueError:
                 value = None
             results.append(convert(value))
         return pa.array(results, result_type)
@@ -111,10 +138,14 @@ def _members(value: dict) -> list[tuple[bytes, bytes]]:
     ]
 
 
-def _split_object(value: Any) -> tuple | None:
+def _split_object(value: Any, always_hash: bool) -> tuple | None:
     if type(value) is not dict:
         return None
-    return _members(value), hashlib.md5(_write_for_hash(value).encode(), usedforsecurity=False).hexdigest()
+    own_id, event = value.get("_id"), value.get("event")
+    event_id = _utf8(_write_canonical(event["id"])) if type(event) is dict and "id" in event else None
+    if not always_hash and (type(own_id) is str and own_id or event_id or "request_id" in value):
+        return _members(value), event_id, None
+    return _members(value), event_id, hashlib.md5(_write_for_hash(value).encode(), usedforsecurity=False).hexdigest()
 
 
 def _check_array(value: Any) -> tuple | None:
@@ -125,7 +156,7 @@ def _check_array(value: Any) -> tuple | None:
 
 def _pieces(text: str, max_chars: int) -> Iterator[tuple[int, str]]:
     """Step through an array of objects, one in memory at a time; raise ``ValueError`` on any other text."""
-    read_value, gap = _decoder().raw_decode, _OPENING.match(text)
+    read_value, gap = _Decoder().raw_decode, _OPENING.match(text)
     first_pos, n_read, start = 0, 0, None
     while gap:
         start, end = start or gap.end(), read_value(text, gap.end())[1]
@@ -137,12 +168,44 @@ def _pieces(text: str, max_chars: int) -> Iterator[tuple[int, str]]:
         raise ValueError("not an array of objects")
 
 
-def _walk(value: dict, prefix: str = "") -> Iterator[tuple]:
-    for name, member in value.items():
-        path = prefix + name
-        yield _utf8(path), _TYPE_NAMES[type(member)], _utf8(member) if isinstance(member, str) else None
-        if type(member) is dict:
-            yield from _walk(member, path + ".")
+def _walk(document: dict) -> Iterator[tuple]:
+    objects = [("", document)]
+    while objects:
+        prefix, value = objects.pop()
+        for name, member in value.items():
+            yield _utf8(prefix + name), _TYPE_NAMES[type(member)], _utf8(member) if isinstance(member, str) else None
+            if type(member) is dict:
+                objects.append((f"{prefix}{name}.", member))
+
+
+def _in_form(value: Any, form: str) -> Any:
+    is_integer = type(value) is _Number and value.lstrip("-").isdigit()
+    if form == INTEGER:
+        return value if is_integer and len(value) <= 20 else None
+    if value is None or type(value) is str:
+        return value
+    if form == IDENTIFIER:
+        return str(value) if is_integer and value.strip("-0") else None
+    return str(_write_canonical(value)) if form == TEXT else None
+
+
+def pick_paths(text: Column, forms: Mapping[str, str]) -> Column:
+    """A JSON object with only the dotted paths of ``forms``, each value in its form; null for any other text."""
+
+    def convert(document: Any) -> bytes | None:
+        if type(document) is not dict:
+            return None
+        picked = {}
+        for path, form in forms.items():
+            *parents, name = path.split(".")
+            source, target = document, picked
+            for parent in parents:
+                source = source[parent] if type(source.get(parent)) is dict else {}
+                target = target.setdefault(parent, {})
+            target[name] = _in_form(source.get(name), form)
+        return _utf8(_write_canonical(picked))
+
+    return _over_json(text, convert, pa.string())
 
 
 def canonical_object(text: Column | str, without: str | None = None) -> Column:
@@ -162,13 +225,14 @@ def object_members(text: Column | str) -> Column:
     return _over_json(text, lambda value: _members(value) if type(value) is dict else [], _MEMBERS)
 
 
-def split_object(text: Column | str) -> Column:
-    """A JSON object as a struct of its ``members``, as by ``object_members``, and its hash; null for any other text.
+def split_object(text: Column | str, always_hash: bool = False) -> Column:
+    """A JSON object as ``struct<members, event_id, content_hash>``, the first two canonical; null for other text.
 
     ``content_hash`` is the MD5 of the object written with sorted names, a space after each comma
-    and colon, ASCII escapes, and numbers as sent: the form that stored keys were hashed in.
+    and colon, ASCII escapes, and numbers as sent: the form that stored keys were hashed in. Unless
+    ``always_hash``, it is left out for the documents that plainly have an identifier.
     """
-    return _over_json(text, _split_object, _DOCUMENT)
+    return _over_json(text, lambda value: _split_object(value, always_hash), _DOCUMENT)
 
 
 def check_array(text: Column | str) -> Column:
@@ -183,7 +247,8 @@ def split_array(text: Column | str) -> Column:
         if type(value) is not list:
             return None
         n_elements, first_bad_pos = _check_array(value)
-        return n_elements, first_bad_pos, list(map(_split_object, value)) if first_bad_pos is None else None
+        documents = [_split_object(each, always_hash=False) for each in value] if first_bad_pos is None else None
+        return n_elements, first_bad_pos, documents
 
     return _over_json(text, convert, pa.struct({**_ARRAY_CHECK, "documents": pa.list_(_DOCUMENT)}))
 
@@ -197,7 +262,7 @@ def cut_array(text: Column | str, max_chars: int) -> Column:
     def cut(one: str) -> list[tuple[int, str]]:
         try:
             return list(_pieces(one, max_chars))
-        except (ValueError, RecursionError):
+        except ValueError:
             return [(0, one)]
 
     def cut_arrays(texts: pa.Array) -> pa.Array:

@@ -32,15 +32,14 @@ def document_key(document: Column) -> Column:
     are keyed by content, so that sending one again does not store it twice.
     """
     members = document["members"]
-    own_id, request_id = members["_id"], members["request_id"]
-    event = F.from_json(members["event"], "map<string,string>")
+    own_id, event_id, request_id = members["_id"], document["event_id"], members["request_id"]
 
     def key(source: str, identifier: Column) -> Column:
         return F.struct(F.coalesce(identifier, F.lit(NULL_ID_KEY)).alias("doc_key"), F.lit(source).alias("key_source"))
 
     return (
         F.when(~own_id.isin(*BLANK_IDS), key("_id", _spelling(own_id)))
-        .when(F.map_contains_key(event, "id"), key("event.id", event["id"]))
+        .when(event_id.isNotNull(), key("event.id", _spelling(event_id)))
         .when(request_id.isNotNull(), key("request_id", _spelling(request_id)))
         .when(document.isNotNull(), key("hash", content_hash(document)))
     )

@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicdesk.functions.text import fold_words
+
 
 class Vocabulary(NamedTuple):
     """Spellings of the open and of the closed statuses."""
@@ -24,6 +26,7 @@ REPORT_STATUSES = Vocabulary(
     open=("ouverte", "open", "pending"),
     closed=("closed", "fermée", "resolu"),
 )
+FOLDED_STATUSES = Vocabulary(*map(fold_words, SUMMARY_STATUSES))
 
 
 def is_open(column: str = "statut", vocabulary: Vocabulary = SUMMARY_STATUSES) -> Column:

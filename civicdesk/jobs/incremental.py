@@ -2,54 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicdesk.operators.clean import clean_requests, latest_requests
 from civicdesk.operators.summaries import MONTH_KEY, stats_by_month
+from civicdesk.sources.raw_zone import read_raw
 from civicdesk.sources.scratch import materialize
-from civicdesk.sources.tables import Progress, Table
+from civicdesk.sources.tables import KeyedTable, Progress, Table
 
 MONTH = ["annee", "mois"]
 
-_REFRESH = "ingested_through"
-
 
-def merge_requests(batch: DataFrame, table: Table) -> None:
+def merge_requests(batch: DataFrame, location: str) -> None:
     """Merge clean requests into a table of one row per id.
 
     Each id keeps its greatest version, stored or new, so batches may come twice or in any order.
-    Only the batch's ids are written.
+    Only the buckets of the batch's ids are read and rewritten.
     """
-    stored = table.read(or_empty=batch.schema, keys=batch.select("id"))
-    table.upsert(latest_requests(batch.unionByName(stored)), ["id"])
+    table, latest = KeyedTable(batch.sparkSession, location, ["id"]), materialize(latest_requests(batch))
+    table.upsert(latest_requests(latest.unionByName(table.lookup(latest, latest.schema))))
 
 
-def add_to_monthly_summary(added: DataFrame, table: Table, progress: Progress) -> None:
-    """Add counts to the monthly summary, once per ``progress``, writing only the months they fall in."""
+def add_to_monthly_summary(added: DataFrame, table: Table, progress: Progress | None = None, **notes: object) -> None:
+    """Add materialized counts to the monthly summary, once per ``progress``, rewriting only the months they fall in."""
     stored = table.read(or_empty=added.schema).join(added.select(*MONTH).distinct(), MONTH, "left_semi")
     summed = stored.unionByName(added).groupBy(*MONTH_KEY).agg(F.sum("nombre_demandes").alias("nombre_demandes"))
-    table.upsert(summed, MONTH, progress=progress)
+    table.replace_partitions(materialize(summed.repartition(*MONTH)), MONTH, progress, **notes)
 
 
-def refresh_monthly_summary(raw: DataFrame, table: Table) -> DataFrame:
-    """Count the raw rows ingested since the last refresh into the monthly summary, however old their dates.
+def refresh_monthly_summary(spark: SparkSession, raw_zone: str, table: Table) -> DataFrame:
+    """Count the files that have joined the raw zone since the last refresh, whatever the dates of their rows.
 
-    The latest ``date_ingestion`` counted is committed with the counts, so a repeated refresh adds
-    nothing. This relies on a raw zone that only grows, by whole ingestion runs. A summary that is
-    missing, or that another job has replaced since, is built afresh.
+    The files counted are noted with the counts, so a repeated refresh adds nothing. The summary is built afresh
+    if it is missing, if another job has replaced it, or if a counted file is gone because the zone was replaced.
     Returns the whole summary with ``n_added`` and ``month_rewritten`` for this refresh.
     """
-    counted_through = table.position(_REFRESH)
-    if counted_through is not None:
-        raw = raw.where(F.col("date_ingestion") > F.timestamp_micros(F.lit(counted_through)))
-    newest = raw.agg(F.max(F.unix_micros("date_ingestion"))).first()[0]
-    added = materialize(stats_by_month(clean_requests(raw)))
-    progress = None if newest is None else Progress(_REFRESH, newest)
-    if counted_through is None:
-        table.replace(added, progress=progress)
-    elif progress:
-        add_to_monthly_summary(added, table, progress)
+    files, counted = sorted(read_raw(spark, raw_zone).inputFiles()), table.notes().get("counted_files")
+    afresh = counted is None or not set(counted) <= set(files)
+    new_files = [raw_zone] if afresh else map(unquote, set(files) - set(counted))
+    added = materialize(stats_by_month(clean_requests(read_raw(spark, *new_files))))
+    if afresh:
+        table.replace(added.repartition(*MONTH), MONTH, counted_files=files)
+    elif files != counted:
+        add_to_monthly_summary(added, table, counted_files=files)
 
     rewritten = added.selectExpr(*MONTH, "true as month_rewritten").distinct()
     return (

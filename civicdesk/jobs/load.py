@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk import schemas
 from civicdesk.operators import intake, upsert
+from civicdesk.operators.skew import join_side
 from civicdesk.operators.summaries import summary_changes
 from civicdesk.session import side_by_side
+from civicdesk.sources.documents import open_collection, read_store, write_documents
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Table
 from civicdesk.sources.uploads import read_uploads
@@ -41,14 +43,16 @@ class Load:
         self._parsed = materialize(intake.read_json_array(uploads))
         batch = intake.documents_of(self._parsed)
         self._versions = upsert.with_stored_versions(batch, find_stored(batch.select("_id")))
+        self._lone, self._shared = upsert.split_lone(self._versions)
 
-    def documents(self) -> DataFrame:
-        """``_id, doc`` of the keys that the files insert or patch."""
-        return upsert.collapse_batch(self._versions)
+    def changed_rows(self) -> DataFrame:
+        """The rows of a tracked collection that the files insert or change."""
+        patched = upsert.patched_documents(self._shared, overwrite=True).where("changed").drop("changed")
+        return patched.union(upsert.new_documents(self._lone))
 
     def impact(self) -> DataFrame:
         """How the files change the counts of the service-and-commune summary."""
-        return summary_changes(upsert.collapse_batch(self._versions.where("pos is null")), self.documents())
+        return summary_changes(*map(upsert.collapse_batch, (self._shared.where("pos is null"), self._versions)))
 
     def rejected_files(self) -> DataFrame:
         """The files of which nothing is applied, with their content and ``verdict``."""
@@ -56,7 +60,7 @@ class Load:
 
     def file_counts(self) -> DataFrame:
         """Per file, the documents read, inserted, matched and modified."""
-        return upsert.upsert_metrics(self._parsed, upsert.member_changes(self._versions))
+        return upsert.upsert_metrics(self._parsed, self._lone, upsert.member_changes(self._shared))
 
     def totals(self) -> tuple[int, ...]:
         """Files and rejected files, then the sums of ``file_counts``."""
@@ -69,7 +73,7 @@ class Load:
 
     def change_log(self) -> DataFrame:
         """Every member that a document adds to or changes in a stored request."""
-        return upsert.change_log(upsert.member_changes(self._versions))
+        return upsert.change_log(upsert.member_changes(self._shared))
 
 
 def load_documents(
@@ -77,20 +81,21 @@ def load_documents(
 ) -> LoadCounts:
     """Upsert the files' documents into the collection, which is created if need be.
 
-    Only touched documents are written, so a small load into a large collection stays small.
-    Loading the same files again leaves the collection as it is. If given, the tables ``quarantine``
+    Only the buckets of changed documents are rewritten, so a small load into a large collection stays
+    small. Loading the same files again writes nothing to the collection. If given, the tables ``quarantine``
     and ``change_log`` are replaced with this load's rejected files and member changes.
     """
     spark = uploads.sparkSession
-    table = Table(spark, collection)
-    load = Load(uploads, lambda keys: table.read(or_empty=schemas.COLLECTION, keys=keys))
+    table = open_collection(spark, collection)
+    load = Load(uploads, lambda keys: table.lookup(keys, schemas.TRACKED_COLLECTION))
     # The log goes first: once the collection has changed, a repeated load would find other changes.
     if change_log:
         Table(spark, change_log).replace(load.change_log())
     totals, n_stored, _ = side_by_side(
         spark,
         load.totals,
-        lambda: table.upsert(load.documents(), ["_id"]).read().count(),
+        # Counting plain Parquet reads only the files' footers.
+        lambda: table.upsert(load.changed_rows()).read().count(),
         lambda: quarantine and Table(spark, quarantine).replace(load.rejected_files()),
     )
     counts = LoadCounts(*totals, n_stored)
@@ -100,6 +105,39 @@ def load_documents(
     return counts
 
 
+def load_into_store(
+    uploads: DataFrame, store_format: str, options: Mapping[str, str], quarantine: str | None = None
+) -> DataFrame:
+    """Upsert the files' documents into a store that other programs read; see ``write_documents`` for its formats.
+
+    Returns the store as read back: ``_id, doc`` and the ``action`` that the load took, ``inserted``, ``updated``
+    or ``unchanged``. If the store cannot be reached, this fails before any file is read.
+    """
+    spark = uploads.sparkSession
+    before = materialize(read_store(spark, store_format, options))
+    parsed = materialize(intake.read_json_array(uploads))
+    batch, rejected = intake.documents_of(parsed), intake.rejected_files(parsed)
+    if quarantine:
+        Table(spark, quarantine).replace(rejected)
+    actions = materialize(
+        upsert.upsert_documents(before, batch)
+        .join(before.toDF("_id", "old_doc").hint("merge"), "_id", "left")
+        .where("doc is distinct from old_doc")
+        .selectExpr("_id", "doc", "if(old_doc is null, 'inserted', 'updated') as action")
+    )
+    if not actions.isEmpty():
+        changed = join_side(actions.select("_id"))
+        if store_format == "json":
+            written = before.join(changed, "_id", "left_anti").union(actions.drop("action"))
+        else:
+            # A database patches its own documents, so it is sent only the members that the files set.
+            written = materialize(upsert.collapse_batch(batch.join(changed, "_id", "left_semi")))
+        write_documents(written, store_format, options)
+    after = materialize(read_store(spark, store_format, options))
+    log.info("the store holds %d documents; %d files were rejected", after.count(), rejected.count())
+    return after.join(actions.drop("doc").hint("merge"), "_id", "left").fillna({"action": "unchanged"})
+
+
 def load_from(
     spark: SparkSession, uploads: str, collection: str, layout: str = "files", **tables: str | None
 ) -> LoadCounts:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.functions.json_text import object_paths
 from civicdesk.functions.text import fold
 from civicdesk.operators.harmonize import (
     EPOCH_SECONDS,
@@ -16,6 +15,7 @@ from civicdesk.operators.harmonize import (
     source_paths,
     unpack_documents,
 )
+from civicdesk.operators.json_shapes import with_object_paths
 from civicdesk.operators.skew import use_all_cores
 from civicdesk.sources.scratch import materialize
 
@@ -59,8 +59,8 @@ def _known_values(stored: DataFrame, mapping: FieldMapping) -> DataFrame:
 def _unread_values(feed: DataFrame, mapping: FieldMapping) -> DataFrame:
     """``field_path, value, n`` for the fields that the mapping ignores; arrays and booleans have no value."""
     return materialize(
-        use_all_cores(feed, "feed_id")
-        .select(F.inline_outer(object_paths("doc")))
+        with_object_paths(use_all_cores(feed, "feed_id"), "doc")
+        .select(F.inline_outer("paths"))
         .where(~F.col("field_path").isin(source_paths(mapping)))
         .where("json_type not in ('null', 'object') and value is distinct from ''")
         .groupBy("field_path", "value")

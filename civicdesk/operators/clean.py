@@ -35,6 +35,11 @@ def require_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" and ".join(f"`{column}` is not null" for column in columns))
 
 
+def dated_in(raw: DataFrame, year: int) -> DataFrame:
+    """The raw rows whose date starts with ``year``, as a range on the text that Parquet's statistics can skip by."""
+    return raw.where((F.col("date") >= f"{year:04}-") & (F.col("date") < f"{year:04}."))
+
+
 def cast_request_date(raw: DataFrame) -> DataFrame:
     """The raw rows that have a real date, with it as the timestamp ``date_demande``."""
     return require_fields(raw, ["date"]).where(has_real_date()).withColumn("date_demande", as_utc_time(F.col("date")))
@@ -46,10 +51,10 @@ def add_calendar(rows: DataFrame, column: str = "date_demande") -> DataFrame:
     return rows.withColumns({"annee": F.year(day), "mois": F.month(day), "jour_semaine": weekday_name(day)})
 
 
-def clean_requests(raw: DataFrame) -> DataFrame:
-    """The request table. Values are copied as they are, and repeated rows and ids all stay."""
+def clean_requests(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The request table, and the columns in ``keep``. Values are copied as they are; repeated rows and ids all stay."""
     dated = add_calendar(cast_request_date(require_fields(raw, ["type"])))
-    return dated.withColumnRenamed("type", "type_service").selectExpr(*CLEANED_COLUMNS)
+    return dated.withColumnRenamed("type", "type_service").selectExpr(*CLEANED_COLUMNS, *keep)
 
 
 def rejected_requests(raw: DataFrame) -> DataFrame:

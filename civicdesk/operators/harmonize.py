@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from civicdesk.functions import json_text
 from civicdesk.functions.dates import parse_date, parse_epoch
-from civicdesk.functions.json_fields import read_fields
+from civicdesk.functions.json_fields import read_fields, simplified
 from civicdesk.functions.text import guard_place_name
 from civicdesk.operators.skew import evaluate_once
 
@@ -171,7 +172,7 @@ def harmonize(
 
 
 def unpack_documents(stored: DataFrame, mapping: FieldMapping = FIELD_MAPPING) -> DataFrame:
-    """Turn the JSON ``doc`` beside an ``_id`` into the columns that ``harmonize`` reads.
+    """Turn the canonical JSON ``doc`` beside an ``_id`` into the columns that ``harmonize`` reads.
 
     Epoch seconds count only as a JSON integer; any other value that isn't a string is read as its JSON text.
     """
@@ -183,5 +184,6 @@ def unpack_documents(stored: DataFrame, mapping: FieldMapping = FIELD_MAPPING) -
     }
     members = dict.fromkeys(path.partition(".")[0] for path in types)
     others = [name for name in stored.columns if name != "doc"]
-    parsed = stored.select(*others, evaluate_once(read_fields(F.col("doc"), types)).alias("doc"))
+    forms = {path: json_text.INTEGER if kind == "bigint" else json_text.TEXT for path, kind in types.items()}
+    parsed = stored.select(*others, evaluate_once(read_fields(simplified(F.col("doc"), forms), types)).alias("doc"))
     return parsed.selectExpr(*others, *(f"doc.`{member}`" for member in members))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.functions.json_text import check_array, cut_array, split_array, split_object
+from civicdesk.functions.json_text import cut_array, split_array, split_object
 from civicdesk.functions.keys import content_hash, document_key
+from civicdesk.operators.json_shapes import with_array_check
 from civicdesk.operators.skew import evaluate_once, use_all_cores
 
 # The order in which documents take effect.
@@ -32,7 +33,7 @@ def is_accepted() -> Column:
 
 def check_upload_files(uploads: DataFrame) -> DataFrame:
     """Each file's ``verdict`` and size, and its first element that isn't an object, without loading it."""
-    checked = use_all_cores(uploads, "file_id").withColumn("parsed", check_array("content"))
+    checked = with_array_check(use_all_cores(uploads, "file_id"), "content")
     return checked.selectExpr("file_id", _VERDICT, "parsed.*", "bigint(octet_length(content)) as n_bytes")
 
 
@@ -73,15 +74,16 @@ def documents_of(parsed: DataFrame) -> DataFrame:
     return parsed.where("pos is not null").select("_id", "members", *UPLOAD_ORDER)
 
 
-def key_deliveries(feed: DataFrame) -> DataFrame:
+def key_deliveries(feed: DataFrame, always_hash: bool = False) -> DataFrame:
     """The feed with each document's key ``_id``, ``key_source``, ``content_hash`` and ``members``.
 
     A delivery that isn't a JSON object has the key source ``invalid`` and nulls in the others.
+    Unless ``always_hash``, only the documents that may need a hash as their key get one.
     """
     document = F.col("document")
     return (
         use_all_cores(feed, "feed_id")
-        .withColumn("document", evaluate_once(split_object("doc")))
+        .withColumn("document", evaluate_once(split_object("doc", always_hash)))
         .withColumn("key", evaluate_once(document_key(document)))
         .select(
             *feed.columns,

@@ -31,10 +31,23 @@ def salted_join(
     return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
+def json_bytes() -> Column:
+    """An aggregate: the size of all rows, measured as JSON."""
+    return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether materialized ``rows``, measured as JSON, are small enough to send to every executor."""
-    n_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+    """Whether materialized ``rows`` are small enough to send to every executor."""
+    return rows.agg(json_bytes()).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def join_side(keys: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Materialized ``keys`` for a semi or anti join: broadcast if they fit, else distinct and merged.
+
+    Pass their ``json_bytes`` if another aggregate has already measured them.
+    """
+    fits = fits_broadcast(keys) if n_bytes is None else n_bytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(keys) if fits else keys.distinct().hint("merge")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -47,8 +60,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
 
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A transformation that keeps the rows matching a row of ``keys``; it shuffles none if those fit a broadcast."""
-    distinct = materialize(keys.distinct())
-    hinted = F.broadcast(distinct) if fits_broadcast(distinct) else distinct.hint("merge")
+    hinted = join_side(materialize(keys.distinct()))
     return lambda rows: rows.join(hinted, keys.columns, "left_semi").select(*rows.columns)
 
 

@@ -3,7 +3,8 @@
 Applying documents one at a time is the same as giving each top-level member the value of the last
 document that has it: an absent member stays, an explicit null overwrites, and a nested object is
 replaced whole. That is an aggregate over (key, member), so it needs no order of execution and a
-hot key shrinks to one row per member before the shuffle.
+hot key shrinks to one row per member before the shuffle. A document that is alone under its key,
+as most new ones are, is not taken apart at all.
 
 Documents come as ``_id``, ``members`` and the ``order`` columns. Stored documents take part with
 null order columns, which sort first.
@@ -16,11 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicdesk import schemas
 from civicdesk.functions.json_fields import unescape
 from civicdesk.functions.json_text import object_members
 from civicdesk.operators.intake import UPLOAD_ORDER, is_accepted
 from civicdesk.operators.ordered import OrderedGroups, previous, running_sum
-from civicdesk.operators.skew import key_filter
+from civicdesk.operators.skew import join_side, key_filter
 from civicdesk.sources.scratch import materialize
 
 
@@ -31,7 +33,13 @@ def with_members(stored: DataFrame) -> DataFrame:
 
 def with_stored_versions(batch: DataFrame, touched: DataFrame) -> DataFrame:
     """The materialized ``batch`` and the collection's rows that it has ``touched``."""
-    return batch.unionByName(materialize(with_members(touched).select("_id", "members")), allowMissingColumns=True)
+    return batch.unionByName(materialize(with_members(touched).drop("doc")), allowMissingColumns=True)
+
+
+def split_lone(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The materialized ``versions`` that are alone under their key, and the others."""
+    shared = join_side(materialize(versions.groupBy("_id").count().where("count > 1").select("_id")))
+    return versions.join(shared, "_id", "left_anti"), materialize(versions.join(shared, "_id", "left_semi"))
 
 
 def member_writes(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -45,10 +53,72 @@ def member_writes(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
     return writes.where("name is distinct from '_id'")
 
 
+def _object_text(members: Column) -> Column:
+    return F.concat(F.lit("{"), F.array_join(F.sort_array(members)["text"], ","), F.lit("}"))
+
+
+def _member_text(name: Column, value: Column) -> Column:
+    return F.struct(unescape(name).alias("name"), F.concat(F.lit('"'), name, F.lit('":'), value).alias("text"))
+
+
 def assembled_doc() -> Column:
     """Aggregate a key's member rows, one per name, into its canonical JSON text."""
-    member = F.struct(unescape(F.col("name")).alias("name"), F.expr("""concat('"', name, '":', value) as text"""))
-    return F.concat(F.lit("{"), F.array_join(F.sort_array(F.collect_list(member))["text"], ","), F.lit("}"))
+    return _object_text(F.collect_list(_member_text(F.col("name"), F.col("value"))))
+
+
+def canonical_doc() -> Column:
+    """``doc``: the canonical JSON text of a single document's ``members`` but ``_id``."""
+    entries = F.expr("filter(map_entries(members), entry -> entry.key != '_id')")
+    return _object_text(F.transform(entries, lambda entry: _member_text(entry["key"], entry["value"]))).alias("doc")
+
+
+def with_stamp(documents: DataFrame) -> DataFrame:
+    """Add the ``schemas.STAMP`` of each uploaded or delivered document, null for a stored one."""
+    if "feed_id" in documents.columns:
+        fields = "sent_at, feed_id, null, 0"
+    elif dict(documents.dtypes)["file_id"] == "string":
+        fields = "received_at, null, file_id, pos"
+    else:
+        fields = "received_at, file_id, null, pos"
+    stamp = f"if({fields.partition(',')[0]} is null, null, cast(struct({fields}) as {schemas.STAMP}))"
+    return documents.withColumn("stamp", F.expr(stamp))
+
+
+def new_documents(lone: DataFrame) -> DataFrame:
+    """Rows of the collection for uploaded documents that are alone under their key."""
+    stamps = F.expr("transform_values(map_filter(members, (name, value) -> name != '_id'), (name, value) -> stamp)")
+    untracked = F.expr("bigint(null) as n_deliveries"), F.expr("timestamp(null) as last_sent_at")
+    return with_stamp(lone).select("_id", canonical_doc(), stamps.alias("stamps"), *untracked)
+
+
+def patched_documents(versions: DataFrame, overwrite: bool) -> DataFrame:
+    """The rows of the collection that ``versions``, from ``with_stored_versions``, give, and whether each ``changed``.
+
+    A stored member gives way to any new document if ``overwrite``, and else only to one with a later stamp.
+    """
+    is_new, from_feed = "stamp is not null", "feed_id" in versions.columns
+    writes = member_writes(with_stamp(versions), ["stamp", "stamps", "n_deliveries", "last_sent_at"]).selectExpr(
+        "_id",
+        "name",
+        f"{is_new} as is_new",
+        "struct(coalesce(stamp, stamps[name]) as stamp, value) as version",
+        f"if(name is null, coalesce(n_deliveries, if({from_feed} and {is_new}, 1, null)), null) as n_deliveries",
+        f"if(name is null, coalesce(last_sent_at, if({from_feed}, stamp.at, null)), null) as last_sent_at",
+    )
+    totals = F.expr("sum(n_deliveries) as n_deliveries"), F.expr("max(last_sent_at) as last_sent_at")
+    return (
+        writes.groupBy("_id", "name")
+        .agg(F.expr("max(if(is_new, version, null)) as new"), F.expr("max(if(is_new, null, version)) as old"), *totals)
+        .selectExpr("*", f"{'coalesce' if overwrite else 'greatest'}(new, old) as last")
+        .select("*", "last.*")
+        .groupBy("_id")
+        .agg(
+            assembled_doc().alias("doc"),
+            F.expr("map_from_entries(collect_list(struct(name, stamp)) filter (where name is not null)) as stamps"),
+            *totals,
+            F.expr(f"bool_or(if(name is null, old is null or {from_feed}, last is distinct from old)) as changed"),
+        )
+    )
 
 
 def collapse_batch(documents: DataFrame, order: Sequence[str] = UPLOAD_ORDER) -> DataFrame:
@@ -78,12 +148,16 @@ def member_changes(versions: DataFrame, order: Sequence[str] = UPLOAD_ORDER) ->
     return history.where(f"{order[-1]} is not null and value is distinct from old_value")
 
 
-def upsert_metrics(parsed: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per file of ``read_json_array``: documents read, inserted, matched to a known key, and of those modified."""
+def upsert_metrics(parsed: DataFrame, lone: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per file of ``read_json_array``: documents read, inserted, matched to a known key, and of those modified.
+
+    The ``lone`` documents are all inserted; ``changes`` are the ``member_changes`` of the others.
+    """
     read = parsed.groupBy("file_id", "received_at", is_accepted().alias("accepted")).agg(F.count("pos").alias("n_read"))
     effects = (
         changes.groupBy("file_id", "pos")
         .agg(F.expr("bool_or(name is null) as inserts"))
+        .union(lone.selectExpr("file_id", "pos", "true"))
         .groupBy("file_id")
         .agg(F.expr("count_if(inserts) as n_inserted"), F.expr("count_if(not inserts) as n_modified"))
     )

@@ -4,24 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicdesk.operators.clean import clean_requests
+from civicdesk.jobs.daily import Targets
+from civicdesk.operators.clean import clean_requests, dated_in
 from civicdesk.operators.skew import use_all_cores
 from civicdesk.sources.datasets import read_dataset
-from civicdesk.sources.documents import write_documents
+from civicdesk.sources.documents import canonical_documents, import_collection, write_documents
 from civicdesk.sources.scratch import new_folder
 from civicdesk.sources.tables import Table
 from civicdesk.sources.warehouse import ParquetWarehouse
 
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean requests of the folder's raw zone."""
-    return clean_requests(read_dataset(spark, data_dir, "raw_requests"))
+def read_clean(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """The clean requests of the folder's raw zone, or those of one year."""
+    raw = read_dataset(spark, data_dir, "raw_requests")
+    return clean_requests(raw if year is None else dated_in(raw, year))
+
+
+def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's stored documents, as canonical JSON."""
+    return canonical_documents(use_all_cores(read_dataset(spark, data_dir, "stored_docs"), "_id"))
+
+
+def seed_store(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, str]]:
+    """Format and options of a new document store, a folder of JSON documents, that holds the stored documents."""
+    store = "json", {"path": new_folder(spark, "store")}
+    write_documents(read_stored(spark, data_dir), *store)
+    return store
 
 
 def seed_collection(spark: SparkSession, data_dir: str, location: str | None = None) -> Table:
     """A new collection that holds the folder's stored documents."""
     stored = use_all_cores(read_dataset(spark, data_dir, "stored_docs"), "_id")
-    return write_documents(stored, location or new_folder(spark, "collection"))
+    return import_collection(stored, location or new_folder(spark, "collection"))
+
+
+def daily_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Targets]:
+    """The folder's uploads, and new targets for a daily run whose collection holds the stored documents."""
+    targets = Targets.below(spark, new_folder(spark, "daily"))
+    seed_collection(spark, data_dir, targets.collection)
+    return read_dataset(spark, data_dir, "upload_files"), targets
 
 
 def new_table(spark: SparkSession, name: str) -> Table:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from civicdesk.jobs import load
 from civicdesk.operators import intake
 from civicdesk.operators.skew import key_filter
-from civicdesk.plans.inputs import published, seed_collection
+from civicdesk.plans.inputs import published, seed_collection, seed_store
 from civicdesk.session import small_frame
 from civicdesk.sources.datasets import dataset_path, read_dataset
-from civicdesk.sources.documents import export_json_lines, read_json_lines, write_documents
-from civicdesk.sources.scratch import new_folder
+from civicdesk.sources.documents import export_json_lines, import_collection, read_json_lines
+from civicdesk.sources.scratch import materialize, new_folder
 
 
 def _load(spark: SparkSession, data_dir: str) -> load.Load:
@@ -28,7 +28,7 @@ def check_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage key and content hash of every delivery in the feed."""
-    keyed = intake.key_deliveries(read_dataset(spark, data_dir, "request_feed"))
+    keyed = intake.key_deliveries(read_dataset(spark, data_dir, "request_feed"), always_hash=True)
     return keyed.selectExpr("feed_id", "_id as doc_key", "key_source", "content_hash")
 
 
@@ -37,7 +37,13 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = seed_collection(spark, data_dir)
     uploads = dataset_path(data_dir, "upload_files")
     load.load_from(spark, uploads, collection.location, "table", quarantine=new_folder(spark, "rejected_files"))
-    return collection.read()
+    return collection.read().select("_id", "doc")
+
+
+def load_to_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A document store after the uploaded files are upserted into it, with what the load did to each document."""
+    uploads = read_dataset(spark, data_dir, "upload_files")
+    return load.load_into_store(uploads, *seed_store(spark, data_dir), new_folder(spark, "rejected_files"))
 
 
 def load_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +57,7 @@ def load_documents_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = read_dataset(spark, data_dir, "upload_files")
     counted, runs = ("n_read", "n_inserted", "n_matched", "n_modified", "n_stored"), []
     for run_no in (1, 2):
-        before = collection.read()
+        before = materialize(collection.read().select("_id", "doc"))
         counts = load.load_documents(uploads, collection.location)
         n_changed = collection.read().join(before, ["_id", "doc"], "left_anti").count()
         runs.append((run_no, *attrgetter(*counted)(counts), n_changed))
@@ -72,4 +78,5 @@ def backup_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents after being exported as JSON lines and imported into a new collection."""
     backup = new_folder(spark, "backup")
     export_json_lines(seed_collection(spark, data_dir).read(), backup)
-    return write_documents(read_json_lines(spark, backup), new_folder(spark, "collection")).read()
+    restored = import_collection(read_json_lines(spark, backup), new_folder(spark, "collection"))
+    return restored.read().select("_id", "doc")

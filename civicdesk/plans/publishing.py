@@ -8,23 +8,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicdesk import schemas
+from civicdesk.analytics.history import resolution_history
 from civicdesk.functions.dates import utc_date
-from civicdesk.jobs import conform, daily, incremental, ingest, lookups, process
+from civicdesk.jobs import conform, daily, incremental, ingest, lookups, process, withdraw
 from civicdesk.operators import reports, summaries
-from civicdesk.plans.inputs import new_table, new_warehouse, published, read_clean, seed_collection
+from civicdesk.plans.inputs import daily_inputs, new_table, new_warehouse, published, read_clean
 from civicdesk.schemas import CLEANED_TABLE, LOCATION_SUMMARY_TABLE, MONTHLY_SUMMARY_TABLE
 from civicdesk.session import small_frame
 from civicdesk.sources.datasets import dataset_path, read_dataset
+from civicdesk.sources.declared import DeclaredWarehouse
+from civicdesk.sources.jdbc import embedded_database
 from civicdesk.sources.raw_zone import read_raw
 from civicdesk.sources.scratch import new_folder
 
 
-def _daily_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, daily.Targets]:
-    targets = daily.Targets.below(spark, new_folder(spark, "daily"))
-    seed_collection(spark, data_dir, targets.collection)
-    return read_dataset(spark, data_dir, "upload_files"), targets
-
-
 def ingest_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone written from the mixed-shape documents."""
     raw_zone = new_folder(spark, "raw")
@@ -62,14 +60,14 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service-and-commune summary that a whole daily run publishes."""
-    uploads, targets = _daily_inputs(spark, data_dir)
+    uploads, targets = daily_inputs(spark, data_dir)
     daily.run_daily(uploads, targets, retry_delay_seconds=0)
     return targets.warehouse.read(LOCATION_SUMMARY_TABLE)
 
 
 def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows at each stage of a daily run."""
-    stages = daily.run_daily(*_daily_inputs(spark, data_dir), retry_delay_seconds=0)
+    stages = daily.run_daily(*daily_inputs(spark, data_dir), retry_delay_seconds=0)
     return small_frame(spark, stages.items(), "stage string, n_rows bigint")
 
 
@@ -77,7 +75,7 @@ def daily_run_restart(
     spark: SparkSession, data_dir: str, second_run_from: datetime = datetime(2025, 7, 1, tzinfo=UTC)
 ) -> DataFrame:
     """The request table after a complete run, and a second one that stops before publishing and is restarted."""
-    uploads, targets = _daily_inputs(spark, data_dir)
+    uploads, targets = daily_inputs(spark, data_dir)
     is_early = F.col("received_at") < second_run_from
     daily.run_daily(uploads.where(is_early), targets, retry_delay_seconds=0)
     daily.run_daily(uploads.where(~is_early), targets, retry_delay_seconds=0, stop_after="ingest")
@@ -85,6 +83,61 @@ def daily_run_restart(
     return targets.warehouse.read(CLEANED_TABLE)
 
 
+def daily_run_with_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table of a daily run that recovers dates, coordinates and statuses, with what it repaired."""
+    uploads, targets = daily_inputs(spark, data_dir)
+    daily.run_daily(uploads, targets, retry_delay_seconds=0, repairs=True)
+    return targets.warehouse.read(CLEANED_TABLE).selectExpr("_id", "* except (_id)")
+
+
+def withdraw_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    received_from: datetime = datetime(2025, 6, 1, tzinfo=UTC),
+    received_before: datetime = datetime(2025, 7, 1, tzinfo=UTC),
+) -> DataFrame:
+    """What becomes of each document when one period's files are withdrawn after a complete daily run."""
+    uploads, targets = daily_inputs(spark, data_dir)
+    daily.run_daily(uploads, targets, retry_delay_seconds=0)
+    mistaken = uploads.where((F.col("received_at") >= received_from) & (F.col("received_at") < received_before))
+    return withdraw.withdraw_uploads(mistaken, uploads, read_dataset(spark, data_dir, "stored_docs"), targets)
+
+
+def backfill_resolution_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published history of resolution rates by service and commune, as of the end of each month."""
+    inputs = (read_dataset(spark, data_dir, name) for name in ("upload_files", "stored_docs"))
+    return published("resolution_history", resolution_history(*inputs))
+
+
+def publish_plain_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and requests per service that a plain Parquet reader finds in each output after a run over older ones."""
+    raw_zone, warehouse = new_folder(spark, "raw"), new_warehouse(spark)
+    read_dataset(spark, data_dir, "raw_requests").write.parquet(raw_zone)
+    process.process_raw_zone(spark, raw_zone, warehouse)
+    ingest.ingest_source(spark, "parquet", {"path": dataset_path(data_dir, "request_docs")}, raw_zone)
+    process.process_raw_zone(spark, raw_zone, warehouse)
+
+    def counted(dataset: str, location: str) -> DataFrame:
+        rows = spark.read.parquet(location).withColumnRenamed("type", "type_service")
+        n_requests = F.sum("nombre_demandes") if "nombre_demandes" in rows.columns else F.count("*")
+        groups = rows.groupBy(F.lit(dataset).alias("dataset"), "type_service")
+        return groups.agg(F.count("*").alias("n_rows"), n_requests.alias("n_requests"))
+
+    tables = [counted(name, f"{warehouse.location}/{name}") for name in schemas.PUBLISHED_TABLES]
+    return reduce(DataFrame.union, tables, counted("raw", raw_zone))
+
+
+def publish_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared columns as an in-memory SQL database reports them, after it is set up and then refilled."""
+    clean, quarantine = read_clean(spark, data_dir), new_warehouse(spark, "quarantine")
+    with embedded_database(spark) as url:
+        database = DeclaredWarehouse(spark, url)
+        for _ in range(2):
+            conform.publish_declared_requests(clean, database, quarantine)
+            conform.publish_declared_summaries(clean, database, quarantine)
+        return database.describe()
+
+
 def conform_cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request table published in its declared schema."""
     warehouse = new_warehouse(spark)
@@ -123,7 +176,7 @@ def merge_latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ingestion_year = F.year(utc_date("date_ingestion"))
     years = read_dataset(spark, data_dir, "raw_requests").agg(F.collect_set(ingestion_year)).first()[0]
     for year in sorted(years):
-        incremental.merge_requests(clean.where(ingestion_year == year), table)
+        incremental.merge_requests(clean.where(ingestion_year == year), table.location)
     return table.read(or_empty=clean.schema)
 
 
@@ -132,5 +185,8 @@ def refresh_changed_months(
 ) -> DataFrame:
     """The monthly summary as of ``cut_off``, refreshed with what was ingested since."""
     raw, table = read_dataset(spark, data_dir, "raw_requests"), new_table(spark, MONTHLY_SUMMARY_TABLE)
-    incremental.refresh_monthly_summary(raw.where(F.col("date_ingestion") < cut_off), table)
-    return incremental.refresh_monthly_summary(raw, table)
+    raw_zone, is_early = new_folder(spark, "raw"), F.col("date_ingestion") < cut_off
+    raw.where(is_early).write.parquet(raw_zone)
+    incremental.refresh_monthly_summary(spark, raw_zone, table)
+    raw.where(~is_early).write.parquet(raw_zone, mode="append")
+    return incremental.refresh_monthly_summary(spark, raw_zone, table)

@@ -45,7 +45,7 @@ def requests_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests_by_month(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Requests per month of one year."""
-    return reports.requests_by_month(read_clean(spark, data_dir), year)
+    return reports.requests_by_month(read_clean(spark, data_dir, year), year)
 
 
 def requests_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,4 @@ def best_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """One year's monthly volumes per service."""
-    return reports.monthly_trend(summaries.stats_by_month(read_clean(spark, data_dir)), year)
+    return reports.monthly_trend(summaries.stats_by_month(read_clean(spark, data_dir, year)), year)

@@ -8,7 +8,7 @@ from civicdesk.functions import status
 from civicdesk.jobs.ingest import ingest_source
 from civicdesk.operators import checks, clean, intake, reports, summaries, upsert
 from civicdesk.operators import harmonize as fields
-from civicdesk.plans.inputs import read_clean, seed_collection
+from civicdesk.plans.inputs import read_clean, read_stored, seed_store
 from civicdesk.session import small_frame
 from civicdesk.sources import documents, raw_zone
 from civicdesk.sources.datasets import dataset_path, read_dataset
@@ -47,8 +47,8 @@ def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored documents as imported into a new collection."""
-    return seed_collection(spark, data_dir).read()
+    """The stored documents as read back from a new store of JSON documents."""
+    return documents.read_store(spark, *seed_store(spark, data_dir))
 
 
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def resolve_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone row, with its coordinates and lineage columns, that each stored JSON document gives."""
-    return fields.harmonize(fields.unpack_documents(write_documents(spark, data_dir)), keep=["_id"])
+    return fields.harmonize(fields.unpack_documents(read_stored(spark, data_dir)), keep=["_id"])
 
 
 def check_output(spark: SparkSession, data_dir: str) -> DataFrame:

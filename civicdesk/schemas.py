@@ -8,6 +8,12 @@ UPLOAD_FILES = "file_id bigint, file_name string, received_at timestamp, content
 
 COLLECTION = "_id string, doc string"
 
+# Where a document stands among all that were delivered: its time, its file's or its own number or name, its position.
+STAMP = "struct<at: timestamp, number: bigint, name: string, pos: int>"
+
+# As the jobs store it: with the stamp of the document that set each member, and the key's totals in the live feed.
+TRACKED_COLLECTION = f"{COLLECTION}, stamps map<string, {STAMP}>, n_deliveries bigint, last_sent_at timestamp"
+
 REQUEST_FEED = "feed_id bigint, sent_at timestamp, doc string"
 
 # The union of all document shapes; most fields are null in any one document.
@@ -26,6 +32,9 @@ RAW_REQUESTS = """
     latitude double, longitude double, statut string, source_donnees string, date_ingestion timestamp
 """
 
+# What a run with repairs adds to the raw zone and to the request table.
+REPAIR_FLAGS = ("_id", "date_recovered", "status_repaired")
+
 COMMUNE_REGISTRY = """
     commune_id bigint, commune string, region_name string, population bigint,
     latitude double, longitude double

@@ -1,16 +1,36 @@
-"""The document collection: ``_id`` and ``doc``, the other members as canonical JSON."""
+"""Where documents are kept: the collection that the jobs maintain, and stores that other programs share.
+
+Either is read as ``_id`` and ``doc``, the other members as canonical JSON.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicdesk import schemas
-from civicdesk.functions.json_fields import parse_object
-from civicdesk.functions.json_text import canonical_object
-from civicdesk.sources.tables import Table
+from civicdesk.functions.json_fields import parse_object, simplified, unescape
+from civicdesk.functions.json_text import TEXT, canonical_object, object_members
+from civicdesk.sources.tables import DEFAULT_BUCKETS, KeyedTable, Table
+
+
+def open_collection(spark: SparkSession, location: str) -> KeyedTable:
+    """The collection at ``location``, with the columns of ``schemas.TRACKED_COLLECTION``."""
+    return KeyedTable(spark, location, ["_id"])
+
+
+def canonical_documents(documents: DataFrame) -> DataFrame:
+    """``_id, doc`` rows with canonical text. A doc that isn't a JSON object becomes ``{}``."""
+    return documents.select("_id", F.coalesce(canonical_object("doc", without="_id"), F.lit("{}")).alias("doc"))
+
+
+def import_collection(documents: DataFrame, location: str, n_buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    """Start or reset a collection from exported ``_id, doc`` rows. Give about ten buckets per gigabyte of Parquet."""
+    rows = canonical_documents(documents).to(StructType.fromDDL(schemas.TRACKED_COLLECTION))
+    return open_collection(documents.sparkSession, location).reset(rows, n_buckets)
 
 
 def read_documents(
@@ -24,25 +44,50 @@ def read_documents(
     return spark.read.load(format=source_format, schema=schema, **options)
 
 
-def write_documents(documents: DataFrame, location: str, n_buckets: int = 0) -> Table:
-    """Start or reset a collection from exported ``_id, doc`` rows. A doc that isn't a JSON object becomes ``{}``.
+def read_store(spark: SparkSession, store_format: str, options: Mapping[str, str]) -> DataFrame:
+    """``_id, doc`` from a document store. Fails at once if the store cannot be reached.
 
-    Give ``n_buckets``, about one per gigabyte, if loads will touch too many keys to broadcast.
+    ``json`` is a folder with one object per line, read exactly. A connector gives typed columns, in which a
+    null member cannot be told from an absent one.
     """
-    rows = documents.select("_id", F.coalesce(canonical_object("doc", without="_id"), F.lit("{}")).alias("doc"))
-    table = Table(documents.sparkSession, location)
-    return table.replace_bucketed(rows, ["_id"], n_buckets) if n_buckets else table.replace(rows)
+    if store_format == "json":
+        return canonical_documents(read_json_lines(spark, options["path"]))
+    typed = read_documents(spark, store_format, options, schema=None)
+    return canonical_documents(typed.selectExpr("string(_id) as _id", "to_json(struct(*)) as doc"))
 
 
-def export_json_lines(documents: DataFrame, location: str) -> None:
-    """Write ``_id, doc`` rows to a new folder, one JSON object per line, as document databases import them."""
+def write_documents(documents: DataFrame, store_format: str, options: Mapping[str, str]) -> None:
+    """Write canonical ``_id, doc`` rows to a store as real documents, their members at the top level.
+
+    A ``json`` folder is replaced by them. Any other format is appended to, which a document database's connector
+    takes as an upsert by ``_id``. It gets a column per member name, holding JSON text or null for an absent member,
+    so ``options`` must tell the connector to parse JSON values and to skip nulls.
+    """
+    if store_format == "json":
+        Table(documents.sparkSession, options["path"], "text").replace(documents.select(_json_line()))
+        return
+    split = documents.select("_id", object_members("doc").alias("members"))
+    names = split.select(F.explode(F.map_keys("members")).alias("name")).distinct()
+    names = sorted(names.select("name", unescape(F.col("name"))).collect())
+    quoted_id = F.regexp_extract(F.to_json(F.array("_id")), r"(?s)\[(.*)]", 1).alias("_id")
+    members = [F.col("members")[escaped].alias(name) for escaped, name in names]
+    split.select(quoted_id, *members).write.save(format=store_format, mode="append", **options)
+
+
+def _json_line() -> Column:
     own_id = F.to_json(F.struct("_id"))
     joined = F.concat(F.left(own_id, F.length(own_id) - 1), F.lit(","), F.expr("substr(doc, 2)"))
-    documents.select(F.when(F.col("doc") == "{}", own_id).otherwise(joined)).write.text(location)
+    return F.when(F.col("doc") == "{}", own_id).otherwise(joined).alias("value")
+
+
+def export_json_lines(documents: DataFrame, location: str) -> None:
+    """Write ``_id, doc`` rows to a new folder, one JSON object per line, as document databases import them."""
+    documents.select(_json_line()).write.text(location)
 
 
 def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
     """``_id, doc`` from a database's export of one JSON object per line. A line without an ``_id`` fails the job."""
-    line = F.col("value")
-    key = F.coalesce(parse_object(line, {"_id": "string"})["_id"], F.raise_error("a line is not an object with an _id"))
-    return spark.read.text(location).where("trim(value) != ''").select(key.alias("_id"), line.alias("doc"))
+    lines = spark.read.text(location).where("trim(value) != ''").toDF("doc")
+    own_id = parse_object(F.col("simple"), {"_id": "string"})["_id"]
+    key = F.coalesce(own_id, F.raise_error("a line is not an object with an _id"))
+    return lines.withColumn("simple", simplified(F.col("doc"), {"_id": TEXT})).select(key.alias("_id"), "doc")

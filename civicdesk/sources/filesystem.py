@@ -1,8 +1,7 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system. None deletes."""
 
 from __future__ import annotations
 
-import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -13,38 +12,29 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_class(location)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._path_class(location)
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._system.makeQualified(path).toString()
 
     def _child(self, name: str):
-        return self._path_class(self._path, name)
+        return self._path_class(f"{self.location}/{name}")
 
-    def _entries(self) -> list:
-        return list(self._system.listStatus(self._path)) if self.exists() else []
-
-    def absolute_location(self) -> str:
-        """The location with its file system and from its root."""
-        return self._system.makeQualified(self._path).toString()
-
-    def exists(self) -> bool:
-        """Whether anything is at the location."""
-        return self._system.exists(self._path)
-
-    def holds(self, name: str) -> bool:
-        """Whether the folder has an entry of this name."""
+    def exists(self, name: str = "") -> bool:
+        """Whether anything is at the location, or at this path below it."""
         return self._system.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
+    def names(self, below: str = "") -> list[str]:
+        """The sorted names of the entries of the folder, or of one below it."""
+        entries = self._system.listStatus(self._child(below)) if self.exists(below) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def empty_files(self) -> list[tuple[str, datetime]]:
-        """Name and modification time of each zero-length file, which Spark's readers skip silently."""
-        return [
-            (entry.getPath().getName(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC))
-            for entry in self._entries()
-            if entry.getLen() == 0 and entry.isFile()
-        ]
+    def n_bytes(self, name: str = "") -> int:
+        """The size of all files in the folder, or in one below it."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
+    def modified_at(self) -> datetime:
+        """When the entry at the location last changed."""
+        return datetime.fromtimestamp(self._system.getFileStatus(self._child("")).getModificationTime() / 1000, UTC)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -55,17 +45,19 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole or not at all; fail if the name is taken."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._child(draft), False)
+        """Write a small file; fail if the name is taken."""
+        stream = self._system.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+
+    def create_folder(self, name: str) -> None:
+        """Make sure that there is a folder at this path below the location."""
+        self._system.mkdirs(self._child(name))
 
     def move(self, name: str, new_name: str) -> None:
-        """Give an entry another name below this folder; fail if that name is taken."""
+        """Give an entry another path below this folder; fail if that path is taken."""
         target = self._child(new_name)
         self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(self._child(name), target):

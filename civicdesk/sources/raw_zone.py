@@ -1,18 +1,18 @@
-"""The raw zone: every document in one ten-column schema, not yet cleaned."""
+"""The raw zone: every document in one ten-column schema, not yet cleaned, as a plain Parquet folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk import schemas
-from civicdesk.sources.tables import Table, read_rows
+from civicdesk.sources.tables import Table
 
 
-def read_raw(spark: SparkSession, location: str) -> DataFrame:
-    """Scan a raw zone, whether ``write_raw`` or any other Parquet writer made it."""
-    return read_rows(spark, location, schemas.RAW_REQUESTS)
+def read_raw(spark: SparkSession, *locations: str) -> DataFrame:
+    """Scan a raw zone, or some of its files, whichever Parquet writer made them."""
+    return spark.read.schema(schemas.RAW_REQUESTS).parquet(*locations)
 
 
 def write_raw(raw: DataFrame, location: str) -> DataFrame:
-    """Replace the raw zone and return its rows as written."""
+    """Replace the raw zone, with its data files directly in ``location``, and return its rows as written."""
     return Table(raw.sparkSession, location).replace(raw).read()

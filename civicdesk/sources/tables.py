@@ -1,220 +1,272 @@
-"""Parquet tables that change in one step.
+"""Plain Parquet folders that are replaced, whole or by partition, without ever being lost halfway.
 
-Overwriting a Parquet folder deletes it first, so a job that stops halfway leaves nothing to read,
-and a job cannot overwrite what it reads. Here every write goes to a new folder, and only then does
-a small numbered commit file name the folders that make up the table::
+Spark's own overwrite deletes first, so a job that stops leaves nothing to read. Here Spark writes beside the
+table, and only a finished write is renamed into place. What it displaces is kept for a retention policy::
 
-    <location>/data-<random>/part-*.parquet
-    <location>/_commits/<number>.json
+    <parent>/<table>/                    the current rows, for any Parquet reader
+    <parent>/_history/<table>/pending/   a finished write on its way in; after a stop, the next writer completes it
+    <parent>/_history/<table>/<time>/    what earlier writes replaced
 
-Nothing is ever deleted; ``unused_folders`` tells a retention policy what can go. A table has one
-writer at a time.
+A table has one writer at a time, and a DataFrame read before a write must not be used after it.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import json
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from civicdesk.operators.skew import key_filter
+from civicdesk.operators import skew
 from civicdesk.session import small_frame
-from civicdesk.sources.buckets import read_bucketed, write_bucketed
 from civicdesk.sources.filesystem import Folder
+from civicdesk.sources.scratch import materialize
 
-# Upserts are merged into one folder when a reader would otherwise open more than this many.
-MAX_UPSERT_FOLDERS = 16
+DEFAULT_BUCKETS = 8
+MAX_BUCKET_BYTES = 256 << 20
+MAX_FILES_PER_BUCKET = 8
 
-_REMOVED = "_removed"
+_BUCKET = "key_bucket"
+# The columns' order and the writers' progress. Parquet readers skip names that start with an underscore.
+_NOTES = "_notes.json"
 
 
 class Progress(NamedTuple):
-    """How far a named writer has come. Committed with the rows, it makes a repeated write a no-op."""
+    """How far a named writer has come. Published with the rows, it makes a repeated write a no-op."""
 
     writer: str
     position: int
 
 
-@dataclasses.dataclass
-class _Commit:
-    number: int = 0
-    schema: dict | None = None
-    folders: list[str] = dataclasses.field(default_factory=list)
-    key: list[str] = dataclasses.field(default_factory=list)
-    partition_by: list[str] = dataclasses.field(default_factory=list)
-    n_buckets: int = 0
-    positions: dict[str, int] = dataclasses.field(default_factory=dict)
-
-    def covers(self, progress: Progress | None) -> bool:
-        return bool(progress) and self.positions.get(progress.writer, float("-inf")) >= progress.position
-
-
 class Table:
     """The table at ``location``, which its first write creates."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._commits = Folder(spark, f"{self.location}/_commits")
+        self.file_format = file_format
+        parent, _, self._name = Folder(spark, location).location.rpartition("/")
+        self._parent = Folder(spark, f"{parent}/")
+        self._history = f"_history/{self._name}"
+        self._pending = f"{self._history}/pending"
 
     def exists(self) -> bool:
-        """Whether a write has completed."""
-        return self._commits.holds("1.json")
-
-    def read(self, or_empty: StructType | str | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later writes; with ``keys``, only those that match one of its rows.
-
-        A missing table is an error, or empty if given a schema ``or_empty``.
-        """
-        commit = self._latest()
-        if not commit.number:
-            if or_empty is None:
-                raise FileNotFoundError(f"no table at {self.location}")
-            return small_frame(self.spark, [], or_empty)
-        wanted = (lambda rows: rows) if keys is None else key_filter(keys)
-        if not commit.key:
-            return wanted(self._scan(commit, commit.folders)).drop(_REMOVED)
-
-        # Keys are picked before versions are compared; Spark would not move that join down itself.
-        rows = wanted(self._scan(commit, commit.folders[:1], commit.n_buckets))
-        if len(commit.folders) > 1:
-            upserts = wanted(self._upserts(commit))
-            upserted = upserts.select(F.struct(*commit.key).alias("_key"))
-            # Null-safe equality would keep Spark from using the buckets.
-            equals = "=" if commit.n_buckets else "<=>"
-            outdated = F.expr(" and ".join(f"`{name}` {equals} _key.`{name}`" for name in commit.key))
-            rows = rows.join(upserted, outdated, "left_anti").union(_newest(upserts, commit))
-        return rows.where(f"{_REMOVED} is not true").drop(_REMOVED)
+        """Whether this or any other tool has written the table."""
+        return bool(self.notes()) or any(name[0] not in "_." for name in self._parent.names(self._name))
+
+    def notes(self) -> dict[str, Any]:
+        """What the last finished write noted; nothing if another tool wrote the folder."""
+        for folder in (f"{self._pending}/whole", f"{self._pending}/part", self._name):
+            if self._parent.exists(f"{folder}/{_NOTES}"):
+                return json.loads(self._parent.read_text(f"{folder}/{_NOTES}"))
+        return {}
 
     def position(self, writer: str) -> int | None:
-        """The last position committed by ``writer``."""
-        return self._latest().positions.get(writer)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None) -> Table:
-        """Make ``rows`` the whole table, and forget how far other writers had come with the old ones."""
-        commit = _Commit(self._latest().number, rows.schema.jsonValue(), partition_by=list(partition_by))
-        return self._rewrite(commit, rows, progress)
-
-    def replace_bucketed(self, rows: DataFrame, key: Sequence[str], n_buckets: int) -> Table:
-        """Like ``replace``, bucketed by a non-null ``key``, so that no later upsert or read shuffles these rows."""
-        commit = _Commit(self._latest().number, rows.schema.jsonValue(), key=list(key), n_buckets=n_buckets)
-        return self._rewrite(commit, rows)
-
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> Table:
-        """Add ``rows`` to a table that has neither a key nor partitions."""
-        commit = self._latest()
-        if commit.key or commit.partition_by:
-            raise ValueError(f"cannot append to the keyed or partitioned table at {self.location}")
-        if not commit.covers(progress):
-            self._prepare_to_add(commit, rows)
-            commit.folders.append(self._write(rows))
-            self._publish(commit, progress)
+        """The last position published by ``writer``."""
+        return self.notes().get("positions", {}).get(writer)
+
+    def read(self, or_empty: StructType | str | None = None) -> DataFrame:
+        """The rows as of the last finished write. A missing table is an error, or empty if given ``or_empty``."""
+        if notes := self.notes():
+            return self._scan(notes).drop(_BUCKET)
+        if self.exists():
+            return self.spark.read.load(self.location, self.file_format)
+        if or_empty is None:
+            raise FileNotFoundError(f"no table at {self.location}")
+        return small_frame(self.spark, [], or_empty)
+
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None, **notes: Any
+    ) -> Self:
+        """Make ``rows`` the whole table, once per ``progress``. Without that, all writers' progress is forgotten."""
+        if foreign := [name for name in self._parent.names(self._name) if not self._is_own(name)]:
+            raise ValueError(f"{self.location} is not a table: it holds {foreign[0]}")
+        if (advanced := self._advanced(progress) if progress else {}) is not None:
+            self._write("whole", rows, {**advanced, **notes, "partition_by": list(partition_by)})
         return self
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], remove_if: Column | None = None, progress: Progress | None = None
-    ) -> Table:
-        """Let ``rows`` take the place of the stored rows with the same ``key``, writing nothing else.
+    def append(self, rows: DataFrame, progress: Progress | None = None, partition_by: Sequence[str] = ()) -> Self:
+        """Add ``rows``, once per ``progress``."""
+        return self._update(rows, partition_by, len(partition_by) + 1, progress, lambda stored: stored)
 
-        A row that meets ``remove_if`` removes its key instead.
-        """
-        commit = self._latest()
-        if commit.covers(progress):
-            return self
-        if commit.key != list(key) and (commit.key or len(commit.folders) > 1):
-            raise ValueError(f"compact the table at {self.location} before keying it by {list(key)}")
-        self._prepare_to_add(commit, rows)
-        commit.key = list(key)
-        commit.folders.append(self._write(rows if remove_if is None else rows.withColumn(_REMOVED, remove_if)))
-        if len(commit.folders) > 1 + MAX_UPSERT_FOLDERS:
-            commit.folders[1:] = [self._write(_newest(self._upserts(commit), commit))]
-        self._publish(commit, progress)
-        return self
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: Sequence[str], progress: Progress | None = None, **notes: Any
+    ) -> Self:
+        """Replace the partitions that ``rows`` fall in, once per ``progress``, and leave the others' files alone."""
 
-    def compact(self) -> Table:
-        """Rewrite the table as one folder, to be run when appends and upserts have made reading slow."""
-        commit = self._latest()
-        commit.key = commit.key if commit.n_buckets else []
-        return self._rewrite(commit, self.read())
-
-    def folders(self) -> list[str]:
-        """The folders in use. After ``replace`` or ``compact`` there is one, which any Parquet reader can open."""
-        return [f"{self.location}/{name}" for name in self._latest().folders]
-
-    def unused_folders(self) -> list[str]:
-        """Folders of outdated or unfinished writes, safe to remove while no job uses the table."""
-        names = Folder(self.spark, self.location).names()
-        return sorted({f"{self.location}/{name}" for name in names if name.startswith("data-")} - set(self.folders()))
-
-    def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so the last is found by bisection instead of listing them all."""
-        found, missing = 0, 1
-        while self._commits.holds(f"{missing}.json"):
-            found, missing = missing, missing * 2
-        while missing - found > 1:
-            middle = (found + missing) // 2
-            found, missing = (middle, missing) if self._commits.holds(f"{middle}.json") else (found, middle)
-        return _Commit(**json.loads(self._commits.read_text(f"{found}.json"))) if found else _Commit()
-
-    def _prepare_to_add(self, commit: _Commit, rows: DataFrame) -> None:
-        """Take on the new columns of ``rows``. A column reads as null in the folders written without it."""
-        if not commit.number and any(name.endswith(".parquet") for name in Folder(self.spark, self.location).names()):
-            raise ValueError(f"{self.location} holds plain Parquet, whose rows a new table there would leave out")
-        schema = StructType.fromJson(commit.schema) if commit.schema else StructType()
-        for field in rows.schema:
-            if field.name not in schema.names:
-                schema.add(field)
-            elif field.simpleString() != schema[field.name].simpleString():
-                raise ValueError(f"{self.location} has {schema[field.name].simpleString()}, not {field.simpleString()}")
-        commit.schema = schema.jsonValue()
-
-    def _write(self, rows: DataFrame, layout: _Commit | None = None) -> str:
-        folder = f"data-{uuid.uuid4().hex}"
-        if layout and layout.n_buckets:
-            write_bucketed(rows, f"{self.location}/{folder}", layout.key, layout.n_buckets)
-        else:
-            rows.write.parquet(f"{self.location}/{folder}", partitionBy=(layout and layout.partition_by) or None)
-        return folder
-
-    def _rewrite(self, commit: _Commit, rows: DataFrame, progress: Progress | None = None) -> Table:
-        commit.folders = [self._write(rows, layout=commit)]
-        self._publish(commit, progress)
-        return self
+        def untouched(stored: DataFrame) -> DataFrame:
+            return stored.join(rows.select(*partition_by).distinct(), list(partition_by), "left_anti")
 
-    def _publish(self, commit: _Commit, progress: Progress | None) -> None:
-        commit.number += 1
-        if progress:
-            commit.positions[progress.writer] = progress.position
-        self._commits.create_text(f"{commit.number}.json", json.dumps(dataclasses.asdict(commit)))
+        return self._update(rows, partition_by, len(partition_by), progress, untouched, **notes)
 
-    def _scan(self, commit: _Commit, folders: Sequence[str], n_buckets: int = 0) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(_REMOVED, BooleanType())
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        if n_buckets:
-            return read_bucketed(self.spark, paths[0], schema, commit.key, n_buckets)
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
+    def history(self) -> list[str]:
+        """The folders of replaced rows and unfinished writes, oldest first, which a retention policy may remove."""
+        names = [name for name in self._parent.names(self._history) if name != "pending"]
+        return [f"{self._parent.location}/{self._history}/{name}" for name in names]
+
+    def _is_own(self, name: str) -> bool:
+        endings = ".parquet" if self.file_format == "parquet" else (".json", ".jsonl")
+        return name.startswith(("_", ".", "part-")) or name.endswith(endings) or "=" in name
+
+    def _advanced(self, progress: Progress | None) -> dict[str, Any] | None:
+        """The notes with ``progress`` entered, or ``None`` if the table has already taken that write."""
+        self._finish()
+        notes = self.notes()
+        if progress:
+            if notes.setdefault("positions", {}).get(progress.writer, float("-inf")) >= progress.position:
+                return None
+            notes["positions"][progress.writer] = progress.position
+        return notes
+
+    def _update(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        depth: int,
+        progress: Progress | None,
+        kept: Callable[[DataFrame], DataFrame],
+        **more_notes: Any,
+    ) -> Self:
+        """Move in what ``rows`` give ``depth`` levels down. A table in another layout is rewritten, with ``kept``."""
+        if (notes := self._advanced(progress)) is None:
+            return self
+        notes |= more_notes
+        if notes.get("partition_by") == list(partition_by) and _schema(notes) == rows.schema.toNullable():
+            self._write("part", rows, {**notes, "depth": depth})
+            return self
+        merged = rows.unionByName(kept(self.read())) if self.exists() else rows
+        return self.replace(merged, **notes | {"partition_by": partition_by})
+
+    def _write(self, kind: str, rows: DataFrame, notes: dict[str, Any], emptied: Sequence[str] = ()) -> None:
+        draft = self._new_folder()
+        staged = f"{draft}/{kind}"
+        self._finish()
+        location = f"{self._parent.location}/{staged}"
+        rows.write.save(location, self.file_format, partitionBy=notes["partition_by"] or None)
+        if kind == "whole" and not self._entries(staged, 1):
+            # Without rows there are no partitions, but a reader still needs one file to find the columns.
+            rows.limit(0).write.save(location, self.file_format, "append")
+            notes = {**notes, "partition_by": []}
+        for partition in emptied:
+            self._parent.create_folder(f"{staged}/{partition}")
+        self._parent.create_text(f"{staged}/{_NOTES}", json.dumps({**notes, "schema": rows.schema.toNullable().json()}))
+        self._publish(draft)
+
+    def _new_folder(self) -> str:
+        return f"{self._history}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+
+    def _publish(self, draft: str) -> None:
+        self._parent.move(draft, self._pending)
+        self._finish()
+
+    def _finish(self) -> None:
+        """Move the pending write into place. Stopped at any point, this can be run again."""
+        if not self._parent.exists(self._pending):
+            return
+        whole, part = f"{self._pending}/whole", f"{self._pending}/part"
+        moves = [(whole, self._name)] if self._parent.exists(whole) else []
+        if self._parent.exists(f"{part}/{_NOTES}"):
+            entries = [*self._entries(part, self.notes()["depth"]), _NOTES]
+            moves = [(f"{part}/{entry}", f"{self._name}/{entry}") for entry in entries]
+        for staged, target in moves:
+            if self._parent.exists(target):
+                self._parent.move(target, f"{self._pending}/replaced/{target}")
+            self._parent.move(staged, target)
+        self._parent.move(self._pending, self._new_folder())
+
+    def _entries(self, folder: str, depth: int) -> list[str]:
+        """The paths of the data files and partitions that lie exactly ``depth`` levels below ``folder``."""
+        names = [name for name in self._parent.names(folder) if name[0] not in "_."]
+        if depth == 1:
+            return names
+        return [f"{name}/{below}" for name in names for below in self._entries(f"{folder}/{name}", depth - 1)]
+
+    def _scan(self, notes: dict[str, Any]) -> DataFrame:
+        """The folder, or after a stop, what the folder will be once the pending write has moved in."""
+        whole, part = f"{self._pending}/whole", f"{self._pending}/part"
+        if self._parent.exists(whole):
+            return self._load(notes, whole, self._entries(whole, 1))
+        if not self._parent.exists(f"{part}/{_NOTES}"):
+            return self._load(notes, self._name, [""])
+        waiting = self._entries(part, notes["depth"])
+        placed = sorted(set(self._entries(self._name, notes["depth"])) - set(waiting))
+        return self._load(notes, self._name, placed).union(self._load(notes, part, waiting))
+
+    def _load(self, notes: dict[str, Any], folder: str, entries: Sequence[str]) -> DataFrame:
+        schema, base = _schema(notes), f"{self._parent.location}/{folder}"
+        if not entries:
+            return small_frame(self.spark, [], schema)
+        rows = self.spark.read.load([f"{base}/{entry}" for entry in entries], self.file_format, schema, basePath=base)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+
+class KeyedTable(Table):
+    """A table partitioned by a hash of its non-null ``key``, so that a batch reads and rewrites only its buckets.
+
+    Whenever the buckets outgrow ``MAX_BUCKET_BYTES``, the table is rewritten with at least twice as many.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, key: Sequence[str]):
+        super().__init__(spark, location)
+        self.key = list(key)
+
+    def reset(self, rows: DataFrame, n_buckets: int = DEFAULT_BUCKETS, **notes: Any) -> Self:
+        """Make ``rows`` the whole table, in ``n_buckets``."""
+        dealt = rows.withColumn(_BUCKET, self._bucket(n_buckets)).repartitionById(n_buckets, _BUCKET)
+        return self.replace(dealt, **notes | {"partition_by": [_BUCKET], "n_buckets": n_buckets})
+
+    def lookup(self, keys: DataFrame, or_empty: StructType | str) -> DataFrame:
+        """The stored rows for the materialized ``keys``, on behalf of the table's writer."""
+        notes = self._advanced(None)
+        _, stored, side = self._touched(notes, keys, or_empty)
+        return stored.join(side, self.key, "left_semi").select(*stored.columns).drop(_BUCKET)
+
+    def upsert(self, rows: DataFrame, remove_if: Column | None = None, progress: Progress | None = None) -> Self:
+        """Let ``rows`` replace the stored rows with their keys. One that meets ``remove_if`` only removes."""
+        if (notes := self._advanced(progress)) is None:
+            return self
+        rows = materialize(rows)
+        buckets, stored, side = self._touched(notes, rows, rows.schema)
+        kept = stored.join(side, self.key, "left_anti")
+        added = rows if remove_if is None else rows.where(~remove_if.eqNullSafe(True))
+        if buckets is None:
+            n_bytes = self._parent.n_bytes(self._name) if self.exists() else 0
+            notes["n_buckets"] = max(notes.get("n_buckets", DEFAULT_BUCKETS), 2 * n_bytes // MAX_BUCKET_BYTES)
+            return self.reset(added.unionByName(kept), **notes)
+        if buckets or progress:
+            added = added.withColumn(_BUCKET, self._bucket(notes["n_buckets"]))
+            # Stored rows are already in their buckets. They are dealt out again only to gather scattered files.
+            if len(stored.inputFiles()) > MAX_FILES_PER_BUCKET * len(buckets):
+                merged = added.unionByName(kept).hint("rebalance", _BUCKET)
+            else:
+                merged = added.hint("rebalance", _BUCKET).unionByName(kept)
+            sampled = [self._parent.n_bytes(f"{self._name}/{b}") for b in buckets[:3] if self._holds(b)]
+            notes["overfull"] = min(sampled, default=0) > MAX_BUCKET_BYTES
+            self._write("part", merged, {**notes, "depth": 1}, emptied=buckets)
+        return self
 
-    def _upserts(self, commit: _Commit) -> DataFrame:
-        scans = [self._scan(commit, [folder]) for folder in commit.folders[1:]]
-        return reduce(DataFrame.union, [rows.selectExpr("*", f"{n} as _upsert_no") for n, rows in enumerate(scans)])
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets)).cast("int")
 
+    def _holds(self, bucket: str) -> bool:
+        return self._parent.exists(f"{self._name}/{bucket}")
 
-def _newest(upserts: DataFrame, commit: _Commit) -> DataFrame:
-    """For each key, the rows of the last upsert that has it."""
-    if len(commit.folders) > 2:
-        last = F.max("_upsert_no").over(Window.partitionBy(*commit.key))
-        upserts = upserts.withColumn("_last", last).where("_upsert_no = _last")
-    return upserts.drop("_upsert_no", "_last")
+    def _touched(
+        self, notes: dict[str, Any], keys: DataFrame, or_empty: StructType | str
+    ) -> tuple[list[str] | None, DataFrame, DataFrame]:
+        """The buckets of ``keys``, their stored rows, and the measured keys. No buckets: the table needs new ones."""
+        keys = keys.select(*self.key)
+        if notes.get("partition_by") != [_BUCKET] or notes.pop("overfull", False):
+            return None, self.read(or_empty), skew.join_side(keys) if self.exists() else keys
+        numbers, n_bytes = keys.agg(F.collect_set(self._bucket(notes["n_buckets"])), skew.json_bytes()).first()
+        buckets = [f"{_BUCKET}={number}" for number in numbers]
+        return buckets, self._load(notes, self._name, list(filter(self._holds, buckets))), skew.join_side(keys, n_bytes)
 
 
-def read_rows(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read a ``Table``, or plain Parquet with the given schema if another tool wrote the location."""
-    table = Table(spark, location)
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(location)
+def _schema(notes: dict[str, Any]) -> StructType:
+    return StructType.fromJson(json.loads(notes["schema"]))

@@ -1,109 +1,74 @@
 """Keep the document collection, and the resolution rates drawn from it, current from a stream.
 
-Input can arrive in any order, so each stored member remembers the delivery that set it, and a
-member only gives way to a later delivery's. Beside ``_id`` and ``doc`` the collection then has:
-
-* ``stamps``: for each member, the position of that delivery;
-* ``n_deliveries`` and ``last_delivery``: the key's number of documents and greatest position.
-
-The collection is the only state, and each batch writes only the keys it touches.
+Input can arrive in any order, so each stored member has the stamp of the document that set it, whether a
+stream or a batch load brought that, and gives way only to a later one. The collection is the only state, and
+each batch reads and rewrites only the buckets of its keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicdesk import schemas
 from civicdesk.operators import intake
 from civicdesk.operators.summaries import LOCATION_KEY, add_resolution_rate, summary_changes, summed_counts
-from civicdesk.operators.upsert import assembled_doc, member_writes, with_members
+from civicdesk.operators.upsert import canonical_doc, patched_documents, with_stored_versions
+from civicdesk.sources.documents import open_collection
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Progress, Table
 from civicdesk.streaming.batches import for_each_batch
 
 
-def _stored_versions(collection: Table, documents: DataFrame) -> DataFrame:
-    return with_members(collection.read(or_empty=schemas.COLLECTION, keys=documents.select("_id")))
-
-
-def patch_documents(stored: DataFrame, documents: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The collection's rows for the keys of ``documents``. Stored members without a stamp give way to any delivery."""
-    stamped = documents.select("_id", "members", F.struct(*order).alias("stamp"), F.lit(1).alias("n_deliveries"))
-    if "stamps" in stored.columns:
-        kept = member_writes(stored, ["stamps", "last_delivery", "n_deliveries"]).selectExpr(
-            "_id", "name", "value", "if(name is null, last_delivery, stamps[name]) as stamp", "n_deliveries"
-        )
-    else:
-        kept = member_writes(stored, [])
-    return (
-        member_writes(stamped, ["stamp", "n_deliveries"])
-        .unionByName(kept, allowMissingColumns=True)
-        .groupBy("_id", "name")
-        .agg(F.expr("max(struct(stamp, value)) as last"), F.expr("sum(n_deliveries) as n_deliveries"))
-        .select("_id", "name", "last.*", "n_deliveries")
-        .groupBy("_id")
-        .agg(
-            assembled_doc().alias("doc"),
-            F.expr("map_from_entries(collect_list(struct(name, stamp)) filter (where name is not null)) as stamps"),
-            F.expr("max(n_deliveries) filter (where name is null) as n_deliveries"),
-            F.expr("max(stamp) as last_delivery"),
-        )
-    )
+def _update_rates(summary: Table, before: DataFrame, after: DataFrame, progress: Progress) -> None:
+    changes = summary_changes(before, after)
+    stored = summary.read(or_empty=changes.schema).select(*changes.columns)
+    summed = stored.union(changes).groupBy(*LOCATION_KEY).agg(*summed_counts())
+    summary.replace(add_resolution_rate(summed.where("nombre_demandes > 0")), progress=progress)
+
+
+def _patch(documents: DataFrame, location: str, progress: Progress, summary: Table | None = None) -> None:
+    collection = open_collection(documents.sparkSession, location)
+    versions = with_stored_versions(documents, collection.lookup(documents, schemas.TRACKED_COLLECTION))
+    patched = patched_documents(versions, overwrite=False)
+    if summary:
+        patched = materialize(patched)
+        # The summary goes first: a repeated batch must still find the old documents to take back.
+        _update_rates(summary, versions.where("feed_id is null").select("_id", canonical_doc()), patched, progress)
+    collection.upsert(patched.where("changed").drop("changed"), progress=progress)
 
 
 def stream_load_files(
-    uploads: DataFrame, collection: Table, quarantine: Table, checkpoint: str, every: str | None = None
+    uploads: DataFrame, collection: str, quarantine: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Load files into the collection as they land; refused files are added to ``quarantine``."""
+    """Load files into the collection as they land; refused files are added to the table ``quarantine``."""
 
     def load(batch: DataFrame, progress: Progress) -> None:
         parsed = materialize(intake.read_json_array(batch))
-        quarantine.append(intake.rejected_files(parsed), progress)
-        documents = intake.documents_of(parsed)
-        patched = patch_documents(_stored_versions(collection, documents), documents, intake.UPLOAD_ORDER)
-        collection.upsert(patched, ["_id"], progress=progress)
+        Table(batch.sparkSession, quarantine).append(intake.rejected_files(parsed), progress)
+        _patch(intake.documents_of(parsed), collection, progress)
 
     return for_each_batch(uploads, load, checkpoint, every)
 
 
-def _update_rates(summary: Table, before: DataFrame, after: DataFrame, progress: Progress) -> None:
-    changes = materialize(summary_changes(before, after))
-    stored = summary.read(or_empty=changes.schema).select(*changes.columns)
-    touched = stored.join(changes, list(LOCATION_KEY), "left_semi")
-    updated = add_resolution_rate(touched.union(changes).groupBy(*LOCATION_KEY).agg(*summed_counts()))
-    summary.upsert(updated, LOCATION_KEY, remove_if=F.col("nombre_demandes") == 0, progress=progress)
-
-
 def stream_upsert_feed(
     feed: DataFrame,
-    collection: Table,
-    quarantine: Table,
+    collection: str,
+    quarantine: str,
     checkpoint: str,
     every: str | None = None,
-    summary: Table | None = None,
+    summary: str | None = None,
 ) -> StreamingQuery:
     """Patch the collection from a feed of documents; rows that aren't JSON objects are added to ``quarantine``.
 
-    If given, ``summary`` is kept as the service-and-commune summary of the collection. It must
+    If given, the table ``summary`` is kept as the service-and-commune summary of the collection. It must
     start out matching it: both empty, or both published by a daily run.
     """
 
     def upsert(batch: DataFrame, progress: Progress) -> None:
         keyed = materialize(intake.key_deliveries(batch))
-        quarantine.append(keyed.where("_id is null").select(*batch.columns), progress)
-        documents = keyed.where("_id is not null")
-        stored = _stored_versions(collection, documents)
-        if summary is None:
-            patched = patch_documents(stored, documents, intake.FEED_ORDER)
-        else:
-            stored = materialize(stored)
-            patched = materialize(patch_documents(stored, documents, intake.FEED_ORDER))
-            # The summary goes first: a repeated batch must still find the old documents to take back.
-            _update_rates(summary, stored, patched, progress)
-        collection.upsert(patched, ["_id"], progress=progress)
+        Table(batch.sparkSession, quarantine).append(keyed.where("_id is null").select(*batch.columns), progress)
+        documents = keyed.where("_id is not null").select("_id", "members", *intake.FEED_ORDER)
+        _patch(documents, collection, progress, Table(batch.sparkSession, summary) if summary else None)
 
     return for_each_batch(feed, upsert, checkpoint, every)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk import schemas
-from civicdesk.sources.uploads import watch_upload_folder
+from civicdesk.sources.uploads import ANY_FILE_AGE, watch_upload_folder
 from civicdesk.sources.warehouse import ParquetWarehouse
 from civicdesk.streaming import collection, monitors, raw_zone
 from civicdesk.streaming.batches import RunningJob
@@ -23,28 +23,29 @@ def start_on_folder(
     """
 
     def landed(schema: str) -> DataFrame:
-        return spark.readStream.schema(schema).options(**options).parquet(landing)
+        return spark.readStream.schema(schema).options(**ANY_FILE_AGE | options).parquet(landing)
 
-    table, warehouse = ParquetWarehouse(spark, root).table, ParquetWarehouse(spark, f"{root}/warehouse")
-    documents, quarantine = table("collection"), table(f"quarantine/{job}")
+    warehouse = ParquetWarehouse(spark, f"{root}/warehouse")
+    documents, quarantine = f"{root}/collection", f"{root}/quarantine/{job}"
     run = {"checkpoint": f"{root}/checkpoints/{job}", "every": every}
     match job:
         case "load":
             uploads = watch_upload_folder(spark, landing, **options)
             return collection.stream_load_files(uploads, documents, quarantine, **run)
         case "upsert" | "rates":
-            run["summary"] = warehouse.table(schemas.LOCATION_SUMMARY_TABLE) if job == "rates" else None
+            run["summary"] = warehouse.table(schemas.LOCATION_SUMMARY_TABLE).location if job == "rates" else None
             return collection.stream_upsert_feed(landed(schemas.REQUEST_FEED), documents, quarantine, **run)
         case "ingest":
-            folders = f"{root}/live_raw", quarantine.location
+            folders = f"{root}/live_raw", quarantine
             return raw_zone.stream_ingest_raw_zone(landed(schemas.REQUEST_FEED), *folders, **run)
         case "process":
             return raw_zone.stream_process_raw_zone(landed(schemas.RAW_REQUESTS), warehouse, **run)
         case "dedup":
-            return monitors.stream_dedup_deliveries(landed(schemas.REQUEST_FEED), table("distinct_documents"), **run)
+            return monitors.stream_dedup_deliveries(landed(schemas.REQUEST_FEED), f"{root}/distinct_documents", **run)
         case "surges":
-            return monitors.stream_surge_alerts(landed(schemas.RAW_REQUESTS), table("surge_alerts"), **run)
+            tables = f"{root}/surge_alerts", f"{root}/surge_sightings"
+            return monitors.stream_surge_alerts(landed(schemas.RAW_REQUESTS), *tables, **run)
         case "overdue":
-            tables = table("overdue_requests"), table("tracked_requests")
+            tables = f"{root}/overdue_requests", f"{root}/tracked_requests"
             return monitors.stream_overdue_requests(landed(schemas.REQUEST_FEED), *tables, **run)
     raise ValueError(f"job must be one of {STREAM_JOBS}, not {job!r}")

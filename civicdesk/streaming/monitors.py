@@ -1,8 +1,7 @@
 """Watch the streams for redeliveries, surges and overdue requests.
 
-Each is a streaming aggregate whose changed rows are upserted into a table. None has a watermark,
-because a row must count however late it comes. The rows hold totals, not increments, so writing a
-repeated batch again does no harm.
+Each keeps a table of totals and upserts those that a batch changes, so writing a repeated batch again
+does no harm. None has a watermark, because a row must count however late it comes.
 """
 
 from __future__ import annotations
@@ -18,17 +17,18 @@ from civicdesk.functions.json_text import canonical_object
 from civicdesk.functions.status import is_closed
 from civicdesk.operators.clean import clean_requests, require_fields
 from civicdesk.operators.intake import FEED_ORDER
-from civicdesk.operators.skew import evaluate_once
+from civicdesk.operators.skew import evaluate_once, join_side
 from civicdesk.sources.scratch import materialize
-from civicdesk.sources.tables import Progress, Table
+from civicdesk.sources.tables import KeyedTable, Progress, Table
 from civicdesk.streaming.batches import for_each_batch
 
 _CLOCK = "latest_delivery"
 
+# A surge window is four slots of six hours. Sightings are stored by periods of twelve weeks.
+_SLOT_SECONDS, _SLOTS_PER_WINDOW, _SLOTS_PER_PERIOD = 6 * 3600, 4, 336
 
-def stream_dedup_deliveries(
-    feed: DataFrame, documents: Table, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+
+def stream_dedup_deliveries(feed: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per distinct JSON value in the feed: its first delivery, its last time and its number of deliveries.
 
     The state holds a SHA-256 ``fingerprint`` of each document's canonical text, never the document.
@@ -45,53 +45,70 @@ def stream_dedup_deliveries(
         )
         .selectExpr("fingerprint", "first.feed_id", "first.sent_at as first_sent_at", "last_sent_at", "n_deliveries")
     )
-    return for_each_batch(
-        deliveries, lambda rows, _: documents.upsert(rows, ["fingerprint"]), checkpoint, every, "update"
-    )
+    documents = KeyedTable(feed.sparkSession, table, ["fingerprint"])
+    return for_each_batch(deliveries, lambda rows, _: documents.upsert(rows), checkpoint, every, "update")
+
+
+def _in_windows(sightings: DataFrame) -> DataFrame:
+    """Each sighting once for every window, named by its first slot, that it falls in."""
+    return sightings.withColumn("first_slot", F.explode(F.sequence(F.col("slot") - _SLOTS_PER_WINDOW + 1, "slot")))
 
 
 def stream_surge_alerts(
-    raw: DataFrame, alerts: Table, checkpoint: str, every: str | None = None, min_requests: int = 5
+    raw: DataFrame, alerts: str, sightings: str, checkpoint: str, every: str | None = None, min_requests: int = 5
 ) -> StreamingQuery:
     """Keep one alert per district, service and 24-hour window with ``min_requests`` distinct ids or more.
 
-    A window starts every six hours, so that a surge around midnight is not cut in two.
+    A window starts every six hours, so that a surge around midnight is not cut in two. The table ``sightings``
+    has a row per problem, id and slot. A batch recounts only its own windows, from the periods that they lie in.
     """
-    key = [*PROBLEM, "window_start"]
-    surges = (
-        require_fields(clean_requests(raw), ["commune", "quartier"])
-        .select(*PROBLEM, "id", F.window("date_demande", "24 hours", "6 hours")["start"].alias("window_start"))
-        .dropDuplicates()
-        .groupBy(*key)
-        .agg(F.count("*").alias("n_requests"))
-        .where(F.col("n_requests") >= min_requests)
-    )
-    return for_each_batch(surges, lambda rows, _: alerts.upsert(rows, key), checkpoint, every, "update")
+    window = [*PROBLEM, "first_slot"]
+
+    def recount(batch: DataFrame, progress: Progress) -> None:
+        requests = require_fields(clean_requests(batch), ["commune", "quartier"])
+        slot = F.floor(F.unix_seconds("date_demande") / _SLOT_SECONDS)
+        new = requests.select(*PROBLEM, "id", slot.alias("slot"), F.floor(slot / _SLOTS_PER_PERIOD).alias("period"))
+        new = materialize(new.distinct())
+        seen = Table(batch.sparkSession, sightings).append(new.hint("rebalance", "period"), progress, ["period"]).read()
+        reach = [F.floor((F.col("slot") + side * (_SLOTS_PER_WINDOW - 1)) / _SLOTS_PER_PERIOD) for side in (-1, 1)]
+        periods = new.agg(F.array_union(*map(F.collect_set, reach))).first()[0]
+        touched = join_side(materialize(_in_windows(new).select(*window).distinct()))
+        surges = (
+            _in_windows(seen.where(F.col("period").isin(periods)))
+            .join(touched, window, "left_semi")
+            .groupBy(*PROBLEM, F.timestamp_seconds(F.col("first_slot") * _SLOT_SECONDS).alias("window_start"))
+            .agg(F.count_distinct("id").alias("n_requests"))
+            .where(F.col("n_requests") >= min_requests)
+        )
+        KeyedTable(batch.sparkSession, alerts, [*PROBLEM, "window_start"]).upsert(surges)
 
+    return for_each_batch(raw, recount, checkpoint, every)
 
-def _update_overdue(changed: DataFrame, requests: Table, overdue: Table) -> None:
+
+def _update_overdue(changed: DataFrame, requests: KeyedTable, overdue: KeyedTable) -> None:
     """Judge the requests that a batch changed, and those that fell due in silence as the feed's time moved on.
 
-    That time, in microseconds, is committed with the flags.
+    That time, in microseconds, is published with the flags.
     """
     changed = materialize(changed)
     was = overdue.position(_CLOCK)
     now = changed.agg(F.greatest(F.max(F.unix_micros("last_sent_at")), F.lit(was))).first()[0]
     judged = changed
     if was is not None and now > was:
-        not_yet_due = requests.read().where(F.col("due_at") >= F.timestamp_micros(F.lit(was)))
-        judged = changed.unionByName(not_yet_due.join(changed, "request_key", "left_anti"))
+        # A plain range on a stored column: Parquet's statistics skip the rest, and nothing else is shuffled.
+        since, until = F.timestamp_micros(F.lit(was)), F.timestamp_micros(F.lit(now))
+        falling_due = requests.read().where(F.col("due_at").between(since, until))
+        judged = changed.unionByName(falling_due.join(changed.hint("merge"), "request_key", "left_anti"))
     overdue.upsert(
         judged.where(F.isnotnull("request_key") & (F.unix_micros("due_at") < now)).drop("last_sent_at"),
-        ["request_key"],
         remove_if=F.expr("closed_at <= due_at"),
         progress=None if now == was else Progress(_CLOCK, now),
     )
-    requests.upsert(changed, ["request_key"])
+    requests.upsert(changed.where("request_key is not null"))
 
 
 def stream_overdue_requests(
-    feed: DataFrame, overdue: Table, requests: Table, checkpoint: str, every: str | None = None, due_hours: int = 720
+    feed: DataFrame, overdue: str, requests: str, checkpoint: str, every: str | None = None, due_hours: int = 720
 ) -> StreamingQuery:
     """Keep ``overdue`` as the requests not closed within ``due_hours`` of their first report.
 
@@ -111,6 +128,5 @@ def stream_overdue_requests(
         .withColumns({"due_at": due_at, "last_statut": F.col("last.statut"), "last_sent_at": F.col("last.sent_at")})
         .select("request_key", "opened_at", "due_at", "closed_at", "last_statut", "last_sent_at")
     )
-    return for_each_batch(
-        tracked, lambda rows, _: _update_overdue(rows, requests, overdue), checkpoint, every, "update"
-    )
+    tables = [KeyedTable(feed.sparkSession, location, ["request_key"]) for location in (requests, overdue)]
+    return for_each_batch(tracked, lambda rows, _: _update_overdue(rows, *tables), checkpoint, every, "update")

@@ -51,10 +51,11 @@ def stored_collection(data_dir):
     return {row["_id"]: without_id(parse(row["doc"]) or {}) for row in input_rows(data_dir, "stored_docs")}
 
 
-def load(data_dir, collection):
+def load(data_dir, collection, wanted=lambda file: True):
     """Apply a folder's uploads member by member: the resulting collection, each file's counts, and all changes."""
     state, files, changes = dict(collection), [], []
-    for file in sorted(input_rows(data_dir, "upload_files"), key=lambda row: (row["received_at"], row["file_id"])):
+    uploads = filter(wanted, input_rows(data_dir, "upload_files"))
+    for file in sorted(uploads, key=lambda row: (row["received_at"], row["file_id"])):
         elements = parse(file["content"], list)
         accepted = elements is not None and all(isinstance(element, dict) for element in elements)
         outcomes = Counter()

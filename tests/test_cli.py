@@ -30,14 +30,19 @@ def uploads(tmp_path):
     return tmp_path / "in"
 
 
-def test_daily_run_then_reports(run, uploads, tmp_path):
+def test_daily_run_then_reports(spark, run, uploads, tmp_path):
     stages = json.loads(run("daily", uploads, tmp_path, "--retries", 0))
     assert (stages["files_rejected"], stages["demandes_cleaned"]) == (1, 6)
     warehouse = tmp_path / "warehouse"
     assert "|2024 |12  |eau" in run("report", "monthly_trend", warehouse, "--year", 2024)
     assert "|6  |" in run("sql", warehouse, "select count(*) as n from demandes_cleaned")
     assert "n_by_location" in run("reconcile", warehouse)
-    assert len(json.loads(run("compact", tmp_path / "collection"))["unused_folders"]) == 1
+    run("backfill", uploads, tmp_path / "history")
+    assert spark.read.parquet(f"{tmp_path}/history").count() == 3
+    assert json.loads(run("withdraw", uploads, tmp_path, "good.json")) == {"removed": 9}
+    assert len(json.loads(run("history", tmp_path / "collection"))["history"]) == 2
+    (tmp_path / "store").mkdir()
+    assert json.loads(run("store", uploads, "json", "--option", f"path={tmp_path}/store")) == {"inserted": 9}
 
 
 def test_failure_is_the_exit_status(spark, uploads, tmp_path):

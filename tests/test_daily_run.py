@@ -6,10 +6,13 @@ import pytest
 
 from civicdesk.jobs import daily
 from civicdesk.jobs.load import load_documents
+from civicdesk.jobs.withdraw import withdraw_uploads
 from civicdesk.operators.checks import DataCheckError, check_output
 from civicdesk.plans import publishing, steps
-from civicdesk.schemas import CLEANED_TABLE, LOCATION_SUMMARY_TABLE, MONTHLY_SUMMARY_TABLE, UPLOAD_FILES
+from civicdesk.schemas import CLEANED_TABLE, COLLECTION, LOCATION_SUMMARY_TABLE, MONTHLY_SUMMARY_TABLE, UPLOAD_FILES
+from civicdesk.sources.jdbc import JdbcWarehouse, embedded_database
 from civicdesk.sources.raw_zone import read_raw
+from civicdesk.sources.warehouse import read_all
 from tests import by_hand
 from tests.support import assert_same_rows, input_rows, records, tuples, utc
 
@@ -173,7 +176,14 @@ def test_a_raw_zone_without_data_files_fails_its_check(spark, tmp_path):
 
 def test_loading_steps_on_their_own(spark, awkward_dir):
     alone, merged = by_hand.load(awkward_dir, {}), _collection(awkward_dir)
-    assert steps.read_json_array(spark, awkward_dir).count() == sum(file[2] for file in alone.files)
+    accepted = {file_id for file_id, is_accepted, *_ in alone.files if is_accepted}
+    listed = [
+        (file["file_id"], pos, by_hand.keyed(document)[0], len(document))
+        for file in input_rows(awkward_dir, "upload_files")
+        if file["file_id"] in accepted
+        for pos, document in enumerate(json.loads(file["content"]))
+    ]
+    assert_same_rows(steps.read_json_array(spark, awkward_dir), listed)
     for step, collection in ((steps.collapse_batch, alone.collection), (steps.upsert_documents, merged)):
         assert_same_rows(
             step(spark, awkward_dir), [(key, by_hand.compact(collection[key])) for key in alone.collection]
@@ -190,3 +200,70 @@ def test_ingestion_steps_on_their_own(spark, awkward_dir):
     documents = input_rows(awkward_dir, "request_docs")
     assert records(steps.read_documents(spark, awkward_dir)) == documents
     assert steps.check_output(spark, awkward_dir).first()[:2] == (1, len(documents))
+
+
+def test_a_database_gets_the_same_tables_as_a_folder(spark, targets):
+    uploads = _uploads(spark, [*DOCUMENTS, {"_id": "L", "type": "é" * 40_000 + " ", "city": "", "created": "2025-01-01"}])
+    daily.run_daily(uploads, targets, utc(2025, 11, 2), retries=0)
+    with embedded_database(spark) as url:
+        database = JdbcWarehouse(spark, url)
+        daily.run_daily(uploads, targets._replace(warehouse=database), utc(2025, 11, 2), retries=0)
+        assert_same_rows(read_all(database), read_all(targets.warehouse))
+
+
+def test_repairs_reach_the_tables_but_not_the_collection(spark, targets):
+    more = [
+        {"_id": "M", "type": "eau", "date": "2/3/2025", "localisation": {"lat": 6.5, "lon": 1}, "status": "RÉSOLU "},
+        {"_id": "N", "type": "eau", "created": "2025-03-03", "date": "1/1/2020", "city": "Aval", "state": "En cours"},
+    ]
+    stages = daily.run_daily(_uploads(spark, [*DOCUMENTS, *more]), targets, retries=0, repairs=True)
+    counted = "requests_saved", "requests_given_coordinates", "statuses_repaired", "still_dropped", CLEANED_TABLE
+    assert [stages[name] for name in counted] == [2, 2, 2, 2, 9]
+    repaired = targets.warehouse.read(CLEANED_TABLE).where("date_recovered or status_repaired")
+    assert_same_rows(
+        repaired.select("_id", "date_demande", "latitude", "longitude", "statut", "date_recovered", "status_repaired"),
+        [
+            ("M", utc(2025, 3, 2), 6.5, 1.0, "fermée", True, True),
+            ("N", utc(2025, 3, 3), None, None, "ouverte", False, True),
+            ("X-1", utc(2025, 3, 1), None, None, "ouverte", True, False),
+        ],
+    )
+    assert ("eau", "Aval", 2, 2, 0, 0.0) in tuples(targets.warehouse.read(LOCATION_SUMMARY_TABLE))
+    assert "RÉSOLU " in spark.read.parquet(targets.collection).where("_id = 'M'").first().doc
+
+
+def test_each_month_of_the_history_is_a_run_up_to_its_end(spark, data_dir):
+    def month(file):
+        return file["received_at"].date().replace(day=1)
+
+    def summary(last):
+        loaded = by_hand.load(data_dir, by_hand.stored_collection(data_dir), lambda file: month(file) <= last)
+        return [(last, *row) for row in by_hand.location_summary(loaded.collection)]
+
+    expected = [row for last in set(map(month, input_rows(data_dir, "upload_files"))) for row in summary(last)]
+    assert_same_rows(publishing.backfill_resolution_history(spark, data_dir), expected)
+
+
+def test_a_withdrawal_equals_never_having_loaded_the_files(spark, sample_dir):
+    stored = by_hand.stored_collection(sample_dir)
+    before = by_hand.load(sample_dir, stored).collection
+    after = by_hand.load(sample_dir, stored, lambda file: file["received_at"].month != 6).collection
+    june = by_hand.load(sample_dir, {}, lambda file: file["received_at"].month == 6)
+    rows = tuples(publishing.withdraw_uploads(spark, sample_dir))
+    expected = [
+        (key, "kept" if after[key] == doc else "reverted", by_hand.compact(after[key]))
+        for key, doc in before.items()
+        if key in after
+    ]
+    assert_same_rows([row[:3] for row in rows], expected + [(key, "removed", None) for key in before.keys() - after])
+    assert sum(row[3] for row in rows) == sum(file[2] for file in june.files) and len({row[1] for row in rows}) == 3
+
+
+def test_withdrawals_add_up_and_can_be_repeated(spark, targets):
+    sent = [{"type": "eau", "city": "Aval", "created": "2025-01-01"}, {"status": "closed"}, {"city": "Amont"}]
+    files = [(n, "a.json", utc(2025, 1, 1), json.dumps([{"_id": "A", **doc}])) for n, doc in enumerate(sent)]
+    archive, nothing = spark.createDataFrame(files, UPLOAD_FILES), spark.createDataFrame([], COLLECTION)
+    daily.run_daily(archive, targets, retries=0)
+    for file_id, action in ((1, "reverted"), (2, "reverted"), (2, "kept")):
+        assert withdraw_uploads(archive.where(f"file_id = {file_id}"), archive, nothing, targets).first().action == action
+    assert tuples(targets.warehouse.read(LOCATION_SUMMARY_TABLE)) == [("eau", "Aval", 1, 1, 0, 0.0)]

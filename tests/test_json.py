@@ -6,13 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicdesk.analytics.lifecycle import read_deliveries
+from civicdesk.functions import json_text
 from civicdesk.functions.json_fields import parse_object
 from civicdesk.functions.json_text import canonical_object
+from civicdesk.jobs.ingest import ingest_collection
+from civicdesk.jobs.load import load_documents
 from civicdesk.operators.intake import FEED_ORDER, key_deliveries
+from civicdesk.operators.json_shapes import with_array_check, with_object_paths
 from civicdesk.operators.upsert import collapse_batch
-from civicdesk.schemas import REQUEST_FEED
+from civicdesk.schemas import REQUEST_FEED, UPLOAD_FILES
+from civicdesk.streaming.batches import wait_for
+from civicdesk.streaming.folders import start_on_folder
 from tests.awkward import NOT_OBJECTS
-from tests.support import tuples, utc
+from tests.support import assert_same_rows, tuples, utc
 
 NOT_STANDARD = [
     '{"a":NaN}', '{"a":-Infinity}', '{"a":01}', '{"a":1,}', '{"a":"x\ty"}', '{"a":"\\x"}', "\ufeff{}", "{a:1}"
@@ -27,6 +33,7 @@ CANONICAL = {
     '{"n":[1.0,1.50,1e3,-0,-0.0,1.5E-7,100,0.10]}': '{"n":[1,1.5,1000,0,0,0.00000015,100,0.1]}',
     '{"n":123456789012345678901234567890123456789012345.50}': '{"n":123456789012345678901234567890123456789012345.5}',
     '{"n":1e999999999}': '{"n":1e999999999}',
+    '{"n":[10e999,0.1E+1001,-12.50e-2000,-12.5e-1]}': '{"n":[1e1000,1e1000,-125e-2001,-1.25]}',
     '{"\\ud83d\\ude00":1,"\\uffff":2,"z":3}': '{"z":3,"\uffff":2,"😀":1}',
     '{"s":"\\u0008\\u001F\\u007f\\u2028\\ud83d"}': '{"s":"\\b\\u001f\x7f\u2028\\ud83d"}',
     '{"a b":1,"a":2,"a\\"":3,"a\\n":4,"a#":5,"":6}': '{"":6,"a":2,"a\\n":4,"a b":1,"a\\"":3,"a#":5}',
@@ -34,6 +41,10 @@ CANONICAL = {
 }
 
 
+def _nested(depth):
+    return "[" * depth + "]" * depth
+
+
 def _feed(spark, texts):
     return spark.createDataFrame([(n, utc(2025, 1, 1), text) for n, text in enumerate(texts)], REQUEST_FEED)
 
@@ -94,5 +105,44 @@ def test_status_reports_take_only_strings_and_integers(spark):
         '{"_id":12345678901234567890123,"status":"a","status":"b"}': ("12345678901234567890123", "b"),
         '{"event":{"id":"A","id":"B"},"other":{"x":1,"x":2},"status":"a","status":null}': ("B", None),
         '{"_id":"A","status":"open"} trailing': (None, None),
+        f'{{"event":{{"id":{"9" * 1200}}},"status":"open"}}': ("9" * 1200, "open"),
+        f'{{"_id":5,"status":"open","deep":{_nested(1100)}}}': ("5", "open"),
     }
     assert _values(read_deliveries(_feed(spark, cases)), "request_key", "statut") == list(cases.values())
+
+
+def test_no_nesting_is_too_deep(spark):
+    text = f'{{"deep":{_nested(30_000)}}}'
+    assert _values(_feed(spark, [text, text[:-2] + "}"]), canonical_object("doc")) == [(text,), (None,)]
+
+
+def test_batch_and_stream_harmonize_unusual_values_alike(spark, tmp_path):
+    cases = {
+        '{"_id":"A","type":1e3,"city":12345678.5,"district":0.00010}': ("A", "1000", "12345678.5", "0.0001"),
+        '{"_id":"B","type":{"z": 1, "a": [true]},"city":["\\u001f"]}': ("B", '{"a":[true],"z":1}', '["\\u001f"]', None),
+        f'{{"event":{{"deep":{_nested(1100)},"id":"C"}},"type":"eau"}}': ("C", "eau", None, None),
+    }
+    upload = spark.createDataFrame([(1, "a.json", utc(2025, 1, 1), f"[{','.join(cases)}]")], UPLOAD_FILES)
+    load_documents(upload, f"{tmp_path}/collection")
+    ingest_collection(spark, f"{tmp_path}/collection", f"{tmp_path}/raw")
+    _feed(spark, cases).write.parquet(f"{tmp_path}/landing")
+    wait_for(start_on_folder(spark, "ingest", f"{tmp_path}/landing", str(tmp_path)))
+    for zone in ("raw", "live_raw"):
+        rows = spark.read.parquet(f"{tmp_path}/{zone}").select("id", "type", "commune", "quartier")
+        assert_same_rows(rows, list(cases.values()))
+    assert spark.read.parquet(f"{tmp_path}/quarantine/ingest").isEmpty()
+
+
+def test_shapes_agree_with_python_which_sees_no_ordinary_text(spark, monkeypatch):
+    ordinary = ["{}", '{"a":{"b":{"c":7}},"s":"{\\"x\\":1}","n":null,"t":true,"l":[{"z":1}],"e":{}}']
+    objects = [*ordinary, *CANONICAL, *NOT_OBJECTS, *NOT_STANDARD, '{"a":{"b":{"c":{"d":1}}}}', "{} x", "{},1"]
+    texts = _feed(spark, [*objects, *(f"[{{}},{text}]" for text in objects), "[]", "[] []", "[],1", '"[]"'])
+
+    def shapes(rows):
+        return _values(with_array_check(with_object_paths(rows, "doc"), "doc"), F.sort_array("paths"), "parsed")
+
+    assert shapes(texts) == _values(texts, F.sort_array(json_text.object_paths("doc")), json_text.check_array("doc"))
+    for name in ("object_paths", "check_array"):
+        blinded = getattr(json_text, name)(F.lit(""))
+        monkeypatch.setattr(json_text, name, lambda text, blinded=blinded: blinded)
+    assert (None, None) not in shapes(_feed(spark, [*ordinary, "[]", f"[{ordinary[1]},3]"]))

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from civicdesk.functions.json_fields import is_unusual
 from civicdesk.operators.harmonize import harmonize, unpack_documents
 from civicdesk.plans import insights, reporting
 from civicdesk.sources.datasets import read_dataset
@@ -18,10 +20,18 @@ def test_a_report_reads_three_columns_and_pushes_its_filters_to_the_scan(spark,
     assert "TakeOrderedAndProject" in plan and "partial_count" in plan and plan.count("Exchange") == 1
 
 
-def test_harmonizing_parses_each_document_once_without_python_or_a_shuffle(spark, sample_dir):
-    raw = harmonize(unpack_documents(read_dataset(spark, sample_dir, "stored_docs")))
-    plan = physical_plan(raw.where("type is not null and date is not null"))
-    assert plan.count("from_json") == 1 and not re.search("Python|Exchange", plan)
+@pytest.mark.parametrize("report", [reporting.requests_by_month, reporting.monthly_trend])
+def test_a_report_on_one_year_pushes_its_date_range_to_the_scan(spark, sample_dir, settings, report):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    assert "GreaterThanOrEqual(date,2025-), LessThan(date,2025.)" in physical_plan(report(spark, sample_dir))
+
+
+def test_harmonizing_parses_once_without_a_shuffle_and_keeps_ordinary_documents_from_python(spark, sample_dir):
+    stored = read_dataset(spark, sample_dir, "stored_docs")
+    plan = physical_plan(harmonize(unpack_documents(stored)).where("type is not null and date is not null"))
+    assert plan.count("from_json") == 1 and "Exchange" not in plan
+    assert re.findall(r"Python \[\w+\((CASE WHEN)?", plan) == ["CASE WHEN"]
+    assert stored.where(is_unusual(F.col("doc"))).count() < 0.1 * stored.count()
 
 
 def test_a_sample_is_cut_before_it_is_shuffled(spark, sample_dir):

@@ -1,6 +1,6 @@
 """Publishing to Parquet and to a database, in full, as declared, clustered and batch by batch."""
 
-import uuid
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,14 +12,16 @@ from civicdesk.jobs.ingest import ingest_source
 from civicdesk.operators.checks import reconcile_tables
 from civicdesk.operators.constraints import conform_summary
 from civicdesk.operators.harmonize import FIELD_MAPPING, Candidate, harmonize
+from civicdesk.plans import publishing
 from civicdesk.plans.inputs import read_clean
 from civicdesk.schemas import CLEANED_TABLE, LOCATION_SUMMARY_TABLE, MONTHLY_SUMMARY_TABLE
 from civicdesk.sources.datasets import dataset_path
-from civicdesk.sources.jdbc import JdbcWarehouse
-from civicdesk.sources.raw_zone import read_raw
+from civicdesk.sources.declared import DeclaredWarehouse
+from civicdesk.sources.jdbc import JdbcWarehouse, embedded_database
+from civicdesk.sources.raw_zone import read_raw, write_raw
 from civicdesk.sources.tables import Table
 from civicdesk.sources.warehouse import ParquetWarehouse
-from tests.support import assert_same_rows, clean_frame, raw_frame, run_sql, tuples, utc
+from tests.support import assert_same_rows, clean_frame, raw_frame, records, run_sql, tuples, utc
 
 
 @pytest.fixture
@@ -30,8 +32,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def database(spark):
     """A database inside the test's own process; no server is involved."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return JdbcWarehouse(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true")
+    with embedded_database(spark) as url:
+        yield JdbcWarehouse(spark, url)
 
 
 @pytest.mark.parametrize("target", ["warehouse", "database"])
@@ -133,30 +135,70 @@ def test_batches_merge_in_any_order_and_twice(spark, warehouse):
     new = [{"id": "A", "date": "2025-01-01 00:00:00", "date_ingestion": utc(2025, 6, 1)}]
     table = warehouse.table(CLEANED_TABLE)
     for batch in (new, old, old):
-        incremental.merge_requests(clean_frame(spark, batch), table)
+        incremental.merge_requests(clean_frame(spark, batch), table.location)
     assert_same_rows(table.read().select("id", "annee", "mois"), [("A", 2025, 1), ("B", 2025, 3)])
 
 
-def test_a_refresh_writes_only_touched_months_and_counts_nothing_twice(spark, warehouse):
-    first = [{"date": "2024-01-05 00:00:00"}, {"date": "2024-01-06 00:00:00", "type": "voirie"}, {}]
-    everything = raw_frame(spark, [*first, {"date": "2024-01-07 00:00:00", "date_ingestion": utc(2025, 9, 1)}])
-    table = warehouse.table(MONTHLY_SUMMARY_TABLE)
-    incremental.refresh_monthly_summary(raw_frame(spark, first), table)
-    files = {file: file.read_bytes() for file in Path(table.location).rglob("*.parquet")}
+@pytest.fixture
+def refresh(spark, warehouse, tmp_path):
+    """Add rows to a raw zone, if any are given, and refresh the monthly summary."""
+
+    def run(*rows):
+        if rows:
+            raw_frame(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/raw zone", mode="append")
+        return incremental.refresh_monthly_summary(spark, f"{tmp_path}/raw zone", warehouse.table(MONTHLY_SUMMARY_TABLE))
+
+    return run
+
+
+def test_a_refresh_counts_a_run_in_two_parts_once_and_writes_only_touched_months(warehouse, refresh):
+    refresh({"date": "2024-01-05 00:00:00"}, {"date": "2024-01-06 00:00:00", "type": "voirie"}, {})
+    folder = Path(warehouse.location, MONTHLY_SUMMARY_TABLE)
+    files = set(folder.rglob("*.parquet"))
 
     expected = [(2024, 1, "eau", 2, 1, True), (2024, 1, "voirie", 1, 0, True), (2025, 3, "eau", 1, 0, False)]
-    assert_same_rows(incremental.refresh_monthly_summary(everything, table), expected)
-    assert_same_rows(incremental.refresh_monthly_summary(everything, table), [(*row[:4], 0, False) for row in expected])
-    assert all(file.read_bytes() == content for file, content in files.items())
-    added = [str(file) for file in Path(table.location).rglob("*.parquet") if file not in files]
-    assert set(tuples(spark.read.parquet(*added).select("annee", "mois"))) == {(2024, 1)}
-
-
-def test_a_refresh_after_a_full_publication_starts_afresh(spark, warehouse):
-    rows = [{}, {"date_ingestion": utc(2025, 4, 1)}]
-    table = warehouse.table(MONTHLY_SUMMARY_TABLE)
-    incremental.refresh_monthly_summary(raw_frame(spark, rows[:1]), table)
-    process.publish_tables(clean_frame(spark, rows), warehouse)
-    incremental.refresh_monthly_summary(raw_frame(spark, rows), table)
-    incremental.refresh_monthly_summary(raw_frame(spark, rows), table.compact())
-    assert tuples(table.read()) == [(2025, 3, "eau", 2)]
+    assert_same_rows(refresh({"date": "2024-01-07 00:00:00"}), expected)
+    assert_same_rows(refresh(), [(*row[:4], 0, False) for row in expected])
+    assert {file.parent for file in files ^ set(folder.rglob("*.parquet"))} == {folder / "annee=2024" / "mois=1"}
+
+
+def test_a_refresh_starts_afresh_after_a_full_publication_or_a_new_raw_zone(spark, warehouse, refresh, tmp_path):
+    refresh({})
+    process.publish_tables(clean_frame(spark, [{}] * 5), warehouse)
+    assert tuples(refresh({})) == [(2025, 3, "eau", 2, 2, True)]
+    write_raw(raw_frame(spark, [{}] * 3), f"{tmp_path}/raw zone")
+    assert tuples(refresh()) == [(2025, 3, "eau", 3, 3, True)]
+
+
+def test_a_plain_reader_finds_only_the_latest_run(spark, awkward_dir):
+    raw = records(run_sql(awkward_dir, "harmonized_documents"))
+    clean = [row for row in raw if row["type"] is not None and row["date"]]
+    placed = [row for row in clean if row["commune"] is not None]
+    datasets = {"raw": raw, CLEANED_TABLE: clean, MONTHLY_SUMMARY_TABLE: clean, LOCATION_SUMMARY_TABLE: placed}
+    expected = [(name, *count) for name, rows in datasets.items() for count in Counter(r["type"] for r in rows).items()]
+    assert_same_rows(publishing.publish_plain_folders(spark, awkward_dir).drop("n_rows"), expected)
+
+
+def test_declared_tables_keep_their_definitions_and_enforce_them(spark, database, warehouse):
+    declared = DeclaredWarehouse(spark, database.url)
+    for rows in ([{"id": "stale"}], [{"id": "A"}, {"id": "A ", "type": "eau ", "commune": None}, {"type": "x" * 101}]):
+        conform.publish_declared_requests(clean_frame(spark, rows), declared, warehouse)
+        conform.publish_declared_summaries(clean_frame(spark, rows), declared, warehouse)
+    columns = {row[:2]: row[2:] for row in tuples(declared.describe())}
+    assert len(columns) == 28 and sum(required for _, required, *_ in columns.values()) == 5
+    assert columns[CLEANED_TABLE, "id"] == ("varchar(255)", True, True, None, 2)
+    assert columns[CLEANED_TABLE, "commune"] == ("varchar(100)", False, False, "idx_demandes_commune", 1)
+    assert columns[LOCATION_SUMMARY_TABLE, "taux_resolution"] == ("decimal(5,2)", False, False, None, 1)
+    assert columns[MONTHLY_SUMMARY_TABLE, "mois"] == ("integer", False, False, "idx_stats_temporelles_date", 2)
+
+    def insert(sql):
+        with declared.transaction() as connection:
+            connection.createStatement().executeUpdate(f"INSERT INTO {sql}")
+
+    request = f'{CLEANED_TABLE} ("id", "type_service", "date_demande") VALUES ({{}}, CURRENT_TIMESTAMP)'
+    month = f"""{MONTHLY_SUMMARY_TABLE} ("annee", "mois", "type_service") VALUES (2025, {{}}, 'eau')"""
+    for refused in (request.format("'A', 'eau'"), request.format("'B', NULL"), month.format(3)):
+        with pytest.raises(Exception, match="IntegrityConstraintViolation"):
+            insert(refused)
+    insert(month.format(4))
+    assert declared.read(MONTHLY_SUMMARY_TABLE).selectExpr("count(distinct id)", "count(date_calcul)").first() == (3, 3)

@@ -1,15 +1,22 @@
 """Streaming jobs reach the batch answer whatever the order of arrival, and survive a stop in mid-batch."""
 
+import json
+import os
+import time
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from civicdesk.plans import streams
+from civicdesk.plans.replay import replay
 from civicdesk.schemas import REQUEST_FEED
+from civicdesk.sources.raw_zone import write_raw
 from civicdesk.sources.tables import Table
 from civicdesk.streaming import batches
 from civicdesk.streaming.folders import start_on_folder
 from tests import by_hand
-from tests.support import assert_same_rows, run_sql, tuples, utc
+from tests.support import assert_same_rows, raw_frame, run_sql, tuples, utc
 
 
 def _loaded_collection(data_dir):
@@ -53,8 +60,8 @@ BY_HAND = {
 def test_stream_reaches_the_batch_answer_despite_a_stop_after_each_write(spark, data_dir, monkeypatch, name):
     publish, deliveries, stops = Table._publish, [], []
 
-    def publish_then_stop(table, commit, progress):
-        publish(table, commit, progress)
+    def publish_then_stop(table, draft):
+        publish(table, draft)
         if len(deliveries) == 2 and table.location not in stops:
             stops.append(table.location)
             raise OSError("stopped for the test")
@@ -70,7 +77,7 @@ def test_stream_reaches_the_batch_answer_despite_a_stop_after_each_write(spark,
                 except StreamingQueryException as error:
                     assert "stopped for the test" in str(error)
 
-        batches.replay(rows, run_until_done, scatter_by)
+        replay(rows, run_until_done, scatter_by)
 
     monkeypatch.setattr(Table, "_publish", publish_then_stop)
     monkeypatch.setattr(streams, "replay", replay_with_restarts)
@@ -136,3 +143,39 @@ def test_a_moved_request_leaves_its_group_and_a_late_patch_changes_nothing(spark
     assert moved == [("eau", "Amont", 1, 0, 1, 100.0)]
     assert rates((1, 5, '{"_id": "A", "city": null, "status": "open"}')) == moved
     assert tuples(Table(spark, f"{tmp_path}/quarantine/rates").read().select("doc")) == [("[]",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("load", "collection"),
+        ("upsert", "collection"),
+        ("rates", "warehouse/stats_type_localisation"),
+        ("ingest", "live_raw"),
+        ("process", "warehouse/demandes_cleaned"),
+        ("dedup", "distinct_documents"),
+        ("surges", "surge_sightings"),
+        ("overdue", "tracked_requests"),
+    ],
+)
+def test_a_file_dated_a_year_back_still_counts(spark, tmp_path, settings, job, table):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    (tmp_path / "landing").mkdir()
+    for name, age_days in (("new", 0), ("old", 365)):
+        file = tmp_path / "landing" / name
+        doc = json.dumps({"_id": name, "type": "eau", "city": name, "created": "2025-01-01", "status": "open"})
+        if job == "load":
+            file.write_text(f"[{doc}]")
+        else:
+            feed = spark.createDataFrame([(age_days, utc(2025, 1, 1), doc)], REQUEST_FEED)
+            pq.write_table((raw_frame(spark, [{"id": name}]) if job in ("process", "surges") else feed).toArrow(), file)
+        os.utime(file, (time.time() - age_days * 86_400,) * 2)
+        batches.wait_for(start_on_folder(spark, job, f"{tmp_path}/landing", str(tmp_path)))
+    assert spark.read.parquet(f"{tmp_path}/{table}").count() == 2
+
+
+def test_the_cleaning_stream_reads_a_batch_raw_zone(spark, tmp_path):
+    for rows in ([{}], [{}, {}]):
+        write_raw(raw_frame(spark, rows), f"{tmp_path}/raw")
+    batches.wait_for(start_on_folder(spark, "process", f"{tmp_path}/raw", str(tmp_path)))
+    assert tuples(Table(spark, f"{tmp_path}/warehouse/stats_temporelles").read()) == [(2025, 3, "eau", 2)]

@@ -1,13 +1,16 @@
-"""Tables change in one step, take a batch once, and write only what changed."""
+"""Tables are plain Parquet folders that survive a stop, take a batch once, and rewrite only what changed."""
 
+from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from civicdesk.session import small_frame
 from civicdesk.sources import tables
 from civicdesk.sources.filesystem import Folder
-from civicdesk.sources.tables import Progress, Table, read_rows
+from civicdesk.sources.tables import KeyedTable, Progress, Table
 from tests.support import assert_same_rows, physical_plan
 
 SCHEMA = "key string, value int"
@@ -15,12 +18,25 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"))
+    return Table(spark, str(tmp_path / "it's a table"))
+
+
+@pytest.fixture
+def keyed(spark, table):
+    return KeyedTable(spark, table.location, ["key"])
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame(values, SCHEMA).coalesce(1)
+    return lambda *values: small_frame(spark, values, SCHEMA).coalesce(1)
+
+
+def _files(table):
+    return set(Path(table.location).rglob("*.parquet"))
+
+
+def _plainly_read(table):
+    return pq.read_table(table.location, columns=["key", "value"])
 
 
 def test_a_missing_table(table):
@@ -30,91 +46,103 @@ def test_a_missing_table(table):
         table.read()
 
 
-def test_a_table_can_be_replaced_by_rows_read_from_it(table, rows):
-    first = table.replace(rows(("a", 1))).read()
-    table.replace(first.selectExpr("key", "value + 1 as value"))
-    assert_same_rows(table.read(), [("a", 2)])
-    assert_same_rows(first, [("a", 1)])
-    assert len(table.unused_folders()) == 1
+def test_a_table_can_be_replaced_by_rows_read_from_it_and_keeps_the_old_ones_aside(table, rows):
+    rows(("a", 1)).write.parquet(table.location)
+    table.replace(table.read().selectExpr("key", "value + 1 as value"))
+    assert_same_rows(_plainly_read(table), [("a", 2)])
+    (replaced,) = Path(table.history()[0].removeprefix("file:")).rglob("*.parquet")
+    assert_same_rows(pq.read_table(replaced), [("a", 1)])
 
 
-def test_a_failed_write_leaves_the_previous_rows(table, rows):
+def test_a_failed_write_leaves_the_previous_rows(table, keyed, rows):
     table.replace(rows(("a", 1)))
     failing = rows(("a", 2)).withColumn("value", F.raise_error("lost").cast("int"))
-    for write in (table.replace, table.append, lambda broken: table.upsert(broken, ["key"])):
+    for write in (table.replace, table.append, keyed.upsert):
         with pytest.raises(Exception, match="lost"):
             write(failing)
-    assert_same_rows(table.read(), [("a", 1)])
-
-
-def test_a_write_removes_nothing_from_its_location(table, rows):
+    assert_same_rows(_plainly_read(table), [("a", 1)])
+
+
+@pytest.mark.parametrize("write", ["reset", "upsert"])
+def test_a_stop_between_any_two_renames_loses_nothing(keyed, rows, monkeypatch, write):
+    keyed.reset(rows(("a", 0), ("b", 0)))
+    move = Folder.move
+    for version in count(1):
+        moves = count()
+
+        def move_or_stop(folder, name, new_name, moves=moves, allowed=version):
+            if next(moves) == allowed:
+                raise OSError("stopped for the test")
+            move(folder, name, new_name)
+
+        expected = [("a", version), ("b", version)]
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "move", move_or_stop)
+            try:
+                getattr(keyed, write)(rows(*expected))
+                break
+            except OSError:
+                assert_same_rows(keyed.read(), expected)
+        assert_same_rows(keyed.lookup(rows(*expected), SCHEMA), expected)
+        assert_same_rows(_plainly_read(keyed), expected)
+    assert version > 3
+
+
+def test_a_folder_with_other_files_is_not_replaced(table, rows):
     Path(table.location).mkdir()
     Path(table.location, "notes.txt").write_text("keep me")
-    table.replace(rows(("a", 1))).replace(rows(("a", 2)))
+    with pytest.raises(ValueError, match="notes.txt"):
+        table.replace(rows(("a", 1)))
     assert Path(table.location, "notes.txt").read_text() == "keep me"
 
 
 def test_a_position_is_written_once(table, rows):
     for writer, position in [("feed", 0), ("feed", 0), ("feed", 1), ("feed", 0), ("other", 0)]:
-        table.append(rows((writer, position)), Progress(writer, position))
-    assert_same_rows(table.read(), [("feed", 0), ("feed", 1), ("other", 0)])
+        table.append(rows((writer, position)), Progress(writer, position), ["value"])
+    assert_same_rows(_plainly_read(table), [("feed", 0), ("feed", 1), ("other", 0)])
     assert (table.position("feed"), table.position("unknown")) == (1, None)
 
 
-def test_upserts_replace_all_rows_of_a_key_and_survive_merging(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERT_FOLDERS", 2)
-    base = table.replace(rows(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1))).read().inputFiles()
-    removal = F.col("value") < 0
-    for batch in ([("a", 3), ("b", -1)], [(None, 2), ("d", -1)], [("d", 4), ("d", 5)], [("a", 6)]):
-        table.upsert(rows(*batch), ["key"], remove_if=removal)
-    expected = [("a", 6), ("c", 1), (None, 2), ("d", 4), ("d", 5)]
-    assert_same_rows(table.read(), expected)
-    assert_same_rows(table.read(keys=rows(("a", 0), ("b", 0), ("c", 0), ("c", 0)).select("key")), expected[:2])
-    assert set(base) < set(table.read().inputFiles())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
-    assert_same_rows(table.compact().read(), expected)
-
-
-@pytest.mark.parametrize("n_buckets", [0, 4])
-def test_stored_rows_are_not_shuffled_to_find_some_keys(spark, tmp_path, rows, many_partitions, monkeypatch, n_buckets):
-    table, stored = Table(spark, str(tmp_path / "it's a table")), rows(*((str(n), n) for n in range(50)))
-    if n_buckets:
-        monkeypatch.setattr("civicdesk.operators.skew.MAX_BROADCAST_BYTES", 0)
-        table.replace_bucketed(stored, ["key"], n_buckets).compact()
-    else:
-        table.replace(stored)
-    table.upsert(rows(("1", -1), ("new", 0)), ["key"])
-
-    found = table.read(keys=rows(("1", 0), ("2", 0)).select("key"))
-    for read in [found, table.read()] if n_buckets else [found]:
-        _, join, between_join_and_scan = physical_plan(read).partition("FileScan")[0].rpartition("Join")
-        assert join and "Exchange" not in between_join_and_scan
-    assert_same_rows(found, [("1", -1), ("2", 2)])
-    assert table.read().count() == 51
-    assert all(listed.isTemporary for listed in spark.catalog.listTables())
-
-
-def test_new_columns_are_taken_on_but_changed_types_are_refused(table, rows):
-    table.replace(rows(("a", 1))).upsert(rows(("b", 2)).selectExpr("*", "true as flag"), ["key"])
-    assert_same_rows(table.read(), [("a", 1, None), ("b", 2, True)])
-    with pytest.raises(ValueError, match="value:int"):
-        table.upsert(rows(("b", 2)).selectExpr("key", "'two' as value"), ["key"])
-    with pytest.raises(ValueError, match="compact"):
-        table.upsert(rows(("b", 2)), ["value"])
-    with pytest.raises(ValueError, match="cannot append"):
-        table.append(rows(("b", 2)))
-
-
-def test_plain_parquet_is_read_but_not_added_to(spark, tmp_path, rows):
-    rows(("a", 1)).write.parquet(str(tmp_path / "plain"))
-    assert_same_rows(read_rows(spark, str(tmp_path / "plain"), SCHEMA), [("a", 1)])
-    with pytest.raises(ValueError, match="plain Parquet"):
-        Table(spark, str(tmp_path / "plain")).upsert(rows(("b", 2)), ["key"])
-
-
-def test_a_commit_cannot_be_taken_twice(spark, tmp_path):
+def test_an_empty_partitioned_table_has_columns_and_can_be_filled(table, rows):
+    assert _plainly_read(table.replace(rows(), ["value"])).num_rows == 0
+    table.replace_partitions(rows(("a", 1), ("b", 2)), ["value"]).replace_partitions(rows(("c", 2)), ["value"])
+    assert_same_rows(_plainly_read(table), [("a", 1), ("c", 2)])
+
+
+@pytest.mark.parametrize("max_broadcast", [1 << 20, 0])
+def test_upserts_replace_and_remove_keys(keyed, rows, monkeypatch, max_broadcast):
+    monkeypatch.setattr("civicdesk.operators.skew.MAX_BROADCAST_BYTES", max_broadcast)
+    rows(("a", 1), ("a", 2), ("b", 1), ("c", 1)).write.parquet(keyed.location)
+    for batch in ([("a", 3)], [("b", -1), ("d", -1)], [("d", 4), ("d", None)], [], [("a", 6)]):
+        keyed.upsert(rows(*batch), remove_if=F.col("value") < 0)
+    assert_same_rows(_plainly_read(keyed), [("a", 6), ("c", 1), ("d", 4), ("d", None)])
+    assert_same_rows(keyed.lookup(rows(("a", 0), ("b", 0), ("c", 0), ("c", 0)), SCHEMA), [("a", 6), ("c", 1)])
+    assert not any(node in physical_plan(keyed.read()) for node in ("Join", "Window", "Exchange"))
+
+
+def test_a_one_key_batch_reads_and_rewrites_one_bucket(keyed, rows):
+    before = _files(keyed.reset(rows(*((str(n), n) for n in range(200)))))
+    assert len(before) == tables.DEFAULT_BUCKETS and len(keyed.lookup(rows(("7", 0)), SCHEMA).inputFiles()) == 1
+    keyed.upsert(rows(("7", -7)))
+    assert len({file.parent for file in before ^ _files(keyed)}) == 1
+    assert_same_rows(keyed.read(), [(str(n), -7 if n == 7 else n) for n in range(200)])
+
+
+def test_buckets_multiply_as_the_table_grows_and_files_do_not(keyed, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FILES_PER_BUCKET", 1)
+    keyed.reset(rows(("a", 0)), n_buckets=1)
+    for key in "bcd":
+        assert len(_files(keyed.upsert(rows((key, 0))))) <= 2
+    monkeypatch.setattr(tables, "MAX_BUCKET_BYTES", 400)
+    keyed.upsert(rows(("e", 0)), progress=Progress("feed", 3)).upsert(rows(("f", 0)))
+    assert keyed.notes()["n_buckets"] >= 2 and keyed.position("feed") == 3
+    assert_same_rows(keyed.lookup(rows(*((key, 0) for key in "abcdef")), SCHEMA), [(key, 0) for key in "abcdef"])
+
+
+def test_a_name_cannot_be_taken_twice(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.create_text("1.json", "é")
+    folder.create_text("first", "é")
+    folder.create_text("second", "other")
     with pytest.raises(FileExistsError):
-        folder.create_text("1.json", "other")
-    assert folder.read_text("1.json") == "é"
+        folder.move("second", "first")
+    assert folder.read_text("first") == "é"
