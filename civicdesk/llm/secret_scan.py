@@ -37,7 +37,7 @@ _CHARACTERS = byte_table({rb"[a-f]": 1, rb"[g-z]": 3, rb"[A-Z]": 4, rb"[0-9]": 8
 _CAPITALS_OR_DIGITS, _JUMBLED = 4 | 8, 32
 _LENGTH_CLASSES = np.searchsorted([3, 6, 9, 12, 16, 20, 28], np.arange(29), "right")
 _N_FILE_KINDS, _WORD_BITS = 8, 15
-_BLOCK, _N_BLOCKS = 1 << _WORD_BITS, 12
+_BLOCK, _N_BLOCKS = 1 << _WORD_BITS, 13
 _PASSAGE_CHARS = 160
 
 
@@ -69,6 +69,7 @@ def _feature_blocks(texts: pa.Array, tokens: Tokens) -> Iterator[np.ndarray]:
     """For each kind of feature in turn, every token's value, which is below ``_BLOCK``."""
     shapes, words = _shapes(tokens), (tokens.hashes(ignore_case=True) >> 64 - _WORD_BITS).view(np.int64)
     yield shapes >> 1
+    yield shapes & 1
     yield shapes * _N_FILE_KINDS + np.repeat(_file_kinds(texts, tokens), np.diff(tokens.bounds))
     yield words
     for offset in (-4, -3, -2, -1, 1):

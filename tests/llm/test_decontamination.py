@@ -1,6 +1,7 @@
 """Spaced seeds against a comparison of every window with every window."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -42,7 +43,8 @@ def test_every_overlap_is_found_and_no_other(spark, max_block_bytes):
     for number in range(70):
         passage = [word if draw.random() < 0.88 else "changed" for word in draw.choice(items)[draw.choice([0, 0, 3]) :]]
         texts.append(prose(number, draw.choice([0, 6])).split() + passage * draw.randint(1, 2))
-    expected = [(d, i, *span) for d, text in enumerate(texts) for i, item in enumerate(items) for span in by_hand(text, item)]
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = [(doc_id, item_id, *span) for (doc_id, text), (item_id, item) in pairs for span in by_hand(text, item)]
     docs, tests = documents(spark, map(" ".join, texts)), benchmark(spark, enumerate(map(" ".join, items)))
     assert len(expected) > 40
     assert_same_rows(find_overlaps(docs, tests, max_block_bytes=max_block_bytes), expected)

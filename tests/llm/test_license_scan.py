@@ -68,8 +68,8 @@ def test_mandatory_wording_must_match_exactly(spark):
 
 
 def test_odd_rows_and_empty_table(spark):
-    rows = [(None, "cc by"), (0, None), (1, ""), (2, "É\xa0İ 😀-cc"), (3, f"{LONG_TEXT} CC BY"), (4, "cc by"), (4, "cc by")]
-    docs = documents(spark, rows).selectExpr("*", "'stale' as n_words")
+    rows = [(None, "cc by"), (0, None), (1, ""), (2, "É\xa0İ 😀-cc"), (3, f"{LONG_TEXT} CC BY")]
+    docs = documents(spark, rows + [(4, "cc by")] * 2).selectExpr("*", "'stale' as n_words")
     found = find_licenses(docs)
     assert tuples(found.orderBy("doc_id").select("n_words", "licenses.start_word")) == [
         *[(2, [0]), (0, []), (0, []), (3, [])],

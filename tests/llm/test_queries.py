@@ -116,7 +116,7 @@ def test_license_labels(spark, folder, docs):
     for row, text in per_document(queries.license_labels(spark, folder), docs):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
         ahead = [" ".join(words[i : i + 4]) + " " for i in range(len(words))]
-        found = {i: label for i, each in enumerate(ahead) for name, label in names.items() if each.startswith(name + " ")}
+        found = {i: names[name] for i, each in enumerate(ahead) for name in names if each.startswith(name + " ")}
         assert (row["n_words"], row["n_base"]) == (len(words), len(found))
         assert (row["first_word"], row["last_word"]) == (min(found, default=None), max(found, default=None))
         assert row["base_labels"] == ",".join(sorted(set(found.values())))

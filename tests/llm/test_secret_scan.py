@@ -73,8 +73,9 @@ def test_patterns_on_their_boundaries(spark, tagger):
 def test_tagger_on_held_out_examples(spark, tagger):
     examples = planted_examples([prose(f"new {n}", 200) for n in range(50)], 400, seed=99)
     found = spans(spark, tagger, [text for text, _ in examples])
-    hits = [wanted[0] in [span[1:] for span in got] for (_, wanted), got in zip(examples, found, strict=True) if wanted]
-    alarms = [TAGGED in [span[0] for span in got] for (_, wanted), got in zip(examples, found, strict=True) if not wanted]
+    outcomes = [(wanted, got) for (_, wanted), got in zip(examples, found, strict=True)]
+    hits = [wanted[0] in [span[1:] for span in got] for wanted, got in outcomes if wanted]
+    alarms = [TAGGED in [span[0] for span in got] for wanted, got in outcomes if not wanted]
     assert np.mean(hits) > 0.9 and np.mean(alarms) < 0.03
 
 
@@ -86,7 +87,8 @@ def test_tagger_adds_secrets_that_no_pattern_finds(spark, tagger):
 
 
 def test_odd_rows_and_empty_table(spark, tagger):
-    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
+    stutters = [f"{word} " * 40 for word in ("Te", "Nd", "Ed")]
+    rows = [*enumerate([*ODD_TEXTS, *stutters]), (3, "one"), (None, "one")]
     assert spans(spark, tagger, rows) == [[]] * len(rows) and spans(spark, tagger, []) == []
     docs = documents(spark, [f"use ghp_{'aB3' * 12}"]).selectExpr("*", "1 as secrets")
     scanned = find_secrets(docs, bootstrap_secret_tagger(documents(spark, []), n_examples=1000))

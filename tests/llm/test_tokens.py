@@ -22,7 +22,7 @@ def test_tokens_hashes_and_neighbours(texts, offset):
     for ignore_case, spelled in ((False, words), (True, [word.lower() for word in words])):
         hashes = tokens.hashes(ignore_case).tolist()
         assert len(set(hashes)) == len(set(spelled)) == len(set(zip(hashes, spelled, strict=True)))
-    around = [len(text[i + offset]) if 0 <= i + offset < len(text) else 0 for text in expected for i in range(len(text))]
+    around = [len(dict(enumerate(text)).get(i + offset, "")) for text in expected for i in range(len(text))]
     assert tokens.neighbours(tokens.ends - tokens.starts, offset).tolist() == around
 
 

@@ -75,6 +75,6 @@ def test_rules_and_odd_urls(spark):
 
 
 def test_spam_label_reads_only_visible_text(spark):
-    pages = ["<p>Best CASINO</p>", "<script>casino()</script><a id=poker>Alphabets</a>", "a$$$ b###", "", None, LONG_TEXT]
-    labels = documents(spark, pages).orderBy("doc_id").select(looks_like_spam(F.col("text")))
+    pages = ["<p>Best CASINO</p>", "<script>casino()</script><a id=poker>Alphabets</a>", "a$$$ b###", "", None]
+    labels = documents(spark, [*pages, LONG_TEXT]).orderBy("doc_id").select(looks_like_spam(F.col("text")))
     assert [label for (label,) in tuples(labels)] == [True, False, True, False, None, False]
