@@ -56,7 +56,8 @@ def _profiles(documents: DataFrame) -> DataFrame:
     crowds = folded.groupBy("incident").agg(F.count("*").alias("crowd")).where("crowd > 2")
     comments = materialize(folded.where("comment is not null").select("comment", "incident").distinct())
     n_comments = max(comments.count(), 1)
-    stock = comments.groupBy("comment").count().where("count > 1").selectExpr("comment", f"count / {n_comments} as usual")
+    repeated = comments.groupBy("comment").count().where("count > 1")
+    stock = repeated.selectExpr("comment", f"count / {n_comments} as usual")
     described = lookup_join(lookup_join(folded, crowds, ["incident"]), stock, ["comment"])
     return materialize(described.fillna({"crowd": 2, "usual": 1 / n_comments}).drop("date", "incident"))
 
@@ -116,7 +117,7 @@ def match_probabilities(patterns: np.ndarray, n_pairs: np.ndarray, n_iterations:
         by_chance = np.where(comment == SAME, 0.5**rarity, likelihood(comment, others, _BY_CHANCE))
         by_chance = by_chance * likelihood(time, others, _BY_CHANCE)
         chance = prior * if_duplicate / (prior * if_duplicate + np.maximum(1 - prior, 0.01) * by_chance)
-    log.info("duplicate model: about %.0f of %d candidate pairs are duplicates", (n_pairs * chance).sum(), n_pairs.sum())
+    log.info("about %.0f of %d candidate pairs are duplicates", (n_pairs * chance).sum(), n_pairs.sum())
     return chance
 
 
@@ -130,9 +131,10 @@ def match_duplicate_requests(documents: DataFrame, threshold: float = 0.9) -> Da
     # A pattern is four small numbers, so there are a few thousand at most.
     counted = np.array(candidates.groupBy(*_PATTERN).count().collect(), np.int64).reshape(-1, len(_PATTERN) + 1)
     chances = match_probabilities(counted[:, :-1], counted[:, -1]).tolist()
-    accepted = [(*row[:-1], chance) for row, chance in zip(counted.tolist(), chances, strict=True) if chance >= threshold]
+    accepted = [(*row[:-1], p) for row, p in zip(counted.tolist(), chances, strict=True) if p >= threshold]
     schema = ", ".join(f"{name} int" for name in _PATTERN) + ", probability double"
-    edges = materialize(candidates.join(F.broadcast(small_frame(documents.sparkSession, accepted, schema)), [*_PATTERN]))
+    accepted = F.broadcast(small_frame(documents.sparkSession, accepted, schema))
+    edges = materialize(candidates.join(accepted, list(_PATTERN)))
     matched = materialize(
         edges.selectExpr("explode(array(a, b)) as node", "probability")
         .groupBy("node")

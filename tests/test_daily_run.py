@@ -203,7 +203,8 @@ def test_ingestion_steps_on_their_own(spark, awkward_dir):
 
 
 def test_a_database_gets_the_same_tables_as_a_folder(spark, targets):
-    uploads = _uploads(spark, [*DOCUMENTS, {"_id": "L", "type": "é" * 40_000 + " ", "city": "", "created": "2025-01-01"}])
+    overlong = {"_id": "L", "type": "é" * 40_000 + " ", "city": "", "created": "2025-01-01"}
+    uploads = _uploads(spark, [*DOCUMENTS, overlong])
     daily.run_daily(uploads, targets, utc(2025, 11, 2), retries=0)
     with embedded_database(spark) as url:
         database = JdbcWarehouse(spark, url)
@@ -265,5 +266,6 @@ def test_withdrawals_add_up_and_can_be_repeated(spark, targets):
     archive, nothing = spark.createDataFrame(files, UPLOAD_FILES), spark.createDataFrame([], COLLECTION)
     daily.run_daily(archive, targets, retries=0)
     for file_id, action in ((1, "reverted"), (2, "reverted"), (2, "kept")):
-        assert withdraw_uploads(archive.where(f"file_id = {file_id}"), archive, nothing, targets).first().action == action
+        mistaken = archive.where(f"file_id = {file_id}")
+        assert withdraw_uploads(mistaken, archive, nothing, targets).first().action == action
     assert tuples(targets.warehouse.read(LOCATION_SUMMARY_TABLE)) == [("eau", "Aval", 1, 1, 0, 0.0)]

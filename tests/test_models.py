@@ -138,8 +138,8 @@ def test_related_phrases_are_one_theme_and_a_long_phrase_comes_out_whole(spark):
     # Comments made up for the test.
     long = "personne ne vient jamais voir ce qui se passe ici"
     endings = ["depuis trois jours"] * 3 + ["depuis des semaines", "depuis des semaines, depuis trois jours", long]
-    subjects = {"eau": "robinet", "voirie": "trottoir", "déchets": "poubelle", "marché": "étal", "transport": "abribus"}
-    sent = [(service, f"Bonjour, {subject} {ending}") for service, subject in subjects.items() for ending in endings] * 6
+    subjects = {"eau": "robinet", "voirie": "trottoir", "déchets": "poubelle", "marché": "étal", "bus": "abri"}
+    sent = [(service, f"Bonjour, {subjects[service]} {ending}") for service in subjects for ending in endings] * 6
     rows = [{"_id": str(n), "type": service, "comment": comment} for n, (service, comment) in enumerate(sent)]
     assert tuples(topics.comment_topics(spark.createDataFrame(rows, REQUEST_DOCS), min_share=0.05).drop("share")) == [
         ("depuis trois jours", 150, "depuis trois jours, depuis des semaines"),
@@ -188,7 +188,8 @@ def test_reports_of_one_incident_stay_apart_and_a_resent_one_is_linked_despite_a
     comments = [f"{thing} {state}" for thing in things for state in states] + ["RAS"] * 8 + [None] * 12
     incident = [report(f"I{n:02}", 200 * n, comment) for n, comment in enumerate(comments)]
     resent = [report("J00", 0, "robinnet cassé"), report("J05", 1000, "Forage à sec !", "Brévall")]
-    documents = spark.createDataFrame([*_requests_sent_twice(random.Random(6), 600, 60), *incident, *resent], REQUEST_DOCS)
+    others = _requests_sent_twice(random.Random(6), 600, 60)
+    documents = spark.createDataFrame([*others, *incident, *resent], REQUEST_DOCS)
     found = duplicates.match_duplicate_requests(documents).where("_id > 'I'").select("_id", "duplicate_of")
     assert_same_rows(found, [("I00", "I00"), ("J00", "I00"), ("I05", "I05"), ("J05", "I05")])
 

@@ -142,11 +142,12 @@ def test_batches_merge_in_any_order_and_twice(spark, warehouse):
 @pytest.fixture
 def refresh(spark, warehouse, tmp_path):
     """Add rows to a raw zone, if any are given, and refresh the monthly summary."""
+    raw_zone = f"{tmp_path}/raw zone"
 
     def run(*rows):
         if rows:
-            raw_frame(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/raw zone", mode="append")
-        return incremental.refresh_monthly_summary(spark, f"{tmp_path}/raw zone", warehouse.table(MONTHLY_SUMMARY_TABLE))
+            raw_frame(spark, rows).coalesce(1).write.parquet(raw_zone, mode="append")
+        return incremental.refresh_monthly_summary(spark, raw_zone, warehouse.table(MONTHLY_SUMMARY_TABLE))
 
     return run
 

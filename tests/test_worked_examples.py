@@ -1,6 +1,7 @@
 """Results worked out by hand, with rows on each boundary. All requests are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -36,7 +37,8 @@ def feed(spark):
         (2, {"_id": "D", "status": "resolu"}),
         (72, {"_id": "E", "type": "no status, but the latest time"}),
     ]
-    return small_frame(spark, [(n, hour(at), json.dumps(doc)) for n, (at, doc) in enumerate(reports)], schemas.REQUEST_FEED)
+    rows = [(n, hour(at), json.dumps(doc)) for n, (at, doc) in enumerate(reports)]
+    return small_frame(spark, rows, schemas.REQUEST_FEED)
 
 
 def test_status_history(feed):
@@ -83,14 +85,14 @@ def test_an_episode_survives_a_gap_of_exactly_48_hours(spark):
 
 def test_cells_at_twice_the_mean_join_by_their_corners(spark):
     cells = {(-1, 5): 4, (0, 6): 4, (0, 8): 4, (1, 7): 3, **{(9, x): 1 for x in range(7)}}
-    rows = [{"latitude": (y + 0.5) / 100, "longitude": (x + 0.5) / 100} for (y, x), n in cells.items() for _ in range(n)]
+    rows = [{"latitude": (y + 0.5) / 100, "longitude": (x + 0.5) / 100} for y, x in Counter(cells).elements()]
     found = zones.hotspot_zones(clean_frame(spark, [*rows, {"latitude": 0.0, "longitude": 0.0}]))
     assert_same_rows(found, [(-1, 5, 4, -1, 5, 2, 8), (0, 6, 4, -1, 5, 2, 8), (0, 8, 4, 0, 8, 1, 4)])
 
 
 def test_age_classes_include_their_bounds(spark):
     rows = [dated(23 - 24 * age, date_ingestion=hour(0)) for age in (-3, 7, 8, 30, 31, 90, 91)]
-    rows += [dated(-9000, id="X", date_ingestion=hour(-2)), dated(-9000, id="X", date_ingestion=hour(-1), statut="closed")]
+    rows += [dated(-9000, id="X", date_ingestion=hour(at), statut=now) for at, now in ((-2, "open"), (-1, "closed"))]
     assert tuples(resolution.open_request_ageing(raw_frame(spark, rows))) == [("Aval", 7, 2, 2, 2, 1, 91)]
 
 
