@@ -19,7 +19,7 @@ retain the <<beginOptional>>above<<endOptional>> copyright notice, this list of
 disclaimer. <<var;name="bullet";match=".{0,3}">> Redistributions in binary form must reproduce the
 <<beginOptional>>above<<endOptional>> copyright notice, this list of conditions and the following disclaimer in the
 documentation and/or other materials provided with the distribution."""
-_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED <<beginOptional>>BY <<var;name="holder";match=".+">><<endOptional>>
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED <<beginOptional>>BY <<var;name="holder";match=".{1,120}">><<endOptional>>
 "AS IS" AND ANY <<var;name="express";match="EXPRESS|EXPRESSED">> OR IMPLIED WARRANTIES"""
 _CREATIVE_COMMONS_TERMS = {
     "by": "Attribution",
@@ -33,7 +33,7 @@ _GNU_LICENSES = {
     "agpl-3.0": ("Affero General", "3"),
     "gpl-2.0": ("General", "2"),
     "gpl-3.0": ("General", "3"),
-    "lgpl-2.1": ("Lesser General", "2.1"),
+    "lgpl-2.1": ("Lesser General", r"2\.1"),
     "lgpl-3.0": ("Lesser General", "3"),
 }
 
@@ -53,7 +53,7 @@ TEMPLATES = (
     (
         "bsd-3-clause",
         f"""{_BSD} <<var;name="bullet";match=".{{0,3}}">> Neither the <<var;name="name";match="name|names">> of
-        <<var;name="holder";match=".+">> may be used to endorse or promote products derived from this software
+        <<var;name="holder";match=".{{1,120}}">> may be used to endorse or promote products derived from this software
         without specific prior written permission. {_BSD_DISCLAIMER}""",
     ),
     ("cc0-1.0", f"{_GRANT} <<beginOptional>>Creative Commons<<endOptional>> CC0 <<beginOptional>>1.0<<endOptional>>"),
@@ -67,7 +67,7 @@ TEMPLATES = (
     (
         "mit-text",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of
-        <<var;name="work";match=".+">> (the "Software"), to deal in the Software without restriction, including
+        <<var;name="work";match=".{1,60}">> (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
         copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
         following conditions: The above copyright notice and this permission notice <<beginOptional>>(including the

@@ -2,7 +2,7 @@
 
 ``<<beginOptional>>...<<endOptional>>`` may be left out, and may nest. ``<<var;name="...";match="...">>`` is
 replaceable: by one of the listed wordings if ``match`` is like ``is|are``, by as many words as fit if it is
-like ``.{0,80}``, and otherwise by up to ``FREE_WORDS`` words. All other words are mandatory, in their order.
+like ``.{0,80}``, and otherwise by any number of words. All other words are mandatory, in their order.
 Case (of A-Z), punctuation and spacing never matter.
 """
 
@@ -13,8 +13,6 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-FREE_WORDS = 40
-
 _ANY_WORD = b" "
 _TO_WORDS = re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", bytes(range(256)).lower())
 
@@ -54,14 +52,13 @@ class Automaton(NamedTuple):
         return found
 
 
-def _wordings(tag: str) -> list[tuple[list[bytes], int]]:
-    """What may stand for a replaceable region: sequences of words, each with how many of them are needed."""
-    pattern = given[1] if (given := re.search(r'match="([^"]*)"', tag)) else ".+"
-    if re.fullmatch(r"[\w |'-]*", pattern):
+def _wordings(pattern: str) -> list[tuple[list[bytes], int]]:
+    """What may stand for a region: sequences of words, each with how many are needed. Empty if any words may."""
+    if re.fullmatch(r"[\w |'-]*", pattern.replace("\\.", " ")):
         return [(words, len(words)) for words in map(split_words, pattern.encode().split(b"|"))]
     if lengths := re.fullmatch(r"\.\{(\d+),(\d+)\}", pattern):
         return [([_ANY_WORD] * ((int(lengths[2]) + 1) // 2), min(int(lengths[1]), 1))]
-    return [([_ANY_WORD] * FREE_WORDS, int(pattern != ".*"))]
+    return []
 
 
 def compile_template(markup: str) -> Automaton:
@@ -81,6 +78,14 @@ def compile_template(markup: str) -> Automaton:
             skips[node].append(joined)
         return joined
 
+    def replaceable(node: object, tag: str) -> object:
+        pattern = given[1] if (given := re.search(r'match="([^"]*)"', tag)) else ".+"
+        if wordings := _wordings(pattern):
+            return join([end for words, needed in wordings for end in chain(node, words)[needed:]])
+        loop = join([node if pattern == ".*" else chain(node, [_ANY_WORD])[-1]])
+        arcs.append((loop, _ANY_WORD, loop))
+        return loop
+
     first = here = object()
     for number, part in enumerate(re.split(r"<<(.*?)>>", markup, flags=re.DOTALL)):
         if number % 2 == 0:
@@ -91,7 +96,7 @@ def compile_template(markup: str) -> Automaton:
         elif part == "endOptional" and opened:
             here = join([opened.pop(), here])
         elif part.startswith("var"):
-            here = join([node for words, needed in _wordings(part) for node in chain(here, words)[needed:]])
+            here = replaceable(here, part)
         else:
             raise ValueError(f"unexpected <<{part}>>")
     if opened or not mandatory:

@@ -61,6 +61,7 @@ def test_mandatory_wording_must_match_exactly(spark):
         "Licensed under CC BY-NC 4.0.": (["cc-by-nc-4.0", "cc-by"], 1),
         "licensed under the GNU General Public License, version 3.": (["gpl-3.0", "gpl"], 1),
         "under the terms of the GNU Lesser General Public License v2.1": (["lgpl-2.1"], 1),
+        "under the terms of the GNU Lesser General Public License v3": (["lgpl-3.0"], 1),
         "Is the MIT_LICENSE a mit license? Submit license, mit licenseé.": (["mit", "mit"], 0.5),
     }
     found = find_licenses(documents(spark, cases)).orderBy("doc_id").select("licenses.label", "license_score")
