@@ -17,6 +17,7 @@ from civicdesk.operators.upsert import canonical_doc, patched_documents, with_st
 from civicdesk.sources.documents import open_collection
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Progress, Table
+from civicdesk.sources.uploads import empty_uploads
 from civicdesk.streaming.batches import for_each_batch
 
 
@@ -39,13 +40,25 @@ def _patch(documents: DataFrame, location: str, progress: Progress, summary: Tab
 
 
 def stream_load_files(
-    uploads: DataFrame, collection: str, quarantine: str, checkpoint: str, every: str | None = None
+    uploads: DataFrame,
+    collection: str,
+    quarantine: str,
+    checkpoint: str,
+    every: str | None = None,
+    landing: str | None = None,
 ) -> StreamingQuery:
-    """Load files into the collection as they land; refused files are added to the table ``quarantine``."""
+    """Load files into the collection as they land; refused files are added to the table ``quarantine``.
+
+    A stream has no rows for zero-length files. Name the ``landing`` folder to have them quarantined too.
+    """
 
     def load(batch: DataFrame, progress: Progress) -> None:
-        parsed = materialize(intake.read_json_array(batch))
-        Table(batch.sparkSession, quarantine).append(intake.rejected_files(parsed), progress)
+        parsed, quarantined = materialize(intake.read_json_array(batch)), Table(batch.sparkSession, quarantine)
+        refused = intake.rejected_files(parsed)
+        if landing and not (empty := empty_uploads(batch.sparkSession, landing)).isEmpty():
+            unreported = empty.join(quarantined.read(or_empty=refused.schema), "file_id", "left_anti")
+            refused = refused.union(intake.rejected_files(intake.read_json_array(unreported)))
+        quarantined.append(refused, progress)
         _patch(intake.documents_of(parsed), collection, progress)
 
     return for_each_batch(uploads, load, checkpoint, every)

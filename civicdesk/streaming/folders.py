@@ -31,7 +31,7 @@ def start_on_folder(
     match job:
         case "load":
             uploads = watch_upload_folder(spark, landing, **options)
-            return collection.stream_load_files(uploads, documents, quarantine, **run)
+            return collection.stream_load_files(uploads, documents, quarantine, landing=landing, **run)
         case "upsert" | "rates":
             run["summary"] = warehouse.table(schemas.LOCATION_SUMMARY_TABLE).location if job == "rates" else None
             return collection.stream_upsert_feed(landed(schemas.REQUEST_FEED), documents, quarantine, **run)

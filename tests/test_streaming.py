@@ -179,3 +179,12 @@ def test_the_cleaning_stream_reads_a_batch_raw_zone(spark, tmp_path):
         write_raw(raw_frame(spark, rows), f"{tmp_path}/raw")
     batches.wait_for(start_on_folder(spark, "process", f"{tmp_path}/raw", str(tmp_path)))
     assert tuples(Table(spark, f"{tmp_path}/warehouse/stats_temporelles").read()) == [(2025, 3, "eau", 2)]
+
+
+def test_a_zero_length_upload_is_quarantined_once(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name in ("first.json", "second.json"):
+        (tmp_path / "landing" / name).touch()
+        batches.wait_for(start_on_folder(spark, "load", f"{tmp_path}/landing", str(tmp_path)))
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine/load").select("file_id", "verdict")
+    assert_same_rows(quarantined, [("first.json", "not_array"), ("second.json", "not_array")])
