@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from civicdesk.llm.frames import whole_text
 from civicdesk.llm.tokens import byte_table, distinct, map_texts, mix, text_slices, tokenize
+from civicdesk.sources.scratch import materialize
 
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
@@ -162,7 +163,8 @@ def fit_quality_model(
     with no rows, every text scores 0.5.
     """
     labelled = labelled.select(whole_text(text_column).alias("text"), F.col(label_column).cast("long").alias("label"))
-    labelled = labelled.where(F.col("label").isin(0, 1))
+    # These rows are read three times, and usually come from a join with the whole corpus.
+    labelled = materialize(labelled.where(F.col("label").isin(0, 1)))
     counts = class_counts(labelled)
     texts, labels = _sample(labelled, max_sample_rows, max_sample_bytes)
 
