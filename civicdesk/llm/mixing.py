@@ -26,7 +26,6 @@ Pattern = tuple[Source, ...]
 
 MAX_PATTERNS = 100_000
 COST_STEPS_PER_EPOCH = 4
-_DRAW_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -122,7 +121,9 @@ def _stretches(members: DataFrame, sizes: Mapping[Pattern, int], flows: Mapping[
             ends.append((len(ends), pattern, source, *divmod(taken[pattern], sizes[pattern])))
     ends = small_frame(members.sparkSession, ends, "turn int, pattern array<string>, source string, epoch int, at long")
 
-    members = members.where("size > 0").withColumn("bucket", F.floor(F.col("draw") * _DRAW_BUCKETS))
+    # About as many buckets as documents in each, so that neither window below sees more than a root of the rows.
+    n_buckets = 1 << math.isqrt(members.count()).bit_length()
+    members = members.where("size > 0").withColumn("bucket", F.floor(F.col("draw") * n_buckets))
     buckets = members.groupBy("pattern", "bucket").agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("size")
     located = buckets.withColumn("before", before).join(F.broadcast(ends), "pattern")
@@ -132,7 +133,7 @@ def _stretches(members: DataFrame, sizes: Mapping[Pattern, int], flows: Mapping[
     near = members.join(F.broadcast(located), ["pattern", "bucket"])
     near = near.groupBy(*located.columns, "draw").agg(F.sum("size").alias("size"))
     middle = F.col("before") + F.sum("size").over(Window.partitionBy("turn").orderBy("draw")) - F.col("size") / 2
-    cut = F.when(middle >= F.col("at"), F.col("draw")).otherwise((F.col("bucket") + 1) / _DRAW_BUCKETS)
+    cut = F.when(middle >= F.col("at"), F.col("draw")).otherwise((F.col("bucket") + 1) / n_buckets)
     cuts = near.withColumn("cut", cut).groupBy("pattern", "turn", "source", "epoch").agg(F.min("cut").alias("cut"))
     return cuts.groupBy("pattern").agg(F.sort_array(F.collect_list(F.struct("turn", "source", "epoch", "cut"))))
 
