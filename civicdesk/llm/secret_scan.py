@@ -41,6 +41,10 @@ _BLOCK, _N_BLOCKS = 1 << _WORD_BITS, 13
 _PASSAGE_CHARS = 160
 
 
+def _is_glued(tokens: Tokens) -> np.ndarray:
+    return tokens.neighbours(tokens.ends, -1, -1) == tokens.starts
+
+
 def _shapes(tokens: Tokens) -> np.ndarray:
     """For a word its kinds of character and its length, for a mark itself; and whether a blank precedes it."""
     per_byte, lengths = _CHARACTERS.take(tokens.data), tokens.ends - tokens.starts
@@ -53,7 +57,7 @@ def _shapes(tokens: Tokens) -> np.ndarray:
     characters[mixed[switches > 0.38 * lengths[mixed]]] |= _JUMBLED
     words = characters << 3 | _LENGTH_CLASSES.take(lengths, mode="clip")
     shapes = np.where(characters > 0, 256 + words, tokens.data.take(tokens.starts))
-    return shapes << 1 | (tokens.neighbours(tokens.ends, -1, -1) == tokens.starts)
+    return shapes << 1 | _is_glued(tokens)
 
 
 def _file_kinds(texts: pa.Array, tokens: Tokens) -> np.ndarray:
@@ -124,6 +128,8 @@ def _tagged_spans(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple[int, Sp
     for block, values in enumerate(_feature_blocks(texts, tokens)):
         for label in (BEGIN, INSIDE):
             emissions[label] += tagger.weights[label, block * _BLOCK : (block + 1) * _BLOCK].take(values)
+    # No secret goes on across a blank.
+    emissions[INSIDE, ~_is_glued(tokens)] = -np.inf
     labels = viterbi(emissions.T, tokens.bounds, tagger.transitions)
     firsts = np.flatnonzero((labels == BEGIN) | (labels == INSIDE) & (tokens.neighbours(labels, -1) == OUTSIDE))
     lasts = np.flatnonzero((labels != OUTSIDE) & (tokens.neighbours(labels, 1) != INSIDE))

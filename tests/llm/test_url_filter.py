@@ -32,16 +32,18 @@ def test_templates_generalize_to_new_urls(spark, monkeypatch, max_broadcast):
     rows += [(f"http://a.example/user/{name}", True) for name in names] + [("http://a.example/user/help", False)] * 8
     rows += [(f"http://a.example/unread/{n}", None) for n in range(20)]
     rows += [(f"http://b.example/ads/{n}", False) for n in range(10)] + [("http://c.example/x", True), (None, True)]
+    rows += [(f"http://b.example/ads/{n:032x}", True) for n in range(10)]
     rows += [(f"http://spam.example/{name}", True) for name in names]
     expected = {
         "http://a.example/en/777.html": ("/~en/{n}.html", "allow"),
         "https://A.example/fr//778.html?q=1": ("/~en/{n}.html", "allow"),
-        "http://a.example/ads/00ff00ff00ff00ff00ff": ("/ads/{id}", "block"),
-        "http://a.example/user/newcomer": ("/user/*", "block"),
-        "http://a.example/user/help/and/deeper": ("/user/*", "block"),
-        "http://a.example/user/help": ("/user/help", "allow"),
+        "http://a.example/ads/00ff00ff00ff00ff00ff": ("/~user/*", "block"),
+        "http://a.example/user/newcomer": ("/~user/*", "block"),
+        "http://a.example/user/help/and/deeper": ("/~user/*", "block"),
+        "http://a.example/user/help": ("/~user/help", "allow"),
         "http://a.example/unread/1": ("/unread/{n}", "allow"),
         "http://b.example/ads/55": ("/ads/{n}", "allow"),
+        "http://b.example/ads/00ff00ff00ff00ff00ff": ("/ads/{id}", "block"),
         "http://c.example/x": ("/*", "allow"),
         "http://spam.example/a/b": ("/*/*", "block"),
         "http://unknown.example": ("", "allow"),
