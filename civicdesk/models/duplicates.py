@@ -122,23 +122,22 @@ def match_probabilities(patterns: np.ndarray, n_pairs: np.ndarray, n_iterations:
 
 
 def match_duplicate_requests(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """The dated documents that match another with a probability of ``threshold`` or more.
+    """Every document that has a candidate, with its best ``match_probability``, for review as well as for merging.
 
-    Matches chain into groups. Each row has the group's smallest ``_id`` as ``duplicate_of``, its
-    ``group_size``, and the document's best ``match_probability``.
+    Matches of ``threshold`` or more chain into groups. ``duplicate_of`` is the smallest ``_id`` of the document's
+    group, so its own where ``group_size`` is 1.
     """
     candidates = materialize(_candidates(_profiles(documents)))
     # A pattern is four small numbers, so there are a few thousand at most.
     counted = np.array(candidates.groupBy(*_PATTERN).count().collect(), np.int64).reshape(-1, len(_PATTERN) + 1)
     chances = match_probabilities(counted[:, :-1], counted[:, -1]).tolist()
-    accepted = [(*row[:-1], p) for row, p in zip(counted.tolist(), chances, strict=True) if p >= threshold]
+    rated = [(*row[:-1], chance) for row, chance in zip(counted.tolist(), chances, strict=True)]
     schema = ", ".join(f"{name} int" for name in _PATTERN) + ", probability double"
-    accepted = F.broadcast(small_frame(documents.sparkSession, accepted, schema))
-    edges = materialize(candidates.join(accepted, list(_PATTERN)))
-    matched = materialize(
-        edges.selectExpr("explode(array(a, b)) as node", "probability")
+    pairs = candidates.join(F.broadcast(small_frame(documents.sparkSession, rated, schema)), list(_PATTERN))
+    best = materialize(
+        pairs.selectExpr("explode(array(a, b)) as node", "probability")
         .groupBy("node")
         .agg(F.max("probability").alias("match_probability"))
     )
-    groups = label_groups(matched.select("node"), edges.select("a", "b"))
-    return groups.join(matched, "node").toDF("_id", "duplicate_of", "group_size", "match_probability")
+    groups = label_groups(best.select("node"), pairs.where(F.col("probability") >= threshold).select("a", "b"))
+    return groups.join(best, "node").toDF("_id", "duplicate_of", "group_size", "match_probability")

@@ -175,7 +175,7 @@ def test_planted_duplicates_are_found(spark):
     links = {(row["_id"], row["duplicate_of"]) for row in found if row["_id"] != row["duplicate_of"]}
     planted = {(f"B{n}", f"A{n}") for n in range(150)} | {(copy["_id"], "A0") for copy in flood}
     assert len(links & planted) >= 0.95 * max(len(links), len(planted))
-    assert all(0.9 <= row["match_probability"] <= 1 and row["group_size"] > 1 for row in found)
+    assert all((0.9 <= row["match_probability"] <= 1) == (row["group_size"] > 1) for row in found)
 
 
 def test_reports_of_one_incident_stay_apart_and_a_resent_one_is_linked_despite_a_typo(spark):
@@ -190,8 +190,8 @@ def test_reports_of_one_incident_stay_apart_and_a_resent_one_is_linked_despite_a
     resent = [report("J00", 0, "robinnet cassé"), report("J05", 1000, "Forage à sec !", "Brévall")]
     others = _requests_sent_twice(random.Random(6), 600, 60)
     documents = spark.createDataFrame([*others, *incident, *resent], REQUEST_DOCS)
-    found = duplicates.match_duplicate_requests(documents).where("_id > 'I'").select("_id", "duplicate_of")
-    assert_same_rows(found, [("I00", "I00"), ("J00", "I00"), ("I05", "I05"), ("J05", "I05")])
+    found = duplicates.match_duplicate_requests(documents).where("_id > 'I' and group_size > 1")
+    assert_same_rows(found["_id", "duplicate_of"], [("I00", "I00"), ("J00", "I00"), ("I05", "I05"), ("J05", "I05")])
 
 
 def test_the_fields_of_a_new_shape_are_recognized_by_their_values(spark, sample_dir):
