@@ -118,7 +118,7 @@ def _withdraw(spark: SparkSession, args: Arguments) -> dict:
     """Take files back out of a daily run's outputs, given all uploads loaded so far."""
     archive, initial = read_uploads(spark, args.uploads, args.layout), _exported(spark, args.initial, args.layout)
     mistaken = archive.where(archive.file_id.cast("string").isin(args.file_ids))
-    if mistaken.count() < len(set(args.file_ids)):
+    if mistaken.select("file_id").distinct().count() < len(set(args.file_ids)):
         raise DataCheckError(f"not all of {args.file_ids} are in {args.uploads}")
     outcome = withdraw.withdraw_uploads(mistaken, archive, initial, _targets(spark, args), args.repairs)
     return dict(outcome.groupBy("action").count().collect())

@@ -40,10 +40,13 @@ def check_upload_files(uploads: DataFrame) -> DataFrame:
 def _in_pieces(uploads: DataFrame, file_columns: list[str]) -> DataFrame:
     """The uploads with large files cut into pieces and dealt out, so that no task parses much more than another."""
     is_large = f"octet_length(content) > {MAX_PIECE_BYTES}"
+    uploads = uploads.withColumn("start", F.expr("coalesce(first_pos, 0)" if "first_pos" in uploads.columns else "0"))
     small = use_all_cores(uploads, "file_id").where(f"({is_large}) is not true")
-    pieces = uploads.where(is_large).select(*file_columns, F.inline_outer(cut_array("content", MAX_PIECE_BYTES)))
+    cut = F.inline_outer(cut_array("content", MAX_PIECE_BYTES))
+    pieces = uploads.where(is_large).select(*file_columns, "start", cut)
+    pieces = pieces.selectExpr(*file_columns, "start + first_pos as first_pos", "content")
     dealt_out = pieces.repartition(uploads.sparkSession.sparkContext.defaultParallelism, "file_id", "first_pos")
-    return small.selectExpr(*file_columns, "0 as first_pos", "content").union(dealt_out)
+    return small.selectExpr(*file_columns, "start as first_pos", "content").union(dealt_out)
 
 
 def read_json_array(uploads: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def read_json_array(uploads: DataFrame) -> DataFrame:
     A file is taken whole or not at all. One that yields no document keeps a row, with its
     ``content`` and a null ``pos``, so that a single parse accounts for every file.
     """
-    file_columns = [name for name in uploads.columns if name != "content"]
+    file_columns = [name for name in uploads.columns if name not in ("content", "first_pos")]
     return (
         _in_pieces(uploads, file_columns)
         .withColumn("parsed", split_array("content"))
