@@ -9,6 +9,7 @@ coordinate descent (Hsieh et al., 2008). A sigmoid fitted to out-of-fold margins
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -69,8 +70,8 @@ def class_counts(labelled: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"feature": seen, "bad": counts[0, seen], "good": counts[1, seen]})
 
-    partial = labelled.mapInArrow(count_partition, "feature long, bad long, good long")
-    totals = partial.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
+    by_task = labelled.mapInArrow(count_partition, "feature long, bad long, good long")
+    totals = by_task.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
     counts = np.zeros((2, N_FEATURES), np.int64)
     counts[:, totals["feature"].to_numpy()] = totals["bad"].to_numpy(), totals["good"].to_numpy()
     return counts
@@ -126,24 +127,46 @@ def _unit_row(features: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.
     return features, (values / (np.linalg.norm(values) or 1)).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Features and labels of the distinct labelled texts with the smallest hashes, within both bounds."""
+def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """``draw, label, features`` of the distinct labelled texts with the smallest hashes, within both bounds."""
     drawn = labelled.withColumn("draw", F.xxhash64("text", "label"))
     # However long a text is, it has no more than all features.
     sizes = drawn.select("draw", F.least(F.octet_length("text"), F.lit(N_FEATURES)).alias("size"))
     first = sizes.distinct().orderBy("draw").limit(max_rows).toArrow()
     draws = first["draw"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= max_bytes]
-    if not len(draws):
-        return [], np.zeros(0, np.int64)
 
     def feature_lists(texts: pa.Array) -> pa.Array:
         owners, features = ngram_indicators(texts)
         return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), features.astype(np.int32))
 
-    chosen = drawn.where(F.col("draw") <= int(draws[-1])).distinct()
-    sample = chosen.select("draw", "label", map_texts(feature_lists, "array<int>", F.col("text")).alias("features"))
-    sample = sample.toArrow().sort_by("draw")
-    return [row.values.to_numpy() for row in sample["features"]], sample["label"].to_numpy()
+    chosen = drawn.where(F.col("draw") <= max(draws.tolist(), default=None)).distinct()
+    return chosen.select("draw", "label", map_texts(feature_lists, "array<int>", F.col("text")).alias("features"))
+
+
+def _fit_sample(
+    batches: Iterator[pa.RecordBatch], counts: np.ndarray, cost: float, smoothing: float
+) -> Iterator[pa.RecordBatch]:
+    """One row with the fields of the ``QualityModel``."""
+    sample = [row for batch in batches for row in zip(*batch.columns, strict=True)]
+    sample.sort(key=lambda row: row[0].as_py())
+    labels = np.array([label.as_py() for _, label, _ in sample], np.int64)
+    texts = [features.values.to_numpy() for _, _, features in sample]
+
+    def fit_without(left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        remaining = counts.copy()
+        for i in left_out:
+            remaining[labels[i], texts[i]] -= 1
+        ratios, used = log_count_ratios(remaining, smoothing), np.setdiff1d(np.arange(len(texts)), left_out)
+        rows = [_unit_row(texts[i], ratios) for i in used]
+        return ratios, *dual_coordinate_descent(rows, 2 * labels[used] - 1, cost)
+
+    margins, by_label = np.zeros(len(texts)), np.argsort(labels, kind="stable")
+    for fold in range(_FOLDS):
+        ratios, weights, bias = fit_without(by_label[fold::_FOLDS])
+        for i in by_label[fold::_FOLDS]:
+            margins[i] = weights.take(texts[i]) @ _unit_row(texts[i], ratios)[1] + bias
+    fields = *fit_without(by_label[:0]), *_calibrate(margins, labels)
+    yield pa.record_batch([[field] for field in fields], list(QualityModel._fields))
 
 
 def fit_quality_model(
@@ -165,23 +188,14 @@ def fit_quality_model(
     labelled = labelled.select(whole_text(text_column).alias("text"), F.col(label_column).cast("long").alias("label"))
     # These rows are read three times, and usually come from a join with the whole corpus.
     labelled = materialize(labelled.where(F.col("label").isin(0, 1)))
-    counts = class_counts(labelled)
-    texts, labels = _sample(labelled, max_sample_rows, max_sample_bytes)
-
-    def fit_without(left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        remaining = counts.copy()
-        for i in left_out:
-            remaining[labels[i], texts[i]] -= 1
-        ratios, used = log_count_ratios(remaining, smoothing), np.setdiff1d(np.arange(len(texts)), left_out)
-        rows = [_unit_row(texts[i], ratios) for i in used]
-        return ratios, *dual_coordinate_descent(rows, 2 * labels[used] - 1, cost)
-
-    margins, by_label = np.zeros(len(texts)), np.argsort(labels, kind="stable")
-    for fold in range(_FOLDS):
-        ratios, weights, bias = fit_without(by_label[fold::_FOLDS])
-        for i in by_label[fold::_FOLDS]:
-            margins[i] = weights.take(texts[i]) @ _unit_row(texts[i], ratios)[1] + bias
-    return QualityModel(*fit_without(by_label[:0]), *_calibrate(margins, labels))
+    fit = partial(_fit_sample, counts=class_counts(labelled), cost=cost, smoothing=smoothing)
+    schema = "ratios array<double>, weights array<double>, bias double, slope double, intercept double"
+    # The descent is sequential. One task runs it on the bounded sample and returns only the model.
+    fitted = _sample(labelled, max_sample_rows, max_sample_bytes).repartition(1).mapInArrow(fit, schema).toArrow()
+    if not fitted.num_rows:
+        # Spark starts no task for an empty sample.
+        fitted = pa.Table.from_batches(fit(iter(())))
+    return QualityModel(*(column.to_numpy()[0] for column in fitted.columns))
 
 
 def quality_score(model: QualityModel, text_column: str = "text") -> Column:
