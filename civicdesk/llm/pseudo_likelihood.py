@@ -95,7 +95,11 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _lexicon(token_counts: DataFrame) -> Lexicon:
-    frequent = token_counts.orderBy(F.desc("n"), "key").limit(N_FREQUENT).toArrow()
+    # Without a floor, every partition would send its own top tokens to a single task.
+    magnitudes = dict(token_counts.groupBy(F.length(F.bin("n"))).count().collect())
+    enough = [bits for bits in magnitudes if sum(n for b, n in magnitudes.items() if b >= bits) >= N_FREQUENT]
+    candidates = token_counts.where(F.col("n") >= 1 << max(enough, default=1) - 1)
+    frequent = candidates.orderBy(F.desc("n"), "key").limit(N_FREQUENT).toArrow()
     shared = token_counts.groupBy(F.pmod("key", F.lit(N_SHARED_CLASSES))).agg(F.sum("n")).toArrow()
     keys, counts = frequent["key"].to_numpy(), frequent["n"].to_numpy()
     class_counts = np.zeros(network.N_CLASSES, np.int64)
