@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk import schemas
 from civicdesk.operators import intake, upsert
-from civicdesk.operators.skew import join_side
+from civicdesk.operators.skew import join_side, json_bytes
 from civicdesk.operators.summaries import summary_changes
 from civicdesk.session import side_by_side
 from civicdesk.sources.documents import open_collection, read_store, write_documents
@@ -42,8 +42,9 @@ class Load:
     def __init__(self, uploads: DataFrame, find_stored: Callable[[DataFrame], DataFrame]):
         self._parsed = materialize(intake.read_json_array(uploads))
         batch = intake.documents_of(self._parsed)
-        self._versions = upsert.with_stored_versions(batch, find_stored(batch.select("_id")))
-        self._lone, self._shared = upsert.split_lone(self._versions)
+        keys = batch.select("_id")
+        touched, (key_bytes,) = side_by_side(keys.sparkSession, lambda: find_stored(keys), keys.agg(json_bytes()).first)
+        self._lone, self._shared = upsert.split_lone(batch, touched, key_bytes)
 
     def changed_rows(self) -> DataFrame:
         """The rows of a tracked collection that the files insert or change."""
@@ -52,7 +53,8 @@ class Load:
 
     def impact(self) -> DataFrame:
         """How the files change the counts of the service-and-commune summary."""
-        return summary_changes(*map(upsert.collapse_batch, (self._shared.where("pos is null"), self._versions)))
+        before, after = self._shared.where("pos is null"), self._shared.union(self._lone)
+        return summary_changes(upsert.collapse_batch(before), upsert.collapse_batch(after))
 
     def rejected_files(self) -> DataFrame:
         """The files of which nothing is applied, with their content and ``verdict``."""
@@ -87,18 +89,23 @@ def load_documents(
     """
     spark = uploads.sparkSession
     table = open_collection(spark, collection)
-    load = Load(uploads, lambda keys: table.lookup(keys, schemas.TRACKED_COLLECTION))
+    load, n_before = side_by_side(
+        spark,
+        lambda: Load(uploads, lambda keys: table.lookup(keys, schemas.TRACKED_COLLECTION)),
+        # Counting plain Parquet reads only the files' footers.
+        table.recover().read(or_empty=schemas.COLLECTION).count,
+    )
     # The log goes first: once the collection has changed, a repeated load would find other changes.
     if change_log:
         Table(spark, change_log).replace(load.change_log())
-    totals, n_stored, _ = side_by_side(
+    totals, *_ = side_by_side(
         spark,
         load.totals,
-        # Counting plain Parquet reads only the files' footers.
-        lambda: table.upsert(load.changed_rows()).read().count(),
+        lambda: table.upsert(load.changed_rows()),
         lambda: quarantine and Table(spark, quarantine).replace(load.rejected_files()),
     )
-    counts = LoadCounts(*totals, n_stored)
+    counts = LoadCounts(*totals, n_stored=n_before)
+    counts = counts._replace(n_stored=n_before + counts.n_inserted)
     if counts.n_rejected_files:
         log.warning("rejected %d of %d files: not one JSON array of objects", counts.n_rejected_files, counts.n_files)
     log.info("loaded into %s: %s", collection, counts)

@@ -42,7 +42,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_side(keys: DataFrame, n_bytes: int | None = None) -> DataFrame:
-    """Materialized ``keys`` for a semi or anti join: broadcast if they fit, else distinct and merged.
+    """Materialized ``keys`` to match rows with: broadcast if they fit, else distinct and merged.
 
     Pass their ``json_bytes`` if another aggregate has already measured them.
     """

@@ -36,10 +36,15 @@ def with_stored_versions(batch: DataFrame, touched: DataFrame) -> DataFrame:
     return batch.unionByName(materialize(with_members(touched).drop("doc")), allowMissingColumns=True)
 
 
-def split_lone(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The materialized ``versions`` that are alone under their key, and the others."""
-    shared = join_side(materialize(versions.groupBy("_id").count().where("count > 1").select("_id")))
-    return versions.join(shared, "_id", "left_anti"), materialize(versions.join(shared, "_id", "left_semi"))
+def split_lone(batch: DataFrame, touched: DataFrame, key_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Of what ``with_stored_versions`` gives, the documents that are alone under their key, and the others.
+
+    ``key_bytes``, the measured size of the batch's keys, also bounds that of the keys that occur twice.
+    """
+    versions = batch.unionByName(with_members(touched).drop("doc"), allowMissingColumns=True)
+    shared = versions.groupBy("_id").count().where("count > 1").selectExpr("_id as shared_id")
+    marked = materialize(versions.join(join_side(shared, key_bytes), F.expr("_id = shared_id"), "left"))
+    return marked.where("shared_id is null"), marked.where("shared_id is not null")
 
 
 def member_writes(documents: DataFrame, carry: Sequence[str]) -> DataFrame:

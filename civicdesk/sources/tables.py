@@ -115,7 +115,7 @@ class Table:
 
     def _advanced(self, progress: Progress | None) -> dict[str, Any] | None:
         """The notes with ``progress`` entered, or ``None`` if the table has already taken that write."""
-        self._finish()
+        self.recover()
         notes = self.notes()
         if progress:
             if notes.setdefault("positions", {}).get(progress.writer, float("-inf")) >= progress.position:
@@ -145,7 +145,7 @@ class Table:
     def _write(self, kind: str, rows: DataFrame, notes: dict[str, Any], emptied: Sequence[str] = ()) -> None:
         draft = self._new_folder()
         staged = f"{draft}/{kind}"
-        self._finish()
+        self.recover()
         location = f"{self._parent.location}/{staged}"
         rows.write.save(location, self.file_format, partitionBy=notes["partition_by"] or None)
         if kind == "whole" and not self._entries(staged, 1):
@@ -162,12 +162,12 @@ class Table:
 
     def _publish(self, draft: str) -> None:
         self._parent.move(draft, self._pending)
-        self._finish()
+        self.recover()
 
-    def _finish(self) -> None:
-        """Move the pending write into place. Stopped at any point, this can be run again."""
+    def recover(self) -> Self:
+        """As the table's writer, move any pending write into place. Stopped at any point, this can be run again."""
         if not self._parent.exists(self._pending):
-            return
+            return self
         whole, part = f"{self._pending}/whole", f"{self._pending}/part"
         moves = [(whole, self._name)] if self._parent.exists(whole) else []
         if self._parent.exists(f"{part}/{_NOTES}"):
@@ -178,6 +178,7 @@ class Table:
                 self._parent.move(target, f"{self._pending}/replaced/{target}")
             self._parent.move(staged, target)
         self._parent.move(self._pending, self._new_folder())
+        return self
 
     def _entries(self, folder: str, depth: int) -> list[str]:
         """The paths of the data files and partitions that lie exactly ``depth`` levels below ``folder``."""
@@ -244,7 +245,7 @@ class KeyedTable(Table):
             if len(stored.inputFiles()) > MAX_FILES_PER_BUCKET * len(buckets):
                 merged = added.unionByName(kept).hint("rebalance", _BUCKET)
             else:
-                merged = added.hint("rebalance", _BUCKET).unionByName(kept)
+                merged = added.repartitionById(len(buckets) or 1, _BUCKET).unionByName(kept)
             sampled = [self._parent.n_bytes(f"{self._name}/{b}") for b in buckets[:3] if self._holds(b)]
             notes["overfull"] = min(sampled, default=0) > MAX_BUCKET_BYTES
             self._write("part", merged, {**notes, "depth": 1}, emptied=buckets)
