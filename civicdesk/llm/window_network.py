@@ -8,6 +8,7 @@ them easy to average between tasks.
 from __future__ import annotations
 
 import math
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,13 +43,13 @@ _SHAPES = Layers(
     columns=(_HIDDEN, SIDE),
     column_bias=(SIDE, SIDE),
 )
-_ENDS = np.cumsum([math.prod(shape) for shape in _SHAPES])
-N_PARAMETERS = int(_ENDS[-1])
+_BOUNDS = list(pairwise(accumulate(map(math.prod, _SHAPES), initial=0)))
+N_PARAMETERS = _BOUNDS[-1][1]
 
 
 def layers(flat: np.ndarray) -> Layers:
     """The parts of ``flat``, sharing its memory."""
-    return Layers(*(part.reshape(shape) for part, shape in zip(np.split(flat, _ENDS[:-1]), _SHAPES, strict=True)))
+    return Layers(*(flat[start:end].reshape(shape) for (start, end), shape in zip(_BOUNDS, _SHAPES, strict=True)))
 
 
 def initial_parameters(class_counts: np.ndarray, seed: int) -> np.ndarray:
@@ -63,11 +64,10 @@ def initial_parameters(class_counts: np.ndarray, seed: int) -> np.ndarray:
     return flat
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """In place. Bounding the logits keeps every probability above zero and is cheaper than a maximum per row."""
-    np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-    logits *= (1 / (logits @ np.ones(SIDE, logits.dtype)))[:, None]
-    return logits
+def _softmax_terms(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators, in place, and their sum per row. Bounding the logits keeps every probability above zero."""
+    np.exp(logits.clip(-40, 40, out=logits), out=logits)
+    return logits, logits @ np.ones(SIDE, logits.dtype)
 
 
 def _forward(net: Layers, windows: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -77,22 +77,26 @@ def _forward(net: Layers, windows: np.ndarray, row: np.ndarray) -> tuple[np.ndar
     by_row, by_column = hidden @ net.rows, (hidden * gates) @ net.columns
     by_row += net.row_bias
     by_column += net.column_bias.take(row, axis=0)
-    return inputs, hidden, gates, _softmax(by_row), _softmax(by_column)
+    return inputs, hidden, gates, *_softmax_terms(by_row), *_softmax_terms(by_column)
 
 
 def log_probabilities(flat: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The natural logarithm of each target's probability given its row of ``windows``."""
     each, (row, column) = np.arange(len(targets)), np.divmod(targets, SIDE)
-    *_, by_row, by_column = _forward(layers(flat), windows, row)
-    return np.log(by_row[each, row].astype(np.float64) * by_column[each, column])
+    *_, by_row, all_rows, by_column, all_columns = _forward(layers(flat), windows, row)
+    return np.log((by_row[each, row] / all_rows).astype(np.float64) * (by_column[each, column] / all_columns))
 
 
 def gradient(flat: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The gradient of the summed negative ``log_probabilities``."""
-    each, (row, column) = np.arange(len(targets)), np.divmod(targets, SIDE)
-    net, result = layers(flat), np.empty_like(flat)
-    inputs, hidden, gates, by_row, by_column = _forward(net, windows, row)
-    in_row = np.eye(SIDE, dtype=flat.dtype).take(row, axis=0)
+    # In the order of their targets, the tokens of one row of the grid lie together.
+    order = np.argsort(targets)
+    windows, each, (row, column) = windows.take(order, axis=0), np.arange(len(order)), np.divmod(targets[order], SIDE)
+    firsts = np.flatnonzero(np.diff(row, prepend=-1))
+    net, result = layers(flat), np.zeros_like(flat)
+    inputs, hidden, gates, by_row, all_rows, by_column, all_columns = _forward(net, windows, row)
+    by_row *= (1 / all_rows)[:, None]
+    by_column *= (1 / all_columns)[:, None]
     by_row[each, row] -= 1
     by_column[each, column] -= 1
     by_gated = by_column @ net.columns.T
@@ -104,8 +108,9 @@ def gradient(flat: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.n
         slopes.embeddings[:, dimension] = np.bincount(classes, by_input[:, dimension].ravel(), N_CLASSES + 1)
     slopes.hidden[:], slopes.hidden_bias[:] = inputs.T @ by_hidden, ones @ by_hidden
     slopes.rows[:], slopes.row_bias[:] = hidden.T @ by_row, ones @ by_row
-    slopes.row_gates[:] = in_row.T @ (by_gated * hidden)
-    slopes.columns[:], slopes.column_bias[:] = (hidden * gates).T @ by_column, in_row.T @ by_column
+    slopes.columns[:] = (hidden * gates).T @ by_column
+    slopes.row_gates[row[firsts]] = np.add.reduceat(by_gated * hidden, firsts)
+    slopes.column_bias[row[firsts]] = np.add.reduceat(by_column, firsts)
     return result
 
 
