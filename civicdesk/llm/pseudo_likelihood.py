@@ -159,8 +159,9 @@ def _score_classes(texts: pa.Array, lexicon: Lexicon, parameters: np.ndarray) ->
     classes = lexicon.classify(keys)
     windows, scores = context_windows(tokens, classes), np.zeros(len(keys))
     for start in range(0, len(keys), _BATCH_TOKENS):
-        batch = slice(start, start + _BATCH_TOKENS)
-        scores[batch] = network.log_probabilities(parameters, windows[batch], classes[batch])
+        # The last batch is filled up, because matrices of another shape would round differently.
+        batch = np.minimum(np.arange(start, start + _BATCH_TOKENS), len(keys) - 1)
+        scores[batch] = network.log_probabilities(parameters, windows.take(batch, axis=0), classes.take(batch))
     rare = np.flatnonzero(classes < N_SHARED_CLASSES)
     scores[rare] += np.log(_UNSEEN_COUNT / (lexicon.class_counts + 1)).take(classes[rare])
     fields = {
