@@ -11,7 +11,7 @@ Words are runs of letters and digits in any script, in lower case; Chinese and J
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations
@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.frames import match_ids, measured, whole_text
+from civicdesk.llm.frames import match_ids, measured, spare_name, whole_text
 from civicdesk.llm.tokens import Tokens, byte_table, map_texts, mix, portions, spread, tokenize
+from civicdesk.sources.scratch import materialize
 
 MAX_BLOCK_BYTES = 16 << 20
 _KINDS = byte_table({rb"[a-z0-9\x80-\xff]": 1})
@@ -157,33 +158,29 @@ def _overlaps(texts: pa.Array, index: SeedIndex, rule: OverlapRule) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(start, tokens.bounds), found)
 
 
-def _blocks(items: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The items in blocks that are measured to hold at most ``max_bytes`` besides their longest text."""
+def _blocks(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """The distinct items in blocks that are measured to hold at most ``max_bytes`` besides their longest text."""
+    items = materialize(benchmark.select("item_id", whole_text("text").alias("text")).distinct())
     size, n_blocks = F.octet_length("text") + 16, 1
     while True:
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
         sizes = items.groupBy(block).agg((F.sum(size) - F.max(size)).alias("size"))
         largest = sizes.agg(F.max("size")).first()[0] or 0
         if largest <= max_bytes:
-            return (items.where(block == number).toArrow().sort_by("item_id") for number in range(n_blocks))
+            return [items.where(block == number) for number in range(n_blocks)]
         n_blocks = math.ceil(1.1 * n_blocks * largest / max_bytes)
 
 
-def _overlap_columns(benchmark: DataFrame, text_column: str, rule: OverlapRule, max_block_bytes: int) -> list[Column]:
-    """For each block of the benchmark, a column with the array of a text's overlaps."""
-    items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
-    fields = f"item_id: {items.schema['item_id'].dataType.simpleString()}, start_word: long, end_word: long"
+def _overlaps_with(block: DataFrame, text_column: str, rule: OverlapRule) -> Column:
+    """The array of a text's overlaps with the items of one block."""
+    fields = f"item_id: {block.schema['item_id'].dataType.simpleString()}, start_word: long, end_word: long"
+    scan = partial(_overlaps, index=_index(block.toArrow().sort_by("item_id"), rule), rule=rule)
+    return map_texts(scan, f"array<struct<{fields}>>", whole_text(text_column))
 
-    def column(index: SeedIndex) -> Column:
-        scan = partial(_overlaps, index=index, rule=rule)
-        return map_texts(scan, f"array<struct<{fields}>>", whole_text(text_column))
 
-    return [column(_index(block, rule)) for block in _blocks(items, max_block_bytes)]
-
-
-def _scan(docs: DataFrame, id_column: str, columns: list[Column]) -> DataFrame:
-    """One pass over the texts per block, so that a task holds one block at a time."""
-    return reduce(DataFrame.union, (docs.select(id_column, F.inline(column)) for column in columns))
+def _block_by_block(blocks: list[DataFrame], scan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of all scans. Each is finished before the next block is read, so one index exists at a time."""
+    return reduce(DataFrame.union, (materialize(scan(block)) for block in blocks))
 
 
 def find_overlaps(
@@ -199,7 +196,11 @@ def find_overlaps(
     Words count from 0 and the end is exclusive. Null and empty texts, on either side, overlap nothing, and an
     empty table gives no rows. Repeated rows count once, null is an id like any other, and no other column is read.
     """
-    return _scan(docs, id_column, _overlap_columns(benchmark, text_column, rule, max_block_bytes)).distinct()
+
+    def overlaps(block: DataFrame) -> DataFrame:
+        return docs.select(id_column, F.inline(_overlaps_with(block, text_column, rule)))
+
+    return _block_by_block(_blocks(benchmark, max_block_bytes), overlaps).distinct()
 
 
 def mark_contaminated(docs: DataFrame, overlaps: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -229,9 +230,17 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_overlaps`` finds nothing, repeated ones included, with all their columns.
 
-    A benchmark of one block makes this a plain filter. With more, the documents are dropped by id.
+    Only its own text decides a row's fate, also where ids are null or shared. A benchmark of one block makes
+    this a plain filter. With more, the leaks of all blocks are gathered first and then removed in one join.
     """
-    columns = _overlap_columns(benchmark, text_column, rule, max_block_bytes)
-    if len(columns) == 1:
-        return docs.where(F.size(columns[0]) == 0)
-    return match_ids(docs, id_column, _scan(docs, id_column, columns).select(id_column), "left_anti")
+    blocks = _blocks(benchmark, max_block_bytes)
+    if len(blocks) == 1:
+        return docs.where(F.size(_overlaps_with(blocks[0], text_column, rule)) == 0)
+    # The id is part of the key so that the copies of a much-repeated text do not meet in one task.
+    key = spare_name(docs, "key")
+    keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text")))
+
+    def leaks(block: DataFrame) -> DataFrame:
+        return keyed.where(F.size(_overlaps_with(block, text_column, rule)) > 0).select(key)
+
+    return match_ids(keyed, key, _block_by_block(blocks, leaks), "left_anti").drop(key)

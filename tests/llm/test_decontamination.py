@@ -1,11 +1,15 @@
 """Spaced seeds against a comparison of every window with every window."""
 
+import gc
 import random
+import weakref
 from itertools import product
 
 import pytest
 
+from civicdesk.llm import decontamination
 from civicdesk.llm.decontamination import DEFAULT_RULE, OverlapRule, drop_contaminated, find_overlaps, mark_contaminated
+from civicdesk.operators import skew
 from civicdesk.session import small_frame
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, own_columns_survive, prose
 from tests.support import assert_same_rows, tuples
@@ -65,6 +69,36 @@ def test_odd_rows(spark):
     assert_same_rows(marked, expected + [(doc_id, False, 0, 0) for doc_id, _ in clean])
 
 
+@pytest.mark.parametrize(("max_block_bytes", "max_broadcast_bytes"), [(1 << 20, 1 << 20), (100, 1 << 20), (100, 0)])
+def test_a_clean_row_stays_though_it_shares_its_id_with_a_leak(
+    spark, monkeypatch, max_block_bytes, max_broadcast_bytes
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    other = prose("other item", 30)
+    clean = [(1, prose(1)), (1, prose(1)), (1, None), (None, prose(2)), (None, None)]
+    docs = documents(spark, [*clean, (1, ITEM), (None, other), (None, other)])
+    kept = drop_contaminated(docs, benchmark(spark, [(1, ITEM), (2, other)]), max_block_bytes=max_block_bytes)
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
+def test_a_large_benchmark_is_held_one_block_at_a_time(spark, monkeypatch):
+    build, built, still_held = decontamination._index, [], []
+
+    def watched(items, rule):
+        gc.collect()
+        still_held.append(sum(seeds() is not None for seeds in built))
+        index = build(items, rule)
+        built.append(weakref.ref(index.seeds))
+        return index
+
+    monkeypatch.setattr(decontamination, "_index", watched)
+    items = [prose(f"item {n}", 30) for n in range(4)]
+    found = find_overlaps(documents(spark, items), benchmark(spark, enumerate(items)), max_block_bytes=250)
+    assert_same_rows(found, [(n, n, 0, 30) for n in range(4)])
+    assert len(built) > 1 and not any(still_held)
+
+
 def test_empty_tables(spark):
     assert tuples(drop_contaminated(documents(spark, [ITEM]), benchmark(spark, [])).select("doc_id")) == [(0,)]
     assert find_overlaps(documents(spark, []), benchmark(spark, [(1, ITEM)])).isEmpty()
