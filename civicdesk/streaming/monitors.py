@@ -85,26 +85,22 @@ def stream_surge_alerts(
     return for_each_batch(raw, recount, checkpoint, every)
 
 
-def _update_overdue(changed: DataFrame, requests: KeyedTable, overdue: KeyedTable) -> None:
+def _update_overdue(changed: DataFrame, waiting: KeyedTable, overdue: KeyedTable) -> None:
     """Judge the requests that a batch changed, and those that fell due in silence as the feed's time moved on.
 
-    That time, in microseconds, is published with the flags.
+    That time, in microseconds, is published with the flags. A request stops waiting only after it has been
+    flagged, so a batch that is repeated after a stop finds it again.
     """
     changed = materialize(changed)
     was = overdue.position(_CLOCK)
     now = changed.agg(F.greatest(F.max(F.unix_micros("last_sent_at")), F.lit(was))).first()[0]
-    judged = changed
-    if was is not None and now > was:
-        # A plain range on a stored column: Parquet's statistics skip the rest, and nothing else is shuffled.
-        since, until = F.timestamp_micros(F.lit(was)), F.timestamp_micros(F.lit(now))
-        falling_due = requests.read().where(F.col("due_at").between(since, until))
-        judged = changed.unionByName(falling_due.join(changed.hint("merge"), "request_key", "left_anti"))
-    overdue.upsert(
-        judged.where(F.isnotnull("request_key") & (F.unix_micros("due_at") < now)).drop("last_sent_at"),
-        remove_if=F.expr("closed_at <= due_at"),
-        progress=None if now == was else Progress(_CLOCK, now),
-    )
-    requests.upsert(changed.where("request_key is not null"))
+    is_due, closed_in_time = F.unix_micros("due_at") < now, F.expr("closed_at <= due_at")
+    falling_due = waiting.read(or_empty=changed.schema).where(is_due)
+    silent = falling_due.join(changed.hint("merge"), "request_key", "left_anti")
+    judged = materialize(changed.where("request_key is not null").unionByName(silent))
+    progress = None if now == was else Progress(_CLOCK, now)
+    overdue.upsert(judged.where(is_due).drop("last_sent_at"), remove_if=closed_in_time, progress=progress)
+    waiting.upsert(judged, remove_if=is_due | closed_in_time)
 
 
 def stream_overdue_requests(
@@ -112,8 +108,9 @@ def stream_overdue_requests(
 ) -> StreamingQuery:
     """Keep ``overdue`` as the requests not closed within ``due_hours`` of their first report.
 
-    The time is the greatest ``sent_at`` delivered so far. ``requests`` tracks all requests, so that
-    one can fall due without a message of its own. A late closing report withdraws the flag.
+    The time is the greatest ``sent_at`` delivered so far. A late closing report withdraws the flag. ``requests``
+    holds those that could still fall due without a message of their own: the unclosed ones of the last
+    ``due_hours``. The search for them therefore does not grow with the feed's history.
     """
     due_at = F.timestamp_micros(F.unix_micros("opened_at") + due_hours * MICROS_PER_HOUR)
     tracked = (

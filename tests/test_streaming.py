@@ -133,6 +133,18 @@ def test_a_request_falls_due_in_silence_and_a_late_report_withdraws_the_flag(del
     assert overdue((1, 31, '{"_id": "A", "status": "closed"}')) == []
 
 
+def test_only_requests_that_can_still_fall_due_are_tracked(spark, tmp_path, deliver):
+    def tracked(*reports):
+        rows = [(month, day, json.dumps({"_id": key, "status": status})) for month, day, key, status in reports]
+        return sorted(key for (key,) in tuples(deliver("overdue", "tracked_requests", *rows).select("request_key")))
+
+    assert tracked((2, 1, "A", "open"), (2, 5, "B", "open"), (2, 9, "B", "closed")) == ["A"]
+    assert tracked((4, 1, "C", "open")) == ["C"]
+    # An earlier first report shows that B, no longer tracked, was closed too late after all.
+    assert tracked((1, 1, "B", "open")) == ["C"]
+    assert_same_rows(Table(spark, f"{tmp_path}/overdue_requests").read().select("request_key"), [("A",), ("B",)])
+
+
 def test_a_moved_request_leaves_its_group_and_a_late_patch_changes_nothing(spark, tmp_path, deliver):
     def rates(*rows):
         return tuples(deliver("rates", "warehouse/stats_type_localisation", *rows))
