@@ -269,3 +269,19 @@ def test_withdrawals_add_up_and_can_be_repeated(spark, targets):
         mistaken = archive.where(f"file_id = {file_id}")
         assert withdraw_uploads(mistaken, archive, nothing, targets).first().action == action
     assert tuples(targets.warehouse.read(LOCATION_SUMMARY_TABLE)) == [("eau", "Aval", 1, 1, 0, 0.0)]
+
+
+def test_a_daily_run_skips_a_withdrawn_file_until_it_lands_again(spark, targets):
+    first = (1, "a.json", utc(2025, 1, 1), '[{"_id": "A", "type": "eau", "city": "Aval", "created": "2025-01-01"}]')
+    mistake = (2, "b.json", utc(2025, 1, 2), '[{"_id": "A", "city": "Amont"}]')
+    corrected = (2, "b.json", utc(2025, 1, 3), '[{"_id": "A", "status": "closed"}]')
+
+    def summary_after_loading(*files):
+        daily.run_daily(spark.createDataFrame(list(files), UPLOAD_FILES), targets, retries=0)
+        return tuples(targets.warehouse.read(LOCATION_SUMMARY_TABLE))
+
+    assert summary_after_loading(first, mistake) == [("eau", "Amont", 1, 1, 0, 0.0)]
+    archive = spark.createDataFrame([first, mistake], UPLOAD_FILES)
+    withdraw_uploads(archive.where("file_id = 2"), archive, spark.createDataFrame([], COLLECTION), targets)
+    assert summary_after_loading(first, mistake) == [("eau", "Aval", 1, 1, 0, 0.0)]
+    assert summary_after_loading(first, corrected) == [("eau", "Aval", 1, 0, 1, 100.0)]
