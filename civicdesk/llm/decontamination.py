@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.frames import match_ids, measured, spare_name, whole_text
+from civicdesk.llm.frames import match_ids, measured, row_key, spare_name, whole_text
 from civicdesk.llm.tokens import Tokens, byte_table, map_texts, mix, portions, spread, tokenize
 from civicdesk.sources.scratch import materialize
 
@@ -238,7 +238,7 @@ def drop_contaminated(
         return docs.where(F.size(_overlaps_with(blocks[0], text_column, rule)) == 0)
     # The id is part of the key so that the copies of a much-repeated text do not meet in one task.
     key = spare_name(docs, "key")
-    keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text")))
+    keyed = docs.withColumn(key, row_key(id_column, text_column))
 
     def leaks(block: DataFrame) -> DataFrame:
         return keyed.where(F.size(_overlaps_with(block, text_column, rule)) > 0).select(key)

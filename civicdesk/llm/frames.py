@@ -41,6 +41,12 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """What tells rows apart also where ids are null or shared. Keys sort by id, null last; repeated rows are equal."""
+    row_id = F.col(id_column)
+    return F.struct(row_id.isNull().alias("no_id"), row_id.alias("id"), F.xxhash64(text_column).alias("text"))
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Materialized ``rows``, marked for broadcast if measured to be small and else for a merge join."""
     rows = materialize(rows)

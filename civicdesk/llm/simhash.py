@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.frames import match_ids, whole_text
+from civicdesk.llm.frames import match_ids, row_key, spare_name, whole_text
 from civicdesk.llm.gray_index import PAGE_SIZE, spanning_links
 from civicdesk.llm.tokens import map_texts
 from civicdesk.operators.components import connected_components
@@ -84,16 +84,19 @@ def drop_near_copies(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """The document with the smallest id in each group of ``group_near_copies``, with all its columns.
+    """Exactly one row of each group of ``group_near_copies``, with all its columns.
 
-    Ids decide: if several rows carry a group's smallest id, one stays for each distinct text among them.
+    It has the group's smallest id, or a null id if there is no other. Among rows that tie on it, the texts'
+    hashes decide, and a repeated row stays once. Sharing an id with a row of another group makes no difference.
     """
-    groups = group_near_copies(docs, id_column, text_column, shingle_words, max_distance).toDF("id", "code", "first")
+    key = spare_name(docs, "key")
+    keyed = docs.withColumn(key, row_key(id_column, text_column))
+    groups = group_near_copies(keyed, key, text_column, shingle_words, max_distance).toDF("id", "code", "first")
     fates = groups.groupBy("id").agg(F.expr("bool_or(id <=> first)").alias("stays"), F.count("*").alias("n_rows"))
     # Only the exceptions are joined to the texts, so that few copies mean a small side and no shuffle of texts.
     exceptions = materialize(fates.where("not stays or n_rows > 1"))
-    kept = match_ids(docs, id_column, exceptions.select("id"), "left_anti")
+    kept = match_ids(keyed, key, exceptions.select("id"), "left_anti")
     repeated = exceptions.where("stays").select("id")
-    if repeated.isEmpty():
-        return kept
-    return kept.union(match_ids(docs, id_column, repeated, "left_semi").dropDuplicates([id_column, text_column]))
+    if not repeated.isEmpty():
+        kept = kept.union(match_ids(keyed, key, repeated, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)

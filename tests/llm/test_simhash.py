@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicdesk.llm.gray_index import Patterns, build_index, gray_rank, search, spanning_links
 from civicdesk.llm.simhash import drop_near_copies, group_near_copies
+from civicdesk.operators import skew
 from civicdesk.session import small_frame
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, own_columns_survive, prose
 from tests.support import assert_same_rows, tuples
@@ -90,5 +91,17 @@ def test_groups_and_survivors(spark):
     assert own_columns_survive(docs, kept)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_one_row_of_each_group_stays_where_ids_are_null_or_shared(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    tied, own, unnamed = prose("tied"), prose("own"), prose("unnamed")
+    rows = [(1, tied), (1, f" {tied}"), (2, tied), (2, own), (None, tied), (None, unnamed), (None, f"{unnamed} ")]
+    docs = documents(spark, [*rows, (None, None), (None, None), (None, "")])
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    survivors = [(doc_id, (text or "").strip()) for doc_id, text in tuples(kept.select("doc_id", "text"))]
+    assert_same_rows(survivors, [(1, tied), (2, own), (None, unnamed), (None, "")])
+
+
 def test_empty_table(spark):
     assert drop_near_copies(documents(spark, [])).isEmpty()
