@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict, deque
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -145,7 +145,7 @@ def mix_sources(
     weights: Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]],
     budget_share: float = 1.0,
     max_epochs: int = 2,
-    id_column: str = "doc_id",
+    identity: Sequence[str] = ("doc_id",),
     seed: int = 0,
     max_patterns: int = MAX_PATTERNS,
 ) -> Mix:
@@ -155,15 +155,19 @@ def mix_sources(
     function of the sources found, which come by code point with null last. No document is taken more than
     ``max_epochs`` times; a target stops at that multiple of its source's size, and the excess is reshared.
     A copy counts for one source. A source misses its target by at most one document per pattern, unless
-    overlapping sources together ask for more than they hold. The same ids and seed give the same mix.
+    overlapping sources together ask for more than they hold.
+
+    A row's draw depends only on ``seed`` and its ``identity`` columns, so reruns agree. Rows that are equal in
+    those, as repeated rows are, all count, but are drawn as one document and taken equally often. Where ids may
+    be null or shared, name the text as well.
 
     A null name is a source of its own. A document is never taken if its size is null or under 1, if its array
-    is null or empty, or if none of its sources has weight. Repeated rows all count and are taken equally often.
-    An empty table gives an empty mix, and the caller's columns are left as they are. Only the flow is solved
-    locally, on one row per pattern; more than ``max_patterns`` raises ``ValueError``.
+    is null or empty, or if none of its sources has weight. An empty table gives an empty mix, and the caller's
+    columns are left as they are. Only the flow is solved locally, on one row per pattern; more than
+    ``max_patterns`` raises ``ValueError``.
     """
     pattern = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
-    size, draw = F.greatest(size.cast("long"), F.lit(0)), seeded_uniform(seed, id_column)
+    size, draw = F.greatest(size.cast("long"), F.lit(0)), seeded_uniform(seed, *identity)
     members = materialize(docs.select(pattern.alias("pattern"), size.alias("size"), draw.alias("draw")))
     sizes, source_sizes = _pattern_sizes(members, max_patterns), Counter()
     for names, tokens in sizes.items():

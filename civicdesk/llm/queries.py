@@ -69,7 +69,8 @@ def weighted_mix(docs: DataFrame) -> Mix:
     def weights(sources: list[str | None]) -> dict[str | None, int]:
         return dict(zip(sources, cycle(SOURCE_WEIGHTS), strict=False))
 
-    return mix_sources(docs, F.array("source"), word_count(whole_text("text")), weights, BUDGET_SHARE, MAX_EPOCHS)
+    size = word_count(whole_text("text"))
+    return mix_sources(docs, F.array("source"), size, weights, BUDGET_SHARE, MAX_EPOCHS, identity=("doc_id", "text"))
 
 
 def _record_size() -> Column:

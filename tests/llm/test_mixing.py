@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicdesk.llm.mixing import capped_targets, mix_sources, route_tokens
-from tests.llm.corpus import documents, own_columns_survive
+from civicdesk.llm.queries import weighted_mix
+from tests.llm.corpus import documents, own_columns_survive, prose
 from tests.support import tuples
 
 SCHEMA = "doc_id long, sources array<string>, tokens long"
@@ -71,6 +72,14 @@ def test_odd_rows(spark):
     assert [len(row[3]) for row in result] == [2, 2, 2, 2, 0, 0, 0, 0, 0, 0]
 
 
+def test_targets_are_met_although_whole_sources_have_no_id_or_share_one(spark):
+    ids = {"a": range(300), "b": [None] * 300, "c": [7] * 300}
+    rows = [(doc_id, prose(f"{source} {n}", 10), source) for source in ids for n, doc_id in enumerate(ids[source])]
+    mix = weighted_mix(documents(spark, rows, "doc_id long, text string, source string"))
+    assert mix.targets == pytest.approx({"a": 6000, "b": 5000, "c": 2500})
+    assert dict(tuples(mix.copies().groupBy("source").count())) == {"a": 600, "b": 500, "c": 250}
+
+
 def test_empty_table_and_too_many_patterns(spark):
     assert mixed(documents(spark, [], SCHEMA), {"a": 1})[1] == []
     with pytest.raises(ValueError, match="max_patterns"):
