@@ -16,7 +16,7 @@ from civicdesk.session import side_by_side
 from civicdesk.sources.documents import open_collection, read_store, write_documents
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Table
-from civicdesk.sources.uploads import read_uploads
+from civicdesk.sources.uploads import read_uploads, without_withdrawn
 
 log = logging.getLogger(__name__)
 
@@ -84,10 +84,11 @@ def load_documents(
     """Upsert the files' documents into the collection, which is created if need be.
 
     Only the buckets of changed documents are rewritten, so a small load into a large collection stays
-    small. Loading the same files again writes nothing to the collection. If given, the tables ``quarantine``
-    and ``change_log`` are replaced with this load's rejected files and member changes.
+    small. Loading the same files again writes nothing to the collection, and files that were withdrawn from it
+    are neither loaded nor counted. If given, the tables ``quarantine`` and ``change_log`` are replaced with this
+    load's rejected files and member changes.
     """
-    spark = uploads.sparkSession
+    spark, uploads = uploads.sparkSession, without_withdrawn(uploads, collection)
     table = open_collection(spark, collection)
     load, n_before = side_by_side(
         spark,

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicdesk import schemas
-from civicdesk.jobs.daily import Targets, republish, without_withdrawn
+from civicdesk.jobs.daily import Targets, republish
 from civicdesk.operators import intake, upsert
 from civicdesk.operators.skew import join_side, key_filter
 from civicdesk.sources.documents import open_collection
 from civicdesk.sources.scratch import materialize
-from civicdesk.sources.tables import Table
+from civicdesk.sources.uploads import upload_keys, withdrawn_files, without_withdrawn
 
 
 def withdraw_uploads(
@@ -25,23 +25,23 @@ def withdraw_uploads(
     """Bring a completed run's outputs to what they would be had the files ``file_ids`` never been loaded.
 
     ``archive`` holds every upload loaded so far, and ``initial`` the ``_id, doc`` rows from before the first.
-    The files are remembered in ``targets.withdrawn_files``, so that no later withdrawal or daily run brings them
+    The files are remembered in ``withdrawn_files``, so that no later withdrawal, load or stream brings them
     back. Withdrawing a file again changes nothing, which is also how a stopped withdrawal is finished.
 
     Returns every key held before with its ``action`` (``removed``, ``reverted`` or ``kept``), its ``doc``
     afterwards, and ``n_withdrawn``, its number of documents in these files.
     """
     spark, mistaken = archive.sparkSession, archive.transform(key_filter(file_ids.select("file_id")))
-    collection, ledger = open_collection(spark, targets.collection), Table(spark, targets.withdrawn_files)
-    entries = mistaken.select("file_id", "received_at")
-    ledger.replace(ledger.read(or_empty=entries.schema).union(entries).distinct())
+    collection, ledger = open_collection(spark, targets.collection), withdrawn_files(spark, targets.collection)
+    entries = upload_keys(mistaken)
+    ledger.replace(upload_keys(ledger.read(or_empty=entries.schema)).union(entries).distinct())
 
     def documents(uploads: DataFrame) -> DataFrame:
         return intake.documents_of(intake.read_json_array(uploads))
 
     counts = materialize(documents(mistaken).groupBy("_id").agg(F.count("*").alias("n_withdrawn")))
     affected = key_filter(counts.select("_id"))
-    remaining = materialize(affected(documents(without_withdrawn(archive, targets))))
+    remaining = materialize(affected(documents(without_withdrawn(archive, targets.collection))))
     start = affected(initial.select("_id", "doc")).to(StructType.fromDDL(schemas.TRACKED_COLLECTION))
     rebuilt = upsert.patched_documents(upsert.with_stored_versions(remaining, start), overwrite=True).drop("changed")
     stored = collection.lookup(counts, schemas.TRACKED_COLLECTION).selectExpr("_id", "doc as old_doc")

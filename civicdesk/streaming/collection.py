@@ -17,7 +17,7 @@ from civicdesk.operators.upsert import canonical_doc, patched_documents, with_st
 from civicdesk.sources.documents import open_collection
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Progress, Table
-from civicdesk.sources.uploads import empty_uploads
+from civicdesk.sources.uploads import empty_uploads, without_withdrawn
 from civicdesk.streaming.batches import for_each_batch
 
 
@@ -50,11 +50,12 @@ def stream_load_files(
     """Load files into the collection as they land; refused files are added to the table ``quarantine``.
 
     A stream has no rows for zero-length files. Name the ``landing`` folder to have them quarantined too.
+    Files that were withdrawn from the collection are skipped.
     """
 
     def load(batch: DataFrame, progress: Progress) -> None:
-        parsed, quarantined = materialize(intake.read_json_array(batch)), Table(batch.sparkSession, quarantine)
-        refused = intake.rejected_files(parsed)
+        parsed = materialize(intake.read_json_array(without_withdrawn(batch, collection)))
+        refused, quarantined = intake.rejected_files(parsed), Table(batch.sparkSession, quarantine)
         if landing and not (empty := empty_uploads(batch.sparkSession, landing)).isEmpty():
             unreported = empty.join(quarantined.read(or_empty=refused.schema), "file_id", "left_anti")
             refused = refused.union(intake.rejected_files(intake.read_json_array(unreported)))

@@ -12,7 +12,9 @@ from civicdesk.plans import publishing, steps
 from civicdesk.schemas import CLEANED_TABLE, COLLECTION, LOCATION_SUMMARY_TABLE, MONTHLY_SUMMARY_TABLE, UPLOAD_FILES
 from civicdesk.sources.jdbc import JdbcWarehouse, embedded_database
 from civicdesk.sources.raw_zone import read_raw
+from civicdesk.sources.uploads import read_uploads
 from civicdesk.sources.warehouse import read_all
+from civicdesk.streaming.folders import start_on_folder
 from tests import by_hand
 from tests.support import assert_same_rows, input_rows, records, tuples, utc
 
@@ -285,3 +287,20 @@ def test_a_daily_run_skips_a_withdrawn_file_until_it_lands_again(spark, targets)
     withdraw_uploads(archive.where("file_id = 2"), archive, spark.createDataFrame([], COLLECTION), targets)
     assert summary_after_loading(first, mistake) == [("eau", "Aval", 1, 1, 0, 0.0)]
     assert summary_after_loading(first, corrected) == [("eau", "Aval", 1, 0, 1, 100.0)]
+
+
+def test_neither_a_load_nor_the_upload_stream_brings_a_withdrawn_file_back(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "lake")
+    landing.mkdir()
+    (landing / "a.json").write_text('[{"_id": "A", "type": "eau", "city": "Aval", "created": "2025-01-01"}]')
+    (landing / "b.json").write_text('[{"_id": "B"}]')
+    targets, archive = daily.Targets.below(spark, root), read_uploads(spark, str(landing))
+    load_documents(archive, targets.collection)
+    withdraw_uploads(archive.where("file_id = 'b.json'"), archive, spark.createDataFrame([], COLLECTION), targets)
+
+    assert load_documents(archive, targets.collection).n_files == 1
+    numbered = spark.createDataFrame([(7, "c.json", utc(2025, 1, 1), '[{"_id": "C"}]')], UPLOAD_FILES)
+    load_documents(numbered, targets.collection)
+    (landing / "d.json").write_text('[{"_id": "D"}]')
+    start_on_folder(spark, "load", str(landing), root).awaitTermination()
+    assert_same_rows(spark.read.parquet(targets.collection).select("_id"), [("A",), ("C",), ("D",)])
