@@ -39,7 +39,9 @@ class Mix:
 
     def copies(self) -> DataFrame:
         """The documents with their own columns, each as often as the mix takes it."""
-        return self.rows.withColumn(self.credits, F.explode(self.credits)).drop(self.credits)
+        # Exploding a bare column makes Spark filter on it first, which would measure every document once more.
+        turns = F.array_repeat(F.lit(0), F.size(self.credits))
+        return self.rows.withColumn(self.credits, F.explode(turns)).drop(self.credits)
 
 
 def _in_order(source: Source) -> tuple[bool, str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicdesk.llm.mixing import capped_targets, mix_sources, route_tokens
 from civicdesk.llm.queries import weighted_mix
 from tests.llm.corpus import documents, own_columns_survive, prose
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 SCHEMA = "doc_id long, sources array<string>, tokens long"
 
@@ -80,6 +80,11 @@ def test_targets_are_met_although_whole_sources_have_no_id_or_share_one(spark):
     assert dict(tuples(mix.copies().groupBy("source").count())) == {"a": 600, "b": 500, "c": 250}
 
 
+def test_taking_the_copies_counts_each_text_once(spark):
+    docs = documents(spark, [(n, prose(n), "a") for n in range(8)], "doc_id long, text string, source string")
+    assert physical_plan(weighted_mix(docs).copies()).count("split(") == 1
+
+
 def test_empty_table_and_too_many_patterns(spark):
     assert mixed(documents(spark, [], SCHEMA), {"a": 1})[1] == []
     with pytest.raises(ValueError, match="max_patterns"):
