@@ -5,8 +5,10 @@ candidates. What tells a re-sent request from a neighbour's is its comment and i
 Fellegi-Sunter record linkage among the candidates: expectation-maximization learns how often those two agree,
 exactly or nearly, in duplicates and by chance, and what share of candidates are duplicates for each size of crowd.
 
-Candidates are neighbours in a few sort orders, each of which tolerates a typo in another field. A document
-therefore has a fixed number of candidates, however large its crowd, and copies link up as a chain.
+Every two documents of a day whose service and place do not plainly differ are candidates, however large their
+crowd. Only those that agree in comment or time are listed, by joins on keys that no such pair can evade, and
+documents with equal fields stand as one profile. The other candidates all look alike to the model, so they are
+counted by cohort: the documents of one day, service and place that have, or lack, a comment and a time alike.
 """
 
 from __future__ import annotations
@@ -14,13 +16,12 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.functions.text import fold
 from civicdesk.operators.components import label_groups
 from civicdesk.operators.harmonize import harmonize
-from civicdesk.operators.ordered import OrderedGroups, previous
 from civicdesk.operators.skew import lookup_join, use_all_cores
 from civicdesk.session import small_frame
 from civicdesk.sources.scratch import materialize
@@ -31,35 +32,34 @@ SAME, NEAR, DIFFERENT, MISSING = range(4)
 NEAR_SECONDS = 120
 
 _PROBLEM = ("type", "commune", "quartier")
-# Among the documents of a day: the fields that must be equal, and the order within each such block.
-_SORT_ORDERS = (
-    ("type, commune", "quartier, comment, second"),
-    ("type, commune", "reverse(comment), second, quartier"),
-    ("type, quartier", "second, comment, commune"),
-    ("commune, quartier", "comment, second, type"),
-)
+_TEXTS = (*_PROBLEM, "comment")
+# In join keys. Folded texts have no punctuation and are not empty.
+_ANY, _ABSENT = "*", ""
 _PATTERN = ("stratum", "comment_level", "comment_rarity", "time_level")
 # What is assumed, with the weight of twenty pairs, about the shares of same, near and different values.
 _IF_DUPLICATE, _BY_CHANCE, _ASSUMED_PAIRS = np.array([0.85, 0.14, 0.01]), np.array([0.002, 0.003, 0.995]), 20
 
 
-def _profiles(documents: DataFrame) -> DataFrame:
-    """The dated documents' folded fields, the size of their ``crowd``, and the share of comments that equal theirs."""
-    folded = materialize(
+def _folded(documents: DataFrame) -> DataFrame:
+    """The dated documents' folded fields, and the keys of their ``cohort`` and ``profile``."""
+
+    def key(*more: Column | str) -> Column:
+        return F.unhex(F.md5(F.to_json(F.struct("day", *_PROBLEM, *more))))
+
+    return materialize(
         harmonize(use_all_cores(documents, "_id"), keep=["_id", "comment"])
         .where("date is not null")
-        .select("_id", "date", *(F.nullif(fold(name), F.lit("")).alias(name) for name in (*_PROBLEM, "comment")))
+        .select("_id", "date", *(F.nullif(fold(name), F.lit("")).alias(name) for name in _TEXTS))
         .withColumn("day", F.expr("left(date, 10)"))
         # Midnight stands for a day without a time.
         .withColumn("second", F.expr("nullif(timestampdiff(second, to_timestamp_ntz(day), to_timestamp_ntz(date)), 0)"))
-    ).withColumn("incident", F.xxhash64(F.to_json(F.struct(*_PROBLEM, "day"))))
-    crowds = folded.groupBy("incident").agg(F.count("*").alias("crowd")).where("crowd > 2")
-    comments = materialize(folded.where("comment is not null").select("comment", "incident").distinct())
-    n_comments = max(comments.count(), 1)
-    repeated = comments.groupBy("comment").count().where("count > 1")
-    stock = repeated.selectExpr("comment", f"count / {n_comments} as usual")
-    described = lookup_join(lookup_join(folded, crowds, ["incident"]), stock, ["comment"])
-    return materialize(described.fillna({"crowd": 2, "usual": 1 / n_comments}).drop("date", "incident"))
+        .drop("date")
+    ).withColumns({"cohort": key(F.isnull("comment"), F.isnull("second")), "profile": key("comment", "second")})
+
+
+def _matches(probes: DataFrame, index: DataFrame, key: list[str]) -> DataFrame:
+    """Each probe with every ``b`` that ``index`` lists under its key."""
+    return lookup_join(probes, index, key).where("b is not null")
 
 
 def _text_level(name: str) -> Column:
@@ -70,30 +70,149 @@ def _text_level(name: str) -> Column:
     return F.when(a == b, SAME).when(near, NEAR).when(a != b, DIFFERENT).otherwise(MISSING)
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """The ids ``a, b`` and the ``_PATTERN`` of neighbours whose service and place do not plainly differ."""
-    orders = ", ".join(
-        f"struct(xxhash64({number}, day, {block}) as block, concat_ws('\t', {order}) as rank)"
-        for number, (block, order) in enumerate(_SORT_ORDERS)
+def _typos(folded: DataFrame) -> DataFrame:
+    """``day, field, text, typos``: all the near texts that the same field has on the same day.
+
+    Two edits spare the first third of the shorter text, or its last, or else move its middle by one place at most.
+    """
+
+    def third(length: Column, number: int, shift: Column | int = 0) -> Column:
+        start, end = ((length * n / 3).cast("int") for n in (number, number + 1))
+        return F.xxhash64("scope", length, F.lit(number), F.col("text").substr(start + shift + 1, end - start))
+
+    texts = materialize(
+        folded.unpivot("day", list(_TEXTS), "field", "text")
+        .where("text is not null")
+        .distinct()
+        .withColumn("scope", F.xxhash64("day", "field", F.regexp_replace("text", r"\D+", "")))
+    )
+    length, text = F.length("text"), F.struct("day", "field", "text")
+    index = texts.select(text.alias("b"), F.explode(F.array(*(third(length, n) for n in range(3)))).alias("key"))
+    sought = [
+        third(length - fewer, number, shift)
+        for fewer in range(3)
+        for number, shift in ((0, 0), (1, -1), (1, 0), (1, 1), (2, fewer))
+    ]
+    probes = texts.select(text.alias("a"), F.explode(F.array(*sought)).alias("key"))
+    return materialize(
+        _matches(probes, index, ["key"])
+        .where(_text_level("text") == NEAR)
+        .selectExpr("inline(array(struct(a, b), struct(b as a, a as b)))")
+        .groupBy("a.day", "a.field", "a.text")
+        .agg(F.sort_array(F.collect_set("b.text")).alias("typos"))
+    )
+
+
+def _with_spellings(rows: DataFrame, typos: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_spellings``: the field's text and all that are near it; none if it is missing."""
+    of_field = typos.where(F.col("field") == name).select("day", F.col("text").alias(name), "typos")
+    spellings = F.array_compact(F.array_append(F.coalesce("typos", F.array()), F.col(name)))
+    return lookup_join(rows, of_field, ["day", name]).withColumn(f"{name}_spellings", spellings).drop("typos")
+
+
+def _profiles(folded: DataFrame, typos: DataFrame) -> DataFrame:
+    """One row for ``n_copies`` equal documents, with their smallest ``_id`` and the share of comments like theirs."""
+    comments = materialize(folded.where("comment is not null").select("day", *_TEXTS).distinct())
+    n_comments = max(comments.count(), 1)
+    repeated = comments.groupBy("comment").count().where("count > 1")
+    stock = repeated.selectExpr("comment", f"count / {n_comments} as usual")
+    profiles = folded.groupBy("profile", "cohort", "day", "comment", "second").agg(
+        F.min("_id").alias("_id"), F.count("*").alias("n_copies")
+    )
+    described = _with_spellings(lookup_join(profiles, stock, ["comment"]), typos, "comment")
+    return materialize(described.fillna({"usual": 1 / n_comments}).drop("day"))
+
+
+def _cohort_pairs(folded: DataFrame, typos: DataFrame) -> DataFrame:
+    """Each ``cohort`` with every ``partner``, itself included, whose service and place do not plainly differ.
+
+    One of its documents has ``n_partners`` there. The ``_PATTERN`` is that of two that agree in nothing more.
+    """
+    cohorts = (
+        folded.withColumns({"commented": F.isnotnull("comment"), "timed": F.isnotnull("second")})
+        .groupBy("cohort", "day", *_PROBLEM, "commented", "timed")
+        .agg(F.count("*").alias("size"), F.min("_id").alias("head"))
+        .withColumn("crowd", F.greatest(F.sum("size").over(Window.partitionBy("day", *_PROBLEM)), F.lit(2)))
     )
-    listed = profiles.selectExpr("_id", "struct(*) as a", f"inline(array({orders}))")
-    neighbours = OrderedGroups(listed, ["block"], ["rank", "_id"]).annotate(b=previous(F.col("a")))
-    levels, gap = F.col("levels"), F.abs(F.col("a.second") - F.col("b.second"))
-    n_others = F.greatest("a.crowd", "b.crowd") - 1
-    # A crowd's sort order brings together whichever two of it happen to use the same stock comment.
-    rarity = -F.log2(F.least(F.col("a.usual") * n_others, F.lit(1.0)))
-    stratum = 16 * F.floor(F.log2(n_others)) + F.aggregate(levels, F.lit(0), lambda total, level: total + level)
+    probes = materialize(cohorts).select("day", *_PROBLEM, F.struct("*").alias("a"))
+    index = probes.withColumnRenamed("a", "b")
+    for name in _PROBLEM:
+        probes = _with_spellings(probes, typos, name)
+    for name in _PROBLEM:
+        known = F.array_append(f"{name}_spellings", _ABSENT)
+        probes = probes.withColumn(name, F.explode(F.when(F.isnull(name), F.array(F.lit(_ANY))).otherwise(known)))
+        index = index.withColumn(name, F.explode(F.array(F.coalesce(name, F.lit(_ABSENT)), F.lit(_ANY))))
+
+    def unless_missing(flag: str) -> Column:
+        return F.when(F.col(f"a.{flag}") & F.col(f"b.{flag}"), DIFFERENT).otherwise(MISSING)
+
+    key = ["day", *_PROBLEM]
+    stratum = 16 * F.floor(F.log2(F.greatest("a.crowd", "b.crowd") - 1)) + sum(map(_text_level, _PROBLEM))
+    pattern = (stratum.cast("int"), unless_missing("commented"), F.lit(0), unless_missing("timed"))
+    return _matches(probes.select(*key, "a"), index, key).select(
+        "a.cohort",
+        F.col("b.cohort").alias("partner"),
+        "b.head",
+        F.expr("b.size - int(a.cohort = b.cohort) as n_partners"),
+        *(value.alias(name) for name, value in zip(_PATTERN, pattern, strict=True)),
+    )
+
+
+def _agreeing(reach: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each profile ``a`` and ``partner`` in ``reach``, the profiles ``b`` there with a like comment or time."""
+
+    def keyed(rows: DataFrame, side: str, comments: Column, steps: tuple[int, ...], *kept: Column | str) -> DataFrame:
+        slots = (F.concat(F.lit("@"), (F.floor(F.col("second") / NEAR_SECONDS) + n).cast("string")) for n in steps)
+        profile = F.struct("_id", "n_copies", "comment", "usual", "second").alias(side)
+        return rows.select(*kept, profile, F.explode(F.array_compact(F.concat(comments, F.array(*slots)))).alias("key"))
+
+    probes = keyed(reach, "a", F.col("comment_spellings"), (-1, 0, 1), "partner", "stratum")
+    index = keyed(profiles, "b", F.array("comment"), (0,), F.col("cohort").alias("partner"))
+    gap, comment_level = F.abs(F.col("a.second") - F.col("b.second")), F.col("comment_level")
     time_level = F.when(gap == 0, SAME).when(gap <= NEAR_SECONDS, NEAR).when(gap > 0, DIFFERENT).otherwise(MISSING)
-    pattern = zip(_PATTERN, (stratum, _text_level("comment"), F.floor(rarity), time_level), strict=True)
     return (
-        neighbours.where("b is not null")
-        .withColumn("levels", F.array(*map(_text_level, _PROBLEM)))
-        .where(~F.array_contains(levels, DIFFERENT))
-        .withColumns({name: value.cast("int") for name, value in pattern})
-        .withColumn("comment_rarity", F.when(F.col("comment_level") == SAME, F.col("comment_rarity")).otherwise(0))
-        .selectExpr("least(a._id, b._id) as a", "greatest(a._id, b._id) as b", *_PATTERN)
-        .distinct()
+        _matches(probes, index, ["partner", "key"])
+        .withColumns({"comment_level": _text_level("comment"), "time_level": time_level})
+        # A pair that agrees in both counts once, under its comment.
+        .where(~F.col("key").startswith("@") | ((gap <= NEAR_SECONDS) & (comment_level > NEAR)))
+        .withColumn("comment_rarity", F.when(comment_level == SAME, -F.log2("a.usual")).otherwise(0).cast("int"))
+        .withColumn("n_partners", F.expr("b.n_copies - int(a._id = b._id)"))
+        .where("n_partners > 0")
+        .selectExpr("a._id as a", "b._id as b", "a.n_copies", "partner", "n_partners", *_PATTERN)
+    )
+
+
+def _candidates(profiles: DataFrame, cohort_pairs: DataFrame) -> DataFrame:
+    """Each of the ``n_copies`` documents of profile ``a`` has ``n_partners`` candidates of a ``_PATTERN``.
+
+    They are those of profile ``b``, or without one, all of the cohort ``partner`` but the ``n_listed`` that agree.
+    Every pair of documents is counted from both its ends.
+    """
+    reach = lookup_join(profiles, cohort_pairs, ["cohort"])
+    agreeing = materialize(_agreeing(reach, profiles))
+    listed = agreeing.groupBy("a", "partner").agg(F.sum("n_partners").alias("n_listed"))
+    others = (
+        reach.selectExpr("_id as a", "n_copies", "partner", "head", "n_partners", *_PATTERN)
+        .join(listed.hint("merge"), ["a", "partner"], "left")
+        .fillna({"n_listed": 0})
+        .withColumn("n_partners", F.col("n_partners") - F.col("n_listed"))
+        .where("n_partners > 0")
     )
+    return agreeing.unionByName(materialize(others), allowMissingColumns=True)
+
+
+def _links(matched: DataFrame, candidates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that connect the same profiles as the ``matched`` candidates do."""
+    members = profiles.selectExpr("cohort as partner", "_id as b")
+    # Whoever matches a whole cohort connects all of it, so a star around its head stands for those pairs.
+    whole, partly = matched.where("n_listed = 0"), matched.where("n_listed > 0")
+    heads = whole.selectExpr("partner", "head as b").distinct()
+    stars = _matches(members.toDF("partner", "a"), heads, ["partner"])
+    links = matched.where("b is not null")["a", "b"].union(whole["a", "head"]).union(stars["a", "b"])
+    if partly.isEmpty():
+        return links
+    others = _matches(partly["a", "partner"], members, ["partner"])["a", "b"]
+    return links.union(others.subtract(candidates["a", "b"]))
 
 
 def match_probabilities(patterns: np.ndarray, n_pairs: np.ndarray, n_iterations: int = 100) -> np.ndarray:
@@ -127,17 +246,22 @@ def match_duplicate_requests(documents: DataFrame, threshold: float = 0.9) -> Da
     Matches of ``threshold`` or more chain into groups. ``duplicate_of`` is the smallest ``_id`` of the document's
     group, so its own where ``group_size`` is 1.
     """
-    candidates = materialize(_candidates(_profiles(documents)))
+    folded = _folded(documents)
+    typos = _typos(folded)
+    profiles = _profiles(folded, typos)
+    candidates = _candidates(profiles, _cohort_pairs(folded, typos))
     # A pattern is four small numbers, so there are a few thousand at most.
-    counted = np.array(candidates.groupBy(*_PATTERN).count().collect(), np.int64).reshape(-1, len(_PATTERN) + 1)
+    n_pairs = candidates.groupBy(*_PATTERN).agg(F.expr("sum(n_copies * n_partners) div 2"))
+    counted = np.array(sorted(n_pairs.collect()), np.int64).reshape(-1, len(_PATTERN) + 1)
     chances = match_probabilities(counted[:, :-1], counted[:, -1]).tolist()
     rated = [(*row[:-1], chance) for row, chance in zip(counted.tolist(), chances, strict=True)]
     schema = ", ".join(f"{name} int" for name in _PATTERN) + ", probability double"
     pairs = candidates.join(F.broadcast(small_frame(documents.sparkSession, rated, schema)), list(_PATTERN))
-    best = materialize(
-        pairs.selectExpr("explode(array(a, b)) as node", "probability")
-        .groupBy("node")
-        .agg(F.max("probability").alias("match_probability"))
-    )
-    groups = label_groups(best.select("node"), pairs.where(F.col("probability") >= threshold).select("a", "b"))
-    return groups.join(best, "node").toDF("_id", "duplicate_of", "group_size", "match_probability")
+    highest = pairs.groupBy("a").agg(F.max("probability").alias("match_probability"))
+    by_profile = profiles.selectExpr("profile", "_id as a").join(highest.hint("merge"), "a")
+    nodes = folded.selectExpr("_id as node", "profile")
+    best = materialize(lookup_join(nodes, by_profile, ["profile"]).where("a is not null"))
+    copies = best.where((F.col("match_probability") >= threshold) & (F.col("a") != F.col("node")))["a", "node"]
+    links = _links(pairs.where(F.col("probability") >= threshold), candidates, profiles).union(copies)
+    groups = label_groups(best.select("node"), links).join(best["node", "match_probability"], "node")
+    return groups.toDF("_id", "duplicate_of", "group_size", "match_probability")
