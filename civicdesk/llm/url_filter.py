@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,9 +42,13 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Per level ``host, template, segment, branch``, and the smoothed share of bad pages per template and host."""
+    """Per level ``host, template, segment, branch``, and the smoothed share of bad pages per template and host.
+
+    Templates have up to ``depth`` segments. Those below the last of the ``levels`` are all wildcards.
+    """
 
     levels: list[DataFrame]
+    depth: int
     templates: DataFrame
     hosts: DataFrame
 
@@ -68,17 +73,33 @@ def _shape(path: Column) -> Column:
     return F.array_remove(F.split(path, "/"), "").alias("shape")
 
 
-def _at_level(shapes: DataFrame, level: int, n_levels: int) -> DataFrame:
-    """Add the level's ``segment``, empty if the path has ended. The last level takes the whole rest of the path."""
-    length = 1 if level + 1 < n_levels else F.size("shape")
+def _extent(shapes: DataFrame, min_support: int) -> tuple[int, int]:
+    """The depth of the deepest path, and the greatest depth at which a host has a segment frequent enough to branch."""
+    segments = shapes.select("host", "n_urls", F.posexplode("shape").alias("level", "segment"))
+    counted, depth = segments.groupBy("host", "level", "segment").agg(F.sum("n_urls").alias("n")), F.col("level") + 1
+    deepest, branching = counted.agg(F.max(depth), F.max(F.when(F.col("n") >= min_support, depth))).first()
+    return deepest or 1, branching or 0
+
+
+def _at_level(shapes: DataFrame, level: int, depth: int) -> DataFrame:
+    """Add the level's ``segment``, empty if there is none. Of a path deeper than the tree, the last is all the rest."""
+    length = 1 if level + 1 < depth else F.size("shape")
     return shapes.withColumn("segment", F.array_join(F.slice("shape", level + 1, length), "/"))
 
 
-def _descend(shapes: DataFrame, branches: DataFrame) -> DataFrame:
-    """Extend each ``template`` by the branch of its ``segment``."""
+def _descend(shapes: DataFrame, branches: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
+    """The shapes that end at this level and those that go on, each ``template`` extended by its segment's branch."""
     step = F.when(F.col("segment") != "", F.coalesce("branch", F.lit("*")))
     found = lookup_join(shapes, branches, ["host", "template", "segment"])
-    return materialize(found.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "branch"))
+    grown = materialize(found.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "branch"))
+    goes_on = F.size("shape") > level + 1
+    return grown.where(~goes_on), grown.where(goes_on)
+
+
+def _completed(ended: list[DataFrame], deeper: DataFrame, depth: int) -> DataFrame:
+    """The shapes that ``ended`` at each level, and the ``deeper`` ones with a wildcard for each further segment."""
+    wildcards = F.repeat(F.lit("/*"), F.least(F.size("shape"), F.lit(depth)) - len(ended))
+    return reduce(DataFrame.unionByName, ended, deeper.withColumn("template", F.concat("template", wildcards)))
 
 
 def _sums() -> list[Column]:
@@ -121,7 +142,7 @@ def fit_template_tree(
     pages: DataFrame,
     is_bad: Column,
     url_column: str = "url",
-    max_depth: int = 6,
+    max_depth: int | None = None,
     min_support: int = 5,
     max_z: float = 2.58,
     prior: float = 0.1,
@@ -131,25 +152,27 @@ def fit_template_tree(
 
     A host's share of bad pages is smoothed with ``prior_pages`` imagined pages at the share ``prior``, and a
     template's with as many at its host's share. Repeated rows count each time, and rows without a host not at
-    all. Segments beyond ``max_depth`` are not cut off but treated as one.
+    all. The tree is as deep as the deepest path, unless ``max_depth`` asks to treat all from there on as one segment.
     """
     labelled = pages.select(*url_parts(url_column), is_bad.alias("bad")).where("host != ''")
     counts = F.count("*").alias("n_urls"), F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad")
     shapes = materialize(labelled.groupBy("host", _shape(F.col("path"))).agg(*counts, F.lit("").alias("template")))
-    n_levels, levels = min(shapes.agg(F.max(F.size("shape"))).first()[0] or 1, max_depth), []
-    for level in range(n_levels):
-        shapes = _at_level(shapes, level, n_levels)
+    deepest, n_levels = _extent(shapes, min_support)
+    depth, levels, ended = min(deepest, max_depth or deepest), [], []
+    for level in range(min(n_levels, depth)):
+        shapes = _at_level(shapes, level, depth)
         levels.append(_branches(shapes, min_support, max_z))
-        shapes = _descend(shapes, levels[-1])
+        done, shapes = _descend(shapes, levels[-1], level)
+        ended.append(done)
 
     def smoothed(towards: Column | float) -> Column:
         return (F.col("n_bad") + prior_pages * towards) / (F.col("n_labelled") + prior_pages)
 
-    templates = shapes.groupBy("host", "template").agg(*_sums())
+    templates = _completed(ended, shapes, depth).groupBy("host", "template").agg(*_sums())
     hosts = templates.groupBy("host").agg(*_sums()).select("host", smoothed(prior).alias("host_bad_share"))
     templates = salted_join(templates, hosts, ["host"], ["template"])
     scored = templates.select("host", "template", smoothed(F.col("host_bad_share")).alias("bad_share"))
-    return TemplateTree(levels, scored, hosts)
+    return TemplateTree(levels, depth, scored, hosts)
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
@@ -179,9 +202,11 @@ def judge_urls(
     null, empty or schemeless URL. Repeated rows get the same verdict, and an empty table gives no rows.
     """
     urls = pages.select(F.col(id_column).alias("id"), *url_parts(url_column)).select("*", _shape(F.col("path")))
-    shapes = urls.select("host", "shape").distinct().withColumn("template", F.lit(""))
+    shapes, ended = urls.select("host", "shape").distinct().withColumn("template", F.lit("")), []
     for level, branches in enumerate(tree.levels):
-        shapes = _descend(_at_level(shapes, level, len(tree.levels)), branches)
+        done, shapes = _descend(_at_level(shapes, level, tree.depth), branches, level)
+        ended.append(done)
+    shapes = _completed(ended, shapes, tree.depth)
     scored = lookup_join(lookup_join(shapes, tree.templates, ["host", "template"]), tree.hosts, ["host"])
     scored = scored.select("host", "shape", "template", F.coalesce("bad_share", "host_bad_share").alias("bad_share"))
     rule, learned = _fitting_rule(rules), F.when(F.col("bad_share") >= reject_from, BLOCK).otherwise(ALLOW)

@@ -58,6 +58,19 @@ def test_purity_is_smoothed_towards_the_host_and_deep_paths_stay_apart(spark):
     assert [share for (share,) in found] == pytest.approx([2 * host / 8, (12 + 2 * host) / 14])
 
 
+def test_branches_stay_apart_at_any_depth(spark):
+    names, stem = sorted(set(prose("slugs", 40).split())), "http://a.example/a/b/c/d/e"
+    rows = [(f"{stem}/{branch}/{name}", branch == "casino") for branch in ("casino", "news") for name in names]
+    rows += [("http://a.example/a/b", True)] * 9 + [("http://b.example" + "/x" * 5000, False)]
+    expected = {
+        f"{stem}/casino/unseen": ("/a/b/c/d/e/casino/*", "block"),
+        f"{stem}/news/unseen": ("/a/b/c/d/e/news/*", "allow"),
+        "http://a.example/a/b": ("/a/b", "block"),
+        rows[-1][0]: ("/*" * 5000, "allow"),
+    }
+    assert judged(spark, fit(spark, rows), expected, "template", "verdict") == list(expected.values())
+
+
 def test_rules_and_odd_urls(spark):
     expected = {
         "http://WWW.Example.NET/en/É?x=/de/": ("www.example.net", "/en/É", "example.net/en/", "allow"),
