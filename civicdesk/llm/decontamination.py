@@ -3,7 +3,8 @@
 A mask such as ``11001111`` hashes the words at its ones and ignores those at its zeros. The benchmark's seed
 hashes are broadcast, in blocks of a measured size, and joined to each text's hashes where the text lies. The
 words around each hit are then compared one by one. The masks are proven, before any data is read, to hit
-every overlap that the rule accepts, and no seed is dropped for being frequent.
+every overlap that the rule accepts, and no seed is dropped for being frequent. An item too short for them
+is sought whole, or by more pieces than it may have substitutions.
 
 Words are runs of letters and digits in any script, in lower case; Chinese and Japanese characters stand alone.
 """
@@ -36,8 +37,8 @@ _HITS_AT_ONCE = 1 << 16
 class OverlapRule:
     """An overlap is ``window`` consecutive words of an item with at most ``max_substitutions`` replaced.
 
-    A shorter item must occur whole, with no more substitutions than the masks are sure to catch at its
-    length. An item shorter than every mask is too common a phrase to count as a leak.
+    A shorter item, down to a single word, must occur whole. The same share of its words may be replaced,
+    rounded down, or as many as the masks are sure to catch at its length if that is more.
     """
 
     window: int = 13
@@ -45,10 +46,20 @@ class OverlapRule:
     masks: tuple[str, ...] = ("11001111", "11101011")
 
     def __post_init__(self):
-        if self.tolerance(self.window) < self.max_substitutions:
+        if self._caught(self.window) < self.max_substitutions:
             raise ValueError(f"these masks can miss {self.max_substitutions} substitutions in {self.window} words")
 
     def tolerance(self, n_words: int) -> int:
+        """How many of ``n_words``, a window at most, may be replaced."""
+        return max(self._caught(n_words), n_words * self.max_substitutions // self.window)
+
+    def pieces(self, n_words: int) -> list[range]:
+        """Parts of a short item of which every overlap leaves one intact; none if the masks are enough."""
+        n_pieces = self.tolerance(n_words) + 1
+        size, masks_suffice = n_words // n_pieces, self._caught(n_words) == n_pieces - 1
+        return [] if masks_suffice else [range(n * size, (n + 1) * size) for n in range(n_pieces)]
+
+    def _caught(self, n_words: int) -> int:
         """The most substitutions, wherever they fall, that leave a seed intact; -1 if no mask fits."""
         seeds = [
             {start + i for i, bit in enumerate(mask) if bit == "1"}
@@ -74,6 +85,7 @@ class SeedIndex(NamedTuple):
     places: np.ndarray
     occupied: np.ndarray
     tolerances: np.ndarray
+    masks: tuple[str, ...]
 
 
 def _words(texts: pa.Array) -> Tokens:
@@ -94,22 +106,34 @@ def _slots(seeds: np.ndarray, n_slots: int) -> np.ndarray:
     return (seeds >> 64 - (n_slots - 1).bit_length()).view(np.int64)
 
 
+def _seeds(words: np.ndarray, bounds: np.ndarray, rule: OverlapRule) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Each mask that these items need, with seed hashes and the word each starts at."""
+    for mask in rule.masks:
+        hashes = _seed_hashes(words, mask)
+        yield mask, hashes, np.arange(len(hashes), dtype=np.int32)
+    lengths = np.diff(bounds)
+    for length in np.intersect1d(lengths, np.arange(1, rule.window)).tolist():
+        for piece in rule.pieces(length):
+            mask, places = "1" * len(piece), bounds[:-1][lengths == length] + piece.start
+            yield mask, _seed_hashes(words, mask)[places], places.astype(np.int32)
+
+
 def _index(items: pa.Table, rule: OverlapRule) -> SeedIndex:
     tokens = _words(items["text"].combine_chunks())
     words = tokens.hashes()
-    by_mask = [_seed_hashes(words, mask) for mask in rule.masks]
-    seeds, places = np.concatenate(by_mask), np.concatenate([np.arange(len(each), dtype=np.int32) for each in by_mask])
+    masks, seeds, places = zip(*_seeds(words, tokens.bounds, rule), strict=True)
+    masks, seeds, places = tuple(dict.fromkeys(masks)), np.concatenate(seeds), np.concatenate(places)
     # Nearly every seed of a clean text lands in an empty slot, which spares it the binary search.
     occupied = np.zeros(1 << max((8 * len(seeds)).bit_length(), 20), bool)
     occupied[_slots(seeds, len(occupied))] = True
     order, tolerances = np.argsort(seeds), np.array([rule.tolerance(n) for n in range(rule.window + 1)])
     item_ids = items["item_id"].combine_chunks()
-    return SeedIndex(item_ids, words, tokens.bounds, seeds[order], places[order], occupied, tolerances)
+    return SeedIndex(item_ids, words, tokens.bounds, seeds[order], places[order], occupied, tolerances, masks)
 
 
-def _hits(index: SeedIndex, words: np.ndarray, rule: OverlapRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _hits(index: SeedIndex, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In chunks, the places in the texts and in the items where equal seeds start."""
-    for mask in rule.masks:
+    for mask in index.masks:
         seeds = _seed_hashes(words, mask)
         likely = np.flatnonzero(index.occupied.take(_slots(seeds, len(index.occupied))))
         first = np.searchsorted(index.seeds, seeds[likely])
@@ -128,7 +152,7 @@ def _verify(
     room_before = np.minimum(in_text - bounds[text], in_item - index.bounds[item])
     room_after = np.minimum(bounds[text + 1] - in_text, index.bounds[item + 1] - in_item)
     steps = np.arange(rule.window)
-    for back in range(rule.window - min(map(len, rule.masks)) + 1):
+    for back in range(rule.window - min(map(len, index.masks)) + 1):
         ours = words.take(in_text[:, None] - back + steps, mode="clip")
         theirs = index.words.take(in_item[:, None] - back + steps, mode="clip")
         equal = (ours == theirs) & (steps < length[:, None])
@@ -149,7 +173,7 @@ def _merge(spans: np.ndarray, n_words: int) -> np.ndarray:
 def _overlaps(texts: pa.Array, index: SeedIndex, rule: OverlapRule) -> pa.Array:
     tokens = _words(texts)
     words, spans = tokens.hashes(), np.zeros((0, 3), np.int64)
-    for hits in _hits(index, words, rule):
+    for hits in _hits(index, words):
         spans = _merge(np.concatenate([spans, *_verify(index, words, tokens.bounds, *hits, rule)]), len(words))
     item, start, end = spans[np.lexsort((spans[:, 0], spans[:, 1]))].T
     text_start = tokens.bounds[np.searchsorted(tokens.bounds, start, "right") - 1]

@@ -57,16 +57,33 @@ def test_every_overlap_is_found_and_no_other(spark, max_block_bytes):
     assert own_columns_survive(docs, kept)
 
 
+def test_short_items_are_found_verbatim_and_from_seven_words_on_despite_a_substitution(spark):
+    # Items and their corrupted copies are made up for the test.
+    items = {length: [f"i{length}w{n}" for n in range(length)] for length in range(1, 13)}
+    texts, expected = [], []
+    for length, item in items.items():
+        for replaced in [None, *range(length)]:
+            if replaced is None or length >= 7:
+                expected.append((len(texts), length, 1 + (replaced == 0), 1 + length - (replaced == length - 1)))
+            texts.append(" ".join(["before", *("x" if n == replaced else w for n, w in enumerate(item)), "after"]))
+    texts += [" ".join([*items[8][:6], "x", "x"]), " ".join(items[4][:2]), " ".join(items[4][2:])]
+    docs, tests = documents(spark, texts), benchmark(spark, [(n, " ".join(item)) for n, item in items.items()])
+    assert_same_rows(find_overlaps(docs, tests), expected)
+    clean = set(range(len(texts))) - {row[0] for row in expected}
+    assert_same_rows(drop_contaminated(docs, tests).select("doc_id"), list(zip(clean)))
+
+
 def test_odd_rows(spark):
     words, chinese = ITEM.split(), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     leaks = [(20, f"{LONG_TEXT} {ITEM}"), (21, "“" + "—".join(words).replace("a", "A").replace("é", "É")), (22, ITEM)]
     leaks += [(22, ITEM), (None, ITEM), (23, f"前言。{chinese}")]
-    clean = [*enumerate(ODD_TEXTS), (10, " ".join(words[:9])), (11, " ".join(words[9:18]))]
-    docs = documents(spark, clean + leaks).orderBy("doc_id").coalesce(1)
+    others = [*enumerate(ODD_TEXTS), (10, " ".join(words[:9])), (11, " ".join(words[9:18]))]
+    docs = documents(spark, others + leaks).orderBy("doc_id").coalesce(1)
     tests = benchmark(spark, [(1, ITEM), (1, ITEM), (2, None), (3, ""), (4, "one"), (None, chinese)])
     expected = [(doc_id, True, 1, 16 if doc_id == 23 else 30) for doc_id, _ in leaks]
     marked = mark_contaminated(docs, find_overlaps(docs, tests))
-    assert_same_rows(marked, expected + [(doc_id, False, 0, 0) for doc_id, _ in clean])
+    expected += [(doc_id, True, 1, 1) if text == "one" else (doc_id, False, 0, 0) for doc_id, text in others]
+    assert_same_rows(marked, expected)
 
 
 @pytest.mark.parametrize(("max_block_bytes", "max_broadcast_bytes"), [(1 << 20, 1 << 20), (100, 1 << 20), (100, 0)])
