@@ -29,7 +29,6 @@ from civicdesk.sources.scratch import materialize
 
 DEFAULT_BUCKETS = 8
 MAX_BUCKET_BYTES = 256 << 20
-MAX_FILES_PER_BUCKET = 8
 
 _BUCKET = "key_bucket"
 # The columns' order and the writers' progress. Parquet readers skip names that start with an underscore.
@@ -241,13 +240,9 @@ class KeyedTable(Table):
             return self.reset(added.unionByName(kept), **notes)
         if buckets or progress:
             added = added.withColumn(_BUCKET, self._bucket(notes["n_buckets"]))
-            # Stored rows are already in their buckets. They are dealt out again only to gather scattered files.
-            if len(stored.inputFiles()) > MAX_FILES_PER_BUCKET * len(buckets):
-                merged = added.unionByName(kept).hint("rebalance", _BUCKET)
-            else:
-                merged = added.repartitionById(len(buckets) or 1, _BUCKET).unionByName(kept)
-            sampled = [self._parent.n_bytes(f"{self._name}/{b}") for b in buckets[:3] if self._holds(b)]
-            notes["overfull"] = min(sampled, default=0) > MAX_BUCKET_BYTES
+            merged = added.unionByName(kept).hint("rebalance", _BUCKET)
+            n_bytes = sum(self._parent.n_bytes(f"{self._name}/{b}") for b in buckets if self._holds(b))
+            notes["overfull"] = n_bytes > MAX_BUCKET_BYTES * len(buckets)
             self._write("part", merged, {**notes, "depth": 1}, emptied=buckets)
         return self
 

@@ -128,11 +128,17 @@ def test_a_one_key_batch_reads_and_rewrites_one_bucket(keyed, rows):
     assert_same_rows(keyed.read(), [(str(n), -7 if n == 7 else n) for n in range(200)])
 
 
+def test_an_upsert_gathers_each_bucket_that_it_touches(keyed, rows):
+    keyed.reset(rows(*((str(n), 0) for n in range(200))))
+    keyed.upsert(rows(*((str(n), 1) for n in range(150, 250))))
+    assert len(_files(keyed)) == tables.DEFAULT_BUCKETS
+    assert_same_rows(_plainly_read(keyed), [(str(n), int(n >= 150)) for n in range(250)])
+
+
 def test_buckets_multiply_as_the_table_grows_and_files_do_not(keyed, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FILES_PER_BUCKET", 1)
     keyed.reset(rows(("a", 0)), n_buckets=1)
     for key in "bcd":
-        assert len(_files(keyed.upsert(rows((key, 0))))) <= 2
+        assert len(_files(keyed.upsert(rows((key, 0))))) == 1
     monkeypatch.setattr(tables, "MAX_BUCKET_BYTES", 400)
     keyed.upsert(rows(("e", 0)), progress=Progress("feed", 3)).upsert(rows(("f", 0)))
     assert keyed.notes()["n_buckets"] >= 2 and keyed.position("feed") == 3
