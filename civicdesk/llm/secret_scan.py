@@ -113,13 +113,13 @@ def bootstrap_secret_tagger(docs: DataFrame, text_column: str = "text", n_exampl
     return fit_secret_tagger(planted_examples(harmless, n_examples))
 
 
-def _pattern_spans(texts: pa.Array) -> Iterator[tuple[int, Span]]:
+def _pattern_spans(texts: pa.Array, whole_matches: bool) -> Iterator[tuple[int, Span]]:
     for kind, (pattern, least) in PATTERNS.items():
         # Arrow's matcher picks the few texts worth a closer look.
         for number in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             for match in re.finditer(pattern, texts[number].as_py(), re.ASCII):
                 if len(match[match.lastindex]) >= least:
-                    yield number, (kind, *match.span(match.lastindex))
+                    yield number, (kind, *match.span(0 if whole_matches else match.lastindex))
 
 
 def _tagged_spans(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple[int, Span]]:
@@ -149,17 +149,21 @@ def _in_order(spans: list[Span]) -> Iterator[Span]:
         covered = max(covered, end)
 
 
-def find_secrets(docs: DataFrame, tagger: ChainModel, text_column: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, tagger: ChainModel, text_column: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Every row with ``secrets``: the ``kind, start, end`` of each secret in its whole text.
 
     Positions are code points, the end exclusive. Spans come by start, then in the order of ``PATTERNS`` with
     the tagger's last. A null or empty text has none, repeated rows get the same, an empty table gives no rows,
     and a column already named ``secrets`` is replaced.
+
+    An ``assign`` span is the assigned value, or with ``whole_matches`` the assignment from its name on.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
-        for number, span in (*_pattern_spans(texts), *_tagged_spans(texts, tagger)):
+        for number, span in (*_pattern_spans(texts, whole_matches), *_tagged_spans(texts, tagger)):
             found[number].append(span)
         span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         return pa.array([list(_in_order(spans)) for spans in found], pa.list_(span_type))

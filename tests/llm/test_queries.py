@@ -58,7 +58,7 @@ def test_secret_spans(spark, folder, docs):
     kinds = (("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24))
     rows = per_document(queries.secret_spans(spark, folder), docs)
     for row, text in rows:
-        found = [(kind, *m.span(1)) for kind, pattern, n in kinds for m in re.finditer(pattern, text) if len(m[1]) >= n]
+        found = [(kind, *m.span()) for kind, pattern, n in kinds for m in re.finditer(pattern, text) if len(m[1]) >= n]
         listed = [":".join(map(str, span)) for span in sorted(found, key=lambda span: span[1])]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(listed)
@@ -66,6 +66,16 @@ def test_secret_spans(spark, folder, docs):
     assert any(row["n_hex"] for row, _ in rows) and sum("tagged" in row["spans"] for row, _ in rows) <= 2
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"é😀 Token = '{'a1' * 12}' passwd=abc12 secret:AKIA{'Z' * 16}"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    row = queries.secret_spans(spark, str(tmp_path)).first()
+    base = "assign:3:36,hex:12:36,assign:51:78,access:58:78"
+    assert [span for span in row.spans.split(",") if not span.startswith("tagged")] == base.split(",")
+    assert row[1:5] == (2, 1, 1, hashlib.sha256(base.encode()).hexdigest())
+
+
 def test_quality_scores_on_held_out_labels(spark, folder, docs):
     labels = {row["doc_id"]: row["quality"] for row in input_rows(folder, "labels")}
     rows = [row for row, _ in per_document(queries.quality_scores(spark, folder), docs)]
