@@ -6,9 +6,12 @@ Fellegi-Sunter record linkage among the candidates: expectation-maximization lea
 exactly or nearly, in duplicates and by chance, and what share of candidates are duplicates for each size of crowd.
 
 Every two documents of a day whose service and place do not plainly differ are candidates, however large their
-crowd. Only those that agree in comment or time are listed, by joins on keys that no such pair can evade, and
-documents with equal fields stand as one profile. The other candidates all look alike to the model, so they are
-counted by cohort: the documents of one day, service and place that have, or lack, a comment and a time alike.
+crowd: the documents of one day, service and place. Only those that agree in comment or time are compared, by joins
+on keys that no such pair can evade, and documents with equal fields stand as one profile. The other candidates all
+look alike to the model, so they are counted by crowd and kind: whether they have a comment, and whether a time.
+
+Pairs grow with the square of a day's documents. They are formed after a shuffle and summed up before the next, so
+that only the matches among them are ever written.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from civicdesk.functions.text import fold
 from civicdesk.operators.components import label_groups
 from civicdesk.operators.harmonize import harmonize
-from civicdesk.operators.skew import lookup_join, use_all_cores
+from civicdesk.operators.skew import key_filter, lookup_join, tasks_for, use_all_cores
 from civicdesk.session import small_frame
 from civicdesk.sources.scratch import materialize
 
@@ -36,16 +39,19 @@ _TEXTS = (*_PROBLEM, "comment")
 # In join keys. Folded texts have no punctuation and are not empty.
 _ANY, _ABSENT = "*", ""
 _PATTERN = ("stratum", "comment_level", "comment_rarity", "time_level")
+# The bits of a document's kind.
+_TIMED, _COMMENTED, _N_KINDS = 1, 2, 4
+_DOCUMENTS_PER_TASK = 50_000
 # What is assumed, with the weight of twenty pairs, about the shares of same, near and different values.
 _IF_DUPLICATE, _BY_CHANCE, _ASSUMED_PAIRS = np.array([0.85, 0.14, 0.01]), np.array([0.002, 0.003, 0.995]), 20
 
 
-def _folded(documents: DataFrame) -> DataFrame:
-    """The dated documents' folded fields, and the keys of their ``cohort`` and ``profile``."""
+def _key(*names: str) -> Column:
+    return F.unhex(F.md5(F.to_json(F.struct("day", *names))))
 
-    def key(*more: Column | str) -> Column:
-        return F.unhex(F.md5(F.to_json(F.struct("day", *_PROBLEM, *more))))
 
+def _folded(documents: DataFrame) -> DataFrame:
+    """The dated documents' folded fields, and the key of their ``profile``."""
     return materialize(
         harmonize(use_all_cores(documents, "_id"), keep=["_id", "comment"])
         .where("date is not null")
@@ -54,20 +60,25 @@ def _folded(documents: DataFrame) -> DataFrame:
         # Midnight stands for a day without a time.
         .withColumn("second", F.expr("nullif(timestampdiff(second, to_timestamp_ntz(day), to_timestamp_ntz(date)), 0)"))
         .drop("date")
-    ).withColumns({"cohort": key(F.isnull("comment"), F.isnull("second")), "profile": key("comment", "second")})
+    ).withColumn("profile", _key(*_TEXTS, "second"))
 
 
-def _matches(probes: DataFrame, index: DataFrame, key: list[str]) -> DataFrame:
-    """Each probe with every ``b`` that ``index`` lists under its key."""
-    return lookup_join(probes, index, key).where("b is not null")
+def _dealt(rows: DataFrame, n_parts: int, *key: str) -> DataFrame:
+    """``rows`` in parts by ``key``. Joins, groups and windows whose keys include ``part`` shuffle them no further."""
+    return rows.withColumn("part", F.pmod(F.hash(*key), F.lit(n_parts))).repartitionById(n_parts, "part")
 
 
 def _text_level(name: str) -> Column:
     """Texts are near if a typo apart. Other digits are no typo: they name another house or district."""
     a, b = F.col(f"a.{name}"), F.col(f"b.{name}")
     same_digits = F.regexp_replace(a, r"\D+", "") == F.regexp_replace(b, r"\D+", "")
-    near = same_digits & F.levenshtein(a, b, 2).between(1, F.floor(F.greatest(F.length(a), F.length(b)) / 4))
-    return F.when(a == b, SAME).when(near, NEAR).when(a != b, DIFFERENT).otherwise(MISSING)
+    near = F.levenshtein(a, b, 2).between(1, F.floor(F.greatest(F.length(a), F.length(b)) / 4)) & same_digits
+    return F.when(a.isNull() | b.isNull(), MISSING).when(a == b, SAME).when(near, NEAR).otherwise(DIFFERENT)
+
+
+def _stratum(levels: list[Column]) -> Column:
+    """The ``scale`` of a pair's larger crowd, and how well its service and place agree."""
+    return 16 * F.greatest("a.scale", "b.scale") + sum(levels)
 
 
 def _typos(folded: DataFrame) -> DataFrame:
@@ -75,144 +86,184 @@ def _typos(folded: DataFrame) -> DataFrame:
 
     Two edits spare the first third of the shorter text, or its last, or else move its middle by one place at most.
     """
+    length, fewer = F.col("length"), F.col("fewer")
 
-    def third(length: Column, number: int, shift: Column | int = 0) -> Column:
+    def third(number: int, shift: Column | int) -> Column:
         start, end = ((length * n / 3).cast("int") for n in (number, number + 1))
-        return F.xxhash64("scope", length, F.lit(number), F.col("text").substr(start + shift + 1, end - start))
+        key = F.xxhash64("scope", length, F.lit(number), F.col("text").substr(start + shift + 1, end - start))
+        return F.struct(key.alias("key"), ((fewer == 0) & (F.lit(shift) == 0)).alias("is_own"))
 
-    texts = materialize(
+    texts = (
         folded.unpivot("day", list(_TEXTS), "field", "text")
         .where("text is not null")
         .distinct()
         .withColumn("scope", F.xxhash64("day", "field", F.regexp_replace("text", r"\D+", "")))
+        .withColumn("fewer", F.explode(F.lit([0, 1, 2])))
+        .withColumn("length", F.length("text") - fewer)
     )
-    length, text = F.length("text"), F.struct("day", "field", "text")
-    index = texts.select(text.alias("b"), F.explode(F.array(*(third(length, n) for n in range(3)))).alias("key"))
-    sought = [
-        third(length - fewer, number, shift)
-        for fewer in range(3)
-        for number, shift in ((0, 0), (1, -1), (1, 0), (1, 1), (2, fewer))
-    ]
-    probes = texts.select(text.alias("a"), F.explode(F.array(*sought)).alias("key"))
+    thirds = F.array(*(third(number, shift) for number, shift in ((0, 0), (1, -1), (1, 0), (1, 1), (2, fewer))))
+    owners = F.collect_list(F.when(F.col("is_own"), F.struct("text"))).over(Window.partitionBy("key", "part"))
     return materialize(
-        _matches(probes, index, ["key"])
+        _dealt(texts, tasks_for(folded, _DOCUMENTS_PER_TASK), "scope", "length")
+        .select("part", "day", "field", "text", F.inline(thirds))
+        .withColumn("owners", owners)
+        .select("day", "field", F.struct("text").alias("a"), F.explode("owners").alias("b"))
         .where(_text_level("text") == NEAR)
-        .selectExpr("inline(array(struct(a, b), struct(b as a, a as b)))")
-        .groupBy("a.day", "a.field", "a.text")
+        .selectExpr("day", "field", "inline(array(struct(a, b), struct(b as a, a as b)))")
+        .groupBy("day", "field", "a.text")
         .agg(F.sort_array(F.collect_set("b.text")).alias("typos"))
     )
 
 
-def _with_spellings(rows: DataFrame, typos: DataFrame, name: str) -> DataFrame:
-    """Add ``<name>_spellings``: the field's text and all that are near it; none if it is missing."""
-    of_field = typos.where(F.col("field") == name).select("day", F.col("text").alias(name), "typos")
-    spellings = F.array_compact(F.array_append(F.coalesce("typos", F.array()), F.col(name)))
-    return lookup_join(rows, of_field, ["day", name]).withColumn(f"{name}_spellings", spellings).drop("typos")
+def _typos_of(typos: DataFrame, name: str) -> DataFrame:
+    return typos.where(F.col("field") == name).select("day", "text", "typos").toDF("day", name, f"{name}_typos")
+
+
+def _spellings(name: str) -> Column:
+    """A field's text and all that are near it, for rows that have their ``_typos_of``."""
+    return F.array_append(F.coalesce(f"{name}_typos", F.array()), F.col(name))
 
 
 def _profiles(folded: DataFrame, typos: DataFrame) -> DataFrame:
-    """One row for ``n_copies`` equal documents, with their smallest ``_id`` and the share of comments like theirs."""
-    comments = materialize(folded.where("comment is not null").select("day", *_TEXTS).distinct())
-    n_comments = max(comments.count(), 1)
-    repeated = comments.groupBy("comment").count().where("count > 1")
-    stock = repeated.selectExpr("comment", f"count / {n_comments} as usual")
-    profiles = folded.groupBy("profile", "cohort", "day", "comment", "second").agg(
-        F.min("_id").alias("_id"), F.count("*").alias("n_copies")
+    """One row for ``n_copies`` equal documents, with their smallest ``_id``, their ``kind`` and their ``crowd``.
+
+    The crowd's ``scale`` and the comment's ``rarity`` are in powers of two.
+    """
+    size = F.sum("n_copies").over(Window.partitionBy("day", *_PROBLEM))
+    profiles = materialize(
+        folded.repartition("day", *_PROBLEM)
+        .groupBy("day", *_TEXTS, "second")
+        .agg(F.min("_id").alias("_id"), F.count("*").alias("n_copies"))
+        .withColumn("scale", F.floor(F.log2(F.greatest(size, F.lit(2)) - 1)).cast("int"))
     )
-    described = _with_spellings(lookup_join(profiles, stock, ["comment"]), typos, "comment")
-    return materialize(described.fillna({"usual": 1 / n_comments}).drop("day"))
+    commented = profiles.where("comment is not null")
+    uses = materialize(commented.groupBy("comment").agg(F.count_distinct(F.struct("day", *_PROBLEM)).alias("n_uses")))
+    n_comments = uses.agg(F.sum("n_uses")).first()[0] or 1
+    described = lookup_join(commented, uses.where("n_uses > 1"), ["comment"])
+    described = described.withColumn("rarity", F.expr(f"int(-log2(coalesce(n_uses, 1) / {n_comments}))")).drop("n_uses")
+    described = materialize(lookup_join(described, _typos_of(typos, "comment"), ["day", "comment"]))
+    kind = _COMMENTED * F.isnotnull("comment").cast("int") + _TIMED * F.isnotnull("second").cast("int")
+    keys = {"profile": _key(*_TEXTS, "second"), "crowd": _key(*_PROBLEM), "kind": kind}
+    return described.unionByName(profiles.where("comment is null"), allowMissingColumns=True).withColumns(keys)
 
 
-def _cohort_pairs(folded: DataFrame, typos: DataFrame) -> DataFrame:
-    """Each ``cohort`` with every ``partner``, itself included, whose service and place do not plainly differ.
+def _crowd_pairs(profiles: DataFrame, typos: DataFrame, n_parts: int) -> DataFrame:
+    """Each ``crowd`` with every ``partner``, itself included, whose service and place do not plainly differ.
 
-    One of its documents has ``n_partners`` there. The ``_PATTERN`` is that of two that agree in nothing more.
+    ``sizes`` are the partner's documents by kind. A task holds a row per crowd of its days, whatever their sizes.
     """
-    cohorts = (
-        folded.withColumns({"commented": F.isnotnull("comment"), "timed": F.isnotnull("second")})
-        .groupBy("cohort", "day", *_PROBLEM, "commented", "timed")
-        .agg(F.count("*").alias("size"), F.min("_id").alias("head"))
-        .withColumn("crowd", F.greatest(F.sum("size").over(Window.partitionBy("day", *_PROBLEM)), F.lit(2)))
-    )
-    probes = materialize(cohorts).select("day", *_PROBLEM, F.struct("*").alias("a"))
-    index = probes.withColumnRenamed("a", "b")
+    sizes = (F.sum(F.when(F.col("kind") == kind, F.col("n_copies")).otherwise(0)) for kind in range(_N_KINDS))
+    crowds = materialize(profiles.groupBy("day", *_PROBLEM, "scale").agg(F.array(*sizes).alias("sizes")))
+    crowd = F.struct(_key(*_PROBLEM).alias("crowd"), *_PROBLEM, "scale", "sizes")
+    probes, index = (_dealt(crowds, n_parts, "day").withColumn(side, crowd) for side in "ab")
     for name in _PROBLEM:
-        probes = _with_spellings(probes, typos, name)
+        near = _dealt(_typos_of(typos, name), n_parts, "day")
+        probes = probes.join(near.hint("shuffle_hash"), ["part", "day", name], "left")
     for name in _PROBLEM:
-        known = F.array_append(f"{name}_spellings", _ABSENT)
+        known = F.array_append(_spellings(name), _ABSENT)
         probes = probes.withColumn(name, F.explode(F.when(F.isnull(name), F.array(F.lit(_ANY))).otherwise(known)))
         index = index.withColumn(name, F.explode(F.array(F.coalesce(name, F.lit(_ABSENT)), F.lit(_ANY))))
 
-    def unless_missing(flag: str) -> Column:
-        return F.when(F.col(f"a.{flag}") & F.col(f"b.{flag}"), DIFFERENT).otherwise(MISSING)
-
-    key = ["day", *_PROBLEM]
-    stratum = 16 * F.floor(F.log2(F.greatest("a.crowd", "b.crowd") - 1)) + sum(map(_text_level, _PROBLEM))
-    pattern = (stratum.cast("int"), unless_missing("commented"), F.lit(0), unless_missing("timed"))
-    return _matches(probes.select(*key, "a"), index, key).select(
-        "a.cohort",
-        F.col("b.cohort").alias("partner"),
-        "b.head",
-        F.expr("b.size - int(a.cohort = b.cohort) as n_partners"),
-        *(value.alias(name) for name, value in zip(_PATTERN, pattern, strict=True)),
-    )
+    def level(name: str) -> Column:
+        same = F.col(f"a.{name}") == F.col(f"b.{name}")
+        return F.when(same, SAME).when(~same, NEAR).otherwise(MISSING)
+
+    key, stratum = ["part", "day", *_PROBLEM], _stratum([level(name) for name in _PROBLEM])
+    pairs = probes.select(*key, "a").join(index.select(*key, "b").hint("shuffle_hash"), key)
+    return pairs.select("part", "a.crowd", F.col("b.crowd").alias("partner"), stratum.alias("stratum"), "b.sizes")
+
 
+def _surroundings(crowd_pairs: DataFrame) -> DataFrame:
+    """``crowd, stratum, sizes``: how many documents of each kind all its partners in that stratum have."""
+    sizes = F.array(*(F.sum(F.col("sizes")[kind]) for kind in range(_N_KINDS)))
+    summed = crowd_pairs.groupBy("part", "crowd", "stratum").agg(sizes.alias("sizes"))
+    return materialize(summed.drop("part"))
 
-def _agreeing(reach: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For each profile ``a`` and ``partner`` in ``reach``, the profiles ``b`` there with a like comment or time."""
 
-    def keyed(rows: DataFrame, side: str, comments: Column, steps: tuple[int, ...], *kept: Column | str) -> DataFrame:
+def _agreeing(probes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each profile ``a`` of ``probes`` with its candidates ``b`` among ``profiles`` that have a like comment or time.
+
+    A ``b`` stands for ``n_partners`` documents of a ``partner_kind`` in the crowd ``partner``.
+    """
+
+    def keyed(rows: DataFrame, side: str, comments: Column, steps: tuple[int, ...], *kept: str) -> DataFrame:
         slots = (F.concat(F.lit("@"), (F.floor(F.col("second") / NEAR_SECONDS) + n).cast("string")) for n in steps)
-        profile = F.struct("_id", "n_copies", "comment", "usual", "second").alias(side)
-        return rows.select(*kept, profile, F.explode(F.array_compact(F.concat(comments, F.array(*slots)))).alias("key"))
+        profile = F.struct("_id", *_TEXTS, "second", "scale", "n_copies", *kept).alias(side)
+        return rows.select("day", profile, F.explode(F.array_compact(F.concat(comments, F.array(*slots)))).alias("key"))
+
+    def key_of(side: str, *names: str) -> Column:
+        return _key(*(f"{side}.{name}" for name in names))
 
-    probes = keyed(reach, "a", F.col("comment_spellings"), (-1, 0, 1), "partner", "stratum")
-    index = keyed(profiles, "b", F.array("comment"), (0,), F.col("cohort").alias("partner"))
+    index = keyed(profiles, "b", F.array("comment"), (0,), "kind")
+    pairs = keyed(probes, "a", _spellings("comment"), (-1, 0, 1), "rarity").join(index.hint("merge"), ["day", "key"])
+    for name in _PROBLEM:
+        pairs = pairs.where(_text_level(name) != DIFFERENT)
     gap, comment_level = F.abs(F.col("a.second") - F.col("b.second")), F.col("comment_level")
     time_level = F.when(gap == 0, SAME).when(gap <= NEAR_SECONDS, NEAR).when(gap > 0, DIFFERENT).otherwise(MISSING)
     return (
-        _matches(probes, index, ["partner", "key"])
-        .withColumns({"comment_level": _text_level("comment"), "time_level": time_level})
+        pairs.withColumns({"comment_level": _text_level("comment"), "time_level": time_level})
         # A pair that agrees in both counts once, under its comment.
         .where(~F.col("key").startswith("@") | ((gap <= NEAR_SECONDS) & (comment_level > NEAR)))
-        .withColumn("comment_rarity", F.when(comment_level == SAME, -F.log2("a.usual")).otherwise(0).cast("int"))
+        .withColumn("comment_rarity", F.when(comment_level == SAME, F.col("a.rarity")).otherwise(0))
+        .withColumn("stratum", _stratum([_text_level(name) for name in _PROBLEM]))
         .withColumn("n_partners", F.expr("b.n_copies - int(a._id = b._id)"))
         .where("n_partners > 0")
-        .selectExpr("a._id as a", "b._id as b", "a.n_copies", "partner", "n_partners", *_PATTERN)
+        .withColumns({"profile": key_of("a", *_TEXTS, "second"), "crowd": key_of("a", *_PROBLEM)})
+        .withColumns({"partner": key_of("b", *_PROBLEM), "partner_kind": F.col("b.kind")})
+        .withColumns({"n_copies": F.col("a.n_copies"), "a": F.col("a._id"), "b": F.col("b._id")})
+        .select("a", "profile", "crowd", "n_copies", "b", "partner", "partner_kind", "n_partners", *_PATTERN)
     )
 
 
-def _candidates(profiles: DataFrame, cohort_pairs: DataFrame) -> DataFrame:
-    """Each of the ``n_copies`` documents of profile ``a`` has ``n_partners`` candidates of a ``_PATTERN``.
+def _tallies(profiles: DataFrame) -> DataFrame:
+    """Per profile, its ``n_partners`` among the ``_agreeing``, by ``_PATTERN`` and ``partner_kind``."""
+    groups = _agreeing(profiles, profiles).groupBy("crowd", "profile", "a", "n_copies", "partner_kind", *_PATTERN)
+    return materialize(groups.agg(F.sum("n_partners").alias("n_partners")))
 
-    They are those of profile ``b``, or without one, all of the cohort ``partner`` but the ``n_listed`` that agree.
-    Every pair of documents is counted from both its ends.
-    """
-    reach = lookup_join(profiles, cohort_pairs, ["cohort"])
-    agreeing = materialize(_agreeing(reach, profiles))
-    listed = agreeing.groupBy("a", "partner").agg(F.sum("n_partners").alias("n_listed"))
-    others = (
-        reach.selectExpr("_id as a", "n_copies", "partner", "head", "n_partners", *_PATTERN)
-        .join(listed.hint("merge"), ["a", "partner"], "left")
-        .fillna({"n_listed": 0})
-        .withColumn("n_partners", F.col("n_partners") - F.col("n_listed"))
+
+def _others(profiles: DataFrame, surroundings: DataFrame, tallies: DataFrame, n_parts: int) -> DataFrame:
+    """As ``_tallies``, for the candidates that agree in nothing more: all around a profile, less those that do."""
+    key = ["part", "profile", "stratum", "partner_kind"]
+    agreeing = _dealt(tallies, n_parts, "crowd").groupBy(*key).agg(F.sum("n_partners").alias("n_agreeing"))
+    own_stratum = 16 * F.col("scale") + sum(F.when(F.isnull(name), MISSING).otherwise(SAME) for name in _PROBLEM)
+    own = profiles.select("crowd", "profile", F.col("_id").alias("a"), "n_copies", "kind", own_stratum.alias("own"))
+
+    def unless_missing(bit: int) -> Column:
+        return F.when(F.expr(f"kind & partner_kind & {bit} > 0"), DIFFERENT).otherwise(MISSING)
+
+    return (
+        _dealt(own, n_parts, "crowd")
+        .join(_dealt(surroundings, n_parts, "crowd").hint("shuffle_hash"), ["part", "crowd"])
+        .selectExpr("*", "posexplode(sizes) as (partner_kind, size)")
+        .where("size > 0")
+        .join(agreeing.hint("shuffle_hash"), key, "left")
+        .withColumn("n_partners", F.expr("size - int(stratum = own and partner_kind = kind) - coalesce(n_agreeing, 0)"))
         .where("n_partners > 0")
+        .withColumns({"comment_level": unless_missing(_COMMENTED), "time_level": unless_missing(_TIMED)})
+        .withColumn("comment_rarity", F.lit(0))
+        .select(*tallies.columns)
     )
-    return agreeing.unionByName(materialize(others), allowMissingColumns=True)
 
 
-def _links(matched: DataFrame, candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Edges ``a, b`` that connect the same profiles as the ``matched`` candidates do."""
-    members = profiles.selectExpr("cohort as partner", "_id as b")
+def _cohort_links(matched: DataFrame, agreeing: DataFrame, profiles: DataFrame, crowd_pairs: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that connect the same profiles as the ``matched`` rows of ``_others`` do.
+
+    A cohort is the documents of one crowd and kind. ``agreeing`` has the pairs that those rows leave out.
+    """
+    cohort, keyed = ["partner", "partner_kind"], ["a", "partner", "partner_kind"]
+    members = profiles.selectExpr("crowd as partner", "kind as partner_kind", "_id as b").hint("merge")
+    heads = members.groupBy(*cohort).agg(F.min("b").alias("head"))
+    reached = materialize(
+        matched.join(crowd_pairs.hint("merge"), ["crowd", "stratum"])
+        .join(heads.hint("merge"), cohort)
+        .join(agreeing.groupBy(*keyed).count().hint("merge"), keyed, "left")
+        .selectExpr(*keyed, "head", "count is null as is_whole")
+    )
     # Whoever matches a whole cohort connects all of it, so a star around its head stands for those pairs.
-    whole, partly = matched.where("n_listed = 0"), matched.where("n_listed > 0")
-    heads = whole.selectExpr("partner", "head as b").distinct()
-    stars = _matches(members.toDF("partner", "a"), heads, ["partner"])
-    links = matched.where("b is not null")["a", "b"].union(whole["a", "head"]).union(stars["a", "b"])
-    if partly.isEmpty():
-        return links
-    others = _matches(partly["a", "partner"], members, ["partner"])["a", "b"]
-    return links.union(others.subtract(candidates["a", "b"]))
+    whole = reached.where("is_whole")
+    stars = members.join(whole.select(*cohort, "head").distinct(), cohort)["b", "head"]
+    others = reached.where("not is_whole").join(members, cohort)["a", "b"].subtract(agreeing["a", "b"])
+    return whole["a", "head"].union(stars).union(others).toDF("a", "b")
 
 
 def match_probabilities(patterns: np.ndarray, n_pairs: np.ndarray, n_iterations: int = 100) -> np.ndarray:
@@ -247,21 +298,30 @@ def match_duplicate_requests(documents: DataFrame, threshold: float = 0.9) -> Da
     group, so its own where ``group_size`` is 1.
     """
     folded = _folded(documents)
-    typos = _typos(folded)
+    typos, n_parts = _typos(folded), tasks_for(folded, _DOCUMENTS_PER_TASK)
     profiles = _profiles(folded, typos)
-    candidates = _candidates(profiles, _cohort_pairs(folded, typos))
+    crowd_pairs = _crowd_pairs(profiles, typos, n_parts)
+    tallies = _tallies(profiles)
+    others = _others(profiles, _surroundings(crowd_pairs), tallies, n_parts)
+    candidates = tallies.union(others)
     # A pattern is four small numbers, so there are a few thousand at most.
     n_pairs = candidates.groupBy(*_PATTERN).agg(F.expr("sum(n_copies * n_partners) div 2"))
     counted = np.array(sorted(n_pairs.collect()), np.int64).reshape(-1, len(_PATTERN) + 1)
     chances = match_probabilities(counted[:, :-1], counted[:, -1]).tolist()
     rated = [(*row[:-1], chance) for row, chance in zip(counted.tolist(), chances, strict=True)]
     schema = ", ".join(f"{name} int" for name in _PATTERN) + ", probability double"
-    pairs = candidates.join(F.broadcast(small_frame(documents.sparkSession, rated, schema)), list(_PATTERN))
-    highest = pairs.groupBy("a").agg(F.max("probability").alias("match_probability"))
-    by_profile = profiles.selectExpr("profile", "_id as a").join(highest.hint("merge"), "a")
+    patterns = small_frame(documents.sparkSession, rated, schema)
+    pairs = candidates.join(F.broadcast(patterns), list(_PATTERN))
+    highest = pairs.groupBy("profile", "a").agg(F.max("probability").alias("match_probability"))
     nodes = folded.selectExpr("_id as node", "profile")
-    best = materialize(lookup_join(nodes, by_profile, ["profile"]).where("a is not null"))
-    copies = best.where((F.col("match_probability") >= threshold) & (F.col("a") != F.col("node")))["a", "node"]
-    links = _links(pairs.where(F.col("probability") >= threshold), candidates, profiles).union(copies)
+    best = materialize(nodes.join(highest.hint("merge"), "profile").where("a is not null").drop("profile"))
+
+    # Only the profiles that have a match go through the joins again, to name it.
+    matching = F.broadcast(patterns.where(F.col("probability") >= threshold))
+    matched = best.where(F.col("match_probability") >= threshold)
+    agreeing = _agreeing(profiles.transform(key_filter(matched.selectExpr("a as _id"))), profiles)
+    links = agreeing.join(matching, list(_PATTERN))["a", "b"].union(matched.where("a != node")["a", "node"])
+    if any(min(comment, time) > NEAR and chance >= threshold for _, comment, _, time, chance in rated):
+        links = links.union(_cohort_links(others.join(matching, list(_PATTERN)), agreeing, profiles, crowd_pairs))
     groups = label_groups(best.select("node"), links).join(best["node", "match_probability"], "node")
     return groups.toDF("_id", "duplicate_of", "group_size", "match_probability")
