@@ -1,7 +1,11 @@
 """Canonical JSON and strict field reading on hostile texts, all made up for the tests."""
 
+import json
+import tracemalloc
 from hashlib import md5
+from inspect import isgeneratorfunction
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +150,28 @@ def test_shapes_agree_with_python_which_sees_no_ordinary_text(spark, monkeypatch
         blinded = getattr(json_text, name)(F.lit(""))
         monkeypatch.setattr(json_text, name, lambda text, blinded=blinded: blinded)
     assert (None, None) not in shapes(_feed(spark, [*ordinary, "[]", f"[{ordinary[1]},3]"]))
+
+
+@pytest.mark.parametrize("parse", [json_text.split_array, json_text.object_members])
+def test_a_large_batch_is_never_held_whole_as_python_objects(monkeypatch, parse):
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: lambda text: function)
+    rewrite, document = parse("text"), {"_id": "A", "comment": "x" * 10_000}
+    texts = pa.array([json.dumps([document] if parse is json_text.split_array else document), None] * 2_000)
+    tracemalloc.start()
+    try:
+        results = rewrite(iter([texts])) if isgeneratorfunction(rewrite) else [rewrite(texts)]
+        assert sum(map(len, results)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < texts.nbytes / 4
+    finally:
+        tracemalloc.stop()
+
+
+def test_results_stay_with_their_rows_across_slices(spark):
+    doc = "if(id % 7 = 0, null, to_json(named_struct('n', id, 'pad', repeat('é', int(id % 5) * 200000)))) as doc"
+    rows = spark.range(30, numPartitions=1).selectExpr("id", doc).selectExpr("*", "concat('[', doc, ']') as file")
+    found = rows.select(
+        "id",
+        json_text.object_members("doc")["n"].alias("of_object"),
+        json_text.split_array("file")["documents"][0]["members"]["n"].alias("of_file"),
+    )
+    assert_same_rows(found, [(n, *[str(n) if n % 7 else None] * 2) for n in range(30)])
