@@ -17,7 +17,7 @@ from civicdesk.functions.json_text import canonical_object
 from civicdesk.functions.status import is_closed
 from civicdesk.operators.clean import clean_requests, require_fields
 from civicdesk.operators.intake import FEED_ORDER
-from civicdesk.operators.skew import evaluate_once, join_side
+from civicdesk.operators.skew import evaluate_once, fits_broadcast, tasks_for
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import KeyedTable, Progress, Table
 from civicdesk.streaming.batches import for_each_batch
@@ -26,6 +26,8 @@ _CLOCK = "latest_delivery"
 
 # A surge window is four slots of six hours. Sightings are stored by periods of twelve weeks.
 _SLOT_SECONDS, _SLOTS_PER_WINDOW, _SLOTS_PER_PERIOD = 6 * 3600, 4, 336
+_SLOTS_PER_WEEK = 28
+_SIGHTINGS_PER_TASK = 200_000
 
 
 def stream_dedup_deliveries(feed: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -49,9 +51,33 @@ def stream_dedup_deliveries(feed: DataFrame, table: str, checkpoint: str, every:
     return for_each_batch(deliveries, lambda rows, _: documents.upsert(rows), checkpoint, every, "update")
 
 
+def _in_weeks(sightings: DataFrame) -> DataFrame:
+    """Each sighting once for every week in which one of its windows starts, so seldom twice."""
+    first, last = (F.floor((F.col("slot") - back) / _SLOTS_PER_WEEK) for back in (_SLOTS_PER_WINDOW - 1, 0))
+    return sightings.select(*PROBLEM, "id", "slot", F.explode(F.sequence(first, last)).alias("week"))
+
+
 def _in_windows(sightings: DataFrame) -> DataFrame:
-    """Each sighting once for every window, named by its first slot, that it falls in."""
-    return sightings.withColumn("first_slot", F.explode(F.sequence(F.col("slot") - _SLOTS_PER_WINDOW + 1, "slot")))
+    """Each sighting once for every window of its ``week``, named by its first slot, that it falls in."""
+    windows = sightings.withColumn("first_slot", F.explode(F.sequence(F.col("slot") - _SLOTS_PER_WINDOW + 1, "slot")))
+    return windows.where(F.floor(F.col("first_slot") / _SLOTS_PER_WEEK) == F.col("week"))
+
+
+def _recounted(new: DataFrame, seen: DataFrame) -> DataFrame:
+    """``n_requests`` of each window that a ``new`` sighting falls in. Windows are formed only after the shuffle."""
+    week, fresh, known = [*PROBLEM, "week"], _in_weeks(new), _in_weeks(seen)
+    if fits_broadcast(fresh.select(*week)):
+        known = known.join(F.broadcast(fresh.select(*week)), week, "left_semi")
+    # The new sightings are among those seen. Here they only mark their windows.
+    marks = fresh.drop("id").withColumn("touched", F.lit(True))
+    sightings = known.unionByName(marks, allowMissingColumns=True)
+    return (
+        _in_windows(sightings.repartition(tasks_for(seen, _SIGHTINGS_PER_TASK), *week))
+        .groupBy(*week, "first_slot")
+        .agg(F.count_distinct("id").alias("n_requests"), F.bool_or("touched").alias("touched"))
+        .where("touched")
+        .select(*PROBLEM, F.timestamp_seconds(F.col("first_slot") * _SLOT_SECONDS).alias("window_start"), "n_requests")
+    )
 
 
 def stream_surge_alerts(
@@ -62,7 +88,6 @@ def stream_surge_alerts(
     A window starts every six hours, so that a surge around midnight is not cut in two. The table ``sightings``
     has a row per problem, id and slot. A batch recounts only its own windows, from the periods that they lie in.
     """
-    window = [*PROBLEM, "first_slot"]
 
     def recount(batch: DataFrame, progress: Progress) -> None:
         requests = require_fields(clean_requests(batch), ["commune", "quartier"])
@@ -72,14 +97,7 @@ def stream_surge_alerts(
         seen = Table(batch.sparkSession, sightings).append(new.hint("rebalance", "period"), progress, ["period"]).read()
         reach = [F.floor((F.col("slot") + side * (_SLOTS_PER_WINDOW - 1)) / _SLOTS_PER_PERIOD) for side in (-1, 1)]
         periods = new.agg(F.array_union(*map(F.collect_set, reach))).first()[0]
-        touched = join_side(materialize(_in_windows(new).select(*window).distinct()))
-        surges = (
-            _in_windows(seen.where(F.col("period").isin(periods)))
-            .join(touched, window, "left_semi")
-            .groupBy(*PROBLEM, F.timestamp_seconds(F.col("first_slot") * _SLOT_SECONDS).alias("window_start"))
-            .agg(F.count_distinct("id").alias("n_requests"))
-            .where(F.col("n_requests") >= min_requests)
-        )
+        surges = _recounted(new, seen.where(F.col("period").isin(periods))).where(F.col("n_requests") >= min_requests)
         KeyedTable(batch.sparkSession, alerts, [*PROBLEM, "window_start"]).upsert(surges)
 
     return for_each_batch(raw, recount, checkpoint, every)

@@ -2,7 +2,10 @@
 
 import json
 import os
+import re
 import time
+from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +15,11 @@ from civicdesk.plans import streams
 from civicdesk.plans.replay import replay
 from civicdesk.schemas import REQUEST_FEED
 from civicdesk.sources.raw_zone import write_raw
-from civicdesk.sources.tables import Table
-from civicdesk.streaming import batches
+from civicdesk.sources.tables import KeyedTable, Table
+from civicdesk.streaming import batches, monitors
 from civicdesk.streaming.folders import start_on_folder
 from tests import by_hand
-from tests.support import assert_same_rows, raw_frame, run_sql, tuples, utc
+from tests.support import assert_same_rows, physical_plan, raw_frame, run_sql, tuples, utc
 
 
 def _loaded_collection(data_dir):
@@ -186,6 +189,24 @@ def test_a_file_dated_a_year_back_still_counts(spark, tmp_path, settings, job, t
     assert spark.read.parquet(f"{tmp_path}/{table}").count() == 2
 
 
+def test_surge_windows_span_weeks_and_are_formed_after_the_only_shuffle(spark, tmp_path, monkeypatch):
+    upsert, shuffles = KeyedTable.upsert, []
+
+    def watched(table, rows):
+        shuffles.append(re.findall(r"Exchange hashpartitioning.*", physical_plan(rows)))
+        return upsert(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    slots = [utc(2025, 3, 1) + timedelta(hours=6 * n) for n in range(40)]
+    reports = [(f"R{n + step}", slot) for n, slot in enumerate(slots) for step in (0, 1)]
+    raw = raw_frame(spark, [{"id": name, "date": f"{slot:%Y-%m-%d %H:%M:%S}"} for name, slot in reports])
+    job = partial(monitors.stream_surge_alerts, alerts=f"{tmp_path}/alerts", sightings=f"{tmp_path}/sightings")
+    replay(raw, job, ["id", "date"], n_deliveries=2)
+    alerts = Table(spark, f"{tmp_path}/alerts").read()["window_start", "n_requests"]
+    assert_same_rows(alerts, [(slot, 5) for slot in slots[:-3]])
+    assert [len(each) for each in shuffles] == [1, 1] and "first_slot" not in str(shuffles)
+
+
 def test_the_cleaning_stream_reads_a_batch_raw_zone(spark, tmp_path):
     for rows in ([{}], [{}, {}]):
         write_raw(raw_frame(spark, rows), f"{tmp_path}/raw")
