@@ -175,3 +175,52 @@ def test_results_stay_with_their_rows_across_slices(spark):
         json_text.split_array("file")["documents"][0]["members"]["n"].alias("of_file"),
     )
     assert_same_rows(found, [(n, *[str(n) if n % 7 else None] * 2) for n in range(30)])
+
+
+def _traced(monkeypatch, parse, text):
+    """What a worker makes of one file, and the most memory that its Python objects took, per byte of the file."""
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: lambda text: function)
+    rewrite, files = parse("text"), pa.array([text])
+    tracemalloc.start()
+    try:
+        (results,) = rewrite(iter([files]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    return results[0].as_py(), peak / files.nbytes
+
+
+def _many_documents():
+    return ",".join(f'{{"_id":"R{n}","place":{{"lat":1.50}},"comment":"réverbère cassé 🙏"}}' for n in range(40_000))
+
+
+@pytest.mark.parametrize(
+    ("layout", "expected"),
+    [
+        ("[%s", None),
+        ("[%s,]", None),
+        ("[%s] []", None),
+        ('{"requests":[%s]}', None),
+        ("[%s,3,{},null]", {"n_elements": 40_003, "first_bad_pos": 40_000, "documents": None}),
+        ("[[%s]]", {"n_elements": 1, "first_bad_pos": 0, "documents": None}),
+    ],
+)
+def test_a_large_file_is_rejected_without_building_its_documents(monkeypatch, layout, expected):
+    parsed, memory = _traced(monkeypatch, json_text.split_array, layout % _many_documents())
+    assert parsed == expected
+    assert memory < 1.5
+
+
+def test_a_large_file_is_cut_exactly_in_about_twice_the_room_of_its_bytes(monkeypatch):
+    documents = _many_documents()
+    pieces, memory = _traced(monkeypatch, lambda text: json_text.cut_array(text, 10_000), f"[{documents}]")
+    assert ",".join(piece["content"][1:-1] for piece in pieces) == documents
+    assert all(piece["content"].startswith(f'[{{"_id":"R{piece["first_pos"]}"') for piece in pieces)
+    assert max(len(piece["content"]) for piece in pieces) < 10_100
+    assert memory < 2.5
+
+
+def test_a_single_document_longer_than_any_piece_is_still_split(monkeypatch):
+    comment = "é🙏" * 500_000
+    parsed, _ = _traced(monkeypatch, json_text.split_array, f'[{{"_id":"A","comment":"{comment}"}}]')
+    assert [document["members"] for document in parsed["documents"]] == [[("_id", '"A"'), ("comment", f'"{comment}"')]]
