load_documents_replay: shuffle documents whole, and once

Symptom: Two loads of 0.02 GB of input wrote and read 928 MB of shuffle.
Evidence: 630 MB of it were member rows. Each load split its documents into one row per member, then shuffled those three times: twice to patch them and once to count the changes.
Fix: Documents are shuffled whole by key and split afterwards, and the patch and the counts share that shuffle. Keys with many documents still shrink before the shuffle; at most 10,000 hashes of them are broadcast. The task count follows the documents' size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2324 -> 2030 s, shuffle 10.29 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 8.97 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 8720 -> 7840 s, shuffle 62.04 -> 26.87 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 54.93 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 2157 -> 1941 s, shuffle 10.29 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 8.97 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk import schemas
@@ -44,16 +46,26 @@ class Load:
         batch = intake.documents_of(self._parsed)
         keys = batch.select("_id")
         touched, (key_bytes,) = side_by_side(keys.sparkSession, lambda: find_stored(keys), keys.agg(json_bytes()).first)
-        self._lone, self._shared = upsert.split_lone(batch, touched, key_bytes)
+        self._versions = upsert.split_lone(batch, touched, key_bytes)
+
+    @contextmanager
+    def shuffled_once(self) -> Iterator[None]:
+        """Let the views that are computed meanwhile share one shuffle, whose result waits on the executors' disks."""
+        try:
+            self._versions.shuffled.persist(StorageLevel.DISK_ONLY).count()
+            yield
+        finally:
+            self._versions.shuffled.unpersist()
 
     def changed_rows(self) -> DataFrame:
         """The rows of a tracked collection that the files insert or change."""
-        patched = upsert.patched_documents(self._shared, overwrite=True).where("changed").drop("changed")
-        return patched.union(upsert.new_documents(self._lone))
+        versions = self._versions
+        ordinary, hot = (upsert.patched_documents(part, overwrite=True) for part in (versions.gathered, versions.hot))
+        return ordinary.union(hot).where("changed").drop("changed").union(upsert.new_documents(versions.lone))
 
     def impact(self) -> DataFrame:
         """How the files change the counts of the service-and-commune summary."""
-        before, after = self._shared.where("pos is null"), self._shared.union(self._lone)
+        before, after = self._versions.every.where("pos is null"), self._versions.every
         return summary_changes(upsert.collapse_batch(before), upsert.collapse_batch(after))
 
     def rejected_files(self) -> DataFrame:
@@ -62,7 +74,7 @@ class Load:
 
     def file_counts(self) -> DataFrame:
         """Per file, the documents read, inserted, matched and modified."""
-        return upsert.upsert_metrics(self._parsed, self._lone, upsert.member_changes(self._shared))
+        return upsert.upsert_metrics(self._parsed, self._versions.lone, upsert.member_changes(self._versions))
 
     def totals(self) -> tuple[int, ...]:
         """Files and rejected files, then the sums of ``file_counts``."""
@@ -75,7 +87,7 @@ class Load:
 
     def change_log(self) -> DataFrame:
         """Every member that a document adds to or changes in a stored request."""
-        return upsert.change_log(upsert.member_changes(self._shared))
+        return upsert.change_log(upsert.member_changes(self._versions))
 
 
 def load_documents(
@@ -96,15 +108,16 @@ def load_documents(
         # Counting plain Parquet reads only the files' footers.
         table.recover().read(or_empty=schemas.COLLECTION).count,
     )
-    # The log goes first: once the collection has changed, a repeated load would find other changes.
-    if change_log:
-        Table(spark, change_log).replace(load.change_log())
-    totals, *_ = side_by_side(
-        spark,
-        load.totals,
-        lambda: table.upsert(load.changed_rows()),
-        lambda: quarantine and Table(spark, quarantine).replace(load.rejected_files()),
-    )
+    with load.shuffled_once():
+        # The log goes first: once the collection has changed, a repeated load would find other changes.
+        if change_log:
+            Table(spark, change_log).replace(load.change_log())
+        totals, *_ = side_by_side(
+            spark,
+            load.totals,
+            lambda: table.upsert(load.changed_rows()),
+            lambda: quarantine and Table(spark, quarantine).replace(load.rejected_files()),
+        )
     counts = LoadCounts(*totals, n_stored=n_before)
     counts = counts._replace(n_stored=n_before + counts.n_inserted)
     if counts.n_rejected_files:

@@ -11,6 +11,7 @@ from civicdesk.session import shuffle_partitions
 from civicdesk.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_HOT_KEYS = 10_000
 
 
 def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
@@ -64,6 +65,18 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.join(hinted, keys.columns, "left_semi").select(*rows.columns)
 
 
+def split_hot(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Of materialized ``rows``, those of ordinary keys, and those of hot keys, which have more than ``max_rows``.
+
+    Only the ``MAX_HOT_KEYS`` largest count as hot, and they are known by a hash, so the broadcast stays small at
+    any size. A key that shares such a hash goes with them; all rows of a key are always on the same side.
+    """
+    counts = rows.groupBy(F.hash(key).alias("_hot")).count().where(F.col("count") > max_rows)
+    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot")))
+    is_hot = F.hash(key) == F.col("_hot")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     """Spread an input of fewer splits than cores before costly parsing. Larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

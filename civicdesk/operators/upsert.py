@@ -3,8 +3,9 @@
 Applying documents one at a time is the same as giving each top-level member the value of the last
 document that has it: an absent member stays, an explicit null overwrites, and a nested object is
 replaced whole. That is an aggregate over (key, member), so it needs no order of execution and a
-hot key shrinks to one row per member before the shuffle. A document that is alone under its key,
-as most new ones are, is not taken apart at all.
+hot key shrinks to one row per member before the shuffle. Other keys have too few documents to shrink,
+so ``gather_by_key`` shuffles those whole, which is several times smaller. A document that is alone
+under its key, as most new ones are, is not taken apart at all.
 
 Documents come as ``_id``, ``members`` and the ``order`` columns. Stored documents take part with
 null order columns, which sort first.
@@ -13,8 +14,9 @@ null order columns, which sort first.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk import schemas
@@ -22,9 +24,28 @@ from civicdesk.functions.json_fields import unescape
 from civicdesk.functions.json_text import object_members
 from civicdesk.operators.intake import UPLOAD_ORDER, is_accepted
 from civicdesk.operators.ordered import OrderedGroups, previous, running_sum
-from civicdesk.operators.skew import join_side, key_filter
+from civicdesk.operators.skew import MAX_BROADCAST_BYTES, join_side, key_filter, split_hot
+from civicdesk.session import side_by_side
 from civicdesk.sources.scratch import materialize
 
+# With more documents than this, a key's merged members can be cheaper to shuffle than its documents.
+MAX_GATHERED = 8
+# A task sorts its documents as member rows, which take many times the room of their text.
+_TEXT_BYTES_PER_TASK = 4 << 20
+
+
+class Versions(NamedTuple):
+    """``every`` document of a load, new or stored, and the same in three parts: ``lone``, ``gathered`` and ``hot``.
+
+    ``shuffled`` is the result of the one shuffle behind the parts, for a caller that reads them more than once.
+    """
+
+    every: DataFrame
+    lone: DataFrame
+    gathered: DataFrame
+    hot: DataFrame
+    shuffled: DataFrame
+
 
 def with_members(stored: DataFrame) -> DataFrame:
     """Rows of the collection with their ``doc`` split into ``members``."""
@@ -36,15 +57,36 @@ def with_stored_versions(batch: DataFrame, touched: DataFrame) -> DataFrame:
     return batch.unionByName(materialize(with_members(touched).drop("doc")), allowMissingColumns=True)
 
 
-def split_lone(batch: DataFrame, touched: DataFrame, key_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Of what ``with_stored_versions`` gives, the documents that are alone under their key, and the others.
+def gather_by_key(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of materialized ``versions``, those of ordinary keys, partitioned by key, and those of hot keys, unshuffled.
+
+    Aggregates and windows over the members of the first need no further shuffle. Their tasks are counted here,
+    because Spark would size them before the documents are taken apart.
+    """
+    spark, size = versions.sparkSession, versions.selectExpr("coalesce(sum(octet_length(string(members))), 0)")
+    (ordinary, hot), (n_bytes,) = side_by_side(spark, lambda: split_hot(versions, "_id", MAX_GATHERED), size.first)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _TEXT_BYTES_PER_TASK + 1)
+    return ordinary.repartition(n_tasks, "_id"), hot
+
+
+def split_lone(batch: DataFrame, touched: DataFrame, key_bytes: int) -> Versions:
+    """What ``with_stored_versions`` gives, with the documents that are alone under their key set apart.
 
-    ``key_bytes``, the measured size of the batch's keys, also bounds that of the keys that occur twice.
+    ``key_bytes``, the measured size of the batch's keys, also bounds that of the keys that occur twice. If those
+    fit a broadcast, the lone documents are not shuffled. Otherwise the shuffle that gathers the others finds them.
     """
+    if key_bytes > MAX_BROADCAST_BYTES:
+        versions = with_stored_versions(batch, touched)
+        gathered, hot = gather_by_key(versions)
+        marked = gathered.withColumn("is_lone", F.expr("count(*) over (partition by _id) = 1"))
+        lone, others = (marked.where(side).drop("is_lone") for side in ("is_lone", "not is_lone"))
+        return Versions(versions, lone, others, materialize(hot), shuffled=marked)
     versions = batch.unionByName(with_members(touched).drop("doc"), allowMissingColumns=True)
     shared = versions.groupBy("_id").count().where("count > 1").selectExpr("_id as shared_id")
     marked = materialize(versions.join(join_side(shared, key_bytes), F.expr("_id = shared_id"), "left"))
-    return marked.where("shared_id is null"), marked.where("shared_id is not null")
+    lone, others = (marked.where(side).drop("shared_id") for side in ("shared_id is null", "shared_id is not null"))
+    gathered, hot = gather_by_key(others)
+    return Versions(marked.drop("shared_id"), lone, gathered, materialize(hot), shuffled=gathered)
 
 
 def member_writes(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -143,13 +185,16 @@ def upsert_documents(current: DataFrame, batch: DataFrame, order: Sequence[str]
     return collapse_batch(with_stored_versions(batch, touched), order)
 
 
-def member_changes(versions: DataFrame, order: Sequence[str] = UPLOAD_ORDER) -> DataFrame:
+def member_changes(versions: Versions, order: Sequence[str] = UPLOAD_ORDER) -> DataFrame:
     """The member writes that alter the state just before them, with the ``old_value`` they replace.
 
-    A null name marks a document that inserts its key. ``versions`` come from ``with_stored_versions``.
+    A null name marks a document that inserts its key. ``versions`` come from ``split_lone``; lone ones are left out.
     """
-    groups = OrderedGroups(member_writes(versions, order), ["_id", "name"], order)
-    history = groups.annotate(old_value=previous(F.col("value")))
+    member = ["_id", "name"]
+    in_order = Window.partitionBy(*member).orderBy(*order)
+    whole = member_writes(versions.gathered, order).withColumn("old_value", F.lag("value").over(in_order))
+    groups = OrderedGroups(member_writes(versions.hot, order), member, order)
+    history = whole.unionByName(groups.annotate(old_value=previous(F.col("value"))))
     return history.where(f"{order[-1]} is not null and value is distinct from old_value")
 
 
