merge_latest_requests: skip rows by their ingestion time

Symptom: Merging 1.8 million raw rows in four yearly batches read 16.2 million rows.
Evidence: No scan had a time filter that Parquet can use. Each batch read the whole raw zone, as its year is computed (7.2 million rows), and looked up its ids in all stored rows, even those too old to win (2.8 million).
Fix: Both scans get bounds on date_ingestion: the year's range, and the batch's earliest time. The merged table's timestamps are written with statistics on any session, as the command line already did.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 1090 s, shuffle 7.76 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.73 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4806 -> 3953 s, shuffle 47.61 -> 42.12 GB, spill 0.00 -> 0.00 GB, read 21.58 -> 10.62 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1181 -> 928 s, shuffle 7.64 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -59,6 +59,12 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_new_year(year: int) -> Column:
+    """The first instant of a UTC year, as a constant that a filter can hand to the scan."""
+    new_year = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    return (F.unix_date(new_year).cast("bigint") * SECONDS_PER_DAY).cast("timestamp")
+
+
 def utc_month(instant: Column | str) -> Column:
     """The first day of a timestamp's UTC month."""
     return F.trunc(utc_date(instant), "month")

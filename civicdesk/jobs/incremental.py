@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicdesk.operators.clean import clean_requests, latest_requests
 from civicdesk.operators.summaries import MONTH_KEY, stats_by_month
+from civicdesk.session import timestamp_statistics
 from civicdesk.sources.raw_zone import read_raw
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import KeyedTable, Progress, Table
@@ -23,7 +24,13 @@ def merge_requests(batch: DataFrame, location: str) -> None:
     Only the buckets of the batch's ids are read and rewritten.
     """
     table, latest = KeyedTable(batch.sparkSession, location, ["id"]), materialize(latest_requests(batch))
-    table.upsert(latest_requests(latest.unionByName(table.lookup(latest, latest.schema))))
+    stored = table.lookup(latest, latest.schema)
+    # A version ingested before the whole batch cannot win, so it need not be read. Against a null time, any can.
+    earliest = latest.select(F.unix_micros("date_ingestion").alias("micros")).sort(F.asc_nulls_first("micros")).first()
+    if earliest and earliest.micros is not None:
+        stored = stored.where(F.col("date_ingestion") >= F.timestamp_micros(F.lit(earliest.micros)))
+    with timestamp_statistics(batch.sparkSession):
+        table.upsert(latest_requests(latest.unionByName(stored)))
 
 
 def add_to_monthly_summary(added: DataFrame, table: Table, progress: Progress | None = None, **notes: object) -> None:

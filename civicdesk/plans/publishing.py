@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicdesk import schemas
 from civicdesk.analytics.history import resolution_history
-from civicdesk.functions.dates import utc_date
+from civicdesk.functions.dates import utc_date, utc_new_year
 from civicdesk.jobs import conform, daily, incremental, ingest, lookups, process, withdraw
 from civicdesk.operators import reports, summaries
 from civicdesk.plans.inputs import daily_inputs, new_table, new_warehouse, published, read_clean
@@ -176,7 +176,9 @@ def merge_latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ingestion_year = F.year(utc_date("date_ingestion"))
     years = read_dataset(spark, data_dir, "raw_requests").agg(F.collect_set(ingestion_year)).first()[0]
     for year in sorted(years):
-        incremental.merge_requests(clean.where(ingestion_year == year), table.location)
+        # Parquet's statistics can skip the other years by a range on the stored column, but not by a computed year.
+        in_range = F.col("date_ingestion").between(utc_new_year(year), utc_new_year(year + 1))
+        incremental.merge_requests(clean.where(ingestion_year == year).where(in_range), table.location)
     return table.read(or_empty=clean.schema)
 
 

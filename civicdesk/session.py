@@ -6,8 +6,9 @@ here only tune it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -49,6 +50,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def timestamp_statistics(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, let any session write Parquet timestamps as ``SETTINGS`` does, so that time filters can skip them."""
+    name = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    spark.conf.set(name, SETTINGS[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a table inside the query plan. Built from a plain list, they would start Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

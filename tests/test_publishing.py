@@ -4,8 +4,10 @@ from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from civicdesk.jobs import conform, incremental, lookups, process
 from civicdesk.jobs.ingest import ingest_source
@@ -19,9 +21,9 @@ from civicdesk.sources.datasets import dataset_path
 from civicdesk.sources.declared import DeclaredWarehouse
 from civicdesk.sources.jdbc import JdbcWarehouse, embedded_database
 from civicdesk.sources.raw_zone import read_raw, write_raw
-from civicdesk.sources.tables import Table
+from civicdesk.sources.tables import KeyedTable, Table
 from civicdesk.sources.warehouse import ParquetWarehouse
-from tests.support import assert_same_rows, clean_frame, raw_frame, records, run_sql, tuples, utc
+from tests.support import assert_same_rows, clean_frame, physical_plan, raw_frame, records, run_sql, tuples, utc
 
 
 @pytest.fixture
@@ -139,6 +141,53 @@ def test_batches_merge_in_any_order_and_twice(spark, warehouse):
     assert_same_rows(table.read().select("id", "annee", "mois"), [("A", 2025, 1), ("B", 2025, 3)])
 
 
+def test_a_stored_version_wins_against_a_lesser_one_of_the_same_or_no_ingestion_time(spark, warehouse):
+    table, undated = warehouse.table(CLEANED_TABLE), {"date_ingestion": None}
+    for batch in (
+        [{"id": "tie"}, {"id": "dated"}, {"id": "undated", **undated}],
+        [{"id": "tie", "statut": "closed"}],
+        [{"id": "dated", "statut": "closed", **undated}, {"id": "undated", "statut": "closed", **undated}, {"id": ""}],
+        [],
+    ):
+        incremental.merge_requests(clean_frame(spark, batch), table.location)
+    assert_same_rows(table.read().select("id", "statut"), [(key, "open") for key in ("tie", "dated", "undated", "")])
+
+
+def test_a_merge_can_skip_the_stored_versions_that_are_older_than_its_batch(spark, warehouse, settings, monkeypatch):
+    encoding, table, plans = "spark.sql.parquet.outputTimestampType", warehouse.table(CLEANED_TABLE), []
+    settings({encoding: "INT96", "spark.sql.maxMetadataStringLength": "1000"})
+    incremental.merge_requests(clean_frame(spark, [{}]), table.location)
+    (file,) = map(pq.read_metadata, Path(table.location).rglob("*.parquet"))
+    assert file.row_group(0).column(file.schema.names.index("date_ingestion")).is_stats_set
+    assert spark.conf.get(encoding) == "INT96"
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: plans.append(physical_plan(rows)))
+    incremental.merge_requests(clean_frame(spark, [{"date_ingestion": utc(2025, 6, 15)}]), table.location)
+    assert "GreaterThanOrEqual(date_ingestion,2025-06-1" in plans[0]
+
+
+def test_each_yearly_batch_pushes_its_range_to_the_scan(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.datetime.java8API.enabled": "true"})
+    times = [utc(2024, 12, 31, 23, 59, 59, 999_999), utc(2025, 1, 1)]
+    raw_frame(spark, [{"date_ingestion": time} for time in times]).write.parquet(dataset_path(tmp_path, "raw_requests"))
+    batches = []
+    monkeypatch.setattr(incremental, "merge_requests", lambda batch, location: batches.append(batch))
+    publishing.merge_latest_requests(spark, str(tmp_path))
+    for time, batch in zip(times, batches, strict=True):
+        assert tuples(batch.select("date_ingestion")) == [(time,)]
+        assert f"GreaterThanOrEqual(date_ingestion,{time.year}-01-01T00:00:00Z)" in physical_plan(batch)
+        assert f"LessThanOrEqual(date_ingestion,{time.year + 1}-01-01T00:00:00Z)" in physical_plan(batch)
+
+
+def test_yearly_batches_take_null_ids_repeats_and_any_ingestion_time(spark, tmp_path):
+    # Made up for the test: the last two times stand for "infinity" in some databases' exports.
+    rows = [{"id": None}, {"id": None}, {"id": "twice"}, {"id": "twice"}, {"id": "never", "date_ingestion": None}]
+    rows += [{"id": str(year), "date_ingestion": utc(year, 12, 30)} for year in (1, 1969, 9999)]
+    endless = raw_frame(spark, [{"id": "endless"}]).withColumn("date_ingestion", F.timestamp_micros(F.lit(2**63 - 1)))
+    raw_frame(spark, rows).union(endless).write.parquet(dataset_path(tmp_path, "raw_requests"))
+    merged = publishing.merge_latest_requests(spark, str(tmp_path))
+    assert_same_rows(merged.select("id"), [(key,) for key in (None, "twice", "1", "1969", "9999", "endless")])
+
+
 @pytest.fixture
 def refresh(spark, warehouse, tmp_path):
     """Add rows to a raw zone, if any are given, and refresh the monthly summary."""
