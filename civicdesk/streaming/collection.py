stream_resolution_rates: shuffle each batch's documents whole

Symptom: Streaming 0.02 GB of deliveries wrote and read 423 MB of shuffle.
Evidence: 278 MB of it were member rows. Each batch split its documents into one row per member and shuffled those by key and member, then again by key, though most keys have too few documents to shrink on the way.
Fix: Streams gather documents by key as the batch load does, and patch them in the task that receives them. Keys with many documents still shrink before the shuffle; at most 10,000 hashes of them are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1246 -> 1201 s, shuffle 4.49 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5027 -> 4572 s, shuffle 30.32 -> 17.16 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 6.63 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 1137 -> 1162 s, shuffle 4.49 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicdesk import schemas
 from civicdesk.operators import intake
 from civicdesk.operators.summaries import LOCATION_KEY, add_resolution_rate, summary_changes, summed_counts
-from civicdesk.operators.upsert import canonical_doc, patched_documents, with_stored_versions
+from civicdesk.operators.upsert import canonical_doc, gather_by_key, patched_documents, with_stored_versions
 from civicdesk.sources.documents import open_collection
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Progress, Table
@@ -31,7 +31,8 @@ def _update_rates(summary: Table, before: DataFrame, after: DataFrame, progress:
 def _patch(documents: DataFrame, location: str, progress: Progress, summary: Table | None = None) -> None:
     collection = open_collection(documents.sparkSession, location)
     versions = with_stored_versions(documents, collection.lookup(documents, schemas.TRACKED_COLLECTION))
-    patched = patched_documents(versions, overwrite=False)
+    ordinary, hot = (patched_documents(part, overwrite=False) for part in gather_by_key(versions))
+    patched = ordinary.union(hot)
     if summary:
         patched = materialize(patched)
         # The summary goes first: a repeated batch must still find the old documents to take back.

@@ -189,6 +189,38 @@ def test_a_file_dated_a_year_back_still_counts(spark, tmp_path, settings, job, t
     assert spark.read.parquet(f"{tmp_path}/{table}").count() == 2
 
 
+def test_a_stream_takes_ordinary_documents_apart_only_after_their_shuffle(deliver, monkeypatch):
+    upsert, plans = KeyedTable.upsert, []
+
+    def watched(table, rows, progress):
+        plans.append(physical_plan(rows))
+        return upsert(table, rows, progress=progress)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    deliver("upsert", "collection", (1, 1, '{"_id": "A", "status": "open"}'))
+    steps = re.findall(r"Generate|Exchange(?= hashpartitioning)", plans[0])
+    ordinary, hot = steps[:2], steps[2:]
+    assert ordinary == ["Generate", "Exchange"] and hot == ["Exchange", "Exchange", "Generate"]
+
+
+def test_rates_follow_hot_keys_null_ids_repeats_and_odd_deliveries(spark, tmp_path):
+    # Made up for the test, the corrupted delivery included.
+    request = {"type": "eau", "city": "Aval", "created": "2025-01-01"}
+    documents = [{"_id": "hot", "status": "open", **request}] * 40 + [{"_id": "hot", "status": "closed"}]
+    documents += [{"request_id": None, **request}, {"_id": "A", **request}, {"_id": "A", "city": "Amont"}, {}]
+    feed = [(n, utc(2025, 1, 1), text) for n, text in enumerate([*map(json.dumps, documents), None, "{"])]
+    feed = feed * 2 + [(99, None, '{"_id": "A", "city": "Undated"}')]
+    for part in (feed[::2], feed[1::2]):
+        spark.createDataFrame(part, REQUEST_FEED).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        batches.wait_for(start_on_folder(spark, "rates", f"{tmp_path}/landing", str(tmp_path)))
+    assert_same_rows(
+        Table(spark, f"{tmp_path}/warehouse/stats_type_localisation").read(),
+        [("eau", "Aval", 2, 1, 1, 50.0), ("eau", "Amont", 1, 1, 0, 0.0)],
+    )
+    stored = Table(spark, f"{tmp_path}/collection").read().where("doc != '{}'")
+    assert dict(tuples(stored.select("_id", "n_deliveries"))) == {"hot": 82, "None": 2, "A": 4}
+
+
 def test_surge_windows_span_weeks_and_are_formed_after_the_only_shuffle(spark, tmp_path, monkeypatch):
     upsert, shuffles = KeyedTable.upsert, []
 
