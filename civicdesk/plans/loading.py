load_documents_replay: compare documents only if files changed

Symptom: After a load that wrote nothing, the whole collection was still shuffled twice to count its changed documents.
Evidence: The second run's join of the collection with its earlier copy wrote 77 of the 460 MB of shuffle, though both sides came from the same files.
Fix: A table's files are never altered, so the join is skipped when the load leaves the same files in place. Any other load is compared in full, and a null key still counts as changed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2324 -> 2030 s, shuffle 10.29 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 8.97 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 8720 -> 7840 s, shuffle 62.04 -> 26.87 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 54.93 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 2157 -> 1941 s, shuffle 10.29 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 8.97 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -21,6 +21,14 @@ def _load(spark: SparkSession, data_dir: str) -> load.Load:
     return load.Load(read_dataset(spark, data_dir, "upload_files"), lambda keys: stored.transform(key_filter(keys)))
 
 
+def _count_changed(before: DataFrame, files_before: set[str], after: DataFrame) -> int:
+    """The rows of a collection whose key is new or has another document. A null key is always new."""
+    if set(after.inputFiles()) == files_before:
+        # A table's files are never altered, so the same files hold the same documents.
+        return after.where("_id is null").count()
+    return after.join(before, ["_id", "doc"], "left_anti").count()
+
+
 def check_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each uploaded file whether a load would take it, and why not."""
     return intake.check_upload_files(read_dataset(spark, data_dir, "upload_files"))
@@ -57,9 +65,10 @@ def load_documents_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = read_dataset(spark, data_dir, "upload_files")
     counted, runs = ("n_read", "n_inserted", "n_matched", "n_modified", "n_stored"), []
     for run_no in (1, 2):
-        before = materialize(collection.read().select("_id", "doc"))
+        stored = collection.read()
+        before, files_before = materialize(stored.select("_id", "doc")), set(stored.inputFiles())
         counts = load.load_documents(uploads, collection.location)
-        n_changed = collection.read().join(before, ["_id", "doc"], "left_anti").count()
+        n_changed = _count_changed(before, files_before, collection.read())
         runs.append((run_no, *attrgetter(*counted)(counts), n_changed))
     return small_frame(spark, runs, "run_no int, " + ", ".join(f"{name} bigint" for name in (*counted, "n_changed")))
 

@@ -1,13 +1,16 @@
 """Ordinary keys are shuffled as whole documents and hot ones member by member, with the same outcome."""
 
 import json
+import re
 
 import pytest
 
 from civicdesk.jobs.load import Load, load_documents
 from civicdesk.operators import skew, upsert
+from civicdesk.plans import loading
 from civicdesk.schemas import COLLECTION, TRACKED_COLLECTION, UPLOAD_FILES
 from civicdesk.session import small_frame
+from civicdesk.sources.datasets import dataset_path
 from civicdesk.sources.documents import import_collection
 from civicdesk.sources.scratch import materialize
 from civicdesk.sources.tables import Table
@@ -92,3 +95,19 @@ def test_odd_rows_load_alike_whichever_keys_are_hot(spark, uploads, collection,
         ],
     )
     assert dict(tuples(log.read().groupBy("_id").count())) == {"A": 4, "hot": 42}
+
+
+def test_a_replay_compares_documents_only_after_a_load_that_replaced_files(spark, uploads, tmp_path, monkeypatch):
+    uploads.write.parquet(dataset_path(tmp_path, "upload_files"))
+    small_frame(spark, STORED, COLLECTION).write.parquet(dataset_path(tmp_path, "stored_docs"))
+    count, plans = type(uploads).count, []
+
+    def watched(rows):
+        plans.append(physical_plan(rows))
+        return count(rows)
+
+    monkeypatch.setattr(type(uploads), "count", watched)
+    runs = loading.load_documents_replay(spark, str(tmp_path))
+    # The stored null key matches nothing, so both runs count it.
+    assert tuples(runs.select("run_no", "n_inserted", "n_changed")) == [(1, 2, 5), (2, 0, 1)]
+    assert len(re.findall(r"Join \[_id#\d+, doc#\d+]", "".join(plans))) == 1
